@@ -1,0 +1,74 @@
+"""Passing each receipt on once, however often and however late a till sends it."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillcast.schemas import RECEIPTS
+from tillcast.streaming.running import Run
+
+# Every receipt must be remembered for good, so the state lives on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_receipt_dedup(
+    receipts: DataFrame, output: str, run: Run, *, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append receipts to a Parquet folder, leaving out exact repeats of any earlier one.
+
+    Rows without a receipt id cannot be recognised and all pass. The state holds a digest per
+    receipt, not the receipt. Repeats are dropped in two steps, first among the rows read by the
+    same task, so a till stuck on resending one receipt does not flood a single state partition.
+
+    ``state_partitions`` is fixed at the first start and defaults to the number of cores.
+    """
+    spark = receipts.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    first_copies = (
+        receipts.where("receipt_id IS NOT NULL")
+        .withColumns({"digest": _digest(receipts), "salt": F.spark_partition_id() % partitions})
+        .dropDuplicates(["digest", "salt"])
+        .dropDuplicates(["digest"])
+        .drop("digest", "salt")
+    )
+    passed = first_copies.unionByName(receipts.where("receipt_id IS NULL"))
+    with _settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+        return run.start(passed.writeStream.format("parquet").option("path", output))
+
+
+def read_passed_receipts(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(RECEIPTS).parquet(output)
+
+
+def _digest(rows: DataFrame) -> Column:
+    """SHA-256 of a whole row. Adding zero makes negative zero equal to zero."""
+    values = ", ".join(
+        f"string(`{name}` + 0D)" if kind == "double" else f"string(`{name}`)"
+        for name, kind in rows.dtypes
+    )
+    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just long enough for a starting stream to take its own copy of them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

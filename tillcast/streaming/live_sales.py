@@ -1,0 +1,137 @@
+"""Aggregates of the receipt stream, kept current in tables partitioned by week."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillcast.functions import all_present
+from tillcast.functions.dates import week_start
+from tillcast.functions.orders import summed_size_counts
+from tillcast.operators.preparation import sales
+from tillcast.operators.report import (
+    DEFAULT_RULES,
+    REPORT_KEY,
+    MatchRules,
+    order_size_report,
+    with_most_popular,
+)
+from tillcast.schemas import REPORT
+from tillcast.sources.partitioned import PartitionedTable
+from tillcast.streaming.running import Run, start_merging
+
+QUIET_MINUTES = 180
+
+_WINDOWS = "country string, window_start timestamp_ntz, sale_count bigint, revenue double"
+_SESSIONS = "id string, session_start timestamp_ntz, session_end timestamp_ntz, order_count bigint"
+
+
+def start_live_report(
+    receipts: DataFrame, weather: DataFrame, path: str, run: Run, rules: MatchRules = DEFAULT_RULES
+) -> StreamingQuery:
+    """Keep the order size report current against a fixed table of weather."""
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        first, last = rules.receipts(batch).agg(F.min("date"), F.max("date")).first()
+        readings = weather.where(F.col("wthr_date").between(first, last))
+        return order_size_report(batch, readings, rules).withColumn("week", week_start("date"))
+
+    def add_up(reports: DataFrame) -> DataFrame:
+        return with_most_popular(reports.groupBy(*REPORT_KEY, "week").agg(*summed_size_counts()))
+
+    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, add_up, run)
+
+
+def read_live_report(spark: SparkSession, path: str) -> DataFrame:
+    return _weekly(spark, path).read(REPORT).drop("week")
+
+
+def start_sliding_sales(
+    receipts: DataFrame, path: str, run: Run, *, window_minutes: int = 60, slide_minutes: int = 15
+) -> StreamingQuery:
+    """Keep each country's sales per sliding window current.
+
+    Sales are summed per slide first, so only those sums are copied into the overlapping windows.
+    """
+    if window_minutes % slide_minutes:
+        raise ValueError("the window must be a whole number of slides")
+    length, slide = f"{window_minutes} minutes", f"{slide_minutes} minutes"
+
+    def add_up(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("country", "window_start", "week").agg(
+            F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue")
+        )
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return (
+            sales(batch)
+            .groupBy("country", F.window("date_time", slide))
+            .agg(F.count("*").alias("sale_count"), F.sum("revenue").alias("revenue"))
+            .selectExpr("country", "window.start AS slide_start", "sale_count", "revenue")
+            .select("country", F.window("slide_start", length, slide), "sale_count", "revenue")
+            .selectExpr("country", "window.start AS window_start", "sale_count", "revenue")
+            .withColumn("week", week_start("window_start"))
+        )
+
+    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, add_up, run)
+
+
+def read_sliding_sales(spark: SparkSession, path: str) -> DataFrame:
+    return _weekly(spark, path).read(_WINDOWS).drop("week")
+
+
+def start_trading_sessions(
+    receipts: DataFrame, path: str, run: Run, *, quiet_minutes: int = QUIET_MINUTES
+) -> StreamingQuery:
+    """Keep each restaurant's trading sessions current; a late receipt extends or joins them.
+
+    Sessions are stored cut at the turn of the week, so that a merge stays within the weeks it
+    touches even for a restaurant that never closes. :func:`read_trading_sessions` mends the cuts.
+    """
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        # Receipts within one span of the quiet time are always in the same session.
+        return (
+            batch.where(all_present("id", "date_time"))
+            .withColumn("week", week_start("date_time"))
+            .groupBy("id", "week", F.window("date_time", f"{quiet_minutes} minutes"))
+            .agg(
+                F.min("date_time").alias("session_start"),
+                F.max("date_time").alias("session_end"),
+                F.count("*").alias("order_count"),
+            )
+            .drop("window")
+        )
+
+    def join_up(pieces: DataFrame) -> DataFrame:
+        return _joined_sessions(pieces, ["id", "week"], quiet_minutes)
+
+    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, join_up, run)
+
+
+def read_trading_sessions(
+    spark: SparkSession, path: str, *, quiet_minutes: int = QUIET_MINUTES
+) -> DataFrame:
+    """The sessions so far. ``quiet_minutes`` must be what the stream was started with."""
+    return _joined_sessions(_weekly(spark, path).read(_SESSIONS), ["id"], quiet_minutes)
+
+
+def _joined_sessions(pieces: DataFrame, keys: list[str], quiet_minutes: int) -> DataFrame:
+    """Join pieces of sessions that overlap or lie at most ``quiet_minutes`` apart."""
+    by_start = Window.partitionBy(*keys).orderBy("session_start")
+    busy_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.col("session_start") > busy_until + F.expr(f"INTERVAL {quiet_minutes} MINUTES")
+    return (
+        pieces.withColumn("opens", opens)
+        .withColumn("session_no", F.count_if("opens").over(by_start))
+        .groupBy(*keys, "session_no")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("order_count").alias("order_count"),
+        )
+        .drop("session_no")
+    )
+
+
+def _weekly(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, "week")

@@ -1,0 +1,74 @@
+"""The promotion stream: report rows in, the same rows flagged for cold drinks out."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillcast.functions.temperatures import PROMO_THRESHOLD_C
+from tillcast.operators.promotion import with_promo
+from tillcast.operators.quality import ACCEPTED, check_report_rows
+from tillcast.schemas import NUMBERED_PROMO_FEED, PROMO_FEED, REFUSED_FEED
+from tillcast.sources.csv_files import WRITE_OPTIONS, read_written_csv
+from tillcast.sources.partitioned import PartitionedTable
+from tillcast.streaming.running import Run
+
+
+def start_promo_stream(
+    feed: DataFrame,
+    output: str,
+    run: Run,
+    *,
+    threshold_c: float = PROMO_THRESHOLD_C,
+    run_no: int | None = None,
+) -> StreamingQuery:
+    """Append every row with its flag to a CSV folder without headers.
+
+    With ``run_no``, rows get that number as a last column, to trace them to a start of the job.
+    """
+    flagged = with_promo(feed, threshold_c)
+    if run_no is not None:
+        flagged = flagged.withColumn("run_no", F.lit(run_no))
+    return run.start(flagged.writeStream.format("csv").options(**WRITE_OPTIONS, path=output))
+
+
+def read_promo_output(spark: SparkSession, output: str, *, numbered: bool = False) -> DataFrame:
+    """The rows that the promotion stream has committed; ``numbered`` if it was given a run_no."""
+    schema = NUMBERED_PROMO_FEED if numbered else PROMO_FEED
+    return read_written_csv(spark, output, schema, header=False)
+
+
+def start_feed_quarantine(
+    feed: DataFrame,
+    output: str,
+    quarantine: str,
+    run: Run,
+    *,
+    threshold_c: float = PROMO_THRESHOLD_C,
+) -> StreamingQuery:
+    """Append sound rows with their flag to ``output`` and the rest with a status to ``quarantine``.
+
+    A micro-batch has its own subfolder on each side, which a retry replaces, so every row ends up
+    on exactly one side, once.
+    """
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        checked = check_report_rows(batch).persist()
+        is_sound = F.col("status") == ACCEPTED
+        try:
+            for rows, path in (
+                (with_promo(checked.where(is_sound).drop("status"), threshold_c), output),
+                (checked.where(~is_sound), quarantine),
+            ):
+                rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            checked.unpersist()
+
+    return run.start(feed.writeStream.foreachBatch(route))
+
+
+def read_checked_feed(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
+    """Both sides of :func:`start_feed_quarantine` together; refused rows have no flag."""
+    sound = PartitionedTable(spark, output, "batch_id").read(PROMO_FEED)
+    refused = PartitionedTable(spark, quarantine, "batch_id").read(REFUSED_FEED)
+    both = sound.withColumn("status", F.lit(ACCEPTED)).unionByName(refused, allowMissingColumns=True)
+    return both.drop("batch_id")

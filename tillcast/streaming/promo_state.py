@@ -1,0 +1,123 @@
+"""Each restaurant's promotion state, ordered by trading day rather than by arrival."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillcast.functions import all_present
+from tillcast.functions.dates import week_start
+from tillcast.functions.temperatures import PROMO_THRESHOLD_C
+from tillcast.operators.promotion import with_promo
+from tillcast.sources.partitioned import PartitionedTable
+from tillcast.streaming.running import Run, start_merging
+
+_CURRENT = (
+    "id string, date date, avg_tmpr_c double, promo_cold_drinks boolean, last_promo_date date,"
+    " bucket int"
+)
+_DAYS = (
+    "id string, date date, promo_cold_drinks boolean, previous_date date, is_switch boolean,"
+    " changed_in bigint, week date"
+)
+_DAY_STATE = ("promo_cold_drinks", "previous_date", "is_switch")
+
+
+def start_current_promo(
+    feed: DataFrame,
+    path: str,
+    run: Run,
+    *,
+    threshold_c: float = PROMO_THRESHOLD_C,
+    buckets: int = 16,
+) -> StreamingQuery:
+    """Keep one row per restaurant: its latest day, that day's flag and its last promotion day.
+
+    The table is split into ``buckets`` by id; the number must stay the same for a table's life.
+    """
+
+    def latest(states: DataFrame) -> DataFrame:
+        return (
+            states.groupBy("id", "bucket")
+            .agg(
+                F.max(F.struct("date", "avg_tmpr_c", "promo_cold_drinks")).alias("day"),
+                F.max("last_promo_date").alias("last_promo_date"),
+            )
+            .select("id", "day.*", "last_promo_date", "bucket")
+        )
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        states = with_promo(batch.where(all_present("id", "date")), threshold_c).withColumns(
+            {
+                "last_promo_date": F.when(F.col("promo_cold_drinks"), F.col("date")),
+                "bucket": F.pmod(F.hash("id"), F.lit(buckets)),
+            }
+        )
+        return latest(states)
+
+    return start_merging(feed, _current_table(feed.sparkSession, path), summarise, latest, run)
+
+
+def read_current_promo(spark: SparkSession, path: str) -> DataFrame:
+    return _current_table(spark, path).read(_CURRENT).drop("bucket")
+
+
+def start_promo_switches(
+    feed: DataFrame, path: str, run: Run, *, threshold_c: float = PROMO_THRESHOLD_C
+) -> StreamingQuery:
+    """Keep one row per restaurant day that says whether the promotion is switched on that day.
+
+    A late row can create, move or cancel the switch of its own day and of the next known day.
+    Only the weeks in which a stored row really changes are rewritten.
+    """
+    table = _days_table(feed.sparkSession, path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        arrived = with_promo(batch.where(all_present("id", "date")), threshold_c)
+        changes = _changed_days(arrived, table.read(_DAYS)).withColumns(
+            {"changed_in": F.lit(batch_id).cast("bigint"), "week": week_start("date")}
+        )
+        table.merge(changes, _newest_versions, change_id=batch_id)
+
+    return run.start(feed.writeStream.foreachBatch(merge))
+
+
+def read_promo_switches(spark: SparkSession, path: str) -> DataFrame:
+    """The days on which the promotion goes on or off, with the restaurant's day before."""
+    days = _days_table(spark, path).read(_DAYS)
+    return days.where("is_switch").select("id", "date", "promo_cold_drinks", "previous_date")
+
+
+def _changed_days(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days of the arriving restaurants that are new or differ from their stored row."""
+    history = stored.join(arrived.select("id").distinct(), "id", "semi").select(
+        "id", "date", "promo_cold_drinks", F.struct(*_DAY_STATE).alias("stored")
+    )
+    by_day = Window.partitionBy("id").orderBy("date")
+    was_on = F.lag("promo_cold_drinks", default=False).over(by_day)
+    return (
+        arrived.select("id", "date", "promo_cold_drinks")
+        .unionByName(history, allowMissingColumns=True)
+        .groupBy("id", "date")
+        .agg(F.max("promo_cold_drinks").alias("promo_cold_drinks"), F.max("stored").alias("stored"))
+        .withColumns(
+            {
+                "previous_date": F.lag("date").over(by_day),
+                "is_switch": F.col("promo_cold_drinks") != was_on,
+            }
+        )
+        .where(~F.col("stored").eqNullSafe(F.struct(*_DAY_STATE)))
+        .drop("stored")
+    )
+
+
+def _newest_versions(days: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("changed_in", *_DAY_STATE)).alias("newest")
+    return days.groupBy("id", "date", "week").agg(newest).select("id", "date", "newest.*", "week")
+
+
+def _current_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, "bucket")
+
+
+def _days_table(spark: SparkSession, path: str) -> PartitionedTable:
+    return PartitionedTable(spark, path, "week")

@@ -1,0 +1,38 @@
+"""Starting streams, and the sink that merges micro-batches into a table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tillcast.sources.partitioned import PartitionedTable
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Run:
+    """Where a stream keeps its progress, and whether it stops once it has caught up."""
+
+    checkpoint: str
+    available_now: bool = False
+    interval: str = "0 seconds"
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"availableNow": True} if self.available_now else {"processingTime": self.interval}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+
+def start_merging(
+    stream: DataFrame, table: PartitionedTable, summarise: Transform, combine: Transform, run: Run
+) -> StreamingQuery:
+    """Reduce each micro-batch with ``summarise`` and merge it into ``table`` exactly once.
+
+    The table and the checkpoint belong together: start over with both or with neither.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(summarise(batch), combine, change_id=batch_id)
+
+    return run.start(stream.writeStream.foreachBatch(merge))
