@@ -33,16 +33,16 @@ def round_half_up(value: ColumnOrName, places: int = GRID_PLACES) -> Column:
     return grid_degrees(grid_index(value, places), places)
 
 
-def is_located(lat: ColumnOrName = "lat", lng: ColumnOrName = "lng") -> Column:
+def is_located(lat: str = "lat", lng: str = "lng") -> Column:
     """Both coordinates are given, whatever they are."""
-    return as_column(lat).isNotNull() & as_column(lng).isNotNull()
+    return F.expr(f"{lat} IS NOT NULL AND {lng} IS NOT NULL")
 
 
-def is_on_globe(lat: ColumnOrName = "lat", lng: ColumnOrName = "lng") -> Column:
+def is_on_globe(lat: str = "lat", lng: str = "lng") -> Column:
     """Both coordinates are in range, which rules out NaN too."""
-    return as_column(lat).between(-90.0, 90.0) & as_column(lng).between(-180.0, 180.0)
+    return F.expr(f"abs({lat}) <= 90 AND abs({lng}) <= 180")
 
 
-def is_plausible_position(lat: ColumnOrName = "lat", lng: ColumnOrName = "lng") -> Column:
+def is_plausible_position(lat: str = "lat", lng: str = "lng") -> Column:
     """On the globe and not (0, 0), which devices send when they have no position."""
-    return is_on_globe(lat, lng) & ((as_column(lat) != 0.0) | (as_column(lng) != 0.0))
+    return is_on_globe(lat, lng) & F.expr(f"{lat} != 0 OR {lng} != 0")

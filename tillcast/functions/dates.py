@@ -1,17 +1,23 @@
 """Calendar rules."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcast.functions import ColumnOrName, as_column
+from tillcast.functions import ColumnOrName
 
 REPORT_YEAR = 2022
 
 
-def in_year(moment: ColumnOrName, year: int = REPORT_YEAR) -> Column:
+def in_period(moment: str, start: date, end: date) -> Column:
+    """True for a date or timestamp from ``start`` up to, but not including, ``end``."""
+    return F.expr(f"{moment} >= DATE '{start}' AND {moment} < DATE '{end}'")
+
+
+def in_year(moment: str, year: int = REPORT_YEAR) -> Column:
     """True for a date or timestamp in ``year``; a range, because scans can skip data by it."""
-    moment = as_column(moment)
-    return (moment >= f"{year:04d}-01-01") & (moment < f"{year + 1:04d}-01-01")
+    return in_period(moment, date(year, 1, 1), date(year + 1, 1, 1))
 
 
 def week_start(moment: ColumnOrName) -> Column:

@@ -20,13 +20,12 @@ _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 
-def typed_value(text: ColumnOrName, kind: DataType) -> Column:
-    """Read text as ``kind``. Empty text is null, and a zone after a time shifts nothing."""
-    text = as_column(text)
+def typed_value_sql(text: str, kind: DataType) -> str:
+    """SQL that reads text as ``kind``. Empty text is null; a zone after a time shifts nothing."""
     if kind == StringType():
-        return F.nullif(text, F.lit(""))
-    value = text.try_cast(kind)
-    return F.when(text.rlike(_SHAPES[kind]), value) if kind in _SHAPES else value
+        return f"nullif({text}, '')"
+    value = f"try_cast({text} AS {kind.simpleString()})"
+    return f"if({text} RLIKE r'{_SHAPES[kind]}', {value}, NULL)" if kind in _SHAPES else value
 
 
 def split_fields(line: ColumnOrName) -> Column:

@@ -17,8 +17,14 @@ MAX_CHARS = 18
 
 _AXIS_BITS = MAX_CHARS * 5 // 2
 
-# Entry n is n with a zero put between each two of its bits.
-_SPREAD = f"array({', '.join(str(int(f'{n:b}', 4)) for n in range(8))})"
+
+def _interleaved(three: int, two: int) -> int:
+    """Reading binary digits in base 4 puts a zero between them, which the other number fills."""
+    return int(f"{three:b}", 4) + 2 * int(f"{two:b}", 4)
+
+
+# Each character splits its cell 8 by 4; these are the digits of the parts, row by row.
+_PART_DIGITS = "".join(ALPHABET[_interleaved(three, two)] for three in range(8) for two in range(4))
 
 
 def _axis_sql(degrees: str, limit: int) -> str:
@@ -47,11 +53,10 @@ def geohash_sql(lat: str, lng: str, chars: int = AREA_CHARS) -> str:
     digits = []
     for position in range(chars):
         leading, trailing = axes[position % 2], axes[1 - position % 2]
-        bits_so_far = axis_bits(position + 1)
-        three = f"shiftright({leading}, {_AXIS_BITS - bits_so_far[position % 2]}) & 7"
-        two = f"shiftright({trailing}, {_AXIS_BITS - bits_so_far[1 - position % 2]}) & 3"
-        value = f"get({_SPREAD}, {three}) + 2 * get({_SPREAD}, {two})"
-        digits.append(f"substr('{ALPHABET}', 1 + {value}, 1)")
+        unused = [_AXIS_BITS - bits for bits in axis_bits(position + 1)]
+        three = f"shiftright({leading}, {unused[position % 2]}) & 7"
+        two = f"shiftright({trailing}, {unused[1 - position % 2]}) & 3"
+        digits.append(f"substr('{_PART_DIGITS}', (shiftleft({three}, 2) | ({two})) + 1, 1)")
     return f"concat({', '.join(digits)})"
 
 

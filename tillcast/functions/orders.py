@@ -45,27 +45,26 @@ def order_size(items: ColumnOrName = "items_count") -> Column:
     return F.coalesce(*reached, F.lit(ERRONEOUS))
 
 
-def size_counts(size: ColumnOrName = "order_size") -> list[Column]:
-    """Aggregates that count a group's orders per size, named as in the report."""
-    size = as_column(size)
-    return [F.count_if(size == label).alias(name) for label, name in COUNT_COLUMN.items()]
+def size_counts() -> list[Column]:
+    """Aggregates that count a group's orders per ``order_size``, named as in the report."""
+    return [F.expr(f"count_if(order_size = '{s}') AS {name}") for s, name in COUNT_COLUMN.items()]
 
 
 def summed_size_counts() -> list[Column]:
     """Aggregates that add up the count columns of finer groups."""
-    return [F.sum(name).alias(name) for name in COUNT_COLUMNS]
+    return [F.expr(f"sum({name}) AS {name}") for name in COUNT_COLUMNS]
 
 
 def most_popular_size() -> Column:
     """The size with the highest count column. Ties take the smaller; Erroneous never wins."""
-    counts = F.array(*(COUNT_COLUMN[size] for size in SIZES))
-    return F.elt(F.array_position(counts, F.array_max(counts)).cast("int"), *map(F.lit, SIZES))
+    highest = f"greatest({', '.join(COUNT_COLUMN[size] for size in SIZES)})"
+    candidates = " ".join(f"WHEN {COUNT_COLUMN[size]} THEN '{size}'" for size in SIZES)
+    return F.expr(f"CASE {highest} {candidates} END")
 
 
-def has_valid_cost(cost: ColumnOrName = "total_cost") -> Column:
+def has_valid_cost() -> Column:
     """The cost is positive and small enough to have an item count."""
-    cost = as_column(cost)
-    return (cost > 0.0) & (cost <= MAX_COST)
+    return F.expr(f"total_cost > 0 AND total_cost <= {MAX_COST}D")
 
 
 def is_sale() -> Column:

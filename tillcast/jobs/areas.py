@@ -7,7 +7,6 @@ from tillcast.functions.geohash import AREA_CHARS
 from tillcast.operators.areas import area_weather
 from tillcast.schemas import AREA_WEATHER, RESTAURANTS, WEATHER
 from tillcast.sources.csv_files import read_csv_by_header
-from tillcast.sources.partitioned import overwrite_partitions
 
 
 def run_geohash_job(
@@ -33,7 +32,8 @@ def store_area_weather(
     The pairs are written by the tasks that form them. A city lies in a few areas, so it gets a few
     files without the much larger output having to be shuffled.
     """
-    overwrite_partitions(area_weather(restaurants, weather, chars), path, "country", "city")
+    writer = area_weather(restaurants, weather, chars).write.partitionBy("country", "city")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_area_weather(spark: SparkSession, path: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillcast.functions.dates import in_period
 from tillcast.operators.report import DEFAULT_RULES, MatchRules, order_size_report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
 from tillcast.sources.csv_files import read_csv_by_header, write_csv
@@ -51,8 +51,7 @@ def refresh_report(
         return
 
     def on_those_days(rows: DataFrame, moment: str) -> DataFrame:
-        first, after_last = str(min(days)), str(max(days) + timedelta(days=1))
-        in_span = (F.col(moment) >= first) & (F.col(moment) < after_last)
+        in_span = in_period(moment, min(days), max(days) + timedelta(days=1))
         listed = ", ".join(f"DATE '{day}'" for day in days)
         return rows.where(in_span).where(f"to_date({moment}) IN ({listed})")
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import in_period
 from tillcast.models.trading_days import trading_days
 from tillcast.operators.preparation import dated_receipts
 from tillcast.sources.scratch import materialize
@@ -33,8 +34,8 @@ def daily_orders_forecast(
     """
     start, end = first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=days)
     calendar = trading_days(
-        receipts.where(_within("date_time", start, first_day)),
-        weather.where(_within("wthr_date", start, end)),
+        receipts.where(in_period("date_time", start, first_day)),
+        weather.where(in_period("wthr_date", start, end)),
         through=end - timedelta(days=1),
     ).withColumns({"age": F.datediff(F.lit(first_day), "date"), "weekday": F.weekday("date")})
     fitted = materialize(_with_expected_orders(materialize(calendar)))
@@ -45,7 +46,7 @@ def daily_orders_forecast(
         " sum(expected * anomaly_c * anomaly_c)), 0D)"
     )
     weather_factor = F.greatest(1 + per_degree.scalar() * F.col("anomaly_c"), F.lit(0.0))
-    actual = dated_receipts(receipts.where(_within("date_time", first_day, end)))
+    actual = dated_receipts(receipts.where(in_period("date_time", first_day, end)))
     return (
         fitted.where("age <= 0 AND is_active")
         .join(actual.groupBy("id", "date").count(), ["id", "date"], "left")
@@ -59,10 +60,6 @@ def daily_orders_forecast(
     )
 
 
-def _within(moment: str, start: date, end: date) -> Column:
-    return (F.col(moment) >= start.isoformat()) & (F.col(moment) < end.isoformat())
-
-
 def _with_expected_orders(calendar: DataFrame) -> DataFrame:
     """Add the orders ``expected`` in usual weather, and the departure from that weather."""
     restaurant, same_weekday = Window.partitionBy("id"), Window.partitionBy("id", "weekday")

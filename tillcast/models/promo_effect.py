@@ -17,6 +17,7 @@ from tillcast.functions.dates import REPORT_YEAR, in_year, month_start
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
 from tillcast.models.trading_days import trading_days
 from tillcast.sources.scratch import materialize
+from tillcast.sources.tables import literal_table
 
 # The regressors: the jump first, then the slope below the threshold and its change above it.
 _TERMS = {"jump": "double(excess > 0)", "slope": "excess", "bend": "greatest(excess, 0D)"}
@@ -124,6 +125,7 @@ def _solve(sample: DataFrame) -> DataFrame:
         gram, target = table[:, :-1], table[:, -1]
         if np.linalg.eigvalsh(gram)[0] > 1e-9 * max(np.trace(gram), 1.0):
             inverse = np.linalg.inv(gram)
-            solutions.append((design, (inverse @ target).tolist(), inverse[0].tolist()))
+            fit = {"coefficients": (inverse @ target).tolist(), "jump_weights": inverse[0].tolist()}
+            solutions.append({"design": design, **fit})
     schema = "design string, coefficients array<double>, jump_weights array<double>"
-    return sample.sparkSession.createDataFrame(solutions, schema)
+    return literal_table(sample.sparkSession, solutions, schema)

@@ -9,16 +9,16 @@ from tillcast.functions.coordinates import is_on_globe
 from tillcast.functions.dates import REPORT_YEAR, in_year
 from tillcast.functions.geohash import AREA_CHARS
 from tillcast.functions.sphere import chord, metres, point
-from tillcast.operators.preparation import drop_unlocated, empty_text_as_null, sales, with_geohash
+from tillcast.operators.preparation import drop_unlocated, empty_text_as_null, sales, in_areas
 from tillcast.operators.salting import salted_join
 from tillcast.schemas import AREA_WEATHER, RESTAURANTS
 
 
 def area_weather(restaurants: DataFrame, weather: DataFrame, chars: int = AREA_CHARS) -> DataFrame:
     """Give every located restaurant all readings of its area, or one row without weather."""
-    listings = empty_text_as_null(drop_unlocated(restaurants).select(*RESTAURANTS.names))
-    readings = with_geohash(drop_unlocated(weather), chars).select("geohash", "avg_tmpr_c", "wthr_date")
-    pairs = salted_join(with_geohash(listings, chars), readings, ["geohash"], "left")
+    listings = empty_text_as_null(restaurants.select(*RESTAURANTS.names))
+    readings = in_areas(weather, chars).select("geohash", "avg_tmpr_c", "wthr_date")
+    pairs = salted_join(in_areas(listings, chars), readings, ["geohash"], "left")
     return pairs.select(*AREA_WEATHER.names)
 
 
@@ -47,7 +47,7 @@ def weather_geohash_levels(weather: DataFrame, lengths: Sequence[int] = range(1,
         )
     )
     return (
-        _at_each_length(with_geohash(sites, max(lengths)), lengths)
+        _at_each_length(in_areas(sites, max(lengths)), lengths)
         .groupBy("chars", "geohash")
         .agg(
             F.sum("readings").alias("readings"),
@@ -67,7 +67,7 @@ def geohash_precision_tradeoff(
     """
 
     def positions(rows: DataFrame, name: str) -> DataFrame:
-        counted = with_geohash(rows.where(is_on_globe()).groupBy("lat", "lng").count(), max(lengths))
+        counted = in_areas(rows.where(is_on_globe()).groupBy("lat", "lng").count(), max(lengths))
         folded = counted.select("geohash", point().alias(name), F.col("count").alias(f"{name}_rows"))
         return _at_each_length(folded, lengths)
 
@@ -111,7 +111,7 @@ def geohash_revenue_tiles(
     totals = [F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue")]
     placed = sales(receipts.where(in_year("date_time", year) & is_on_globe()))
     finest = (
-        with_geohash(placed, max(lengths))
+        in_areas(placed, max(lengths))
         .groupBy("geohash", "id", "franchise_id")
         .agg(F.count("*").alias("sale_count"), F.sum("revenue").alias("revenue"))
     )

@@ -62,9 +62,18 @@ def cell_position(places: int = GRID_PLACES) -> list[Column]:
 
 
 def with_geohash(rows: DataFrame, chars: int = AREA_CHARS) -> DataFrame:
+    """Add ``geohash``, which is null where a coordinate is."""
     return rows.withColumn("geohash", geohash(chars=chars))
 
 
+def in_areas(rows: DataFrame, chars: int = AREA_CHARS) -> DataFrame:
+    """The located rows with their ``geohash``, as a key for grouping and joining.
+
+    The key is declared never null, or a join would compute it a second time just to check that.
+    """
+    return drop_unlocated(rows).withColumn("geohash", F.coalesce(geohash(chars=chars), F.lit("")))
+
+
 def with_order_size(receipts: DataFrame) -> DataFrame:
     """Add ``items_count`` and ``order_size``."""
     return receipts.withColumn("items_count", items_count()).withColumn("order_size", order_size())

@@ -23,7 +23,7 @@ from tillcast.operators.preparation import (
     cell_temperatures,
     receipts_per_cell_day,
     usable_readings,
-    with_geohash,
+    in_areas,
 )
 from tillcast.sources.scratch import materialize
 
@@ -140,7 +140,7 @@ def heat_regions(
     chars: int = AREA_CHARS,
 ) -> DataFrame:
     """Join each day's touching hot areas into regions and count the restaurants in them."""
-    hot = with_geohash(usable_readings(weather).where(F.col("avg_tmpr_c") > threshold_c), chars)
+    hot = in_areas(usable_readings(weather).where(F.col("avg_tmpr_c") > threshold_c), chars)
     area = F.struct(
         "date",
         geohash_row_no(chars=chars).alias("row_no"),
@@ -184,7 +184,7 @@ def _restaurants_per_region(labelled: DataFrame, restaurants: DataFrame, chars:
     Ids listed in one area only are counted per area beforehand. Just the others keep their id, so
     that a region holding two of their areas counts them once.
     """
-    listed = with_geohash(restaurants.where(all_present("id") & is_on_globe()), chars)
+    listed = in_areas(restaurants.where(all_present("id") & is_on_globe()), chars)
     places = listed.select("id", "geohash").distinct()
     per_area = (
         places.join(places.groupBy("id").agg(F.count("*").alias("areas")), "id")

@@ -25,7 +25,7 @@ from tillcast.operators.preparation import (
     usable_readings,
     weather_of_year,
     with_cell,
-    with_geohash,
+    in_areas,
     with_order_size,
 )
 from tillcast.schemas import IDENTITY_COLUMNS
@@ -151,9 +151,9 @@ def report_by_geohash(
     Unlike the main report it keeps cold days and days without any weather.
     """
     placed = receipts_of_year(receipts, year).where(F.col("id").isNotNull() & is_on_globe())
-    counts = count_sizes(with_geohash(placed, chars), "id", "geohash", "date")
+    counts = count_sizes(in_areas(placed, chars), "id", "geohash", "date")
     temperatures = (
-        with_geohash(usable_readings(weather.where(in_year("wthr_date", year))), chars)
+        in_areas(usable_readings(weather.where(in_year("wthr_date", year))), chars)
         .groupBy("geohash", "date")
         .agg(F.count("*").alias("readings"), F.round(F.avg("avg_tmpr_c"), 9).alias("mean_tmpr_c"))
     )

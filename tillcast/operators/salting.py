@@ -1,9 +1,14 @@
 """A join for keys that repeat on both sides."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillcast.functions import all_present
+from tillcast.sources.tables import literal_table
 
 # Slices are smaller than a task's fair share, so that they even out when hashed to tasks.
 SLICES_PER_TASK = 4
@@ -31,25 +36,30 @@ def salted_join(
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    heavy = _heavy_keys(left, right, keys, tasks * SLICES_PER_TASK, min_pairs_per_slice)
+    heavy_keys, is_small = _heavy_keys(left, right, keys, tasks, min_pairs_per_slice)
+    if is_small:
+        return left.join(right, keys, how)
+    heavy_schema = StructType([left.schema[key] for key in keys])
+    heavy = literal_table(spark, heavy_keys, heavy_schema.add("_slices", "long").add("_cut", "string"))
 
     def salted(rows: DataFrame, side: str) -> DataFrame:
         # The partition id spreads identical rows, and unlike a random number it is the same when
         # a task is run again.
-        own_slice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col("_slices"))
-        salts = F.expr(
+        own_slice = f"pmod(xxhash64(`{'`, `'.join(rows.columns)}`, spark_partition_id()), _slices)"
+        salts = (
             f"CASE WHEN _slices IS NULL THEN array(0L) WHEN _cut = '{side}' THEN array(_own)"
             " ELSE sequence(0L, _slices - 1) END"
         )
         return (
             rows.join(F.broadcast(heavy), keys, "left")
-            .withColumn("_own", own_slice)
-            .select(*rows.columns, "_cut", F.explode_outer(salts).alias("_salt"))
+            .selectExpr("*", f"{own_slice} AS _own")
+            .selectExpr("*", f"explode_outer({salts}) AS _salt")
+            .drop("_own", "_slices")
             .repartition(tasks, *keys, "_salt")
         )
 
-    matches = salted(right.dropna(subset=keys), "right").drop("_cut")
-    pairs = salted(left, "left").join(matches.withColumn("_hit", F.lit(True)), [*keys, "_salt"], how)
+    matches = salted(right.where(all_present(*keys)), "right").drop("_cut").withColumn("_hit", F.lit(True))
+    pairs = salted(left, "left").join(matches, [*keys, "_salt"], how)
     if how == "left":
         # A copied left row has matches, even if one slice of the right side happens to be empty.
         pairs = pairs.where("_hit OR NOT _cut <=> 'right'")
@@ -57,20 +67,35 @@ def salted_join(
 
 
 def _heavy_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], shares: int, min_pairs: int
-) -> DataFrame:
-    """The keys with more than one in ``shares`` of all pairs, hence fewer than ``shares`` rows."""
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
-    sizes = (
-        sides.groupBy(*keys)
+    left: DataFrame, right: DataFrame, keys: list[str], tasks: int, min_pairs: int
+) -> tuple[list[dict], bool]:
+    """The keys to slice, and whether the whole join fits into one slice.
+
+    A key is heavy if it has more than one in ``shares`` of all pairs, so there are fewer than
+    ``shares`` of them however large the data.
+    """
+    shares = tasks * SLICES_PER_TASK
+    overall = Observation()
+    largest = (
+        left.select(*keys, F.lit(True).alias("_left"))
+        .union(right.select(*keys, F.lit(False)))
+        .groupBy(*keys)
         .agg(F.expr("count_if(_left) AS _lefts"), F.expr("count_if(NOT _left) AS _rights"))
-        .withColumn("_work", F.expr("CAST(_lefts AS DECIMAL(18)) * _rights + _lefts + _rights"))
+        .withColumn("_rights", F.when(all_present(*keys), F.col("_rights")).otherwise(0))
+        .selectExpr("*", "double(_lefts) * _rights + _lefts + _rights AS _work")
+        .observe(overall, F.sum("_work").alias("work"))
+        .orderBy(F.desc("_work"))
+        .take(shares)
     )
-    fair_share = sizes.agg(F.greatest(F.sum("_work") / shares, F.lit(min_pairs))).scalar()
-    return sizes.select(
-        *keys,
-        F.ceil(F.col("_work") / fair_share).cast("long").alias("_slices"),
-        F.expr("if(_lefts >= _rights, 'left', 'right') AS _cut"),
-    ).where("_slices > 1")
+    work = overall.get["work"] if largest else 0
+    slice_work = max(work / shares, min_pairs)
+    heavy = [
+        {
+            **{key: row[key] for key in keys},
+            "_slices": math.ceil(row["_work"] / slice_work),
+            "_cut": "left" if row["_lefts"] >= row["_rights"] else "right",
+        }
+        for row in largest
+        if row["_work"] > slice_work
+    ]
+    return heavy, work <= min_pairs

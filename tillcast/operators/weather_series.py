@@ -18,7 +18,7 @@ from tillcast.operators.preparation import (
     cell_temperatures,
     receipts_per_cell_day,
     usable_readings,
-    with_geohash,
+    in_areas,
 )
 from tillcast.operators.ranks import MEDIAN, exact_quantiles
 
@@ -78,7 +78,7 @@ def weather_neighbour_outliers(
     reading = ("lat", "lng", "wthr_date", "avg_tmpr_c")
     finite = F.abs("avg_tmpr_c") < float("inf")
     distinct = weather.where(is_on_globe() & all_present("wthr_date") & finite).select(*reading)
-    readings = with_geohash(distinct, chars).distinct()
+    readings = in_areas(distinct, chars).distinct()
     as_peers = readings.withColumn(
         "wthr_date", F.expr("explode(array(wthr_date - 1, wthr_date, wthr_date + 1))")
     )
@@ -96,7 +96,7 @@ def restaurant_weather_coverage(
 ) -> DataFrame:
     """For each restaurant, the days of a year with weather in its area and the longest gap."""
     first_day, next_year = date(year, 1, 1), date(year + 1, 1, 1)
-    covered = with_geohash(usable_readings(weather.where(in_year("wthr_date", year))))
+    covered = in_areas(usable_readings(weather.where(in_year("wthr_date", year))))
     next_covered = F.lead("date").over(Window.partitionBy("geohash").orderBy("date"))
     # Gaps are held as (minus length, start), so that the least is the longest and earliest.
     gap_after = F.struct(
@@ -114,7 +114,7 @@ def restaurant_weather_coverage(
         .groupBy("geohash")
         .agg(F.count("*").alias("days"), F.least(F.min("gap"), opening_gap).alias("gap"))
     )
-    places = with_geohash(restaurants.where(all_present("id") & is_on_globe()))
+    places = in_areas(restaurants.where(all_present("id") & is_on_globe()))
     longest = F.coalesce(-F.col("gap.minus_days"), F.lit((next_year - first_day).days))
     return (
         places.select("id", "geohash")

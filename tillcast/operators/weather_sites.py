@@ -18,6 +18,7 @@ from tillcast.operators.preparation import (
 )
 from tillcast.operators.proximity import pairs_within
 from tillcast.sources.scratch import materialize, materialize_counting
+from tillcast.sources.tables import literal_table
 
 # A site closer than this weighs no more, so that one next door does not drown out all others.
 MIN_WEIGHTED_DISTANCE_M = 100
@@ -129,9 +130,12 @@ def weather_site_plan(
         unserved = votes.where(is_open).drop("bid")
         candidates = bids.where(is_open & in_contention).select("bid.lat", "bid.lng")
 
-    plan = [(number, lat, lng, -minus_gain) for number, (minus_gain, lat, lng) in enumerate(picks, 1)]
+    plan = [
+        {"pick_no": number, "lat": bid.lat, "lng": bid.lng, "newly_served": -bid.minus_gain}
+        for number, bid in enumerate(picks, start=1)
+    ]
     schema = "pick_no int, lat double, lng double, newly_served bigint"
-    return receipts.sparkSession.createDataFrame(plan, schema)
+    return literal_table(receipts.sparkSession, plan, schema)
 
 
 def _bids(candidates: DataFrame, unserved: DataFrame, radius_m: int) -> DataFrame:

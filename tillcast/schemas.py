@@ -50,6 +50,15 @@ WEATHER = _schema(
     country=StringType(),
 )
 
+LATE_RECEIPTS = _schema(StructField("arrival_no", LongType()), *RECEIPTS)
+
+WEATHER_REVISIONS = _schema(
+    *_schema(revision_id=LongType(), issued_at=TimestampNTZType(), withdrawn=BooleanType()),
+    *WEATHER,
+)
+
+CSV_LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
+
 # Output of the geohash job: a restaurant with one weather reading of its area.
 AREA_WEATHER = _schema(
     *RESTAURANTS, geohash=StringType(), avg_tmpr_c=DoubleType(), wthr_date=DateType()

@@ -1,14 +1,18 @@
 """CSV folders: comma-separated, quoted with ``"``, inner quotes doubled."""
 
+import csv
+import json
+import re
 from collections import defaultdict
 from functools import reduce
-from itertools import islice
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillcast.functions.fields import header_names, typed_value
+from tillcast.functions.fields import typed_value_sql
+from tillcast.sources.tables import literal_table
 
 READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -28,12 +32,11 @@ def text_schema(names: list[str]) -> StructType:
 
 def with_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
     """Turn text columns into the columns of ``schema``; those that are absent become null."""
-    present = set(text_rows.columns)
-    return text_rows.select(
+    texts = {name: f"`{name}`" for name in text_rows.columns}
+    return text_rows.selectExpr(
         *(
-            typed_value(field.name, field.dataType).alias(field.name)
-            if field.name in present
-            else F.lit(None).cast(field.dataType).alias(field.name)
+            f"{typed_value_sql(texts.get(field.name, 'string(NULL)'), field.dataType)}"
+            f" AS `{field.name}`"
             for field in schema
         )
     )
@@ -60,35 +63,38 @@ def read_csv_by_header(
         ]
         reader = spark.read.options(**READ_OPTIONS, header=True, multiLine=multiline)
         scans.append(with_types(reader.schema(text_schema(names)).csv(files), schema))
-    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, scans) if scans else literal_table(spark, [], schema)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """Group the files under ``path`` by their column names, reading only each first line.
 
-    A side session gives every file a task of its own, which stops after one line. What comes
-    back is one entry per file, the same list that Spark holds to plan any scan of the folder.
+    A side session gives every file a task of its own, and the limit stops each task at its first
+    row, which the observation has seen by then. What comes back is one entry per file, a list
+    that Spark holds anyway to plan a scan of the folder.
     """
     one_task_per_file = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if key.startswith("fs."):
             one_task_per_file.conf.set(key, value)
     for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        one_task_per_file.conf.set(key, "1t")
+        one_task_per_file.conf.set(key, "64g")
 
-    # File paths are reported as URIs but read as wildcard patterns.
-    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    lines = (
+    seen = Observation()
+    (
         one_task_per_file.read.text(path)
         .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .select(
-            F.regexp_replace(file_path, r"[\\*?\[\]{}]", r"\\$0").alias("file"),
-            header_names("value").alias("names"),
-        )
+        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS row_id")
+        .where("row_id = shiftleft(bigint(spark_partition_id()), 33)")
+        .observe(seen, F.expr("to_json(collect_set(array(file_path, value))) AS first_lines"))
+        .limit(1)
+        .count()
     )
     files = defaultdict(list)
-    for file, names in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect():
-        files[tuple(names)].append(file)
+    for uri, line in sorted(json.loads(seen.get["first_lines"])):
+        header = tuple(name.strip(" ").lower() for name in next(csv.reader([line])))
+        # Paths are reported as URIs but read as wildcard patterns.
+        files[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
     return files
 
 

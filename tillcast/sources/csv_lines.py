@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.fields import header_names, split_fields, typed_value
+from tillcast.functions.fields import header_names, split_fields, typed_value_sql
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -31,13 +31,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     split = lines.where("line_no > 1 AND trim(line_text) != ''").join(headers, "file_name", "left")
     split = split.withColumn("fields", F.explode_outer(F.array(split_fields("line_text"))))
     raw = ", ".join(f"nullif(get(fields, {name}_at), '') AS {name}" for name in schema.names)
+    typed = [f"{typed_value_sql(f'raw.{f.name}', f.dataType)} AS {f.name}" for f in schema]
     return split.selectExpr(
-        "file_name",
-        "line_no",
-        "line_text",
-        "size(fields) - width AS field_surplus",
-        f"struct({raw}) AS raw",
-    ).withColumns({f.name: typed_value(f"raw.{f.name}", f.dataType) for f in schema})
+        *lines.columns, "size(fields) - width AS field_surplus", f"struct({raw}) AS raw"
+    ).selectExpr("*", *typed)
 
 
 def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -8,18 +8,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillcast.session import settings
 from tillcast.sources.files import exists, touch
+from tillcast.sources.tables import literal_table
 
 PartitionValue = date | int | None
 
 # The folder name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace the partitions that ``rows`` has rows for and leave all others untouched."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -51,12 +48,11 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        writer = self._clustered(rows).write.option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").partitionBy(self.partition).parquet(self.path)
+        self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the partitions that ``rows`` belong to, with rows not derived from the table."""
-        overwrite_partitions(self._clustered(rows), self.path, self.partition, *subfolders)
+        self._write(rows, "dynamic", *subfolders)
 
     def merge(
         self,
@@ -72,35 +68,48 @@ class PartitionedTable:
         does, only finishes that merge, which keeps sums from counting a change twice.
         """
         self.finish_pending_merge()
-        change_marker = f"{self._journal}/_change_{uuid.uuid4() if change_id is None else change_id}"
-        if exists(self.spark, change_marker):
+        change = uuid.uuid4() if change_id is None else change_id
+        if exists(self.spark, f"{self._journal}/_change_{change}"):
             return
-        changes.persist()
         try:
-            stored = self.read_partitions(self.partitions_of(changes), changes.schema)
-            combine(changes.unionByName(stored)).write.mode("overwrite").parquet(self._journal)
+            versions = changes
+            if exists(self.spark, f"{self.path}/{self.partition}=*"):
+                touched = self.partitions_of(changes.persist())
+                versions = changes.unionByName(self.read_partitions(touched, changes.schema))
+            merged = combine(versions)
+            merged.write.mode("overwrite").parquet(self._journal)
         finally:
             changes.unpersist()
-        touch(self.spark, change_marker)
-        self.finish_pending_merge()
+        touch(self.spark, f"{self._journal}/_change_{change}")
+        self._publish(self.spark.read.schema(merged.schema).parquet(self._journal))
 
     def finish_pending_merge(self) -> None:
         """Publish the journal if it is complete and has not been published yet."""
-        published = f"{self._journal}/_published"
-        if exists(self.spark, f"{self._journal}/_change_*") and not exists(self.spark, published):
-            self.replace_partitions(self.spark.read.parquet(self._journal))
-            touch(self.spark, published)
+        is_complete = exists(self.spark, f"{self._journal}/_change_*")
+        if is_complete and not exists(self.spark, f"{self._journal}/_published"):
+            self._publish(self.spark.read.parquet(self._journal))
 
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/rows"
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition, while a large partition is still split over many tasks."""
-        return rows.hint("rebalance", self.partition)
+    def _publish(self, journal: DataFrame) -> None:
+        self.replace_partitions(journal)
+        touch(self.spark, f"{self._journal}/_published")
+
+    def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> None:
+        """Write few files per partition, while a large partition is still split over many tasks."""
+        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
+        # Opening a file takes time however little it holds, so small partitions use all cores too.
+        with settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
     def _read_matching(self, pattern: str, schema: StructType | str) -> DataFrame:
         folders = f"{self.path}/{self.partition}={pattern}"
         if not exists(self.spark, folders):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(folders)
+            return literal_table(self.spark, [], schema)
+        # One listing task per core instead of one per folder.
+        cores = self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {_LISTING_TASKS: cores}):
+            return self.spark.read.schema(schema).option("basePath", self.path).parquet(folders)

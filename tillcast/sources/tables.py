@@ -1,11 +1,40 @@
 """Typed input tables: one Parquet file or folder per table, all in one data folder."""
 
+import json
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from tillcast import schemas
+
+TABLES = {
+    "receipts": schemas.RECEIPTS,
+    "weather": schemas.WEATHER,
+    "restaurants": schemas.RESTAURANTS,
+    "report_feed": schemas.REPORT_FEED,
+    "restaurant_resends": schemas.RESTAURANTS,
+    "late_receipts": schemas.LATE_RECEIPTS,
+    "weather_revisions": schemas.WEATHER_REVISIONS,
+    "receipt_csv_lines": schemas.CSV_LINES,
+    "weather_csv_lines": schemas.CSV_LINES,
+    "report_csv_lines": schemas.CSV_LINES,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def literal_table(
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
+) -> DataFrame:
+    """A few rows as a constant in the plan. Unlike ``createDataFrame`` it needs no Python task."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), ArrayType(row_type))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -1,13 +1,11 @@
 """Passing each receipt on once, however often and however late a till sends it."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.schemas import RECEIPTS
+from tillcast.session import settings
 from tillcast.streaming.running import Run
 
 # Every receipt must be remembered for good, so the state lives on disk rather than on the heap.
@@ -41,7 +39,8 @@ def start_receipt_dedup(
         .drop("digest", "salt")
     )
     passed = first_copies.unionByName(receipts.where("receipt_id IS NULL"))
-    with _settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
+    # A stream takes its own copy of the settings when it starts.
+    with settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
         return run.start(passed.writeStream.format("parquet").option("path", output))
 
 
@@ -56,19 +55,3 @@ def _digest(rows: DataFrame) -> Column:
         for name, kind in rows.dtypes
     )
     return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings just long enough for a starting stream to take its own copy of them."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
