@@ -1,5 +1,7 @@
-"""Comparing results regardless of row order."""
+"""Comparing results regardless of row order, and looking at plans and written files."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as text; after an action, with the changes made while it ran."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path, pattern: str = "**") -> set[Path]:
+    """Spark's data files in the matching subfolders. Each write gives its files new names."""
+    return set(folder.glob(f"{pattern}/part-*"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

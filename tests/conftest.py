@@ -9,10 +9,16 @@ from tillcast.sources.tables import TABLES
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def checkpoint_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("checkpoints")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, checkpoint_dir):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tillcast tests")
+        .config("spark.checkpoint.dir", str(checkpoint_dir))
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -33,7 +33,9 @@ def restaurant_segments(
         return mixes.withColumn("segment", F.lit(0))
 
     points = mixes.select(array_to_vector(F.array(*SHARE_COLUMN.values())).alias("features"))
-    fits = [KMeans(k=segments, seed=seed, maxIter=100).fit(points) for seed in range(attempts)]
+    # The default solver fails when there are fewer different points than segments.
+    k_means = KMeans(k=segments, maxIter=100, solver="row")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
     centres = sorted(best.clusterCenters(), key=lambda centre: centre.dot(range(len(SIZES))))
     return mixes.withColumn("segment", _nearest([centre.tolist() for centre in centres]))
