@@ -6,11 +6,13 @@ import random
 from datetime import date, datetime, timedelta
 
 from tests.rows import INF, NAN, file_lines
+from tillcast.functions.orders import COUNT_COLUMNS
 from tillcast.schemas import RECEIPTS, REPORT, REPORT_FEED, WEATHER
 
-IDS = ["1", "1", "1", "2", "2", "10", "007", "7", " 7", "é", "🍋", "", None]
+IDS = ["1", "1", "1", "2", "2", "10", "007", "7", " 7", "#7", "é", "🍋", "", None]
 CHAINS = ["1", "1", "2", "10", "", None]
 NAMES = ["Diner", " DINER ", 'The "Q", Ltd', "two\nlines", "back\\", "Straße 食堂", " ", "", None]
+NAMES += ["one\r\ntwo", "one\rtwo", '"', "\ttab\t"]
 CITIES = [
     ("XD", "Velmorra Quay"),
     ("XD", "Velmorra Quay"),
@@ -91,9 +93,9 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         return {**reading(), **issue, "withdrawn": rng.random() < 0.3}
 
     def report_row() -> dict:
-        counts = {name: pick([0, 1, 2] * 6 + [-1, None]) for name in REPORT.names if "orders" in name}
+        counts = {name: pick([0, 1, 2] * 6 + [-1, None]) for name in COUNT_COLUMNS}
         label = {"most_popular_order_type": pick(["Tiny", "Small", "tiny", "", None])}
-        return {**receipt(), "date": pick(DAYS), "avg_tmpr_c": pick(TEMPERATURES), **counts, **label}
+        return receipt() | {"date": pick(DAYS), "avg_tmpr_c": pick(TEMPERATURES)} | counts | label
 
     def with_repeats(make, count: int) -> list[dict]:
         rows = [make() for _ in range(count)]
@@ -105,7 +107,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             return value.strftime(pick(["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%SZ"]))
         if value is None or str(value) in ("nan", "inf", "-inf") or rng.random() < 0.03:
             return pick(DAMAGE)
-        return str(value).replace("\n", " ")
+        return " ".join(str(value).splitlines())
 
     def line(row: dict, header: list[str]) -> str:
         fields = [field(row.get(name.strip().lower())) for name in header]

@@ -59,6 +59,13 @@ def test_a_rerun_of_the_batch_job_replaces_its_output(spark, tmp_path, inputs):
     assert lines_in(output) == [",".join(REPORT.names), REPORT_LINE]
 
 
+def test_the_batch_job_refuses_to_replace_its_input(spark, tmp_path, inputs):
+    for output in (tmp_path, f"file:{tmp_path}/weather/"):
+        with pytest.raises(ValueError, match="destroy the input"):
+            cli.run(spark, [*inputs, f"--output={output}"])
+    assert (tmp_path / "weather" / "export.csv").read_text() == WEATHER_CSV
+
+
 def test_the_report_feeds_the_stream_whose_output_is_compacted(spark, tmp_path, inputs):
     report, flagged, table = (tmp_path / name for name in ("report", "flagged", "table"))
     stream = ["Streaming", f"--input={report}", f"--output={flagged}", "--available-now"]

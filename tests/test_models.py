@@ -70,7 +70,8 @@ def test_the_promotion_forecast_beats_persistence_without_seeing_the_day(weather
 
     hidden = "if(wthr_date >= '2022-09-10' AND avg_tmpr_c BETWEEN -90 AND 60, 40D, avg_tmpr_c)"
     blind = next_day_promo_forecast(weather.withColumn("avg_tmpr_c", F.expr(hidden)))
-    assert_same_rows(*(f.where("wthr_date <= '2022-09-10'").drop("is_hot") for f in (forecast, blind)))
+    until_then = "wthr_date <= '2022-09-10'"
+    assert_same_rows(*(rows.where(until_then).drop("is_hot") for rows in (forecast, blind)))
 
 
 def test_predictions_stay_in_range_on_odd_rows(spark, odd_dir):

@@ -4,6 +4,7 @@ import re
 
 from tests.comparing import data_files, final_plan
 from tillcast.plans.report import order_size_report_from_tables
+from tillcast.plans.sales import weekday_hour_demand
 from tillcast.plans.sql_functions import sql_geohash
 from tillcast.session import settings
 from tillcast.sources.scratch import materialize
@@ -12,13 +13,21 @@ from tillcast.sources.scratch import materialize
 def test_the_report_reads_only_the_year_and_columns_it_needs(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
         plan = final_plan(order_size_report_from_tables(spark, sample_dir))
-    pushed, read = (" ".join(re.findall(f"{label}: .*", plan)) for label in ("Pushed.*", "ReadSchema"))
+    pushed = " ".join(re.findall("PushedFilters: .*", plan))
+    read = " ".join(re.findall("ReadSchema: .*", plan))
     for moment in ("date_time", "wthr_date"):
         assert f"GreaterThanOrEqual({moment},2022-01-01" in pushed
         assert f"LessThan({moment},2023-01-01" in pushed
     assert "total_cost" in read and "discount" not in read and "receipt_id" not in read
 
 
+def test_exact_quantiles_scan_their_input_once(spark, sample_dir):
+    demand = weekday_hour_demand(spark, sample_dir)
+    demand.collect()
+    as_run = final_plan(demand).split("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1
+
+
 def test_sql_functions_are_inlined(spark, sample_dir):
     plan = final_plan(sql_geohash(spark, sample_dir))
     assert "UDF" not in plan and "Exchange" not in plan

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 from tillcast.operators.ranks import MEDIAN, exact_quantiles
 from tillcast.operators.salting import salted_join
 
@@ -19,13 +19,24 @@ def keyed(spark, column: str, sizes: dict):
     return spark.createDataFrame(pa.table({"key": keys, column: range(len(keys))}))
 
 
+@pytest.mark.parametrize("sorted_by", [(), ("city",)])
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(spark, how):
-    left = keyed(spark, "a", {"both": 30, "left": 200, "right": 1, "lone": 200, None: 200, "few": 1})
-    right = keyed(spark, "b", {"both": 30, "left": 1, "right": 200, "idle": 200, None: 9, "few": 1})
+def test_a_salted_join_equals_a_plain_one(spark, how, sorted_by):
+    lefts = {"both": 30, "left": 200, "right": 1, "lone": 200, None: 200, "few": 1}
+    rights = {"both": 30, "left": 1, "right": 200, "idle": 200, None: 9, "few": 1}
+    left = keyed(spark, "a", lefts).withColumn("city", F.col("a") % 3)
+    right = keyed(spark, "b", rights)
     for others in (right, right.withColumn("b", F.lit(None).cast("int"))):
-        salted = salted_join(left, others, ["key"], how, min_pairs_per_slice=10)
-        assert_same_rows(salted, left.join(others, "key", how))
+        pairs = salted_join(left, others, ["key"], how, sorted_by=sorted_by, min_pairs_per_slice=10)
+        assert_same_rows(pairs, left.join(others, "key", how))
+
+
+def test_pairs_that_form_in_order_are_not_sorted_again(spark):
+    left = keyed(spark, "a", {"hot": 60, "cold": 3}).withColumn("city", F.col("a") % 3)
+    right = keyed(spark, "b", {"hot": 60})
+    pairs = salted_join(left, right, ["key"], "left", sorted_by=["city"], min_pairs_per_slice=10)
+    after_the_join = final_plan(pairs.sortWithinPartitions("city")).split("SortMergeJoin")[0]
+    assert "Sort" not in after_the_join
 
 
 def test_a_salted_join_spreads_the_pairs_of_a_hot_key(spark):

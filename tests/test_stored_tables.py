@@ -41,6 +41,25 @@ def test_reading_a_city_opens_no_file_of_another(spark, tmp_path):
     assert rows_of(read_city(spark, str(tmp_path), "XA", "Northport"), "id") == [("1",)]
 
 
+def test_each_city_is_found_whatever_its_name(spark, tmp_path):
+    cities = [("XA", name) for name in ("a b", "a-b", "a/b", "a, {b}*", "50%25", "港", "007", None)]
+    cities += [(None, "a b")]
+    listings = [listing(id=f"{n}", country=c[0], city=c[1]) for n, c in enumerate(cities)]
+    weather = frame(spark, "weather", [reading()])
+    store_area_weather(frame(spark, "restaurants", listings), weather, str(tmp_path))
+    for number, city in enumerate(cities):
+        assert rows_of(read_city(spark, str(tmp_path), *city), "id") == [(f"{number}",)]
+    assert rows_of(read_city(spark, str(tmp_path), "XA", "elsewhere")) == []
+
+
+def test_a_second_first_load_is_refused(spark, tmp_path):
+    upserts.load_site_temperatures(frame(spark, "weather", [reading()]), str(tmp_path))
+    files = data_files(tmp_path)
+    with pytest.raises(FileExistsError):
+        upserts.load_site_temperatures(frame(spark, "weather", [reading()]), str(tmp_path))
+    assert data_files(tmp_path) == files
+
+
 def test_a_refresh_rewrites_only_the_days_of_late_receipts(spark, tmp_path):
     receipts = [receipt(date_time=noon(offset)) for offset in range(3)]
     late = [receipt(date_time=moment, total_cost=5.0) for moment in (noon(0), noon(3), None)]
@@ -59,21 +78,21 @@ def test_a_refresh_rewrites_only_the_days_of_late_receipts(spark, tmp_path):
 def test_late_receipts_may_be_merged_twice_and_out_of_order(spark, tmp_path):
     table, quarantine = tmp_path / "table", tmp_path / "quarantine"
     first = [receipt(), receipt(receipt_id="far", date_time=noon(90)), receipt(receipt_id=None)]
-    upserts.load_receipts(frame(spark, "receipts", first), str(table), f"{quarantine}/n=0")
+    upserts.load_receipts(frame(spark, "receipts", first), str(table), str(quarantine))
     untouched = data_files(table, "*=2022-09-*")
 
     newer = [receipt(arrival_no=9, date_time=None), receipt(arrival_no=8, receipt_id="new")]
     older = [receipt(arrival_no=2, date_time=noon(-30)), receipt(arrival_no=1, receipt_id=None)]
-    for number, late in ((1, newer), (2, older), (1, newer)):
+    for late in (newer, older, newer, older):
         delivery = frame(spark, "late_receipts", late)
-        upserts.merge_late_receipts(delivery, str(table), f"{quarantine}/n={number}")
+        upserts.merge_late_receipts(delivery, str(table), str(quarantine))
     current = upserts.read_current_receipts(spark, str(table))
     assert rows_of(current, "receipt_id", "date_time", "origin") == [
         ("a1", None, "updated"),
         ("far", noon(90), "original"),
         ("new", noon(), "inserted"),
     ]
-    assert rows_of(spark.read.parquet(str(quarantine)), "n") == [(0,), (2,)]
+    assert rows_of(spark.read.parquet(str(quarantine)), "arrival_no") == [(None,), (1,)]
     assert untouched and untouched < data_files(table)
 
 

@@ -138,7 +138,8 @@ def test_the_live_report_equals_the_batch_report(spark, site):
     ):
         so_far += rows
         receipts = site.receive("receipts", *rows)
-        site.finish_and_crash(live_sales.start_live_report(receipts, weather, site.output, site.run))
+        query = live_sales.start_live_report(receipts, weather, site.output, site.run)
+        site.finish_and_crash(query)
         expected = order_size_report(frame(spark, "receipts", so_far), weather)
         assert_same_rows(live_sales.read_live_report(spark, site.output), expected)
 

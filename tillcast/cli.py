@@ -57,7 +57,9 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count orders by size per restaurant, day and temperature, and write them as CSV."""
     rules = MatchRules(args.year, args.places, args.above_c)
-    run_batch_report(spark, args.receipts, args.weather, args.output, rules, multiline=args.multiline)
+    run_batch_report(
+        spark, args.receipts, args.weather, args.output, rules, multiline=args.multiline
+    )
 
 
 def _streaming(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,8 +1,17 @@
 """From delivered text to typed values. Anything unreadable becomes null and nothing raises."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillcast.functions import ColumnOrName, as_column
 
@@ -28,6 +37,19 @@ def typed_value_sql(text: str, kind: DataType) -> str:
     return f"if({text} RLIKE r'{_SHAPES[kind]}', {value}, NULL)" if kind in _SHAPES else value
 
 
+def typed_columns_sql(texts: Mapping[str, str], schema: StructType) -> list[str]:
+    """A select list for the columns of ``schema``, text first, from SQL for the text of each.
+
+    Columns without a text are null. Numbers and dates are parsed in a generator, because Spark
+    would copy a plain expression into every later filter and parse each value several times.
+    """
+    kept, parsed = [], []
+    for field in schema:
+        value = typed_value_sql(texts.get(field.name, "string(NULL)"), field.dataType)
+        (kept if field.dataType == StringType() else parsed).append(f"{value} AS `{field.name}`")
+    return [*kept, f"inline_outer(array(struct({', '.join(parsed)})))"] if parsed else kept
+
+
 def split_fields(line: ColumnOrName) -> Column:
     """All fields of a CSV line as an array, however many there are, with their quoting undone."""
 

@@ -1 +1,5 @@
-"""Batch jobs that write their results. Each can be run again without changing the outcome."""
+"""Batch jobs that write their results.
+
+A job whose purpose is to replace or update its output can be run again with the same outcome.
+The others, first loads among them, refuse an output that exists already.
+"""

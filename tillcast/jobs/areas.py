@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.geohash import AREA_CHARS
-from tillcast.operators.areas import area_weather
-from tillcast.schemas import AREA_WEATHER, RESTAURANTS, WEATHER
+from tillcast.operators.areas import area_weather_by_city
+from tillcast.schemas import AREA_WEATHER, CITY_COLUMNS, RESTAURANTS, WEATHER
+from tillcast.session import settings
 from tillcast.sources.csv_files import read_csv_by_header
+from tillcast.sources.partitioned import folder_pattern, read_folders
 
 
 def run_geohash_job(
@@ -29,19 +31,29 @@ def store_area_weather(
 ) -> None:
     """Replace the cities that ``restaurants`` has located rows for; other cities stay as they are.
 
-    The pairs are written by the tasks that form them. A city lies in a few areas, so it gets a few
-    files without the much larger output having to be shuffled.
+    The pairs are written by the tasks that form them and in the order they form, so the output,
+    which is far larger than the inputs, is neither shuffled nor sorted. A city lies in a few areas
+    and gets a few files.
     """
-    writer = area_weather(restaurants, weather, chars).write.partitionBy("country", "city")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    pairs = area_weather_by_city(restaurants, weather, chars)
+    # Lets the join by city and area run where the rows already lie by area.
+    with settings(pairs.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        replace_cities(pairs, path)
+
+
+def replace_cities(rows: DataFrame, path: str) -> None:
+    """Write Parquet by country and city, replacing only the cities that ``rows`` has."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*CITY_COLUMNS).parquet(path)
 
 
 def read_area_weather(spark: SparkSession, path: str) -> DataFrame:
     """The stored table. With the schema given, no file is opened and a city "007" stays text."""
-    return spark.read.schema(AREA_WEATHER).parquet(path).select(*AREA_WEATHER.names)
+    return read_folders(spark, path, "country=*", AREA_WEATHER).select(*AREA_WEATHER.names)
 
 
 def read_city(spark: SparkSession, path: str, country: str | None, city: str | None) -> DataFrame:
-    """One city of the stored table, read from that city's files alone."""
-    chosen = F.col("country").eqNullSafe(country) & F.col("city").eqNullSafe(city)
-    return read_area_weather(spark, path).where(chosen)
+    """One city of the stored table. The files of other cities are neither listed nor opened."""
+    folders = f"{folder_pattern('country', [country])}/{folder_pattern('city', [city])}"
+    stored = read_folders(spark, path, folders, AREA_WEATHER).select(*AREA_WEATHER.names)
+    return stored.where(F.col("country").eqNullSafe(country) & F.col("city").eqNullSafe(city))

@@ -16,6 +16,7 @@ def compact_promo_output(spark: SparkSession, stream_output: str, path: str) ->
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted rows, each with the ``month_start`` it is filed under."""
     return _table(spark, path).read(MONTHLY_PROMO_FEED)
 
 

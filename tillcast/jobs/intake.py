@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.operators.preparation import drop_unlocated
 from tillcast.operators.quality import check_receipt_lines
@@ -13,17 +14,13 @@ from tillcast.sources.scratch import materialize
 def store_located_rows(sources: Mapping[str, DataFrame], output: str) -> None:
     """Write the rows of each source that have both coordinates to ``output/<source>``."""
     for name, rows in sources.items():
-        drop_unlocated(rows).write.mode("overwrite").parquet(f"{output}/{name}")
+        drop_unlocated(rows).write.parquet(f"{output}/{name}")
 
 
 def split_receipt_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> None:
     """Write sound lines as typed receipts, and refused lines unchanged with their reason."""
-    checked = materialize(
-        check_receipt_lines(lines).selectExpr(
-            "file_name", "line_no", "reason", "nvl2(reason, line_text, NULL) AS line_text", *RECEIPTS.names
-        )
-    )
-    accepted = checked.where("reason IS NULL").select(*RECEIPTS.names)
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    refused = checked.where("reason IS NOT NULL").drop(*RECEIPTS.names)
-    refused.write.mode("overwrite").parquet(quarantine_path)
+    refused_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    checked = materialize(check_receipt_lines(lines).withColumn("line_text", refused_text))
+    checked.where("reason IS NULL").select(*RECEIPTS.names).write.parquet(accepted_path)
+    refused = checked.where("reason IS NOT NULL")
+    refused.select("file_name", "line_no", "reason", "line_text").write.parquet(quarantine_path)

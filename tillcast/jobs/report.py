@@ -8,6 +8,7 @@ from tillcast.functions.dates import in_period
 from tillcast.operators.report import DEFAULT_RULES, MatchRules, order_size_report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
 from tillcast.sources.csv_files import read_csv_by_header, write_csv
+from tillcast.sources.files import is_within
 from tillcast.sources.partitioned import PartitionedTable
 
 
@@ -21,6 +22,9 @@ def run_batch_report(
     multiline: bool = False,
 ) -> None:
     """The batch job: from CSV folders of receipts and weather to the report as a CSV folder."""
+    for source in (receipts_dir, weather_dir):
+        if is_within(spark, source, output):
+            raise ValueError(f"replacing {output} would destroy the input {source}")
     receipts = read_csv_by_header(spark, receipts_dir, RECEIPTS, multiline=multiline)
     weather = read_csv_by_header(spark, weather_dir, WEATHER, multiline=multiline)
     write_csv(order_size_report(receipts, weather, rules), output)
@@ -56,12 +60,13 @@ def refresh_report(
         return rows.where(in_span).where(f"to_date({moment}) IN ({listed})")
 
     together = receipts.select(*RECEIPTS.names).union(late_receipts.select(*RECEIPTS.names))
-    table.replace_partitions(
-        order_size_report(on_those_days(together, "date_time"), on_those_days(weather, "wthr_date"), rules)
-    )
+    readings = on_those_days(weather, "wthr_date")
+    report = order_size_report(on_those_days(together, "date_time"), readings, rules)
+    table.replace_partitions(report)
 
 
 def read_stored_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report as :func:`store_report` and later refreshes have left it."""
     return _table(spark, path).read(REPORT).select(*REPORT.names)
 
 

@@ -11,15 +11,16 @@ from tillcast.operators.corrections import (
     latest_arrivals,
     latest_revisions,
 )
-from tillcast.schemas import CURRENT_RECEIPTS, RECEIPTS, SITE_TEMPERATURES
+from tillcast.schemas import CURRENT_RECEIPTS, LATE_RECEIPTS, RECEIPTS, SITE_TEMPERATURES
 from tillcast.sources.partitioned import PartitionedTable
 
 
 def load_receipts(receipts: DataFrame, path: str, quarantine_path: str) -> None:
     """Start the table of current receipts. Rows without a receipt id go to the quarantine."""
-    _quarantine_unidentified(receipts, quarantine_path)
     current = first_load_receipts(receipts).withColumn("first_week", week_start("date_time"))
     _receipts_table(receipts.sparkSession, path).create(current)
+    unnumbered = receipts.withColumn("arrival_no", F.lit(None).cast("bigint"))
+    _unidentified(unnumbered).write.parquet(quarantine_path)
 
 
 def merge_late_receipts(late_receipts: DataFrame, path: str, quarantine_path: str) -> None:
@@ -27,10 +28,14 @@ def merge_late_receipts(late_receipts: DataFrame, path: str, quarantine_path: st
 
     A receipt stays in the partition of the week it was first dated to, even if a correction moves
     its date. Finding it reads only the key columns, and only weeks with a change are rewritten.
-    Give each delivery a quarantine folder of its own.
+    Rows without a receipt id are added to the quarantine, unless they are there already.
     """
-    _quarantine_unidentified(late_receipts, quarantine_path)
-    table = _receipts_table(late_receipts.sparkSession, path)
+    spark = late_receipts.sparkSession
+    quarantined = spark.read.schema(LATE_RECEIPTS).parquet(quarantine_path)
+    refused = _unidentified(late_receipts).join(quarantined, "arrival_no", "anti")
+    refused.write.mode("append").parquet(quarantine_path)
+
+    table = _receipts_table(spark, path)
     table.finish_pending_merge()
     arrivals = latest_arrivals(late_receipts.select(*RECEIPTS.names, "arrival_no"))
     known = (
@@ -50,12 +55,14 @@ def merge_late_receipts(late_receipts: DataFrame, path: str, quarantine_path: st
 
 
 def read_current_receipts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per receipt; its ``origin`` is "original", "updated" or "inserted"."""
     return _receipts_table(spark, path).read(CURRENT_RECEIPTS).select(*RECEIPTS.names, "origin")
 
 
 def load_site_temperatures(weather: DataFrame, path: str) -> None:
     """Start the table of one temperature per site and day."""
-    _temperatures_table(weather.sparkSession, path).create(_with_week(first_load_site_days(weather)))
+    site_days = _with_week(first_load_site_days(weather))
+    _temperatures_table(weather.sparkSession, path).create(site_days)
 
 
 def merge_weather_revisions(revisions: DataFrame, path: str) -> None:
@@ -68,12 +75,13 @@ def merge_weather_revisions(revisions: DataFrame, path: str) -> None:
 
 
 def read_site_temperatures(spark: SparkSession, path: str) -> DataFrame:
+    """The temperatures in force, each with the revision that set it, if any."""
     stored = _temperatures_table(spark, path).read(SITE_TEMPERATURES)
     return stored.where("NOT withdrawn").select(*SITE_DAY, "avg_tmpr_c", "revision_id")
 
 
-def _quarantine_unidentified(receipts: DataFrame, path: str) -> None:
-    receipts.where("receipt_id IS NULL").write.mode("overwrite").parquet(path)
+def _unidentified(receipts: DataFrame) -> DataFrame:
+    return receipts.where("receipt_id IS NULL").select(*LATE_RECEIPTS.names)
 
 
 def _with_week(site_days: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def promo_causal_effect(
 
     fitted = " + ".join(f"coefficients[{i}] * {term}" for i, term in enumerate(_TERMS))
     leverage = " + ".join(f"jump_weights[{i}] * {term}" for i, term in enumerate(_TERMS))
+    variance = F.expr("sum(pow(influence, 2)) * try_divide(count(*), count(*) - 1)")
     design = ("design", "threshold_c", "bandwidth_c")
     estimates = (
         sample.join(F.broadcast(_solve(sample)), "design", "left")  # one row per design
@@ -68,7 +69,7 @@ def promo_causal_effect(
             F.sum("days").alias("restaurant_days"),
             F.sum("promo_days").alias("promo_days"),
             F.expr("uplift * sum(usual_on_promo_days) AS extra_orders"),
-            F.expr("sqrt(sum(pow(influence, 2)) * try_divide(count(*), count(*) - 1)) AS std_error"),
+            F.sqrt(variance).alias("std_error"),
         )
     )
     return estimates.selectExpr(

@@ -26,9 +26,10 @@ def restaurant_segments(
     K-means can settle on a poor split, so the best of several ``attempts`` is kept.
     """
     orders = sum(F.col(COUNT_COLUMN[size]) for size in SIZES)
-    shares = [(F.col(COUNT_COLUMN[size]) / orders).alias(name) for size, name in SHARE_COLUMN.items()]
+    shares = [(F.col(COUNT_COLUMN[size]) / orders).alias(SHARE_COLUMN[size]) for size in SIZES]
     counts = count_sizes(receipts.where(in_year("date_time", year) & all_present("id")), "id")
-    mixes, restaurants = materialize_counting(counts.where(orders >= min_orders).select("id", *shares))
+    busy = counts.where(orders >= min_orders)
+    mixes, restaurants = materialize_counting(busy.select("id", *shares))
     if not restaurants:
         return mixes.withColumn("segment", F.lit(0))
 
@@ -42,10 +43,8 @@ def restaurant_segments(
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    squared_distances = F.array(
-        *(
-            F.expr(" + ".join(f"pow({n} - {c!r}D, 2)" for n, c in zip(SHARE_COLUMN.values(), centre)))
-            for centre in centres
-        )
-    )
+    def squared_distance(centre: list[float]) -> Column:
+        return sum((F.col(name) - share) ** 2 for name, share in zip(SHARE_COLUMN.values(), centre))
+
+    squared_distances = F.array(*map(squared_distance, centres))
     return (F.array_position(squared_distances, F.array_min(squared_distances)) - 1).cast("int")

@@ -18,6 +18,9 @@ DISCOUNT_STEPS = (0.0, 0.1, 0.2, 0.3, 0.5, 0.9)
 # The least spread assumed for log costs, so that a fixed menu does not make every other cost odd.
 MIN_LOG_COST_SPREAD = 0.25
 
+# A restaurant's log costs are counted in bins of this width, which is about 2% of a cost.
+LOG_COST_BIN = 0.02
+
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -40,18 +43,6 @@ def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
         f"if(total_cost > 0 AND total_cost <= {MAX_COST}D, ln(total_cost), NULL) AS log_cost",
         " + ".join(f"int(discount > {step}D)" for step in DISCOUNT_STEPS) + " AS discount_step",
     )
-    by_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(24))
-    at_least_step = ", ".join(
-        f"count_if(discount_step >= {step})" for step in range(len(DISCOUNT_STEPS) + 1)
-    )
-    habits = observed.groupBy(F.col("id").alias("restaurant")).agg(
-        F.count("*").alias("receipts"),
-        F.expr("percentile_approx(log_cost, array(0.25, 0.5, 0.75), 1000) AS quartiles"),
-        F.expr("count_if(total_cost <= 0) AS refunds"),
-        F.expr(f"array({by_hour}) AS by_hour"),
-        F.expr(f"array({at_least_step}) AS at_least_step"),
-    )
-
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}D, {MIN_LOG_COST_SPREAD}D)"
     bits = {
         "cost": (
@@ -65,11 +56,36 @@ def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
         ),
         "hour": "log2(array_max(by_hour) / get(by_hour, hour))",
     }
-    scores = [f"least(coalesce({bits[name]}, 0D), {MAX_BITS}D) AS {name}_score" for name in SIGNALS]
+    scores = [f"least(coalesce({bits[s]}, 0D), {MAX_BITS}D) AS {s}_score" for s in SIGNALS]
     ranked = ", ".join(f"struct({name}_score AS bits, '{name}' AS name)" for name in SIGNALS)
     return (
-        observed.join(habits, F.col("id").eqNullSafe(F.col("restaurant")))
+        observed.join(_habits(observed), F.col("id").eqNullSafe(F.col("restaurant")))
         .selectExpr("receipt_id", "id", "date_time", "total_cost", "discount", *scores)
         .withColumn("score", sum(F.col(f"{name}_score") for name in SIGNALS))
         .withColumn("main_reason", F.expr(f"if(score > 0, greatest({ranked}).name, NULL)"))
     )
+
+
+def _habits(observed: DataFrame) -> DataFrame:
+    """What is usual at each ``restaurant``, read off three histograms of a bounded size."""
+    binned = observed.withColumns(
+        {"cost_bin": F.rint(F.col("log_cost") / LOG_COST_BIN), "refund": F.col("total_cost") <= 0}
+    )
+    histograms = binned.groupingSets(
+        [("id", "cost_bin", "refund"), ("id", "hour"), ("id", "discount_step")],
+        *("id", "cost_bin", "refund", "hour", "discount_step"),
+    ).agg(F.count("*").alias("n"), (F.grouping("cost_bin") == 0).alias("by_cost"))
+
+    def counted(condition: str) -> str:
+        return f"sum(if({condition}, n, 0))"
+
+    by_hour = ", ".join(counted(f"hour = {hour}") for hour in range(24))
+    steps = range(len(DISCOUNT_STEPS) + 1)
+    at_least_step = ", ".join(counted(f"discount_step >= {step}") for step in steps)
+    return histograms.groupBy(F.col("id").alias("restaurant")).agg(
+        F.expr(f"{counted('by_cost')} AS receipts"),
+        F.expr(f"percentile(cost_bin * {LOG_COST_BIN}D, array(0.25, 0.5, 0.75), n) AS quartiles"),
+        F.expr(f"{counted('refund')} AS refunds"),
+        F.expr(f"array({by_hour}) AS by_hour"),
+        F.expr(f"array({at_least_step}) AS at_least_step"),
+    )

@@ -9,16 +9,33 @@ from tillcast.functions.coordinates import is_on_globe
 from tillcast.functions.dates import REPORT_YEAR, in_year
 from tillcast.functions.geohash import AREA_CHARS
 from tillcast.functions.sphere import chord, metres, point
-from tillcast.operators.preparation import drop_unlocated, empty_text_as_null, sales, in_areas
+from tillcast.operators.preparation import drop_unlocated, empty_text_as_null, in_areas, sales
 from tillcast.operators.salting import salted_join
-from tillcast.schemas import AREA_WEATHER, RESTAURANTS
+from tillcast.schemas import AREA_WEATHER, CITY_COLUMNS, RESTAURANTS
 
 
 def area_weather(restaurants: DataFrame, weather: DataFrame, chars: int = AREA_CHARS) -> DataFrame:
     """Give every located restaurant all readings of its area, or one row without weather."""
-    listings = empty_text_as_null(restaurants.select(*RESTAURANTS.names))
+    return _with_readings(empty_text_as_null(restaurants), weather, chars)
+
+
+def area_weather_by_city(
+    restaurants: DataFrame, weather: DataFrame, chars: int = AREA_CHARS
+) -> DataFrame:
+    """:func:`area_weather` in the order that a write partitioned by country and city needs.
+
+    A missing country or city is empty text here, which such a write stores as null.
+    """
+    listings = empty_text_as_null(restaurants).fillna("", list(CITY_COLUMNS))
+    return _with_readings(listings, weather, chars, sorted_by=CITY_COLUMNS)
+
+
+def _with_readings(
+    listings: DataFrame, weather: DataFrame, chars: int, sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    placed = in_areas(listings.select(*RESTAURANTS.names), chars)
     readings = in_areas(weather, chars).select("geohash", "avg_tmpr_c", "wthr_date")
-    pairs = salted_join(in_areas(listings, chars), readings, ["geohash"], "left")
+    pairs = salted_join(placed, readings, ["geohash"], "left", sorted_by=sorted_by)
     return pairs.select(*AREA_WEATHER.names)
 
 
@@ -68,8 +85,8 @@ def geohash_precision_tradeoff(
 
     def positions(rows: DataFrame, name: str) -> DataFrame:
         counted = in_areas(rows.where(is_on_globe()).groupBy("lat", "lng").count(), max(lengths))
-        folded = counted.select("geohash", point().alias(name), F.col("count").alias(f"{name}_rows"))
-        return _at_each_length(folded, lengths)
+        weight = F.col("count").alias(f"{name}_rows")
+        return _at_each_length(counted.select("geohash", point().alias(name), weight), lengths)
 
     places, sites = positions(restaurants, "place"), positions(weather, "site")
     area = ["chars", "geohash"]

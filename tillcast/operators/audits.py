@@ -27,7 +27,8 @@ def report_drop_funnel(
     receipts: DataFrame, weather: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Per restaurant, how many receipts reach the report and at which step the others are lost."""
-    receipt_days = with_cell(dated_receipts(receipts), rules.places).groupBy("id", *CELL_DAY).count()
+    placed = with_cell(dated_receipts(receipts), rules.places)
+    receipt_days = placed.groupBy("id", *CELL_DAY).count()
     weather_days = (
         rules.readings(weather)
         .groupBy(*CELL_DAY)

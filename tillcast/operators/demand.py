@@ -33,11 +33,12 @@ def weekday_hour_demand(receipts: DataFrame, year: int = REPORT_YEAR) -> DataFra
 def popular_type_transitions(receipts: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Per chain, how often one day's most popular size is followed by each size the next day."""
     known = receipts_of_year(receipts, year).where(all_present("id", "franchise_id"))
-    days = count_sizes(known, "franchise_id", "id", "date").withColumn("to_type", most_popular_size())
+    days = count_sizes(known, "franchise_id", "id", "date")
     by_day = Window.partitionBy("franchise_id", "id").orderBy("date")
     from_same_type = F.sum("transitions").over(Window.partitionBy("franchise_id", "from_type"))
     return (
-        days.withColumns(
+        days.withColumn("to_type", most_popular_size())
+        .withColumns(
             {"from_type": F.lag("to_type").over(by_day), "day_before": F.lag("date").over(by_day)}
         )
         .where(F.datediff("date", "day_before") == 1)
@@ -69,6 +70,7 @@ def daily_order_anomalies(
     def median(values: str) -> str:
         return f"sort_array({values})[(size(days) - 1) DIV 2]"
 
+    deviations = "transform(days, day -> abs(day.order_count - usual_count))"
     daily = (
         receipts_of_year(receipts, year)
         .where(all_present("id"))
@@ -81,7 +83,7 @@ def daily_order_anomalies(
         .agg(F.collect_list(F.struct("date", "order_count")).alias("days"))
         .where(F.size("days") >= min_weeks)
         .withColumn("usual_count", F.expr(median("days.order_count")))
-        .withColumn("spread", F.expr(median("transform(days, d -> abs(d.order_count - usual_count))")))
+        .withColumn("spread", F.expr(median(deviations)))
         .select("id", F.inline("days"), "usual_count", "spread")
         .where(f"abs(order_count - usual_count) > {spreads} * greatest(spread, 1)")
         .withColumn("direction", F.expr("if(order_count > usual_count, 'high', 'low')"))

@@ -7,6 +7,7 @@ from tillcast.functions import all_present
 from tillcast.functions.coordinates import is_plausible_position
 from tillcast.operators.preparation import dated_receipts
 from tillcast.operators.ranks import MEDIAN, exact_quantiles
+from tillcast.schemas import CITY_COLUMNS
 
 # Buckets for a median of coordinates are at most some tens of metres wide.
 _COORDINATE_RESOLUTION = 500_000
@@ -29,7 +30,7 @@ def _rows_on_each_side(columns: list[str], **sides: DataFrame) -> DataFrame:
 
 def restaurant_resend_diff(restaurants: DataFrame, resends: DataFrame) -> DataFrame:
     """What loading the resent city lists would add, remove or change."""
-    city = ["country", "city"]
+    city = list(CITY_COLUMNS)
     variant = ["franchise_id", "franchise_name", "restaurant_franchise_id", "lat", "lng"]
     in_scope = restaurants.join(resends.select(*city).distinct(), city, "semi")
     return (
@@ -75,10 +76,9 @@ def restaurant_history(receipts: DataFrame) -> DataFrame:
 
     A day's state is the one on most of its receipts, so one faulty receipt starts no version.
     """
-    usable = receipts.where(all_present("id", "franchise_id", "date_time") & is_plausible_position())
-    days = _most_frequent(
-        dated_receipts(usable), ["id", "date"], ["franchise_id", "lat", "lng"], "state"
-    )
+    complete = receipts.where(all_present("id", "franchise_id", "date_time"))
+    usable = dated_receipts(complete.where(is_plausible_position()))
+    days = _most_frequent(usable, ["id", "date"], ["franchise_id", "lat", "lng"], "state")
     by_day = Window.partitionBy("id").orderBy("date")
     return (
         days.withColumn("previous", F.lag("state").over(by_day))
@@ -98,32 +98,36 @@ def restaurant_coordinate_repair(restaurants: DataFrame, receipts: DataFrame) ->
 
     In order of preference: its own, the commonest on its receipts, the middle of its city.
     """
-    city = ["country", "city"]
-    from_receipts = _most_frequent(
-        receipts.where(all_present("id") & is_plausible_position()), ["id"], ["lat", "lng"], "printed"
-    )
-    coordinates = restaurants.where(all_present(*city) & is_plausible_position()).unpivot(
-        city, ["lat", "lng"], "axis", "degrees"
-    )
-    medians = exact_quantiles(
-        coordinates, [*city, "axis"], "degrees", {"middle": MEDIAN}, resolution=_COORDINATE_RESOLUTION
-    )
-    from_city = medians.groupBy(*city).agg(
-        F.struct(
-            *(F.expr(f"max(middle) FILTER (WHERE axis = '{a}') AS {a}") for a in ("lat", "lng"))
-        ).alias("middle")
-    )
-
+    city = list(CITY_COLUMNS)
+    placed = receipts.where(all_present("id") & is_plausible_position())
+    from_receipts = _most_frequent(placed, ["id"], ["lat", "lng"], "printed")
     is_good = F.coalesce(is_plausible_position(), F.lit(False))
     source = (
-        F.when(F.isnotnull("printed"), "receipts").when(F.isnotnull("middle"), "city").otherwise("none")
+        F.when(F.isnotnull("printed"), "receipts")
+        .when(F.isnotnull("middle"), "city")
+        .otherwise("none")
     )
     repaired = (
         restaurants.where(~is_good)
         .join(from_receipts, "id", "left")
-        .join(from_city, city, "left")
+        .join(_city_middles(restaurants), city, "left")
         .withColumn("position", F.coalesce("printed", "middle"))
         .select("id", *city, "position.*", source.alias("source"))
     )
     listed = restaurants.where(is_good).select("id", *city, "lat", "lng")
     return listed.withColumn("source", F.lit("listed")).unionByName(repaired)
+
+
+def _city_middles(restaurants: DataFrame) -> DataFrame:
+    """Per city, the ``middle``: the median latitude and median longitude of its sound listings."""
+    axes = ["lat", "lng"]
+    sound = restaurants.where(all_present(*CITY_COLUMNS) & is_plausible_position())
+    medians = exact_quantiles(
+        sound.unpivot(CITY_COLUMNS, axes, "axis", "degrees"),
+        [*CITY_COLUMNS, "axis"],
+        "degrees",
+        {"median": MEDIAN},
+        resolution=_COORDINATE_RESOLUTION,
+    )
+    middle = [F.expr(f"max(median) FILTER (WHERE axis = '{axis}') AS {axis}") for axis in axes]
+    return medians.groupBy(*CITY_COLUMNS).agg(F.struct(*middle).alias("middle"))

@@ -80,6 +80,7 @@ class NestedBoxes:
 
     @property
     def boxes(self) -> DataFrame:
+        """The boxes of all levels together."""
         return reduce(DataFrame.unionByName, self.levels)
 
     def cover(self, places: DataFrame) -> DataFrame:
@@ -90,7 +91,9 @@ class NestedBoxes:
         inside = greatest_chord("here", "box") < self.limit
         return self._descend(places, lambda visits: visits, stop=inside)
 
-    def nearest(self, places: DataFrame, enough: Column, relevant: Column | None = None) -> DataFrame:
+    def nearest(
+        self, places: DataFrame, enough: Column, relevant: Column | None = None
+    ) -> DataFrame:
         """Pair each distinct place with the smallest boxes that may hold its nearest matches.
 
         ``relevant`` tells whether a box may hold a match for a place, and ``enough`` whether it
@@ -101,7 +104,9 @@ class NestedBoxes:
 
         def narrowed(visits: DataFrame) -> DataFrame:
             visits = visits if relevant is None else visits.where(relevant)
-            return visits.withColumn("reach", reach).where(_in_reach()) if self.has_crowds else visits
+            if not self.has_crowds:
+                return visits
+            return visits.withColumn("reach", reach).where(_in_reach())
 
         return self._descend(places, narrowed, stop=F.lit(False))
 
@@ -152,6 +157,7 @@ def _in_smaller_boxes(members: DataFrame, boxes: DataFrame) -> DataFrame:
     )
     return (
         members.join(boxes.select("box_id", "box"), "box_id")
-        .withColumns({"parent_id": F.col("box_id"), "box_id": F.expr(f"concat(box_id, '/', {cuts})")})
+        .withColumn("parent_id", F.col("box_id"))
+        .withColumn("box_id", F.expr(f"concat(parent_id, '/', {cuts})"))
         .drop("box")
     )

@@ -34,10 +34,12 @@ def dated_weather(weather: DataFrame) -> DataFrame:
 
 
 def receipts_of_year(receipts: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The receipts of one calendar year, with their ``date``."""
     return dated_receipts(receipts.where(in_year("date_time", year)))
 
 
 def weather_of_year(weather: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
+    """The readings of one calendar year, with their ``date``."""
     return dated_weather(weather.where(in_year("wthr_date", year)))
 
 

@@ -21,9 +21,9 @@ from tillcast.operators.preparation import (
     CELL_DAY,
     cell_position,
     cell_temperatures,
+    in_areas,
     receipts_per_cell_day,
     usable_readings,
-    in_areas,
 )
 from tillcast.sources.scratch import materialize
 
@@ -33,7 +33,9 @@ def with_promo(rows: DataFrame, threshold_c: float = PROMO_THRESHOLD_C) -> DataF
     return rows.withColumn("promo_cold_drinks", promo_cold_drinks(threshold_c=threshold_c))
 
 
-def promo_threshold_sweep(feed: DataFrame, thresholds_c: Sequence[int] = range(20, 31)) -> DataFrame:
+def promo_threshold_sweep(
+    feed: DataFrame, thresholds_c: Sequence[int] = range(20, 31)
+) -> DataFrame:
     """How many report rows and restaurant days each threshold would flag, per country.
 
     The thresholds are columns until the last step, so trying more of them shuffles no more rows.
@@ -61,7 +63,8 @@ def city_promo_calendar(weather: DataFrame, threshold_c: float = PROMO_THRESHOLD
 
     Spellings of a city that differ only in case and outer spaces are one city.
     """
-    readings = weather.where(all_present("country", "city", "wthr_date") & is_plausible_temperature())
+    complete = weather.where(all_present("country", "city", "wthr_date"))
+    readings = complete.where(is_plausible_temperature())
     city = [F.lower(F.trim(name)).alias(name) for name in ("country", "city")]
     return (
         readings.groupBy(*city, "wthr_date")

@@ -59,7 +59,8 @@ def pairs_within(
     limit = chord_limit(radius_m)
     side = cube_side(limit)
     searching = in_reachable_cubes(places.withColumn("_here", point()), "_here", side)
-    found = in_own_cube(others.withColumn("_there", point("other_lat", "other_lng")), "_there", side)
+    there = point("other_lat", "other_lng")
+    found = in_own_cube(others.withColumn("_there", there), "_there", side)
     gap = chord("_here", "_there")
     return (
         salted_join(searching, found, [*on, *CUBE])
@@ -84,9 +85,8 @@ def chained_groups(places: DataFrame, radius_m: int, on: Sequence[str] = ()) ->
         "id", "point", F.struct(*on, *CUBE).alias("patch")
     )
     homes = members.groupBy("id").agg(F.min("patch").alias("home"))
-    shared_ids = (
-        members.select("id", "patch").distinct().join(homes, "id").selectExpr("home AS a", "patch AS b")
-    )
+    id_patches = members.select("id", "patch").distinct()
+    shared_ids = id_patches.join(homes, "id").selectExpr("home AS a", "patch AS b")
     links = _touching_patches(members, limit, on).unionByName(shared_ids)
 
     grouped = materialize(with_component(homes, "home", links).select("id", "component"))

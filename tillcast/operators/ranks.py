@@ -24,20 +24,18 @@ def exact_quantiles(
     sorts the distinct values of that bucket alone. A bucket spans about ``1 / resolution`` of the
     size of its values. Values must be finite; null keys form groups like any other.
     """
+    # Declared never null: a null check on one of its two uses would keep them from sharing a scan.
+    bucket = f"coalesce(floor(signum(value) * log1p(abs(value)) * {resolution}), 0) AS bucket"
     counts = (
         rows.groupBy(*keys, F.col(value).alias("value"))
         .agg(F.count("*").alias("copies"))
-        .selectExpr(
-            f"struct({', '.join(keys)}) AS key",
-            f"floor(signum(value) * log1p(abs(value)) * {resolution}) AS bucket",
-            "value",
-            "copies",
-        )
+        .selectExpr(f"struct({', '.join(keys)}) AS key", bucket, "value", "copies")
     )
     ranks = {
         name: f"((row_count * {q.numerator} + {q.denominator - 1}) DIV {q.denominator})"
         for name, q in quantiles.items()
     }
+    holds_a_rank = " OR ".join(f"{rank} - below BETWEEN 1 AND inside" for rank in ranks.values())
     group = Window.partitionBy("key")
     wanted_buckets = (
         counts.groupBy("key", "bucket")
@@ -48,7 +46,7 @@ def exact_quantiles(
                 "below": F.sum("inside").over(group.orderBy("bucket")) - F.col("inside"),
             }
         )
-        .where(" OR ".join(f"{rank} BETWEEN below + 1 AND below + inside" for rank in ranks.values()))
+        .where(holds_a_rank)
     )
     in_bucket = Window.partitionBy("key", "bucket").orderBy("value")
     return (

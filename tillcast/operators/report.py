@@ -20,12 +20,12 @@ from tillcast.operators.preparation import (
     cell_position,
     cell_temperatures,
     drop_unlocated,
+    in_areas,
     receipts_of_year,
     snap_to_grid,
     usable_readings,
     weather_of_year,
     with_cell,
-    in_areas,
     with_order_size,
 )
 from tillcast.schemas import IDENTITY_COLUMNS
@@ -78,6 +78,7 @@ def join_weather(
 
 
 def keep_warm(rows: DataFrame, above_c: float = FREEZING_C) -> DataFrame:
+    """Drop rows without a temperature above ``above_c``."""
     return rows.where(is_above(above_c))
 
 
@@ -92,6 +93,7 @@ def count_sizes(receipts: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_most_popular(counts: DataFrame) -> DataFrame:
+    """Add ``most_popular_order_type`` to rows that have the count columns."""
     return counts.withColumn("most_popular_order_type", most_popular_size())
 
 

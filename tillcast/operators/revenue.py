@@ -38,7 +38,9 @@ def revenue_rollup(receipts: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
-def top_restaurants_by_city(receipts: DataFrame, year: int = REPORT_YEAR, top: int = 3) -> DataFrame:
+def top_restaurants_by_city(
+    receipts: DataFrame, year: int = REPORT_YEAR, top: int = 3
+) -> DataFrame:
     """The restaurants with the highest revenue in each city, with their share of it.
 
     Spark applies a limit on a row number before the shuffle too, so no task ranks a whole city.

@@ -21,6 +21,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     *,
+    sorted_by: Sequence[str] = (),
     min_pairs_per_slice: int = MIN_PAIRS_PER_SLICE,
 ) -> DataFrame:
     """An inner or left join that gives every task about the same number of pairs.
@@ -29,6 +30,10 @@ def salted_join(
     rows on each side make millions of pairs. Here the pairs per key are counted first. For a key
     with more than its share, the larger side is cut into slices and the smaller side is copied to
     each. The result is that of a plain join.
+
+    ``sorted_by`` names columns of ``left``, never null, that the pairs will be sorted by within
+    each task, as a partitioned write does. The join then sorts its inputs so that the pairs come
+    out in that order, and Spark leaves out the sort of the much larger output.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', got {how!r}")
@@ -36,45 +41,32 @@ def salted_join(
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    heavy_keys, is_small = _heavy_keys(left, right, keys, tasks, min_pairs_per_slice)
-    if is_small:
+    heavy = _heavy_keys(left, right, keys, tasks * SLICES_PER_TASK, min_pairs_per_slice)
+    if heavy is None:
         return left.join(right, keys, how)
-    heavy_schema = StructType([left.schema[key] for key in keys])
-    heavy = literal_table(spark, heavy_keys, heavy_schema.add("_slices", "long").add("_cut", "string"))
-
-    def salted(rows: DataFrame, side: str) -> DataFrame:
-        # The partition id spreads identical rows, and unlike a random number it is the same when
-        # a task is run again.
-        own_slice = f"pmod(xxhash64(`{'`, `'.join(rows.columns)}`, spark_partition_id()), _slices)"
-        salts = (
-            f"CASE WHEN _slices IS NULL THEN array(0L) WHEN _cut = '{side}' THEN array(_own)"
-            " ELSE sequence(0L, _slices - 1) END"
-        )
-        return (
-            rows.join(F.broadcast(heavy), keys, "left")
-            .selectExpr("*", f"{own_slice} AS _own")
-            .selectExpr("*", f"explode_outer({salts}) AS _salt")
-            .drop("_own", "_slices")
-            .repartition(tasks, *keys, "_salt")
-        )
 
-    matches = salted(right.where(all_present(*keys)), "right").drop("_cut").withColumn("_hit", F.lit(True))
-    pairs = salted(left, "left").join(matches, [*keys, "_salt"], how)
+    slice_key = [*keys, "_salt"]
+    lefts = _in_slices(left, "left", keys, heavy).repartition(tasks, *slice_key)
+    rights = _in_slices(right.where(all_present(*keys)), "right", keys, heavy).drop("_cut")
+    rights = rights.repartition(tasks, *slice_key).withColumn("_hit", F.lit(True))
+    if sorted_by:
+        runs = lefts.select(*sorted_by, *slice_key).distinct()
+        rights = runs.join(rights, slice_key).hint("merge")
+    pairs = lefts.join(rights, [*sorted_by, *slice_key], how)
     if how == "left":
         # A copied left row has matches, even if one slice of the right side happens to be empty.
         pairs = pairs.where("_hit OR NOT _cut <=> 'right'")
-    return pairs.drop("_cut", "_salt", "_hit")
+    return pairs.select(*dict.fromkeys([*keys, *left.columns, *right.columns]))
 
 
 def _heavy_keys(
-    left: DataFrame, right: DataFrame, keys: list[str], tasks: int, min_pairs: int
-) -> tuple[list[dict], bool]:
-    """The keys to slice, and whether the whole join fits into one slice.
+    left: DataFrame, right: DataFrame, keys: list[str], shares: int, min_pairs: int
+) -> DataFrame | None:
+    """The keys to slice, with their ``_slices`` and the side to ``_cut``; None if the join is tiny.
 
     A key is heavy if it has more than one in ``shares`` of all pairs, so there are fewer than
     ``shares`` of them however large the data.
     """
-    shares = tasks * SLICES_PER_TASK
     overall = Observation()
     largest = (
         left.select(*keys, F.lit(True).alias("_left"))
@@ -87,8 +79,9 @@ def _heavy_keys(
         .orderBy(F.desc("_work"))
         .take(shares)
     )
-    work = overall.get["work"] if largest else 0
-    slice_work = max(work / shares, min_pairs)
+    if not largest or overall.get["work"] <= min_pairs:
+        return None
+    slice_work = max(overall.get["work"] / shares, min_pairs)
     heavy = [
         {
             **{key: row[key] for key in keys},
@@ -98,4 +91,23 @@ def _heavy_keys(
         for row in largest
         if row["_work"] > slice_work
     ]
-    return heavy, work <= min_pairs
+    schema = StructType([left.schema[key] for key in keys])
+    schema = schema.add("_slices", "long").add("_cut", "string")
+    return literal_table(left.sparkSession, heavy, schema)
+
+
+def _in_slices(rows: DataFrame, side: str, keys: list[str], heavy: DataFrame) -> DataFrame:
+    """Add ``_salt``: a row of a heavy key goes to one slice if its side is cut, else to all."""
+    # The partition id spreads identical rows, and unlike a random number it is the same when a
+    # task is run again.
+    own_slice = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), "_slices")
+    salts = (
+        f"CASE WHEN _slices IS NULL THEN array(0L) WHEN _cut = '{side}' THEN array(_own)"
+        " ELSE sequence(0L, _slices - 1) END"
+    )
+    return (
+        rows.join(F.broadcast(heavy), keys, "left")  # fewer than SLICES_PER_TASK rows per task
+        .withColumn("_own", own_slice)
+        .selectExpr("*", f"explode_outer({salts}) AS _salt")
+        .drop("_own", "_slices")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
@@ -44,11 +44,12 @@ def cost_quantiles(
 ) -> DataFrame:
     """Approximate cost percentiles per country, to see whether the size limits suit a market."""
     costs = F.percentile_approx("total_cost", [pct / 100 for pct in percents], QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "costs")
     return (
         receipts.where(in_year("date_time", year) & has_valid_cost())
         .groupBy("country")
         .agg(F.count("*").alias("order_count"), costs.alias("costs"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "costs")).alias("pct", "cost"))
+        .select("*", F.explode(by_percent).alias("pct", "cost"))
         .select("country", "pct", "order_count", "cost")
     )
 
@@ -68,9 +69,11 @@ def busiest_cells(receipts: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy("candidate")
         .agg(F.count("*").alias("estimated_rows"))
     )
-    # All other cells have been counted under the null candidate, so the sum is the whole input.
+    # All other cells are counted under the null candidate, so these few rows sum to the input.
     return (
-        counts.select("candidate.*", "*", F.sum("estimated_rows").over(Window.partitionBy()).alias("total"))
-        .where(F.isnotnull("candidate") & (F.col("estimated_rows") / F.col("total") >= min_share))
+        counts.agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("estimated_rows").alias("n"))
+        .select(F.inline("cells"), "n")
+        .where(F.isnotnull("candidate") & (F.col("estimated_rows") / F.col("n") >= min_share))
+        .select("candidate.*", "estimated_rows")
         .select(*cell_position(), "estimated_rows")
     )

@@ -16,11 +16,12 @@ from tillcast.operators.preparation import (
     CELL_DAY,
     cell_position,
     cell_temperatures,
+    in_areas,
     receipts_per_cell_day,
     usable_readings,
-    in_areas,
 )
 from tillcast.operators.ranks import MEDIAN, exact_quantiles
+from tillcast.sources.scratch import materialize
 
 
 def _with_next_temperature(weather: DataFrame) -> DataFrame:
@@ -77,20 +78,43 @@ def weather_neighbour_outliers(
     """Readings far from the median of their region over that day and the two beside it."""
     reading = ("lat", "lng", "wthr_date", "avg_tmpr_c")
     finite = F.abs("avg_tmpr_c") < float("inf")
-    distinct = weather.where(is_on_globe() & all_present("wthr_date") & finite).select(*reading)
-    readings = in_areas(distinct, chars).distinct()
-    as_peers = readings.withColumn(
-        "wthr_date", F.expr("explode(array(wthr_date - 1, wthr_date, wthr_date + 1))")
+    dated = weather.where(is_on_globe() & all_present("wthr_date") & finite)
+    readings = in_areas(dated.select(*reading), chars)
+    wanted = _days_in_doubt(readings, tolerance_c).selectExpr(
+        "geohash",
+        "wthr_date AS judged_date",
+        "explode(array(wthr_date - 1, wthr_date, wthr_date + 1)) AS wthr_date",
     )
-    region_day = ["geohash", "wthr_date"]
-    medians = exact_quantiles(as_peers, region_day, "avg_tmpr_c", {"median_tmpr_c": MEDIAN})
+    peers = materialize(readings.join(materialize(wanted), ["geohash", "wthr_date"]).distinct())
+    region_day = ["geohash", "judged_date"]
+    medians = exact_quantiles(peers, region_day, "avg_tmpr_c", {"median_tmpr_c": MEDIAN})
     return (
-        readings.join(medians.where(F.col("row_count") >= min_peers), region_day)
+        peers.where("wthr_date = judged_date")
+        .join(medians.where(F.col("row_count") >= min_peers), region_day)
         .where(F.abs(F.col("avg_tmpr_c") - F.col("median_tmpr_c")) > tolerance_c)
         .selectExpr(*reading, "geohash", "row_count AS peers", "median_tmpr_c")
     )
 
 
+def _days_in_doubt(readings: DataFrame, tolerance_c: float) -> DataFrame:
+    """The region days that can hold an outlier. Only they need a median.
+
+    A median lies between the extremes of its three days, so a reading near both of them is sound.
+    """
+    three_days = Window.partitionBy("geohash").orderBy("day_no").rangeBetween(-1, 1)
+    widest_gap = F.greatest(
+        F.col("highest") - F.min("lowest").over(three_days),
+        F.max("highest").over(three_days) - F.col("lowest"),
+    )
+    return (
+        readings.groupBy("geohash", "wthr_date")
+        .agg(F.min("avg_tmpr_c").alias("lowest"), F.max("avg_tmpr_c").alias("highest"))
+        .withColumn("day_no", F.unix_date("wthr_date"))
+        .withColumn("widest_gap", widest_gap)
+        .where(F.col("widest_gap") > tolerance_c)
+    )
+
+
 def restaurant_weather_coverage(
     restaurants: DataFrame, weather: DataFrame, year: int = REPORT_YEAR
 ) -> DataFrame:

@@ -73,9 +73,10 @@ def distance_weighted_temperature(
         .groupBy(F.col("lat").alias("other_lat"), F.col("lng").alias("other_lng"), "date")
         .agg(F.max("avg_tmpr_c").alias("avg_tmpr_c"))
     )
+    position_days = trading_days.select(*position_day).distinct()
     estimates = (
-        pairs_within(trading_days.select(*position_day).distinct(), site_days, radius_m, on=["date"])
-        .withColumn("weight", F.expr(f"1 / pow(greatest(distance_m, {MIN_WEIGHTED_DISTANCE_M}), 2)"))
+        pairs_within(position_days, materialize(site_days), radius_m, on=["date"])
+        .withColumn("weight", 1 / F.greatest("distance_m", F.lit(MIN_WEIGHTED_DISTANCE_M)) ** 2)
         .groupBy(*position_day)
         .agg(
             F.count("*").alias("sites"),
@@ -116,8 +117,9 @@ def weather_site_plan(
         )
         if not bid_count:
             break
+        bidders = bids.selectExpr("bid", "bid.lat AS other_lat", "bid.lng AS other_lng")
         votes = materialize(
-            pairs_within(unserved, bids.selectExpr("*", "bid.lat AS other_lat", "bid.lng AS other_lng"), radius_m)
+            pairs_within(unserved, bidders, radius_m)
             .groupBy(*unserved.columns)
             .agg(F.min("bid").alias("bid"))
         )

@@ -50,8 +50,8 @@ def receipts_upsert(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output or scratch_folder(spark, "receipts")
     table, quarantine = f"{output}/receipts", f"{output}/quarantine"
     receipts, late_receipts = read_tables(spark, data_dir, "receipts", "late_receipts")
-    upserts.load_receipts(receipts, table, f"{quarantine}/delivery=first")
-    upserts.merge_late_receipts(late_receipts, table, f"{quarantine}/delivery=late")
+    upserts.load_receipts(receipts, table, quarantine)
+    upserts.merge_late_receipts(late_receipts, table, quarantine)
     current = upserts.read_current_receipts(spark, table)
     return current.select("receipt_id", "id", "date_time", "total_cost", "discount", "origin")
 

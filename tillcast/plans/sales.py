@@ -56,9 +56,9 @@ def approx_distinct_receipts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store monthly sketches, and estimate distinct receipts per chain from those alone."""
-    output = output or scratch_folder(spark, "sketches")
+    output = output or f"{scratch_folder(spark, 'sketches')}/monthly"
     monthly = sketches.monthly_receipt_sketches(read_table(spark, data_dir, "receipts"))
-    monthly.write.mode("overwrite").parquet(output)
+    monthly.write.parquet(output)
     return sketches.distinct_receipt_estimates(spark.read.schema(monthly.schema).parquet(output))
 
 

@@ -68,7 +68,8 @@ def receipt_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_real_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount paid for each receipt after its discount."""
     paid = real_total_cost().alias("real_total_cost")
-    return read_table(spark, data_dir, "receipts").select("receipt_id", "total_cost", "discount", paid)
+    receipts = read_table(spark, data_dir, "receipts")
+    return receipts.select("receipt_id", "total_cost", "discount", paid)
 
 
 def receipt_order_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,9 @@ _IDENTITY = _schema(
 # The text columns that say which restaurant a listing, receipt or report row belongs to.
 IDENTITY_COLUMNS = tuple(_IDENTITY.names)
 
+# City names recur across countries, so it takes both to name a city.
+CITY_COLUMNS = ("country", "city")
+
 RESTAURANTS = _schema(*_IDENTITY, lat=DoubleType(), lng=DoubleType())
 
 # Tills record wall-clock time, so the session's time zone never moves a sale to another day.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillcast.functions.fields import typed_value_sql
+from tillcast.functions.fields import typed_columns_sql
 from tillcast.sources.tables import literal_table
 
 READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -19,6 +19,7 @@ READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 # Left to itself, Spark's writer trims text and cuts times to milliseconds.
 WRITE_OPTIONS = {
     "escape": '"',
+    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,19 +28,14 @@ WRITE_OPTIONS = {
 
 
 def text_schema(names: list[str]) -> StructType:
+    """A schema that reads every field as it was written."""
     return StructType([StructField(name, StringType()) for name in names])
 
 
 def with_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
     """Turn text columns into the columns of ``schema``; those that are absent become null."""
     texts = {name: f"`{name}`" for name in text_rows.columns}
-    return text_rows.selectExpr(
-        *(
-            f"{typed_value_sql(texts.get(field.name, 'string(NULL)'), field.dataType)}"
-            f" AS `{field.name}`"
-            for field in schema
-        )
-    )
+    return text_rows.selectExpr(*typed_columns_sql(texts, schema)).select(*schema.names)
 
 
 def read_csv_by_header(
@@ -106,6 +102,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_written_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = True
 ) -> DataFrame:
-    """Read back a folder that this library wrote. Of a stream's files, only committed ones count."""
-    reader = spark.read.options(**READ_OPTIONS, header=header, multiLine=True)
+    """Read back a folder that this library wrote; of a stream's files, the committed ones."""
+    reader = spark.read.options(**READ_OPTIONS, header=header, multiLine=True, lineSep="\n")
     return reader.schema(schema).csv(path)

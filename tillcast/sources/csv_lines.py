@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.fields import header_names, split_fields, typed_value_sql
+from tillcast.functions.fields import header_names, split_fields, typed_columns_sql
+from tillcast.sources.tables import over_all_cores
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -26,15 +27,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
             *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in schema.names),
         )
     )
+    data_lines = over_all_cores(lines).where("line_no > 1 AND trim(line_text) != ''")
     # A generator makes the split a step of its own; a plain column would be inlined, and so
     # repeated, in every later filter on a parsed value.
-    split = lines.where("line_no > 1 AND trim(line_text) != ''").join(headers, "file_name", "left")
-    split = split.withColumn("fields", F.explode_outer(F.array(split_fields("line_text"))))
+    fields = F.explode_outer(F.array(split_fields("line_text")))
     raw = ", ".join(f"nullif(get(fields, {name}_at), '') AS {name}" for name in schema.names)
-    typed = [f"{typed_value_sql(f'raw.{f.name}', f.dataType)} AS {f.name}" for f in schema]
-    return split.selectExpr(
-        *lines.columns, "size(fields) - width AS field_surplus", f"struct({raw}) AS raw"
-    ).selectExpr("*", *typed)
+    return (
+        data_lines.join(headers, "file_name", "left")
+        .withColumn("fields", fields)
+        .withColumn("field_surplus", F.size("fields") - F.col("width"))
+        .selectExpr(*lines.columns, "field_surplus", f"struct({raw}) AS raw")
+        .selectExpr("*", *typed_columns_sql({name: f"raw.{name}" for name in schema.names}, schema))
+    )
 
 
 def scan_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -19,3 +19,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, location = hadoop_location(spark, path)
     file_system.createNewFile(location)
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies under it, however the two are spelt."""
+
+    def in_full(name: str) -> str:
+        file_system, location = hadoop_location(spark, name)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    return in_full(path).startswith(in_full(folder))

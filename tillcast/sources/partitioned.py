@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that are updated by replacing only the partitions that change."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -12,13 +13,35 @@ from tillcast.session import settings
 from tillcast.sources.files import exists, touch
 from tillcast.sources.tables import literal_table
 
-PartitionValue = date | int | None
+PartitionValue = date | int | str | None
 
-# The folder name that Spark gives to the partition of null values.
+# The folder name that Spark gives to the partition of null values and empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
+def folder_pattern(column: str, values: Iterable[PartitionValue]) -> str:
+    """A wildcard pattern for the partition folders of some values.
+
+    Characters that Spark may have escaped become wildcards, so text can match a few other folders
+    too. Filter on the column as well.
+    """
+    texts = ("" if value is None else str(value) for value in values)
+    names = [re.sub(r"[^A-Za-z0-9-]+", "*", text) or _NULL_PARTITION for text in texts]
+    return f"{column}={{{','.join(names)}}}"
+
+
+def read_folders(
+    spark: SparkSession, path: str, pattern: str, schema: StructType | str
+) -> DataFrame:
+    """The partitions of a table that match ``pattern``, if any, without listing the others."""
+    if not exists(spark, f"{path}/{pattern}"):
+        return literal_table(spark, [], schema)
+    # One listing task per core instead of one per folder.
+    with settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{pattern}")
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with one writer, partitioned by a date or a bucket number.
@@ -31,28 +54,42 @@ class PartitionedTable:
     path: str
     partition: str
 
+    def has_rows(self) -> bool:
+        """Whether any partition has been written."""
+        return exists(self.spark, f"{self.path}/{self.partition}=*")
+
     def read(self, schema: StructType | str) -> DataFrame:
         """The whole table; empty if nothing has been written yet."""
-        return self._read_matching("*", schema)
+        return read_folders(self.spark, self.path, f"{self.partition}=*", schema)
 
     def read_partitions(
         self, values: Iterable[PartitionValue], schema: StructType | str
     ) -> DataFrame:
         """The named partitions, without listing the files of the others."""
-        names = [_NULL_PARTITION if value is None else str(value) for value in values]
-        return self._read_matching("{" + ",".join(names) + "}", schema)
+        return read_folders(self.spark, self.path, folder_pattern(self.partition, values), schema)
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
     def create(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        """Start the table. A second start is refused, as it would undo every change since."""
+        if self.has_rows():
+            raise FileExistsError(f"{self.path} already holds a table")
+        self.replace_partitions(rows)
 
     def replace_partitions(self, rows: DataFrame, *subfolders: str) -> None:
-        """Replace the partitions that ``rows`` belong to, with rows not derived from the table."""
-        self._write(rows, "dynamic", *subfolders)
+        """Replace the partitions that ``rows`` belong to, or just their ``subfolders``.
+
+        A partition gets few files, while a large one is still split over many tasks. ``rows`` must
+        not derive from what they replace; :meth:`merge` is for that.
+        """
+        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        # Opening a file takes time however little it holds, so small partitions use all cores too.
+        small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with settings(rows.sparkSession, small_tasks):
+            writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
     def merge(
         self,
@@ -73,7 +110,7 @@ class PartitionedTable:
             return
         try:
             versions = changes
-            if exists(self.spark, f"{self.path}/{self.partition}=*"):
+            if self.has_rows():
                 touched = self.partitions_of(changes.persist())
                 versions = changes.unionByName(self.read_partitions(touched, changes.schema))
             merged = combine(versions)
@@ -96,20 +133,3 @@ class PartitionedTable:
     def _publish(self, journal: DataFrame) -> None:
         self.replace_partitions(journal)
         touch(self.spark, f"{self._journal}/_published")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str, *subfolders: str) -> None:
-        """Write few files per partition, while a large partition is still split over many tasks."""
-        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", overwrite_mode)
-        # Opening a file takes time however little it holds, so small partitions use all cores too.
-        with settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer.partitionBy(self.partition, *subfolders).parquet(self.path)
-
-    def _read_matching(self, pattern: str, schema: StructType | str) -> DataFrame:
-        folders = f"{self.path}/{self.partition}={pattern}"
-        if not exists(self.spark, folders):
-            return literal_table(self.spark, [], schema)
-        # One listing task per core instead of one per folder.
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {_LISTING_TASKS: cores}):
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(folders)

@@ -24,13 +24,25 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table at ``data_dir/name.parquet``, in its fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that would leave most cores idle, ahead of costly work per row.
+
+    Spark splits files by their compressed size, and text compresses well. An input that is large
+    enough to fill the cluster is never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:

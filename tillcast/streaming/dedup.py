@@ -1,57 +1,41 @@
 """Passing each receipt on once, however often and however late a till sends it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.schemas import RECEIPTS
-from tillcast.session import settings
+from tillcast.sources.partitioned import PartitionedTable
+from tillcast.streaming.history import History
 from tillcast.streaming.running import Run
 
-# Every receipt must be remembered for good, so the state lives on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def start_receipt_dedup(
-    receipts: DataFrame, output: str, run: Run, *, state_partitions: int | None = None
-) -> StreamingQuery:
+def start_receipt_dedup(receipts: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append receipts to a Parquet folder, leaving out exact repeats of any earlier one.
 
-    Rows without a receipt id cannot be recognised and all pass. The state holds a digest per
-    receipt, not the receipt. Repeats are dropped in two steps, first among the rows read by the
-    same task, so a till stuck on resending one receipt does not flood a single state partition.
-
-    ``state_partitions`` is fixed at the first start and defaults to the number of cores.
+    Rows without a receipt id cannot be recognised and all pass. The output is its own memory: a
+    repeat has the time of its original, so only that week is searched for it. Repeats within a
+    micro-batch collapse before the shuffle, so a till stuck on one receipt floods no task.
     """
-    spark = receipts.sparkSession
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    first_copies = (
-        receipts.where("receipt_id IS NOT NULL")
-        .withColumns({"digest": _digest(receipts), "salt": F.spark_partition_id() % partitions})
-        .dropDuplicates(["digest", "salt"])
-        .dropDuplicates(["digest"])
-        .drop("digest", "salt")
-    )
-    passed = first_copies.unionByName(receipts.where("receipt_id IS NULL"))
-    # A stream takes its own copy of the settings when it starts.
-    with settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
-        return run.start(passed.writeStream.format("parquet").option("path", output))
+    passed = History(output, dated_by="date_time")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        identified = batch.where("receipt_id IS NOT NULL")
+        ids = identified.select("receipt_id").distinct()
+        same_id = passed.before(identified, batch_id).join(ids, "receipt_id", "semi")
+        first_copies = _unseen(identified, same_id)
+        passed.append(first_copies.union(batch.where("receipt_id IS NULL")), batch_id)
+
+    return run.start(receipts.writeStream.foreachBatch(append_new))
 
 
 def read_passed_receipts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(RECEIPTS).parquet(output)
+    """The receipts passed on so far."""
+    return PartitionedTable(spark, output, "week").read(RECEIPTS).select(*RECEIPTS.names)
 
 
-def _digest(rows: DataFrame) -> Column:
-    """SHA-256 of a whole row. Adding zero makes negative zero equal to zero."""
-    values = ", ".join(
-        f"string(`{name}` + 0D)" if kind == "double" else f"string(`{name}`)"
-        for name, kind in rows.dtypes
-    )
-    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
+def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """``rows.subtract(seen)`` as one aggregation, where Spark would join first and then fold."""
+    both = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    folded = both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
+    return folded.where("NOT seen").drop("seen")

@@ -1,0 +1,49 @@
+"""What a stream has seen so far, kept in Parquet by week and micro-batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillcast.functions.dates import week_start
+from tillcast.sources.partitioned import PartitionedTable, read_folders
+
+
+@dataclass(frozen=True)
+class History:
+    """An append-only table in which rows are filed under the week of their column ``dated_by``.
+
+    Rows that can meet share a date, so a micro-batch looks back only into the weeks it touches,
+    however late its rows are and however long the stream has run.
+    """
+
+    path: str
+    dated_by: str
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch. A retry replaces what the failed attempt left behind."""
+        filed = rows.withColumns({"week": week_start(self.dated_by), "batch_id": F.lit(batch_id)})
+        self._table(rows).replace_partitions(filed, "batch_id")
+
+    def appended(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The stored copy of a micro-batch, which is cheaper to read than the delivery."""
+        pattern = f"week=*/batch_id={batch_id}"
+        stored = read_folders(rows.sparkSession, self.path, pattern, _stored_schema(rows))
+        return stored.select(*rows.columns)
+
+    def before(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier micro-batches added to the weeks that ``rows`` fall in."""
+        table = self._table(rows)
+        if not table.has_rows():
+            return rows.where(F.lit(False))
+        weeks = table.partitions_of(rows.withColumn("week", week_start(self.dated_by)))
+        stored = table.read_partitions(weeks, _stored_schema(rows))
+        return stored.where(F.col("batch_id") < batch_id).select(*rows.columns)
+
+    def _table(self, rows: DataFrame) -> PartitionedTable:
+        return PartitionedTable(rows.sparkSession, self.path, "week")
+
+
+def _stored_schema(rows: DataFrame) -> StructType:
+    return StructType([*rows.schema]).add("week", "date").add("batch_id", "long")

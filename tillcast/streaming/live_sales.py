@@ -42,6 +42,7 @@ def start_live_report(
 
 
 def read_live_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report on the receipts streamed so far."""
     return _weekly(spark, path).read(REPORT).drop("week")
 
 
@@ -76,6 +77,7 @@ def start_sliding_sales(
 
 
 def read_sliding_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Every window with a sale so far, including those that are still filling."""
     return _weekly(spark, path).read(_WINDOWS).drop("week")
 
 

@@ -9,7 +9,7 @@ from tillcast.operators.promotion import with_promo
 from tillcast.operators.quality import ACCEPTED, check_report_rows
 from tillcast.schemas import NUMBERED_PROMO_FEED, PROMO_FEED, REFUSED_FEED
 from tillcast.sources.csv_files import WRITE_OPTIONS, read_written_csv
-from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.partitioned import read_folders
 from tillcast.streaming.running import Run
 
 
@@ -68,7 +68,7 @@ def start_feed_quarantine(
 
 def read_checked_feed(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
     """Both sides of :func:`start_feed_quarantine` together; refused rows have no flag."""
-    sound = PartitionedTable(spark, output, "batch_id").read(PROMO_FEED)
-    refused = PartitionedTable(spark, quarantine, "batch_id").read(REFUSED_FEED)
-    both = sound.withColumn("status", F.lit(ACCEPTED)).unionByName(refused, allowMissingColumns=True)
-    return both.drop("batch_id")
+    sound = read_folders(spark, output, "batch_id=*", PROMO_FEED)
+    refused = read_folders(spark, quarantine, "batch_id=*", REFUSED_FEED)
+    accepted = sound.withColumn("status", F.lit(ACCEPTED))
+    return accepted.unionByName(refused, allowMissingColumns=True).drop("batch_id")

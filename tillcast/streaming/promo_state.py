@@ -58,6 +58,7 @@ def start_current_promo(
 
 
 def read_current_promo(spark: SparkSession, path: str) -> DataFrame:
+    """Each restaurant's state as of the latest micro-batch."""
     return _current_table(spark, path).read(_CURRENT).drop("bucket")
 
 

@@ -20,8 +20,11 @@ class Run:
     interval: str = "0 seconds"
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"availableNow": True} if self.available_now else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        """Start a stream, from where it last stopped if it has run before."""
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        if self.available_now:
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=self.interval).start()
 
 
 def start_merging(

@@ -1,15 +1,14 @@
 """Matching a stream of receipts with a stream of weather readings, whichever comes first."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.dates import week_start
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
 from tillcast.operators.preparation import CELL_DAY, cell_position
 from tillcast.operators.promotion import with_promo
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
-from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.partitioned import read_folders
+from tillcast.streaming.history import History
 from tillcast.streaming.running import Run
 
 _RECEIPT = ("receipt_id", "id", "date_time")
@@ -35,35 +34,27 @@ def start_receipt_weather_join(
     ``history_path``. A micro-batch joins its own rows to the weeks it touches. Being a batch join,
     that can broadcast a small side and split a crowded cell, which a state store join cannot.
     """
-    history = PartitionedTable(receipts.sparkSession, history_path, "week")
+    history = History(history_path, dated_by="date")
     # Readings are told from receipts by having a temperature.
-    arrivals = (
-        rules.receipts(receipts)
-        .select(*CELL_DAY, *_RECEIPT)
-        .unionByName(
-            rules.warm_readings(weather).select(*CELL_DAY, "avg_tmpr_c"), allowMissingColumns=True
-        )
-        .withColumn("week", week_start("date"))
-    )
+    sales = rules.receipts(receipts).select(*CELL_DAY, *_RECEIPT)
+    readings = rules.warm_readings(weather).select(*CELL_DAY, "avg_tmpr_c")
+    arrivals = sales.unionByName(readings, allowMissingColumns=True)
 
     def append_pairs(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            weeks = history.partitions_of(batch)
-            history.replace_partitions(batch, "batch_id")
-        finally:
-            batch.unpersist()
-        seen = history.read_partitions(weeks, batch.schema)
-        new, old = seen.where(f"batch_id = {batch_id}"), seen.where(f"batch_id < {batch_id}")
-        pairs = _pairs(new, seen).union(_pairs(old, new))
-        pairs = pairs.select(*_RECEIPT, *cell_position(rules.places), "avg_tmpr_c")
-        with_promo(pairs, threshold_c).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        history.append(batch, batch_id)
+        new = history.appended(batch, batch_id)
+        old = history.before(new, batch_id)
+        pairs = _pairs(new, old.union(new)).union(_pairs(old, new))
+        placed = pairs.select(*_RECEIPT, *cell_position(rules.places), "avg_tmpr_c")
+        flagged = with_promo(placed, threshold_c)
+        flagged.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     return run.start(arrivals.writeStream.foreachBatch(append_pairs))
 
 
 def read_receipt_weather_pairs(spark: SparkSession, output: str) -> DataFrame:
-    return PartitionedTable(spark, output, "batch_id").read(_PAIRS).drop("batch_id")
+    """The pairs formed so far."""
+    return read_folders(spark, output, "batch_id=*", _PAIRS).drop("batch_id")
 
 
 def _pairs(receipts_from: DataFrame, readings_from: DataFrame) -> DataFrame:
