@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import materialize_counting
+from tillcast.sources.scratch import materialize, materialize_counting
+
+
+def as_nodes(rows: DataFrame, node: str) -> DataFrame:
+    """Give each row a number of its own. The rows are stored, so that the numbers stay put."""
+    return materialize(rows.withColumn(node, F.monotonically_increasing_id()))
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, a label shared by exactly the nodes that chains of links join.
 
-    ``links`` has the columns ``a`` and ``b``, of the same type as ``rows[node]``. In each step
+    Nodes are numbers, and ``links`` joins those in its columns ``a`` and ``b``. In each step
     every node merges into the neighbour with the lowest hash. That shrinks any graph by a constant
     factor, so even a long chain takes logarithmically many steps, each smaller than the last. No
     step gathers a component, or the neighbours of a node, in one place.
@@ -38,11 +43,11 @@ def _without_loops(links: DataFrame) -> tuple[DataFrame, int]:
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """For each linked node, the one with the lowest hash among itself and its neighbours."""
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower_end"
     return (
-        links.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS lower_end")
+        links.selectExpr("explode(array(a, b)) AS node", lower_end)
         .groupBy("node")
-        .agg(F.expr("min(lower_end).node AS merged_into"))
+        .agg(F.expr(f"min_by(lower_end, xxhash64({seed}, lower_end)) AS merged_into"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
 from tillcast.functions.coordinates import is_plausible_position
-from tillcast.functions.sphere import chord, metres
+from tillcast.functions.sphere import metres
 from tillcast.operators.nested_boxes import BOX_CAPACITY, NestedBoxes
 from tillcast.operators.proximity import chained_groups
 from tillcast.sources.scratch import materialize
@@ -39,8 +39,8 @@ def competitor_density(
 ) -> DataFrame:
     """Count the restaurants of other chains (``rivals``) and of the same chain around each place.
 
-    Most ids have one place, so their counts add up and a crowded box of them is counted as a
-    whole. Ids with several places could be met twice and are followed one by one.
+    Most ids have one place, so their counts add up and, where places crowd, a box that is wholly
+    in range is counted at once. Ids with several places could be met twice and go one by one.
     """
     distinct = restaurants.where(all_present(*_PLACE) & is_plausible_position())
     distinct = distinct.select(*_PLACE).distinct()
@@ -51,7 +51,6 @@ def competitor_density(
         places.toDF(*(f"other_{name}" for name in places.columns)),
         radius_m,
         summaries=[
-            F.expr("count_if(other_sole) AS soles"),
             F.expr("min(other_franchise_id) FILTER (WHERE other_sole) AS first_chain"),
             F.expr("max(other_franchise_id) FILTER (WHERE other_sole) AS last_chain"),
         ],
@@ -59,11 +58,9 @@ def competitor_density(
     )
     visits = index.cover(places)
     if index.has_crowds:
-        visits = materialize(visits)
-    findings = _neighbours_one_by_one(index, visits)
-    if index.has_crowds:
-        for more in (_neighbours_by_box(index, visits), _nearest_sole_rivals(index, places)):
-            findings = findings.unionByName(more, allowMissingColumns=True)
+        findings = _findings_in_crowds(index, places, visits)
+    else:
+        findings = _neighbours_one_by_one(index.pairs(visits, index.members))
 
     # Every place has found its own id among its siblings.
     return findings.groupBy(*_PLACE).agg(
@@ -73,15 +70,21 @@ def competitor_density(
     )
 
 
-def _neighbours_one_by_one(index: NestedBoxes, visits: DataFrame) -> DataFrame:
-    members = index.members
-    if index.has_crowds:
-        members = members.join(index.boxes.select("box_id", "crowded"), "box_id")
-        members = members.where("NOT (crowded AND other_sole)").drop("crowded")
+def _findings_in_crowds(index: NestedBoxes, places: DataFrame, visits: DataFrame) -> DataFrame:
+    # A whole box is opened only for the ids that cannot be counted with it.
+    when_opened = F.expr("if(other_sole, array(false), array(false, true))")
+    members = index.members.withColumn("whole", F.explode(when_opened))
+    return (
+        _neighbours_one_by_one(index.pairs(visits, members, on=["box_id", "whole"]))
+        .unionByName(_neighbours_by_box(index, visits.where("whole")), allowMissingColumns=True)
+        .unionByName(_nearest_sole_rivals(index, places), allowMissingColumns=True)
+    )
+
+
+def _neighbours_one_by_one(pairs: DataFrame) -> DataFrame:
     rival = "other_franchise_id != franchise_id AND other_id != id"
     return (
-        index.pairs(visits, members)
-        .groupBy(*_PLACE, F.expr("if(other_sole, NULL, other_id) AS repeating_id"))
+        pairs.groupBy(*_PLACE, F.expr("if(other_sole, NULL, other_id) AS repeating_id"))
         .agg(
             F.expr(f"count_if({rival}) AS rivals"),
             F.expr("count_if(other_franchise_id = franchise_id) AS siblings"),
@@ -102,8 +105,9 @@ def _neighbours_by_box(index: NestedBoxes, visits: DataFrame) -> DataFrame:
         .groupBy("box_id", F.col("other_franchise_id").alias("franchise_id"))
         .agg(F.count("*").alias("siblings"))
     )
+    box_sizes = chain_sizes.groupBy("box_id").agg(F.sum("siblings").alias("soles"))
     return (
-        visits.where("crowded")
+        visits.join(box_sizes, "box_id")
         .join(chain_sizes, ["box_id", "franchise_id"], "left")
         .fillna({"siblings": 0})
         .selectExpr(*_PLACE, "soles - siblings AS rivals", "siblings")
@@ -112,11 +116,9 @@ def _neighbours_by_box(index: NestedBoxes, visits: DataFrame) -> DataFrame:
 
 def _nearest_sole_rivals(index: NestedBoxes, places: DataFrame) -> DataFrame:
     holds_rival = F.expr("first_chain != franchise_id OR last_chain != franchise_id")
-    visits = materialize(index.nearest(places, enough=holds_rival, relevant=holds_rival))
+    visits = index.nearest(places, enough=holds_rival, relevant=holds_rival)
     # A search ends at a crowded box only if all its members share one point.
-    at_one_point = visits.where("crowded").select(
-        *_PLACE, metres(chord("here", "box.low")).alias("rival_m")
-    )
+    at_one_point = visits.where("crowded").select(*_PLACE, metres(F.col("gap")).alias("rival_m"))
     in_small_boxes = (
         index.pairs(visits.where("NOT crowded"), index.members.where("other_sole"))
         .where("other_franchise_id != franchise_id")

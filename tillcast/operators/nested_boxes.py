@@ -26,14 +26,17 @@ from tillcast.functions.sphere import (
 )
 from tillcast.operators.proximity import CUBE, cube_side, in_own_cube, in_reachable_cubes
 from tillcast.operators.salting import salted_join
+from tillcast.session import task_count
 from tillcast.sources.scratch import materialize, materialize_counting
 
 BOX_CAPACITY = 128
-_CUTS_PER_SIDE = 6
+_MOST_CUTS_PER_SIDE = 8
 
 # Distances are rounded to metres, so a position up to a metre farther away can still tie.
 _TIE_MARGIN_M = 1.001
 
+_VISIT = ("box_id", "size", "crowded", "whole", "gap")
+
 
 @dataclass(frozen=True)
 class NestedBoxes:
@@ -42,6 +45,9 @@ class NestedBoxes:
     ``levels`` holds the boxes from the largest down, each with ``box_id``, ``parent_id``, ``box``,
     ``size``, ``crowded`` and the caller's summaries. ``members`` has each position once for every
     box that holds it.
+
+    A search returns visits: a place with a box's ``box_id``, ``size`` and ``crowded``, whether the
+    ``whole`` box is within the radius, and the ``gap`` to its nearest part, as a chord.
     """
 
     limit: float
@@ -76,25 +82,19 @@ class NestedBoxes:
             if not crowds:
                 return cls(limit, levels, reduce(DataFrame.unionByName, memberships), has_crowds)
             has_crowds = True
-            members = materialize(_in_smaller_boxes(members, boxes.where(_is_split())))
-
-    @property
-    def boxes(self) -> DataFrame:
-        """The boxes of all levels together."""
-        return reduce(DataFrame.unionByName, self.levels)
+            members = materialize(_in_smaller_boxes(members, boxes.where(_is_split()), capacity))
 
     def cover(self, places: DataFrame) -> DataFrame:
-        """Pair each place with disjoint boxes that hold all positions within the radius.
+        """Visit disjoint boxes that hold all positions within the radius of each place.
 
-        A box in the result is either not ``crowded`` or wholly within the radius.
+        A visited box is not ``crowded``, or else it is ``whole``.
         """
-        inside = greatest_chord("here", "box") < self.limit
-        return self._descend(places, lambda visits: visits, stop=inside)
+        return self._descend(places, lambda visits: visits, stop=F.col("whole"))
 
     def nearest(
         self, places: DataFrame, enough: Column, relevant: Column | None = None
     ) -> DataFrame:
-        """Pair each distinct place with the smallest boxes that may hold its nearest matches.
+        """Visit the smallest boxes that may hold the nearest matches of each distinct place.
 
         ``relevant`` tells whether a box may hold a match for a place, and ``enough`` whether it
         is sure to hold as many as are wanted; nothing beyond such a box needs to be looked at.
@@ -104,60 +104,70 @@ class NestedBoxes:
 
         def narrowed(visits: DataFrame) -> DataFrame:
             visits = visits if relevant is None else visits.where(relevant)
-            if not self.has_crowds:
-                return visits
-            return visits.withColumn("reach", reach).where(_in_reach())
+            return visits.withColumn("reach", reach).where("gap < reach")
 
         return self._descend(places, narrowed, stop=F.lit(False))
 
-    def pairs(self, visits: DataFrame, members: DataFrame | None = None) -> DataFrame:
-        """Open the visited boxes: each place with their members in range, and ``distance_m``."""
-        visits = visits.drop(*(set(self.levels[0].columns) - {"box_id"}))
-        gap = chord("here", "there")
-        opened = salted_join(visits, self.members if members is None else members, ["box_id"])
-        return opened.where(gap < self.limit).withColumn("distance_m", metres(gap))
+    def pairs(
+        self, visits: DataFrame, members: DataFrame, on: Sequence[str] = ("box_id",)
+    ) -> DataFrame:
+        """Open the visited boxes: each place with the ``members`` in range, and ``distance_m``."""
+        here = visits.withColumn("here", point())
+        opened = salted_join(here, members, on) if self.has_crowds else here.join(members, list(on))
+        apart = chord("here", "there")
+        return opened.where(apart < self.limit).withColumn("distance_m", metres(apart))
 
     def _descend(
         self, places: DataFrame, narrowed: Callable[[DataFrame], DataFrame], stop: Column
     ) -> DataFrame:
-        located = places.withColumns({"here": point(), "reach": F.lit(self.limit)})
+        spread = places.repartition(task_count(places.sparkSession), *places.columns)
+        located = spread.withColumns({"here": point(), "reach": F.lit(self.limit)})
         searching = in_reachable_cubes(located, "here", cube_side(self.limit)).select(
             *located.columns, _cube_id().alias("parent_id")
         )
+        measures = {
+            "gap": least_chord("here", "box"),
+            "whole": greatest_chord("here", "box") < self.limit,
+        }
         ends = []
         for boxes in self.levels:
-            visits = narrowed(searching.join(boxes, "parent_id").where(_in_reach()))
+            near = searching.join(boxes, "parent_id").withColumns(measures).where("gap < reach")
+            visits = narrowed(near).select(
+                *places.columns, *_VISIT, "reach", (_is_split() & ~stop).alias("deeper")
+            )
             if boxes is not self.levels[-1]:
                 visits = materialize(visits)
-            deeper = _is_split() & ~stop
-            ends.append(visits.where(~deeper))
-            searching = visits.where(deeper).selectExpr(*located.columns, "box_id AS parent_id")
-        return reduce(DataFrame.unionByName, ends).drop("reach")
+            ends.append(visits.where("NOT deeper").select(*places.columns, *_VISIT))
+            searching = visits.where("deeper").select(
+                *places.columns, point().alias("here"), "reach", F.col("box_id").alias("parent_id")
+            )
+        visited = reduce(DataFrame.union, ends)
+        return materialize(visited) if self.has_crowds else visited
 
 
 def _cube_id() -> Column:
     return F.concat_ws(",", *CUBE)
 
 
-def _in_reach() -> Column:
-    return least_chord("here", "box") < F.col("reach")
-
-
 def _is_split() -> Column:
     return F.expr("crowded AND box.low != box.high")
 
 
-def _in_smaller_boxes(members: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Move the members of ``boxes`` one level down, cutting each box by its longest side."""
+def _in_smaller_boxes(members: DataFrame, boxes: DataFrame, capacity: int) -> DataFrame:
+    """Move the members of ``boxes`` one level down, cutting each box by its longest side.
+
+    Positions lie on a surface, so n cuts a side give about n * n parts. A box gets enough of them
+    to leave its parts half full.
+    """
+    cuts = F.least(F.ceil(F.sqrt(2 * F.col("size") / capacity)), F.lit(_MOST_CUTS_PER_SIDE))
     longest = f"greatest({', '.join(f'box.high.{axis} - box.low.{axis}' for axis in AXES)})"
-    cuts = ", ".join(
-        f"least(floor((there.{axis} - box.low.{axis}) / {longest} * {_CUTS_PER_SIDE}),"
-        f" {_CUTS_PER_SIDE - 1})"
+    part = ", ".join(
+        f"least(floor((there.{axis} - box.low.{axis}) / {longest} * cuts), cuts - 1)"
         for axis in AXES
     )
     return (
-        members.join(boxes.select("box_id", "box"), "box_id")
+        members.join(boxes.select("box_id", "box", cuts.alias("cuts")), "box_id")
         .withColumn("parent_id", F.col("box_id"))
-        .withColumn("box_id", F.expr(f"concat(parent_id, '/', {cuts})"))
-        .drop("box")
+        .withColumn("box_id", F.expr(f"concat(parent_id, '/', {part})"))
+        .drop("box", "cuts")
     )

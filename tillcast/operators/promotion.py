@@ -15,7 +15,7 @@ from tillcast.functions.temperatures import (
     is_plausible_temperature,
     promo_cold_drinks,
 )
-from tillcast.operators.components import with_component
+from tillcast.operators.components import as_nodes, with_component
 from tillcast.operators.preparation import (
     CELL,
     CELL_DAY,
@@ -144,23 +144,19 @@ def heat_regions(
 ) -> DataFrame:
     """Join each day's touching hot areas into regions and count the restaurants in them."""
     hot = in_areas(usable_readings(weather).where(F.col("avg_tmpr_c") > threshold_c), chars)
-    area = F.struct(
-        "date",
-        geohash_row_no(chars=chars).alias("row_no"),
-        geohash_column_no(chars=chars).alias("column_no"),
-    )
-    areas = materialize(
-        hot.groupBy(area.alias("area"), "geohash").agg(F.max("avg_tmpr_c").alias("peak_tmpr_c"))
-    )
+    row_no = geohash_row_no(chars=chars).alias("row_no")
+    column_no = geohash_column_no(chars=chars).alias("column_no")
+    peak = F.max("avg_tmpr_c").alias("peak_tmpr_c")
+    areas = as_nodes(hot.groupBy("date", "geohash", row_no, column_no).agg(peak), "area")
     labelled = materialize(with_component(areas, "area", _touching_areas(areas, chars)))
-    regions = labelled.groupBy("component").agg(
+    regions = labelled.groupBy("component", "date").agg(
         F.min("geohash").alias("region_id"),
         F.count("*").alias("cells"),
         F.max("peak_tmpr_c").alias("peak_tmpr_c"),
     )
     counts = _restaurants_per_region(labelled, restaurants, chars)
     return regions.join(counts, "component", "left").selectExpr(
-        "component.date AS wthr_date",
+        "date AS wthr_date",
         "region_id",
         "cells",
         "peak_tmpr_c",
@@ -172,13 +168,12 @@ def _touching_areas(areas: DataFrame, chars: int) -> DataFrame:
     """Links to the east and to the three areas in the north; columns wrap around the globe."""
     columns = 1 << axis_bits(chars)[0]
     neighbours = ", ".join(
-        f"struct(area.date, area.row_no + {north} AS row_no,"
-        f" pmod(area.column_no + {east}, {columns}) AS column_no)"
+        f"struct(row_no + {north} AS row_no, pmod(column_no + {east}, {columns}) AS column_no)"
         for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))
     )
-    return areas.selectExpr("area AS a", f"explode(array({neighbours})) AS b").join(
-        areas.selectExpr("area AS b"), "b", "semi"
-    )
+    position = ["date", "row_no", "column_no"]
+    looking = areas.selectExpr("area AS a", "date", f"inline(array({neighbours}))")
+    return looking.join(areas.selectExpr("area AS b", *position), position)
 
 
 def _restaurants_per_region(labelled: DataFrame, restaurants: DataFrame, chars: int) -> DataFrame:

@@ -19,7 +19,7 @@ from tillcast.functions.sphere import (
     metres,
     point,
 )
-from tillcast.operators.components import with_component
+from tillcast.operators.components import as_nodes, with_component
 from tillcast.operators.salting import salted_join
 from tillcast.sources.scratch import materialize
 
@@ -81,13 +81,15 @@ def chained_groups(places: DataFrame, radius_m: int, on: Sequence[str] = ()) ->
     """
     limit = chord_limit(radius_m)
     located = places.select("id", *on, point().alias("point"))
-    members = in_own_cube(located, "point", 0.999 * limit / math.sqrt(3)).select(
-        "id", "point", F.struct(*on, *CUBE).alias("patch")
+    in_patches = in_own_cube(located, "point", 0.999 * limit / math.sqrt(3))
+    outline = bounding_box("point").alias("box"), _outermost("point").alias("outermost")
+    patches = as_nodes(in_patches.groupBy(*on, *CUBE).agg(*outline), "patch")
+    members = materialize(
+        in_patches.join(patches, [*on, *CUBE]).select("id", "point", "patch").distinct()
     )
     homes = members.groupBy("id").agg(F.min("patch").alias("home"))
-    id_patches = members.select("id", "patch").distinct()
-    shared_ids = id_patches.join(homes, "id").selectExpr("home AS a", "patch AS b")
-    links = _touching_patches(members, limit, on).unionByName(shared_ids)
+    shared_ids = members.join(homes, "id").selectExpr("home AS a", "patch AS b")
+    links = _touching_patches(patches, members, limit, on).unionByName(shared_ids)
 
     grouped = materialize(with_component(homes, "home", links).select("id", "component"))
     groups = grouped.groupBy("component").agg(
@@ -96,20 +98,17 @@ def chained_groups(places: DataFrame, radius_m: int, on: Sequence[str] = ()) ->
     return grouped.join(groups, "component").select("id", "group_id", "group_size")
 
 
-def _touching_patches(members: DataFrame, limit: float, on: Sequence[str]) -> DataFrame:
+def _touching_patches(
+    patches: DataFrame, members: DataFrame, limit: float, on: Sequence[str]
+) -> DataFrame:
     """The pairs of patches ``a`` and ``b`` with some two points less than ``limit`` apart.
 
     Bounding boxes rule most pairs out, and the outermost points of the patches prove most others.
     For the rest, only the points that face the other patch are compared.
     """
-    patches = (
-        members.groupBy("patch")
-        .agg(bounding_box("point").alias("box"), _outermost("point").alias("outermost"))
-        .selectExpr(*(f"patch.{name}" for name in on), "struct(patch, box, outermost) AS summary")
-    )
-    side = cube_side(2 * limit)
-    ours = in_reachable_cubes(patches.withColumnRenamed("summary", "a"), "a.box.low", side)
-    theirs = in_own_cube(patches.withColumnRenamed("summary", "b"), "b.box.low", side)
+    outline, side = F.struct("patch", "box", "outermost"), cube_side(2 * limit)
+    ours = in_reachable_cubes(patches.select(*on, outline.alias("a")), "a.box.low", side)
+    theirs = in_own_cube(patches.select(*on, outline.alias("b")), "b.box.low", side)
     squared_gap = " + ".join(f"pow(p.{axis} - q.{axis}, 2)" for axis in AXES)
     candidates = materialize(
         ours.join(theirs, [*on, *CUBE])

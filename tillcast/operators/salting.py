@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions import all_present
+from tillcast.session import task_count
 from tillcast.sources.tables import literal_table
 
 # Slices are smaller than a task's fair share, so that they even out when hashed to tasks.
@@ -37,10 +38,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', got {how!r}")
-    spark, keys = left.sparkSession, list(on)
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    keys, tasks = list(on), task_count(left.sparkSession)
     heavy = _heavy_keys(left, right, keys, tasks * SLICES_PER_TASK, min_pairs_per_slice)
     if heavy is None:
         return left.join(right, keys, how)

@@ -40,7 +40,7 @@ def nearest_weather_sites(
     visits = index.nearest(places.select("lat", "lng").distinct(), enough=F.col("size") >= count)
     by_distance = Window.partitionBy("lat", "lng").orderBy("distance_m", "other_lat", "other_lng")
     nearest = (
-        index.pairs(visits)
+        index.pairs(visits, index.members)
         .withColumn("site_rank", F.row_number().over(by_distance))
         .where(F.col("site_rank") <= count)
     )
