@@ -144,7 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--output", required=True, help="Parquet table to update")
 
     query = add_mode("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {function.__doc__}"
+        for name, function in all_queries().items()
+    )
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
     query.add_argument("--tables", required=True, help="folder that holds TABLE.parquet")
     query.add_argument("--output", required=True, help="new folder for the result")
     return parser

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcast.functions.geohash import AREA_CHARS
 from tillcast.operators.areas import area_weather_by_city
@@ -47,9 +48,14 @@ def replace_cities(rows: DataFrame, path: str) -> None:
     writer.partitionBy(*CITY_COLUMNS).parquet(path)
 
 
+def read_cities(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All that :func:`replace_cities` has stored. With the schema given, city "007" stays text."""
+    return read_folders(spark, path, "country=*", schema).select(*schema.names)
+
+
 def read_area_weather(spark: SparkSession, path: str) -> DataFrame:
-    """The stored table. With the schema given, no file is opened and a city "007" stays text."""
-    return read_folders(spark, path, "country=*", AREA_WEATHER).select(*AREA_WEATHER.names)
+    """The whole table that the geohash job keeps."""
+    return read_cities(spark, path, AREA_WEATHER)
 
 
 def read_city(spark: SparkSession, path: str, country: str | None, city: str | None) -> DataFrame:

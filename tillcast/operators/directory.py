@@ -71,6 +71,26 @@ def directory_reconciliation(restaurants: DataFrame, receipts: DataFrame) -> Dat
     )
 
 
+def city_spelling_repairs(restaurants: DataFrame) -> DataFrame:
+    """The stray spellings of each city, with the ``listings`` that use them and the usual spelling.
+
+    Spellings are one city if they differ only in case and outer spaces. Each gets a partition of
+    its own in the area weather table, where reading or resending the city passes it by.
+    """
+    city = list(CITY_COLUMNS)
+    folded = F.struct(*(F.lower(F.trim(name)).alias(name) for name in city))
+    listed = restaurants.where(all_present(*city)).withColumn("folded", folded)
+    return (
+        listed.groupBy("folded", *city)
+        .count()
+        .join(_most_frequent(listed, ["folded"], city, "usual"), "folded")
+        .where(F.struct(*city) != F.col("usual"))
+        .selectExpr(
+            *city, "count AS listings", "usual.country AS usual_country", "usual.city AS usual_city"
+        )
+    )
+
+
 def restaurant_history(receipts: DataFrame) -> DataFrame:
     """Each restaurant's chain and position over time, as numbered versions with validity dates.
 

@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of tables: ``query(spark, data_dir) -> DataFrame``.
 
-A query that stores something takes an ``output`` folder too. Without one it works in a scratch
+A query that stores something takes a new ``output`` folder too. Without one it works in a scratch
 folder under ``spark.checkpoint.dir`` that lasts until the application ends.
 
 Where plain SQL can state a query's result, ``sql/<query>.sql`` does so in DuckDB's dialect, by the

@@ -29,6 +29,11 @@ def directory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.directory_reconciliation(restaurants, receipts)
 
 
+def city_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings that split a city over several partitions, with the spelling to use."""
+    return directory.city_spelling_repairs(read_table(spark, data_dir, "restaurants"))
+
+
 def competitor_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rival and same-chain restaurants within a kilometre of each restaurant."""
     return neighbourhoods.competitor_density(read_table(spark, data_dir, "restaurants"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import corrections, promotion
+from tillcast.operators import corrections, deliveries, promotion
 from tillcast.sources.tables import read_table, read_tables
 
 
@@ -35,3 +35,8 @@ def promo_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant days whose promotion decision flips under the weather revisions."""
     tables = read_tables(spark, data_dir, "receipts", "weather", "weather_revisions")
     return corrections.promo_restatements(*tables)
+
+
+def promo_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurant days that the promotion stream never saw, and which were likely hot."""
+    return deliveries.promo_feed_gaps(read_table(spark, data_dir, "report_feed"))

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.orders import items_count, real_total_cost
+from tillcast.jobs.areas import read_cities, replace_cities
 from tillcast.operators import preparation, report
 from tillcast.operators.areas import area_weather
 from tillcast.operators.promotion import with_promo
+from tillcast.schemas import CITY_COLUMNS, REPORT, RESTAURANTS
+from tillcast.sources.csv_files import read_written_csv, write_csv
+from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import read_table, read_tables
 
 
@@ -83,6 +87,14 @@ def order_size_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.order_size_counts(*read_tables(spark, data_dir, "receipts", "weather"))
 
 
+def batch_csv_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The report of the typed tables, written as a CSV folder with headers and read back."""
+    output = output or scratch_folder(spark, "report")
+    receipts, weather = read_tables(spark, data_dir, "receipts", "weather")
+    write_csv(report.order_size_report(preparation.empty_text_as_null(receipts), weather), output)
+    return read_written_csv(spark, output, REPORT)
+
+
 def promo_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report feed flagged for the promotion in one go, as the stream would flag it."""
     return with_promo(read_table(spark, data_dir, "report_feed"))
@@ -106,3 +118,14 @@ def weather_geohash_6(spark: SparkSession, data_dir: str) -> DataFrame:
 def geohash_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located restaurant with all readings of its area: what the geohash job stores."""
     return area_weather(*read_tables(spark, data_dir, "restaurants", "weather"))
+
+
+def partitioned_parquet_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The directory stored by country and city, after the resent lists have replaced theirs."""
+    output = output or scratch_folder(spark, "directory")
+    for listings in read_tables(spark, data_dir, "restaurants", "restaurant_resends"):
+        by_city = preparation.empty_text_as_null(listings).hint("rebalance", *CITY_COLUMNS)
+        replace_cities(by_city, output)
+    return read_cities(spark, output, RESTAURANTS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import weather_series, weather_sites
+from tillcast.operators import deliveries, weather_series, weather_sites
 from tillcast.sources.tables import read_table, read_tables
 
 
@@ -44,3 +44,13 @@ def weather_site_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten places for new sites that reach the most receipts now lacking weather."""
     receipts, weather = read_tables(spark, data_dir, "receipts", "weather")
     return weather_sites.weather_site_plan(receipts, weather)
+
+
+def weather_site_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's missing days, conflicting days and surplus or unusable readings."""
+    return deliveries.weather_site_scorecard(read_table(spark, data_dir, "weather"))
+
+
+def weather_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, how many days pass until revised weather stops changing."""
+    return deliveries.weather_settling_times(read_table(spark, data_dir, "weather_revisions"))

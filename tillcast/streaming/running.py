@@ -1,4 +1,4 @@
-"""Starting streams, and the sink that merges micro-batches into a table."""
+"""Starting streams, and the sinks that append or merge micro-batches to a table."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -27,6 +27,11 @@ class Run:
         return writer.trigger(processingTime=self.interval).start()
 
 
+def start_landing(stream: DataFrame, output: str, run: Run) -> StreamingQuery:
+    """Append a stream's rows as they are to a Parquet folder, for batch jobs to read."""
+    return run.start(stream.writeStream.format("parquet").option("path", output))
+
+
 def start_merging(
     stream: DataFrame, table: PartitionedTable, summarise: Transform, combine: Transform, run: Run
 ) -> StreamingQuery:
