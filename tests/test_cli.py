@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import data_files, rows_of
+from tests.rows import deliver, reading, receipt, report_row
 from tillcast import cli
 from tillcast.jobs.areas import read_area_weather
 from tillcast.jobs.compaction import read_compacted
-from tillcast.schemas import REPORT
+from tillcast.schemas import RECEIPTS, REPORT
 
 RECEIPTS_CSV = """\
 id,franchise_name,lat,lng,date_time,total_cost
@@ -91,6 +92,19 @@ def test_the_geohash_mode(spark, tmp_path, inputs):
     assert rows_of(read_area_weather(spark, output), "id", "geohash") == [("007", "s3y")] * 15
 
 
+@pytest.mark.parametrize("name", cli.LIVE_STREAMS)
+def test_the_live_mode(spark, tmp_path, name):
+    schema, _ = cli.LIVE_STREAMS[name]
+    if schema == RECEIPTS:
+        deliver(tmp_path / "inbox", "receipts", [receipt()])
+    else:
+        deliver(tmp_path / "inbox", "report_feed", [report_row(avg_tmpr_c=30.0)])
+    deliver(tmp_path / "weather", "weather", [reading()])
+    folders = [f"--input={tmp_path}/inbox", f"--weather={tmp_path}/weather"]
+    cli.run(spark, ["live", name, *folders, f"--output={tmp_path}/table", "--available-now"])
+    assert spark.read.parquet(f"{tmp_path}/table").count() == (4 if name == "sliding-sales" else 1)
+
+
 def test_the_query_mode(spark, odd_dir, tmp_path):
     output = f"{tmp_path}/result"
     cli.run(spark, ["query", "revenue_rollup", f"--tables={odd_dir}", f"--output={output}"])

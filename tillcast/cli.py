@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -14,9 +14,9 @@ from tillcast.jobs.compaction import compact_promo_output
 from tillcast.jobs.report import run_batch_report
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.plans.catalog import all_queries
-from tillcast.schemas import REPORT_FEED
-from tillcast.sources.watched import watch_csv
-from tillcast.streaming.promo import start_promo_stream
+from tillcast.schemas import RECEIPTS, REPORT_FEED, WEATHER
+from tillcast.sources.watched import watch_csv, watch_parquet
+from tillcast.streaming import dedup, live_sales, promo, promo_state, weather_join
 from tillcast.streaming.running import Run
 
 # The folders used when none are given, relative to the working directory.
@@ -26,6 +26,18 @@ BATCH_OUTPUT_DIR = "data_output/batch"
 STREAM_INPUT_DIR = "streaming_input"
 STREAM_OUTPUT_DIR = "data_output/streaming"
 
+# The streams of the live mode, each with the rows that it watches for and what it keeps current.
+LIVE_STREAMS = {
+    "report": (RECEIPTS, "The order size report, against the stored readings in --weather."),
+    "sliding-sales": (RECEIPTS, "Sales per country in one-hour windows, every 15 minutes."),
+    "sessions": (RECEIPTS, "Each restaurant's trading sessions."),
+    "dedup": (RECEIPTS, "The receipts without exact repeats."),
+    "weather-join": (RECEIPTS, "Pairs of receipts and the readings that arrive in --weather."),
+    "current-promo": (REPORT_FEED, "Each restaurant's latest promotion state."),
+    "promo-switches": (REPORT_FEED, "The days on which the promotion goes on or off."),
+    "checked-promo": (REPORT_FEED, "Sound report rows, flagged; the rest in OUTPUT_quarantine."),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own. Any failure ends the process with an error."""
@@ -65,16 +77,47 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
 def _streaming(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a folder of report files and flag hot days for the cold drinks promotion."""
     feed = watch_csv(spark, args.input, REPORT_FEED, multiline=args.multiline)
-    checkpoint = args.checkpoint or f"{args.output.rstrip('/')}_checkpoint"
-    start_promo_stream(
-        feed,
-        args.output,
-        Run(checkpoint, args.available_now),
-        threshold_c=args.threshold_c,
-        run_no=args.run_no,
+    promo.start_promo_stream(
+        feed, args.output, _stream_run(args), threshold_c=args.threshold_c, run_no=args.run_no
     ).awaitTermination()
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from a watched Parquet folder of receipts or of report rows."""
+    if args.name in ("report", "weather-join") and not args.weather:
+        raise ValueError(f"{args.name} needs --weather")
+    schema, _ = LIVE_STREAMS[args.name]
+    rows, output, run = watch_parquet(spark, args.input, schema), args.output, _stream_run(args)
+    match args.name:
+        case "report":
+            weather = spark.read.schema(WEATHER).parquet(args.weather)
+            query = live_sales.start_live_report(rows, weather, output, run)
+        case "sliding-sales":
+            query = live_sales.start_sliding_sales(rows, output, run)
+        case "sessions":
+            query = live_sales.start_trading_sessions(rows, output, run)
+        case "dedup":
+            query = dedup.start_receipt_dedup(rows, output, run)
+        case "weather-join":
+            weather, history = watch_parquet(spark, args.weather, WEATHER), _beside(output, "seen")
+            query = weather_join.start_receipt_weather_join(rows, weather, output, history, run)
+        case "current-promo":
+            query = promo_state.start_current_promo(rows, output, run)
+        case "promo-switches":
+            query = promo_state.start_promo_switches(rows, output, run)
+        case "checked-promo":
+            query = promo.start_feed_quarantine(rows, output, _beside(output, "quarantine"), run)
+    query.awaitTermination()
+
+
+def _stream_run(args: argparse.Namespace) -> Run:
+    return Run(args.checkpoint or _beside(args.output, "checkpoint"), args.available_now)
+
+
+def _beside(output: str, suffix: str) -> str:
+    return f"{output.rstrip('/')}_{suffix}"
+
+
 def _geohash(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give restaurants the weather of their area and store them by country and city."""
     run_geohash_job(
@@ -121,13 +164,21 @@ def _parser() -> argparse.ArgumentParser:
     streaming = add_mode("streaming", _streaming)
     streaming.add_argument("--input", default=STREAM_INPUT_DIR, help="CSV folder to watch")
     streaming.add_argument("--output", default=STREAM_OUTPUT_DIR, help="folder to append to")
-    streaming.add_argument("--checkpoint", help="folder for progress, or else OUTPUT_checkpoint")
     streaming.add_argument(
         "--threshold-c", type=float, default=PROMO_THRESHOLD_C, help="flag days warmer than this"
     )
-    streaming.add_argument("--available-now", action="store_true", help="stop once caught up")
     streaming.add_argument("--run-no", type=int, help="number to add to every row written")
 
+    live = add_mode("live", _live)
+    _add_name(live, {name: purpose for name, (_, purpose) in LIVE_STREAMS.items()})
+    live.add_argument("--input", required=True, help="Parquet folder to watch")
+    live.add_argument("--weather", help="Parquet folder of readings")
+    live.add_argument("--output", required=True, help="Parquet table to keep current")
+
+    for stream in (streaming, live):
+        stream.add_argument("--checkpoint", help="folder for progress, or else OUTPUT_checkpoint")
+        stream.add_argument("--available-now", action="store_true", help="stop once caught up")
+
     geohash = add_mode("geohash", _geohash)
     geohash.add_argument("--restaurants", required=True, help="CSV folder of listings")
     geohash.add_argument("--weather", default=WEATHER_DIR, help="CSV folder of readings")
@@ -144,12 +195,14 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("--output", required=True, help="Parquet table to update")
 
     query = add_mode("query", _query)
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(
-        f"  {name}\n      {function.__doc__}"
-        for name, function in all_queries().items()
-    )
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    _add_name(query, {name: function.__doc__ for name, function in all_queries().items()})
     query.add_argument("--tables", required=True, help="folder that holds TABLE.parquet")
     query.add_argument("--output", required=True, help="new folder for the result")
     return parser
+
+
+def _add_name(mode: argparse.ArgumentParser, purposes: Mapping[str, str]) -> None:
+    """Let a mode choose among names, and list them with their purposes in its help."""
+    mode.add_argument("name", choices=purposes, metavar="NAME", help="one of those below")
+    mode.formatter_class = argparse.RawDescriptionHelpFormatter
+    mode.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
