@@ -137,7 +137,8 @@ def test_receipts_are_suspicious_by_the_habits_of_their_own_restaurant(spark):
     planted = [receipt(receipt_id=name, **change) for name, change in oddities.items()]
     routine = [receipt(id=name, **change) for name, change in oddities.items()] * 50
     blank = [dict.fromkeys(receipt())]
-    rows = usual + planted + routine + blank
+    faulty = [receipt(total_cost=NAN), receipt(discount=NAN), receipt(id="discount", discount=95.0)]
+    rows = usual + planted + routine + blank + faulty
     scores = suspicious_receipt_scores(frame(spark, "receipts", rows))
     assert scores.count() == len(rows)
     flagged = rows_of(scores.where("score > 5"), "receipt_id", "main_reason")

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.orders import MAX_COST
+from tillcast.sources.scratch import materialize
 
 SIGNALS = ("cost", "refund", "discount", "hour")
 
-# No single signal scores more than this; it is also the score of a value that cannot be right.
+# No single signal scores more than this, so that one wild value does not drown out the others.
 MAX_BITS = 20.0
 
 # Discounts are compared by the highest of these steps that they exceed.
@@ -31,8 +32,11 @@ def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
     Each signal is a surprise in bits: 10 means that about one in a thousand of the restaurant's
     receipts is like this one. The signals are an unusual cost, a refund or voided sale, a deep
     discount and an odd hour. ``score`` is their sum and ``main_reason`` names the largest. What is
-    routine for a restaurant, such as trading at night, scores little there.
+    routine for a restaurant, such as trading at night, scores little there. Faults of format are
+    not misuse: a missing value scores nothing, and a discount given in percent is read as such.
     """
+    fraction = "CASE WHEN discount <= 1 THEN discount WHEN discount <= 100 THEN discount / 100 END"
+    held_cost = f"least(total_cost, {MAX_COST}D)"
     observed = receipts.selectExpr(
         "receipt_id",
         "id",
@@ -40,26 +44,20 @@ def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
         "total_cost",
         "discount",
         "hour(date_time) AS hour",
-        f"if(total_cost > 0 AND total_cost <= {MAX_COST}D, ln(total_cost), NULL) AS log_cost",
-        " + ".join(f"int(discount > {step}D)" for step in DISCOUNT_STEPS) + " AS discount_step",
+        f"if(total_cost > 0 AND NOT isnan(total_cost), ln({held_cost}), NULL) AS log_cost",
+        " + ".join(f"int({fraction} > {step}D)" for step in DISCOUNT_STEPS) + " AS discount_step",
     )
     spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}D, {MIN_LOG_COST_SPREAD}D)"
     bits = {
-        "cost": (
-            f"CASE WHEN total_cost > {MAX_COST}D THEN {MAX_BITS}D"
-            f" ELSE pow((log_cost - quartiles[1]) / {spread}, 2) / {2 * math.log(2)}D END"
-        ),
+        "cost": f"pow((log_cost - quartiles[1]) / {spread}, 2) / {2 * math.log(2)}D",
         "refund": "CASE WHEN total_cost <= 0 THEN log2(receipts / refunds) END",
-        "discount": (
-            f"CASE WHEN discount NOT BETWEEN 0 AND 1 THEN {MAX_BITS}D"
-            " ELSE log2(at_least_step[0] / get(at_least_step, discount_step)) END"
-        ),
+        "discount": "log2(at_least_step[0] / get(at_least_step, discount_step))",
         "hour": "log2(array_max(by_hour) / get(by_hour, hour))",
     }
     scores = [f"least(coalesce({bits[s]}, 0D), {MAX_BITS}D) AS {s}_score" for s in SIGNALS]
     ranked = ", ".join(f"struct({name}_score AS bits, '{name}' AS name)" for name in SIGNALS)
     return (
-        observed.join(_habits(observed), F.col("id").eqNullSafe(F.col("restaurant")))
+        observed.join(materialize(_habits(observed)), F.col("id").eqNullSafe(F.col("restaurant")))
         .selectExpr("receipt_id", "id", "date_time", "total_cost", "discount", *scores)
         .withColumn("score", sum(F.col(f"{name}_score") for name in SIGNALS))
         .withColumn("main_reason", F.expr(f"if(score > 0, greatest({ranked}).name, NULL)"))
