@@ -19,6 +19,7 @@ FILES = {
     "swapped [2] 50%.csv": [" LAT ,Lng,note,City", '11,21,x," B, ""b"" "', "", "   "],
     "damaged.csv": ["lat,lng,wthr_date", "12", "13,n/a,2022-02-30", "14,24,2022-07-01,surplus"],
     "marked.csv": ["﻿lat,lng,lat", "15,25,99"],
+    "run together.csv": ["lat,lng", "16,26" + ",x" * 50_000],
     "header only.csv": ["country,city"],
 }
 RECORDS = [
@@ -28,6 +29,7 @@ RECORDS = [
     (13.0, None, None, None),
     (14.0, 24.0, DAY, None),
     (15.0, 25.0, None, None),
+    (16.0, 26.0, None, None),
 ]
 
 

@@ -1,6 +1,7 @@
 """Calendar rules."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,15 @@ def in_year(moment: str, year: int = REPORT_YEAR) -> Column:
     return in_period(moment, date(year, 1, 1), date(year + 1, 1, 1))
 
 
+def on_days(moment: str, days: Collection[date]) -> Column:
+    """True for a date or timestamp on one of ``days``. Scans skip what lies outside their span."""
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    in_span = in_period(moment, min(days), max(days) + timedelta(days=1))
+    return in_span & F.expr(f"to_date({moment}) IN ({listed})")
+
+
 def week_start(moment: ColumnOrName) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(F.to_date(moment), "week")

@@ -56,7 +56,7 @@ def geohash_sql(lat: str, lng: str, chars: int = AREA_CHARS) -> str:
         unused = [_AXIS_BITS - bits for bits in axis_bits(position + 1)]
         three = f"shiftright({leading}, {unused[position % 2]}) & 7"
         two = f"shiftright({trailing}, {unused[1 - position % 2]}) & 3"
-        digits.append(f"substr('{_PART_DIGITS}', (shiftleft({three}, 2) | ({two})) + 1, 1)")
+        digits.append(f"get(split('{_PART_DIGITS}', ''), int(shiftleft({three}, 2) | ({two})))")
     return f"concat({', '.join(digits)})"
 
 

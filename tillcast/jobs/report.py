@@ -1,10 +1,8 @@
 """Writing the order size report: as a CSV folder, or as a table that is refreshed day by day."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.functions.dates import in_period
+from tillcast.functions.dates import on_days
 from tillcast.operators.report import DEFAULT_RULES, MatchRules, order_size_report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
 from tillcast.sources.csv_files import read_csv_by_header, write_csv
@@ -49,20 +47,12 @@ def refresh_report(
     ``receipts`` are all those already in the stored report. The days are computed afresh rather
     than added to, so a refresh that is repeated or was cut off counts nothing twice.
     """
-    table = _table(receipts.sparkSession, path)
-    days = table.partitions_of(rules.receipts(late_receipts))
-    if not days:
-        return
-
-    def on_those_days(rows: DataFrame, moment: str) -> DataFrame:
-        in_span = in_period(moment, min(days), max(days) + timedelta(days=1))
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(in_span).where(f"to_date({moment}) IN ({listed})")
-
+    days = rules.days(late_receipts)
     together = receipts.select(*RECEIPTS.names).union(late_receipts.select(*RECEIPTS.names))
-    readings = on_those_days(weather, "wthr_date")
-    report = order_size_report(on_those_days(together, "date_time"), readings, rules)
-    table.replace_partitions(report)
+    report = order_size_report(
+        together.where(on_days("date_time", days)), weather.where(on_days("wthr_date", days)), rules
+    )
+    _table(receipts.sparkSession, path).replace_partitions(report)
 
 
 def read_stored_report(spark: SparkSession, path: str) -> DataFrame:

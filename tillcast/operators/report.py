@@ -1,6 +1,7 @@
 """The order size report: how many orders of each size a restaurant took, by day and temperature."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,10 @@ class MatchRules:
         """The receipts that can be matched, with their cell and day."""
         return with_cell(drop_unlocated(receipts_of_year(receipts, self.year)), self.places)
 
+    def days(self, receipts: DataFrame) -> list[date]:
+        """The days on which those receipts fall: at most the 366 of one year."""
+        return [row.date for row in self.receipts(receipts).select("date").distinct().collect()]
+
     def readings(self, weather: DataFrame) -> DataFrame:
         """The readings that can be matched, with their cell and day."""
         return with_cell(drop_unlocated(weather_of_year(weather, self.year)), self.places)

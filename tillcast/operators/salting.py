@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.functions import all_present
 from tillcast.session import task_count
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import literal_table
 
 # Slices are smaller than a task's fair share, so that they even out when hashed to tasks.
@@ -44,7 +45,9 @@ def salted_join(
         return left.join(right, keys, how)
 
     slice_key = [*keys, "_salt"]
-    lefts = _in_slices(left, "left", keys, heavy).repartition(tasks, *slice_key)
+    lefts = _in_slices(left, "left", keys, heavy)
+    # Sorting reads the left side twice, and both reads must see each row in the same slice.
+    lefts = (materialize(lefts) if sorted_by else lefts).repartition(tasks, *slice_key)
     rights = _in_slices(right.where(all_present(*keys)), "right", keys, heavy).drop("_cut")
     rights = rights.repartition(tasks, *slice_key).withColumn("_hit", F.lit(True))
     if sorted_by:

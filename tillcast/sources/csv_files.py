@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillcast.functions.fields import typed_columns_sql
 from tillcast.sources.tables import literal_table
 
-READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# A line with more than maxColumns fields fails even a permissive read, so there is ample room.
+READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 500_000}
 
 # Left to itself, Spark's writer trims text and cuts times to milliseconds.
 WRITE_OPTIONS = {

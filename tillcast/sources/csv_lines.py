@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.fields import header_names, split_fields, typed_columns_sql
+from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import over_all_cores
 
 
@@ -18,7 +19,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Adds the columns of ``schema``, the struct ``raw`` with the text they were read from, and
     ``field_surplus``, the number of fields the line has beyond its header's.
     """
-    headers = (
+    # Stored, so that the join knows how few the headers are and need not shuffle the lines.
+    headers = materialize(
         lines.where(F.col("line_no") == 1)
         .select("file_name", header_names("line_text").alias("names"))
         .selectExpr(

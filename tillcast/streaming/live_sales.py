@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions import all_present
-from tillcast.functions.dates import week_start
+from tillcast.functions.dates import on_days, week_start
 from tillcast.functions.orders import summed_size_counts
 from tillcast.operators.preparation import sales
 from tillcast.operators.report import (
@@ -31,8 +31,7 @@ def start_live_report(
     """Keep the order size report current against a fixed table of weather."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        first, last = rules.receipts(batch).agg(F.min("date"), F.max("date")).first()
-        readings = weather.where(F.col("wthr_date").between(first, last))
+        readings = weather.where(on_days("wthr_date", rules.days(batch)))
         return order_size_report(batch, readings, rules).withColumn("week", week_start("date"))
 
     def add_up(reports: DataFrame) -> DataFrame:
