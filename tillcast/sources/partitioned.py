@@ -18,6 +18,7 @@ PartitionValue = date | int | str | None
 # The folder name that Spark gives to the partition of null values and empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def folder_pattern(column: str, values: Iterable[PartitionValue]) -> str:
@@ -111,7 +112,8 @@ class PartitionedTable:
         try:
             versions = changes
             if self.has_rows():
-                touched = self.partitions_of(changes.persist())
+                with settings(changes.sparkSession, {_COALESCE_CACHED: "true"}):
+                    touched = self.partitions_of(changes.persist())
                 versions = changes.unionByName(self.read_partitions(touched, changes.schema))
             merged = combine(versions)
             merged.write.mode("overwrite").parquet(self._journal)
