@@ -75,6 +75,22 @@ def test_counting_by_box_gives_the_brute_force_density(spark, crowded_dir):
     assert_matches_sql(density, plain_sql(directory.competitor_density), crowded_dir)
 
 
+def test_an_id_with_a_third_of_all_places_counts_once(spark, tmp_path):
+    rng = random.Random(4)
+    positions = [p for spread in (0.00001, 0.002, 0.02) for p in scattered(rng, 120, spread)]
+    restaurants = [
+        listing(id=str(n) if n % 3 else "hot", franchise_id=rng.choice("1112"), **position)
+        for n, position in enumerate(positions)
+    ]
+    # At this point the only rival of "hot" is hidden between its own first and last chain.
+    restaurants += [listing(id="hot", franchise_id=f"{chain:02}") for chain in range(20)]
+    restaurants += [listing(id="other", franchise_id="05")]
+    data_dir = write_tables(tmp_path, {**odd_tables(seed=4), "restaurants": restaurants})
+    listings = read_table(spark, data_dir, "restaurants")
+    density = neighbourhoods.competitor_density(listings, box_capacity=12)
+    assert_matches_sql(density, plain_sql(directory.competitor_density), data_dir)
+
+
 def test_pruning_boxes_gives_the_brute_force_nearest_sites(spark, crowded_dir):
     tables = read_tables(spark, crowded_dir, "restaurants", "weather")
     nearest = weather_sites.nearest_weather_sites(*tables, box_capacity=12)

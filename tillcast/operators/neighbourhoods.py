@@ -40,19 +40,21 @@ def competitor_density(
     """Count the restaurants of other chains (``rivals``) and of the same chain around each place.
 
     Most ids have one place, so their counts add up and, where places crowd, a box that is wholly
-    in range is counted at once. Ids with several places could be met twice and go one by one.
+    in range is counted at once. Ids with several places could be met twice and go id by id.
     """
     distinct = restaurants.where(all_present(*_PLACE) & is_plausible_position())
     distinct = distinct.select(*_PLACE).distinct()
     sole = distinct.groupBy("id").agg((F.count("*") == 1).alias("sole"))
     places = materialize(distinct.join(sole, "id"))
 
+    member = F.struct("other_franchise_id", "other_id")
     index = NestedBoxes.build(
         places.toDF(*(f"other_{name}" for name in places.columns)),
         radius_m,
         summaries=[
-            F.expr("min(other_franchise_id) FILTER (WHERE other_sole) AS first_chain"),
-            F.expr("max(other_franchise_id) FILTER (WHERE other_sole) AS last_chain"),
+            F.min(member).alias("first"),
+            F.max(member).alias("last"),
+            (F.min("other_id") == F.max("other_id")).alias("one_id"),
         ],
         capacity=box_capacity,
     )
@@ -71,18 +73,26 @@ def competitor_density(
 
 
 def _findings_in_crowds(index: NestedBoxes, places: DataFrame, visits: DataFrame) -> DataFrame:
-    # A whole box is opened only for the ids that cannot be counted with it.
-    when_opened = F.expr("if(other_sole, array(false), array(false, true))")
-    members = index.members.withColumn("whole", F.explode(when_opened))
+    # A settled box is opened only for ids with several places, and one place stands for the rest.
+    stand_ins = index.members.where("NOT other_sole").dropDuplicates(
+        ["box_id", "other_id", "other_franchise_id"]
+    )
+    members = index.members.withColumn("settled", F.lit(False)).unionByName(
+        stand_ins.withColumn("settled", F.lit(True))
+    )
     return (
-        _neighbours_one_by_one(index.pairs(visits, members, on=["box_id", "whole"]))
-        .unionByName(_neighbours_by_box(index, visits.where("whole")), allowMissingColumns=True)
-        .unionByName(_nearest_sole_rivals(index, places), allowMissingColumns=True)
+        _neighbours_one_by_one(index.pairs(visits, members, on=["box_id", "settled"]))
+        .unionByName(_neighbours_by_box(index, visits.where("settled")), allowMissingColumns=True)
+        .unionByName(_nearest_rivals(index, places), allowMissingColumns=True)
     )
 
 
+def _is_rival_sql(prefix: str = "") -> str:
+    return f"{prefix}other_franchise_id != franchise_id AND {prefix}other_id != id"
+
+
 def _neighbours_one_by_one(pairs: DataFrame) -> DataFrame:
-    rival = "other_franchise_id != franchise_id AND other_id != id"
+    rival = _is_rival_sql()
     return (
         pairs.groupBy(*_PLACE, F.expr("if(other_sole, NULL, other_id) AS repeating_id"))
         .agg(
@@ -114,14 +124,13 @@ def _neighbours_by_box(index: NestedBoxes, visits: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_sole_rivals(index: NestedBoxes, places: DataFrame) -> DataFrame:
-    holds_rival = F.expr("first_chain != franchise_id OR last_chain != franchise_id")
-    visits = index.nearest(places, enough=holds_rival, relevant=holds_rival)
-    # A search ends at a crowded box only if all its members share one point.
-    at_one_point = visits.where("crowded").select(*_PLACE, metres(F.col("gap")).alias("rival_m"))
-    in_small_boxes = (
-        index.pairs(visits.where("NOT crowded"), index.members.where("other_sole"))
-        .where("other_franchise_id != franchise_id")
-        .selectExpr(*_PLACE, "distance_m AS rival_m")
+def _nearest_rivals(index: NestedBoxes, places: DataFrame) -> DataFrame:
+    own_chain = "first.other_franchise_id = franchise_id AND last.other_franchise_id = franchise_id"
+    visits = index.nearest(
+        places,
+        enough=F.expr(_is_rival_sql("first.")) | F.expr(_is_rival_sql("last.")),
+        relevant=~F.expr(own_chain) & ~F.expr("one_id AND first.other_id = id"),
     )
-    return at_one_point.unionByName(in_small_boxes)
+    at_one_point = visits.where("settled").select(*_PLACE, metres(F.col("gap")).alias("rival_m"))
+    opened = index.pairs(visits.where("NOT settled"), index.members).where(_is_rival_sql())
+    return at_one_point.unionByName(opened.selectExpr(*_PLACE, "distance_m AS rival_m"))

@@ -35,7 +35,7 @@ _MOST_CUTS_PER_SIDE = 8
 # Distances are rounded to metres, so a position up to a metre farther away can still tie.
 _TIE_MARGIN_M = 1.001
 
-_VISIT = ("box_id", "size", "crowded", "whole", "gap")
+_VISIT = ("box_id", "size", "gap", "settled")
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,8 @@ class NestedBoxes:
     ``size``, ``crowded`` and the caller's summaries. ``members`` has each position once for every
     box that holds it.
 
-    A search returns visits: a place with a box's ``box_id``, ``size`` and ``crowded``, whether the
-    ``whole`` box is within the radius, and the ``gap`` to its nearest part, as a chord.
+    A search returns visits: a place with a box's ``box_id`` and ``size``, the ``gap`` to its
+    nearest part as a chord, and whether the box is ``settled`` without being opened.
     """
 
     limit: float
@@ -87,9 +87,10 @@ class NestedBoxes:
     def cover(self, places: DataFrame) -> DataFrame:
         """Visit disjoint boxes that hold all positions within the radius of each place.
 
-        A visited box is not ``crowded``, or else it is ``whole``.
+        A box is settled if it lies wholly within the radius. The others are not crowded.
         """
-        return self._descend(places, lambda visits: visits, stop=F.col("whole"))
+        inside = greatest_chord("here", "box") < self.limit
+        return self._descend(places, lambda visits: visits, settled=inside)
 
     def nearest(
         self, places: DataFrame, enough: Column, relevant: Column | None = None
@@ -98,6 +99,7 @@ class NestedBoxes:
 
         ``relevant`` tells whether a box may hold a match for a place, and ``enough`` whether it
         is sure to hold as many as are wanted; nothing beyond such a box needs to be looked at.
+        It is settled if its members share one point, so that the gap is their distance.
         """
         sure_reach = F.when(enough, greatest_chord("here", "box") + _TIE_MARGIN_M)
         reach = F.least("reach", F.min(sure_reach).over(Window.partitionBy(*places.columns)))
@@ -106,7 +108,7 @@ class NestedBoxes:
             visits = visits if relevant is None else visits.where(relevant)
             return visits.withColumn("reach", reach).where("gap < reach")
 
-        return self._descend(places, narrowed, stop=F.lit(False))
+        return self._descend(places, narrowed, settled=enough & F.expr("box.low = box.high"))
 
     def pairs(
         self, visits: DataFrame, members: DataFrame, on: Sequence[str] = ("box_id",)
@@ -118,23 +120,19 @@ class NestedBoxes:
         return opened.where(apart < self.limit).withColumn("distance_m", metres(apart))
 
     def _descend(
-        self, places: DataFrame, narrowed: Callable[[DataFrame], DataFrame], stop: Column
+        self, places: DataFrame, narrowed: Callable[[DataFrame], DataFrame], settled: Column
     ) -> DataFrame:
         spread = places.repartition(task_count(places.sparkSession), *places.columns)
         located = spread.withColumns({"here": point(), "reach": F.lit(self.limit)})
         searching = in_reachable_cubes(located, "here", cube_side(self.limit)).select(
             *located.columns, _cube_id().alias("parent_id")
         )
-        measures = {
-            "gap": least_chord("here", "box"),
-            "whole": greatest_chord("here", "box") < self.limit,
-        }
+        measures = {"gap": least_chord("here", "box"), "settled": settled}
+        deeper = (_is_split() & ~F.col("settled")).alias("deeper")
         ends = []
         for boxes in self.levels:
             near = searching.join(boxes, "parent_id").withColumns(measures).where("gap < reach")
-            visits = narrowed(near).select(
-                *places.columns, *_VISIT, "reach", (_is_split() & ~stop).alias("deeper")
-            )
+            visits = narrowed(near).select(*places.columns, *_VISIT, "reach", deeper)
             if boxes is not self.levels[-1]:
                 visits = materialize(visits)
             ends.append(visits.where("NOT deeper").select(*places.columns, *_VISIT))
