@@ -74,12 +74,13 @@ def competitor_density(
 
 def _findings_in_crowds(index: NestedBoxes, places: DataFrame, visits: DataFrame) -> DataFrame:
     # A settled box is opened only for ids with several places, and one place stands for the rest.
-    stand_ins = index.members.where("NOT other_sole").dropDuplicates(
-        ["box_id", "other_id", "other_franchise_id"]
-    )
-    members = index.members.withColumn("settled", F.lit(False)).unionByName(
-        stand_ins.withColumn("settled", F.lit(True))
+    stand_ins = (
+        index.members.where("NOT other_sole")
+        .groupBy("box_id", "other_id", "other_franchise_id", "other_sole")
+        .agg(F.min("there").alias("there"), F.lit(True).alias("settled"))
     )
+    everyone = index.members.withColumn("settled", F.lit(False))
+    members = stand_ins.union(everyone.select(*stand_ins.columns))
     return (
         _neighbours_one_by_one(index.pairs(visits, members, on=["box_id", "settled"]))
         .unionByName(_neighbours_by_box(index, visits.where("settled")), allowMissingColumns=True)

@@ -58,7 +58,8 @@ def busiest_cells(receipts: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The grid cells that hold at least ``min_share`` of the located receipts.
 
     A frequent-items pass keeps ``2 / min_share`` counters per task and is sure to name every such
-    cell. A second pass counts just those candidates, which removes the false ones.
+    cell. A second pass counts just those candidates, which removes the false ones. There are no
+    more candidates than counters, however large the input.
     """
     cells = with_cell(drop_unlocated(receipts)).select(F.struct(*CELL).alias("cell"))
     candidates = cells.freqItems(["cell"], min_share / 2).selectExpr(
