@@ -1,9 +1,14 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.scratch import materialize, materialize_counting
+from tillcast.sources.scratch import Relay, materialize
+
+# From links and a seed to (node, merged_into), where the two are connected by those links.
+MergeStep = Callable[[DataFrame, int], DataFrame]
 
 
 def as_nodes(rows: DataFrame, node: str) -> DataFrame:
@@ -11,21 +16,18 @@ def as_nodes(rows: DataFrame, node: str) -> DataFrame:
     return materialize(rows.withColumn(node, F.monotonically_increasing_id()))
 
 
-def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, links: DataFrame, merge_step: MergeStep | None = None
+) -> DataFrame:
     """Add ``component``, a label shared by exactly the nodes that chains of links join.
 
     Nodes are numbers, and ``links`` joins those in its columns ``a`` and ``b``. In each step
-    every node merges into the neighbour with the lowest hash. That shrinks any graph by a constant
-    factor, so even a long chain takes logarithmically many steps, each smaller than the last. No
-    step gathers a component, or the neighbours of a node, in one place.
+    every node merges into the neighbour with the lowest hash, unless ``merge_step`` chooses
+    otherwise. That shrinks any graph by a constant factor, so even a long chain takes
+    logarithmically many steps, each smaller than the last. No step gathers a component, or the
+    neighbours of a node, in one place.
     """
-    merges = []
-    links, remaining = _without_loops(links)
-    while remaining:
-        merge = _lowest_neighbours(links, seed=len(merges))
-        merges.append(merge)
-        links, remaining = _without_loops(_renamed(_renamed(links, "a", merge), "b", merge))
-
+    merges = _contract(links, merge_step or _lowest_neighbours)
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
         return labelled
@@ -36,9 +38,19 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return _renamed(labelled, "component", final)
 
 
-def _without_loops(links: DataFrame) -> tuple[DataFrame, int]:
-    proper = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_counting(proper.distinct())
+def _contract(links: DataFrame, merge_step: MergeStep) -> list[DataFrame]:
+    """Merge until no link is left. A step's links are freed as soon as the next ones are stored."""
+    merges = []
+    with Relay() as relay:
+        while (links := relay.store(_without_loops(links))).count():
+            merge = materialize(merge_step(links, len(merges)))
+            merges.append(merge)
+            links = _renamed(_renamed(links, "a", merge), "b", merge)
+    return merges
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

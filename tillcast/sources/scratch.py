@@ -2,19 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.session import settings
 from tillcast.sources.files import hadoop_location
 
+# Once rows are stored, nothing reads the shuffle files that led to them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
     return context.getCheckpointDir()
@@ -34,10 +40,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage of iterative jobs, and gives the next join a true size to plan with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
@@ -45,3 +48,30 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     seen = Observation()
     stored = materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows")))
     return stored, seen.get["rows"]
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block. What is derived must be stored within it."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder)
+    finally:
+        file_system, location = hadoop_location(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+class Relay(ExitStack):
+    """Holds the latest state of a loop, and frees the one before, for the length of a block."""
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        with self.pop_all():
+            return self.enter_context(held(rows))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
