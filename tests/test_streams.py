@@ -11,8 +11,8 @@ from tillcast.operators.report import order_size_report
 from tillcast.schemas import REPORT_FEED
 from tillcast.sources.tables import TABLES
 from tillcast.sources.watched import watch_csv, watch_parquet
-from tillcast.streaming import dedup, live_sales, promo, promo_state, weather_join
-from tillcast.streaming.running import Run
+from tillcast.streams import dedup, live_sales, promo, promo_state, weather_join
+from tillcast.streams.running import Run
 
 
 class Site:

@@ -1,3 +1,3 @@
-"""Restaurant receipts meet the weather: batch and streaming analytics on PySpark."""
+"""Restaurant receipts meet the weather: batch jobs and live tables on PySpark."""
 
 __version__ = "0.1.0"

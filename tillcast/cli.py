@@ -16,15 +16,15 @@ from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.plans.catalog import all_queries
 from tillcast.schemas import RECEIPTS, REPORT_FEED, WEATHER
 from tillcast.sources.watched import watch_csv, watch_parquet
-from tillcast.streaming import dedup, live_sales, promo, promo_state, weather_join
-from tillcast.streaming.running import Run
+from tillcast.streams import dedup, live_sales, promo, promo_state, weather_join
+from tillcast.streams.running import Run
 
 # The folders used when none are given, relative to the working directory.
-RECEIPTS_DIR = "data_input/receipt_restaurants"
-WEATHER_DIR = "data_input/weather"
-BATCH_OUTPUT_DIR = "data_output/batch"
-STREAM_INPUT_DIR = "streaming_input"
-STREAM_OUTPUT_DIR = "data_output/streaming"
+RECEIPTS_DIR = "exports/receipts"
+WEATHER_DIR = "exports/weather"
+BATCH_OUTPUT_DIR = "results/report"
+STREAM_INPUT_DIR = "inbox"
+STREAM_OUTPUT_DIR = "results/promotions"
 
 # The streams of the live mode, each with the rows that it watches for and what it keeps current.
 LIVE_STREAMS = {
@@ -74,7 +74,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _streaming(spark: SparkSession, args: argparse.Namespace) -> None:
+def _promo_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch a folder of report files and flag hot days for the cold drinks promotion."""
     feed = watch_csv(spark, args.input, REPORT_FEED, multiline=args.multiline)
     promo.start_promo_stream(
@@ -161,13 +161,13 @@ def _parser() -> argparse.ArgumentParser:
         "--above-c", type=float, default=DEFAULT_RULES.above_c, help="keep days warmer than this"
     )
 
-    streaming = add_mode("streaming", _streaming)
-    streaming.add_argument("--input", default=STREAM_INPUT_DIR, help="CSV folder to watch")
-    streaming.add_argument("--output", default=STREAM_OUTPUT_DIR, help="folder to append to")
-    streaming.add_argument(
+    promo_stream = add_mode("streaming", _promo_stream)
+    promo_stream.add_argument("--input", default=STREAM_INPUT_DIR, help="CSV folder to watch")
+    promo_stream.add_argument("--output", default=STREAM_OUTPUT_DIR, help="folder to append to")
+    promo_stream.add_argument(
         "--threshold-c", type=float, default=PROMO_THRESHOLD_C, help="flag days warmer than this"
     )
-    streaming.add_argument("--run-no", type=int, help="number to add to every row written")
+    promo_stream.add_argument("--run-no", type=int, help="number to add to every row written")
 
     live = add_mode("live", _live)
     _add_name(live, {name: purpose for name, (_, purpose) in LIVE_STREAMS.items()})
@@ -175,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--weather", help="Parquet folder of readings")
     live.add_argument("--output", required=True, help="Parquet table to keep current")
 
-    for stream in (streaming, live):
+    for stream in (promo_stream, live):
         stream.add_argument("--checkpoint", help="folder for progress, or else OUTPUT_checkpoint")
         stream.add_argument("--available-now", action="store_true", help="stop once caught up")
 
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     geohash.add_argument("--output", required=True, help="Parquet table to update")
     geohash.add_argument("--chars", type=int, default=AREA_CHARS, help="geohash length")
 
-    for reads_csv in (batch, streaming, geohash):
+    for reads_csv in (batch, promo_stream, geohash):
         reads_csv.add_argument(
             "--multiline", action="store_true", help="allow line breaks in quoted text"
         )

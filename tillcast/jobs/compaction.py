@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start
 from tillcast.schemas import MONTHLY_PROMO_FEED
 from tillcast.sources.partitioned import PartitionedTable
-from tillcast.streaming.promo import read_promo_output
+from tillcast.streams.promo import read_promo_output
 
 
 def compact_promo_output(spark: SparkSession, stream_output: str, path: str) -> None:

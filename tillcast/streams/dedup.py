@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.schemas import RECEIPTS
 from tillcast.sources.partitioned import PartitionedTable
-from tillcast.streaming.history import History
-from tillcast.streaming.running import Run
+from tillcast.streams.history import History
+from tillcast.streams.running import Run
 
 
 def start_receipt_dedup(receipts: DataFrame, output: str, run: Run) -> StreamingQuery:

@@ -17,7 +17,7 @@ from tillcast.operators.report import (
 )
 from tillcast.schemas import REPORT
 from tillcast.sources.partitioned import PartitionedTable
-from tillcast.streaming.running import Run, start_merging
+from tillcast.streams.running import Run, start_merging
 
 QUIET_MINUTES = 180
 

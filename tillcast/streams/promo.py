@@ -10,7 +10,7 @@ from tillcast.operators.quality import ACCEPTED, check_report_rows
 from tillcast.schemas import NUMBERED_PROMO_FEED, PROMO_FEED, REFUSED_FEED
 from tillcast.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from tillcast.sources.partitioned import read_folders
-from tillcast.streaming.running import Run
+from tillcast.streams.running import Run
 
 
 def start_promo_stream(

@@ -9,7 +9,7 @@ from tillcast.functions.dates import week_start
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
 from tillcast.operators.promotion import with_promo
 from tillcast.sources.partitioned import PartitionedTable
-from tillcast.streaming.running import Run, start_merging
+from tillcast.streams.running import Run, start_merging
 
 _CURRENT = (
     "id string, date date, avg_tmpr_c double, promo_cold_drinks boolean, last_promo_date date,"

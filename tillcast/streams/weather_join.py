@@ -8,8 +8,8 @@ from tillcast.operators.preparation import CELL_DAY, cell_position
 from tillcast.operators.promotion import with_promo
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.sources.partitioned import read_folders
-from tillcast.streaming.history import History
-from tillcast.streaming.running import Run
+from tillcast.streams.history import History
+from tillcast.streams.running import Run
 
 _RECEIPT = ("receipt_id", "id", "date_time")
 _PAIRS = (
