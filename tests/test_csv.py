@@ -1,6 +1,9 @@
 """Reading and writing CSV folders. The damaged lines are made up for the tests."""
 
 import gzip
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,6 +13,7 @@ from tests.rows import DAY, file_lines, frame
 from tillcast.operators.preparation import empty_text_as_null
 from tillcast.schemas import RECEIPTS, WEATHER
 from tillcast.session import settings
+from tillcast.sources import csv_files
 from tillcast.sources.csv_files import read_csv_by_header, read_written_csv, write_csv
 from tillcast.sources.csv_lines import scan_lines
 from tillcast.sources.tables import read_table
@@ -19,10 +23,12 @@ FILES = {
     "swapped [2] 50%.csv": [" LAT ,Lng,note,City", '11,21,x," B, ""b"" "', "", "   "],
     "damaged.csv": ["lat,lng,wthr_date", "12", "13,n/a,2022-02-30", "14,24,2022-07-01,surplus"],
     "marked.csv": ["﻿lat,lng,lat", "15,25,99"],
-    "run together.csv": ["lat,lng", "16,26" + ",x" * 50_000],
+    "run together.csv": ["lat,lng", "16,26" + ",x" * 600_000],
+    "with a tab.csv": ["city,lat", "\t"],
     "header only.csv": ["country,city"],
 }
 RECORDS = [
+    (None, None, None, "\t"),
     (10.0, 20.0, DAY, "A"),
     (11.0, 21.0, None, ' B, "b" '),
     (12.0, None, None, None),
@@ -47,6 +53,38 @@ def test_landed_lines_are_read_like_files(spark):
     assert rows_of(weather, "lat", "lng", "wthr_date", "city") == RECORDS
 
 
+def test_no_file_is_lost_where_the_cluster_packs_files_into_few_tasks(tmp_path):
+    for n in range(40):
+        (tmp_path / f"{n}.csv").write_text(f"lat,lng\n{n},0\n" if n % 3 else f"lng,lat\n0,{n}\n")
+    job = f"""
+from pyspark.sql import SparkSession
+from tillcast.schemas import WEATHER
+from tillcast.sources.csv_files import read_csv_by_header
+
+options = {{"spark.sql.files.maxPartitionNum": 8, "spark.ui.enabled": False}}
+spark = SparkSession.builder.master("local[4]").config(map=options).getOrCreate()
+rows = read_csv_by_header(spark, {str(tmp_path)!r}, WEATHER).collect()
+assert sorted(row.lat for row in rows) == list(range(40))
+"""
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", job], cwd=root, check=True, timeout=300)
+
+
+def test_a_file_whose_header_was_not_seen_is_an_error(spark, tmp_path, monkeypatch):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("lat,lng\n1,2\n")
+    monkeypatch.setitem(csv_files._ONE_TASK_PER_FILE, "spark.sql.files.maxPartitionNum", 1)
+    with pytest.raises(ValueError, match="no header could be read from .*csv"):
+        read_csv_by_header(spark, str(tmp_path), WEATHER)
+
+
+def test_blank_lines_before_the_header_and_repeats_of_it_are_no_data(spark, tmp_path):
+    (tmp_path / "joined.csv").write_text("\n \nlat,lng\n1,2\nlat,lng\n3,4\n")
+    (tmp_path / "blank.csv").write_text("\n\n")
+    weather = read_csv_by_header(spark, str(tmp_path), WEATHER)
+    assert rows_of(weather, "lat", "lng") == [(1.0, 2.0), (3.0, 4.0)]
+
+
 def test_a_large_file_is_split_over_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("lat,lng\n" + "".join(f"{n},1\n" for n in range(5000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):

@@ -64,6 +64,14 @@ def split_fields(line: ColumnOrName) -> Column:
     )
 
 
+def fields_of(line: ColumnOrName) -> Column:
+    """:func:`split_fields` as a step of its own, by way of a generator with one row.
+
+    A plain column would be inlined, and so repeated, in every later filter on a parsed value.
+    """
+    return F.explode_outer(F.array(split_fields(line)))
+
+
 def header_names(line: ColumnOrName) -> Column:
     """The column names in a header line, in lower case and without outer spaces."""
     without_byte_order_mark = F.ltrim(line, F.lit("\ufeff"))

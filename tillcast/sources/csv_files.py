@@ -1,21 +1,18 @@
 """CSV folders: comma-separated, quoted with ``"``, inner quotes doubled."""
 
-import csv
-import json
-import re
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+import itertools
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillcast.functions.fields import typed_columns_sql
-from tillcast.sources.tables import literal_table
+from tillcast.functions.fields import fields_of, typed_columns_sql
+from tillcast.sources.csv_lines import header_layout
+from tillcast.sources.scratch import materialize
 
-# A line with more than maxColumns fields fails even a permissive read, so there is ample room.
-READ_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": 500_000}
+# For files whose quoted text may hold line breaks. Spark's parser sets memory aside for maxColumns
+# fields and fails on a wider record. All other files are read by line, without such a limit.
+MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 500_000}
 
 # Left to itself, Spark's writer trims text and cuts times to milliseconds.
 WRITE_OPTIONS = {
@@ -27,72 +24,80 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+_FILE_NAME = "_metadata.file_path AS file_name"
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": 2**31 - 1,
+}
+
 
-def text_schema(names: list[str]) -> StructType:
-    """A schema that reads every field as it was written."""
-    return StructType([StructField(name, StringType()) for name in names])
+def text_schema(width: int) -> StructType:
+    """A schema that reads the first fields of a record as they were written."""
+    return StructType([StructField(f"_c{position}", StringType()) for position in range(width)])
 
 
-def with_types(text_rows: DataFrame, schema: StructType) -> DataFrame:
-    """Turn text columns into the columns of ``schema``; those that are absent become null."""
-    texts = {name: f"`{name}`" for name in text_rows.columns}
-    return text_rows.selectExpr(*typed_columns_sql(texts, schema)).select(*schema.names)
+def typed_fields(rows: DataFrame, positions: dict[str, int | str], schema: StructType) -> DataFrame:
+    """The columns of ``schema``, each read from its position in the array ``fields``."""
+    texts = {name: f"get(fields, {position})" for name, position in positions.items()}
+    return rows.selectExpr(*typed_columns_sql(texts, schema)).select(*schema.names)
 
 
 def read_csv_by_header(
     spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
 ) -> DataFrame:
-    """Read a folder of CSV files, finding each file's columns by its own header.
+    """Read a folder of CSV files in one scan, finding each file's columns by its own header.
 
     Spark's reader applies one file's header to all, which silently swaps latitude and longitude
-    when exports differ. Here files are grouped by header and each group gets its own scan. Names
-    match whatever their case and outer spaces. Unknown columns and surplus fields are ignored;
-    absent, empty and unreadable values are null.
+    when exports differ. Here the header is a file's first line that is not blank, and names match
+    whatever their case and outer spaces. Blank lines, repeats of the header, unknown columns and
+    surplus fields are ignored; absent, empty and unreadable values are null. A file that has bytes
+    but yields no first line is an error.
 
     Set ``multiline`` if quoted text may hold line breaks. Spark then cannot split a large file
     over several tasks.
     """
-    scans = []
-    for header, files in _files_by_header(spark, path).items():
-        names = [
-            name if name in schema.names and header.index(name) == position else f"_c{position}"
-            for position, name in enumerate(header)
-        ]
-        reader = spark.read.options(**READ_OPTIONS, header=True, multiLine=multiline)
-        scans.append(with_types(reader.schema(text_schema(names)).csv(files), schema))
-    return reduce(DataFrame.unionByName, scans) if scans else literal_table(spark, [], schema)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under ``path`` by their column names, reading only each first line.
-
-    A side session gives every file a task of its own, and the limit stops each task at its first
-    row, which the observation has seen by then. What comes back is one entry per file, a list
-    that Spark holds anyway to plan a scan of the folder.
-    """
-    one_task_per_file = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key.startswith("fs."):
-            one_task_per_file.conf.set(key, value)
-    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        one_task_per_file.conf.set(key, "64g")
-
-    seen = Observation()
-    (
-        one_task_per_file.read.text(path)
-        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
-        .selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS row_id")
-        .where("row_id = shiftleft(bigint(spark_partition_id()), 33)")
-        .observe(seen, F.expr("to_json(collect_set(array(file_path, value))) AS first_lines"))
-        .limit(1)
-        .count()
-    )
-    files = defaultdict(list)
-    for uri, line in sorted(json.loads(seen.get["first_lines"])):
-        header = tuple(name.strip(" ").lower() for name in next(csv.reader([line])))
-        # Paths are reported as URIs but read as wildcard patterns.
-        files[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)))
-    return files
+    # The scan lists its files now, so the headers, listed later, cover all of them.
+    lines = spark.read.text(path).selectExpr(_FILE_NAME, "value")
+    headers = _headers(spark, path, schema)
+    layout = [f"{name}_at" for name in schema.names]
+    first, last, width = headers.agg(
+        F.min(F.struct(*layout)), F.max(F.struct(*layout)), F.max("width")
+    ).first()
+
+    if multiline:
+        columns = text_schema(width or 1)
+        records = spark.read.options(**MULTILINE_OPTIONS, header=True).schema(columns).csv(path)
+        records = records.select(F.expr(_FILE_NAME), F.array(*columns.names).alias("fields"))
+        records = records.join(headers, "file_name")
+    else:
+        data_lines = lines.join(headers, "file_name").where("trim(value) != '' AND value != header")
+        records = data_lines.withColumn("fields", fields_of("value"))
+    # Where all files agree, fixed positions let Spark skip the fields that are not used.
+    positions = first if first and first == last else layout
+    return typed_fields(records, dict(zip(schema.names, positions)), schema)
+
+
+def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table of each file's ``header`` and its layout. Tasks read no further than that."""
+    side = spark.newSession()
+    file_systems = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    for key, value in (file_systems | _ONE_TASK_PER_FILE).items():
+        side.conf.set(key, value)
+
+    def header_of_file(lines):
+        for first in itertools.islice(lines, 1):
+            filled = (line for line in itertools.chain([first], lines) if line.header.strip(" "))
+            yield next(filled, first)
+
+    listed = side.read.text(path).selectExpr(_FILE_NAME, "value AS header")
+    found = spark.createDataFrame(listed.rdd.mapPartitions(header_of_file), listed.schema)
+    headers = materialize(found.select("*", *header_layout("header", schema)))
+    if headers.count() < len(listed.inputFiles()):
+        filled = spark.read.format("binaryFile").load(path).where("length > 0")
+        for file in filled.selectExpr(_FILE_NAME).join(headers, "file_name", "anti").take(1):
+            raise ValueError(f"no header could be read from {file.file_name}")
+    return headers
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -104,5 +109,5 @@ def read_written_csv(
     spark: SparkSession, path: str, schema: StructType, *, header: bool = True
 ) -> DataFrame:
     """Read back a folder that this library wrote; of a stream's files, the committed ones."""
-    reader = spark.read.options(**READ_OPTIONS, header=header, multiLine=True, lineSep="\n")
+    reader = spark.read.options(**MULTILINE_OPTIONS, header=header, lineSep="\n")
     return reader.schema(schema).csv(path)

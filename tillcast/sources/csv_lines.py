@@ -4,39 +4,36 @@ Line 1 of each file is its header. Lines are parsed where they lie: a file is ne
 one task, so its size does not matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.fields import header_names, split_fields, typed_columns_sql
+from tillcast.functions.fields import fields_of, header_names, typed_columns_sql
 from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import over_all_cores
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def header_layout(header: str, schema: StructType) -> list[Column]:
+    """A header's ``width``, and for each column of ``schema`` its position ``NAME_at``, or -1."""
+    names = header_names(header)
+    positions = {name: (F.array_position(names, name) - 1).cast("int") for name in schema.names}
+    return [F.size(names).alias("width"), *(at.alias(f"{n}_at") for n, at in positions.items())]
+
+
+def parse_lines(lines: DataFrame, schema: StructType, is_header: str = "line_no = 1") -> DataFrame:
     """Parse every data line that is not blank, by the header of its own file.
 
     Adds the columns of ``schema``, the struct ``raw`` with the text they were read from, and
     ``field_surplus``, the number of fields the line has beyond its header's.
     """
+    layouts = lines.where(is_header).select("file_name", *header_layout("line_text", schema))
     # Stored, so that the join knows how few the headers are and need not shuffle the lines.
-    headers = materialize(
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", header_names("line_text").alias("names"))
-        .selectExpr(
-            "file_name",
-            "size(names) AS width",
-            *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in schema.names),
-        )
-    )
-    data_lines = over_all_cores(lines).where("line_no > 1 AND trim(line_text) != ''")
-    # A generator makes the split a step of its own; a plain column would be inlined, and so
-    # repeated, in every later filter on a parsed value.
-    fields = F.explode_outer(F.array(split_fields("line_text")))
+    headers = materialize(layouts)
+    data_lines = over_all_cores(lines).where(f"NOT ({is_header}) AND trim(line_text) != ''")
     raw = ", ".join(f"nullif(get(fields, {name}_at), '') AS {name}" for name in schema.names)
     return (
         data_lines.join(headers, "file_name", "left")
-        .withColumn("fields", fields)
+        .withColumn("fields", fields_of("line_text"))
         .withColumn("field_surplus", F.size("fields") - F.col("width"))
         .selectExpr(*lines.columns, "field_surplus", f"struct({raw}) AS raw")
         .selectExpr("*", *typed_columns_sql({name: f"raw.{name}" for name in schema.names}, schema))

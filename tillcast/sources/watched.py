@@ -1,20 +1,44 @@
 """Folders watched as streams. Files must appear whole, by a move or an atomic upload."""
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.csv_files import READ_OPTIONS, text_schema, with_types
+from tillcast.functions.fields import fields_of
+from tillcast.sources.csv_files import MULTILINE_OPTIONS, text_schema, typed_fields
+from tillcast.sources.csv_lines import parse_lines
+
+Transform = Callable[[DataFrame], DataFrame]
 
 # A backlog is worked off in micro-batches of about this size, so that progress is kept on the way.
 BATCH_BYTES = 256 * 2**30
 
 
-def _reader(spark: SparkSession, schema: StructType, batch_bytes: int) -> DataStreamReader:
-    # By default Spark ignores files dated a week before the newest one; late files count here.
-    return spark.readStream.schema(schema).options(
-        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
-    )
+@dataclass(frozen=True)
+class ParsedPerBatch:
+    """A stream whose rows can only be made sense of a whole micro-batch at a time."""
+
+    stream: DataFrame
+    parse: Transform
+
+    def transform(self, step: Transform) -> "ParsedPerBatch":
+        """Apply a step to the parsed rows, like ``DataFrame.transform``."""
+        return ParsedPerBatch(self.stream, lambda batch: step(self.parse(batch)))
+
+
+Arrivals = DataFrame | ParsedPerBatch
+
+
+def watch_parquet(
+    spark: SparkSession, path: str, schema: StructType, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream Parquet files."""
+    return _reader(spark, batch_bytes).schema(schema).parquet(path)
 
 
 def watch_csv(
@@ -25,18 +49,68 @@ def watch_csv(
     multiline: bool = False,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Stream CSV files whose fields fill ``schema`` by position, whatever their headers say.
+    """Stream CSV files whose fields fill ``schema`` by position.
 
-    Surplus fields are ignored; missing, empty and unreadable ones are null. Set ``multiline`` if
-    quoted text may hold line breaks.
+    The first line of each file is skipped whatever it holds, and so are lines with nothing but
+    spaces. Every other line gives a row: surplus fields are ignored, and missing, empty and
+    unreadable ones are null. Set ``multiline`` if quoted text may hold line breaks; Spark's own
+    parser then decides where records end.
     """
-    reader = _reader(spark, text_schema(schema.names), batch_bytes)
-    text_rows = reader.options(**READ_OPTIONS, header=True, multiLine=multiline).csv(path)
-    return with_types(text_rows, schema)
+    if multiline:
+        columns = text_schema(len(schema))
+        reader = _reader(spark, batch_bytes).options(**MULTILINE_OPTIONS, header=True)
+        records = reader.schema(columns).csv(path).select(F.array(*columns.names).alias("fields"))
+    else:
+        lines = _watch_lines(spark, path, batch_bytes)
+        data_lines = lines.where("NOT is_header AND trim(line_text) != ''")
+        records = data_lines.select(fields_of("line_text").alias("fields"))
+    return typed_fields(records, {name: at for at, name in enumerate(schema.names)}, schema)
 
 
-def watch_parquet(
+def watch_csv_by_header(
     spark: SparkSession, path: str, schema: StructType, *, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """Stream Parquet files."""
-    return _reader(spark, schema, batch_bytes).parquet(path)
+) -> ParsedPerBatch:
+    """Stream CSV files, finding each one's columns by the names in its own first line."""
+
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_lines(lines, schema, "is_header").select(*schema.names)
+
+    return ParsedPerBatch(_watch_lines(spark, path, batch_bytes), parse)
+
+
+def watch_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the CSV files that another of this library's streams has committed."""
+    reader = _reader(spark, BATCH_BYTES).options(**MULTILINE_OPTIONS, lineSep="\n")
+    return reader.schema(schema).csv(path)
+
+
+def _reader(spark: SparkSession, batch_bytes: int):
+    # By default Spark ignores files dated a week before the newest one; late files count here.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _watch_lines(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
+    """``file_name``, ``line_text`` and whether that ``is_header``, the file's very first line.
+
+    No expression tells a line's place in its file. But a block is read in order, however blocks
+    are dealt to tasks, so the first line seen of a file's first block is the file's first line.
+    """
+
+    def mark_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            files = batch["file_name"].dictionary_encode()
+            rows = np.flatnonzero(batch["in_first_block"].to_numpy(zero_copy_only=False))
+            is_header = np.zeros(len(batch), bool)
+            for file, first in zip(*np.unique(files.indices.to_numpy()[rows], return_index=True)):
+                name = files.dictionary[file].as_py()
+                is_header[rows[first]] = name not in begun
+                begun.add(name)
+            yield batch.set_column(2, "is_header", pa.array(is_header))
+
+    lines = _reader(spark, batch_bytes).text(path)
+    return lines.selectExpr(
+        "_metadata.file_path AS file_name",
+        "value AS line_text",
+        "_metadata.file_block_start = 0 AS in_first_block",
+    ).mapInArrow(mark_headers, "file_name string, line_text string, is_header boolean")
