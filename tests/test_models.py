@@ -14,6 +14,7 @@ from tillcast.models.promo_forecast import next_day_promo_forecast
 from tillcast.models.segments import SHARE_COLUMN, restaurant_segments
 from tillcast.models.size_classifier import order_size_predictions
 from tillcast.models.suspicion import suspicious_receipt_scores
+from tillcast.models.trading_days import trading_days
 from tillcast.operators.preparation import with_order_size
 from tillcast.sources.tables import read_table, read_tables
 
@@ -143,3 +144,47 @@ def test_receipts_are_suspicious_by_the_habits_of_their_own_restaurant(spark):
     assert scores.count() == len(rows)
     flagged = rows_of(scores.where("score > 5"), "receipt_id", "main_reason")
     assert flagged == [(name, name) for name in sorted(oddities)]
+
+
+def test_an_odd_cost_scores_like_an_equally_rare_refund_however_rare(spark):
+    usual = frame(spark, "receipts", [receipt()])
+    usual = usual.withColumn("n", F.expr("explode(sequence(1, 2100000))"))
+    planted = frame(spark, "receipts", [receipt(total_cost=9e9), receipt(total_cost=-25.0)])
+    scores = suspicious_receipt_scores(usual.drop("n").union(planted)).where("score > 1")
+    bits = pytest.approx(21, abs=0.01)
+    assert rows_of(scores, "main_reason", "score") == [("cost", bits), ("refund", bits)]
+
+
+def test_the_orders_forecast_learns_from_a_year_ago(receipts, weather):
+    without_january = receipts.where("NOT (date_time LIKE '2022-01-%' AND weekday(date_time) = 5)")
+    forecasts = (daily_orders_forecast(rows, weather) for rows in (receipts, without_january))
+    first, second = (np.array(rows_of(rows, "predicted_orders")) for rows in forecasts)
+    assert np.abs(first - second).max() > 0.01
+
+
+def test_silent_days_count_unless_they_are_taken_for_a_closure(spark):
+    moments = (datetime(2000, 1, 1, 0, 5), noon(), noon(100), noon(103))
+    receipts = frame(spark, "receipts", [receipt(date_time=moment) for moment in moments])
+    weather = frame(spark, "weather", [])
+    assert trading_days(receipts, weather).count() == 104
+    assert trading_days(receipts, weather, closed_after_days=2).count() == 5
+
+
+def test_the_promotion_effect_uses_the_days_of_every_year(spark):
+    moments = [datetime(year, 1, day) for year in (2021, 2023) for day in (1, 2, 3)]
+    receipts = frame(spark, "receipts", [receipt(date_time=moment) for moment in moments])
+    hot = [reading(wthr_date=moment.date(), avg_tmpr_c=27.0) for moment in moments]
+    effect = promo_causal_effect(receipts, frame(spark, "weather", hot)).where("design = 'main'")
+    assert rows_of(effect, "promo_days") == [(6,)]
+
+
+def test_four_different_mixes_give_four_segments_however_alike_or_rare(spark):
+    mixes = [(20, 0, 0)] * 300 + [(0, 0, 20), (19, 1, 0), (999, 1, 0)]
+    rows = [
+        receipt(id=f"{number}", total_cost=cost)
+        for number, counts in enumerate(mixes)
+        for cost, count in zip((5.0, 25.0, 500.0), counts)
+        for _ in range(count)
+    ]
+    sizes = restaurant_segments(frame(spark, "receipts", rows)).groupBy("segment").count()
+    assert rows_of(sizes) == [(0, 300), (1, 1), (2, 1), (3, 1)]

@@ -10,24 +10,45 @@ from tillcast.functions import ColumnOrName
 
 REPORT_YEAR = 2022
 
+# The day that a till reports after its clock has been reset.
+RESET_CLOCK_DAY = date(2000, 1, 1)
+
 
 def in_period(moment: str, start: date, end: date) -> Column:
     """True for a date or timestamp from ``start`` up to, but not including, ``end``."""
     return F.expr(f"{moment} >= DATE '{start}' AND {moment} < DATE '{end}'")
 
 
+def has_true_date(moment: str) -> Column:
+    """True for a date or timestamp, unless it comes from a till whose clock was reset."""
+    return F.to_date(moment) != RESET_CLOCK_DAY
+
+
 def in_year(moment: str, year: int = REPORT_YEAR) -> Column:
     """True for a date or timestamp in ``year``; a range, because scans can skip data by it."""
     return in_period(moment, date(year, 1, 1), date(year + 1, 1, 1))
 
 
-def on_days(moment: str, days: Collection[date]) -> Column:
-    """True for a date or timestamp on one of ``days``. Scans skip what lies outside their span."""
-    if not days:
-        return F.lit(False)
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    in_span = in_period(moment, min(days), max(days) + timedelta(days=1))
-    return in_span & F.expr(f"to_date({moment}) IN ({listed})")
+def on_days(moment: str, days: Collection[date | None]) -> Column:
+    """True for a date or timestamp on one of ``days``, where None stands for null.
+
+    Each run of consecutive days is one range, so that scans can skip the data between the runs.
+    """
+    numbers = {day.toordinal() for day in days if day}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    lasts = sorted(number for number in numbers if number + 1 not in numbers)
+    tests = [
+        f"{moment} >= DATE '{first}' AND {moment} < DATE '{last}' + 1"
+        for first, last in zip(map(date.fromordinal, firsts), map(date.fromordinal, lasts))
+    ]
+    if None in days:
+        tests.append(f"{moment} IS NULL")
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def weeks_of(days: Collection[date]) -> set[date]:
+    """The :func:`week_start` of each day."""
+    return {day - timedelta(days=day.weekday()) for day in days}
 
 
 def week_start(moment: ColumnOrName) -> Column:

@@ -11,9 +11,8 @@ from tillcast.operators.preparation import dated_receipts
 from tillcast.sources.scratch import materialize
 
 FIRST_FORECAST_DAY = date(2023, 1, 1)
-HISTORY_DAYS = 182
 
-# A day this long ago counts half as much for the level as yesterday does.
+# A day this long ago counts half as much for the level and the weather factor as yesterday does.
 LEVEL_HALF_LIFE_DAYS = 28
 
 # A restaurant's own weekday pattern counts as much as the common one at this many orders.
@@ -24,26 +23,34 @@ MAX_ANOMALY_C = 10.0
 
 
 def daily_orders_forecast(
-    receipts: DataFrame, weather: DataFrame, first_day: date = FIRST_FORECAST_DAY, days: int = 14
+    receipts: DataFrame,
+    weather: DataFrame,
+    first_day: date = FIRST_FORECAST_DAY,
+    days: int = 14,
+    *,
+    max_anomaly_c: float = MAX_ANOMALY_C,
+    closed_after_days: int | None = None,
 ) -> DataFrame:
     """Forecast every restaurant that traded in the week before ``first_day``.
 
-    Only earlier receipts are learnt from; the weather of the forecast days stands in for a weather
+    All earlier receipts are learnt from; the weather of the forecast days stands in for a weather
     forecast. For comparison each row also has the true number of orders, and as a baseline the
-    number on the same weekday of that last week.
+    number on the same weekday of that last week. A day's temperature counts as at most
+    ``max_anomaly_c`` from the usual. For ``closed_after_days`` see :func:`trading_days`.
     """
-    start, end = first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=days)
+    end = first_day + timedelta(days=days)
     calendar = trading_days(
-        receipts.where(in_period("date_time", start, first_day)),
-        weather.where(in_period("wthr_date", start, end)),
+        receipts.where(f"date_time < DATE '{first_day}'"),
+        weather,
         through=end - timedelta(days=1),
+        closed_after_days=closed_after_days,
     ).withColumns({"age": F.datediff(F.lit(first_day), "date"), "weekday": F.weekday("date")})
-    fitted = materialize(_with_expected_orders(materialize(calendar)))
+    fitted = materialize(_with_expected_orders(materialize(calendar), max_anomaly_c))
 
     # The relative change of orders per degree, pooled over all restaurants.
     per_degree = fitted.where("age > 0").selectExpr(
-        "coalesce(try_divide(sum((orders - expected) * anomaly_c),"
-        " sum(expected * anomaly_c * anomaly_c)), 0D)"
+        "coalesce(try_divide(sum(recency * (orders - expected) * anomaly_c),"
+        " sum(recency * expected * anomaly_c * anomaly_c)), 0D)"
     )
     weather_factor = F.greatest(1 + per_degree.scalar() * F.col("anomaly_c"), F.lit(0.0))
     actual = dated_receipts(receipts.where(in_period("date_time", first_day, end)))
@@ -60,7 +67,7 @@ def daily_orders_forecast(
     )
 
 
-def _with_expected_orders(calendar: DataFrame) -> DataFrame:
+def _with_expected_orders(calendar: DataFrame, max_anomaly_c: float) -> DataFrame:
     """Add the orders ``expected`` in usual weather, and the departure from that weather."""
     restaurant, same_weekday = Window.partitionBy("id"), Window.partitionBy("id", "weekday")
 
@@ -88,7 +95,7 @@ def _with_expected_orders(calendar: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "expected": level * F.col("weekday_factor"),
-                "anomaly_c": F.signum(anomaly_c) * F.least(F.abs(anomaly_c), F.lit(MAX_ANOMALY_C)),
+                "anomaly_c": F.signum(anomaly_c) * F.least(F.abs(anomaly_c), F.lit(max_anomaly_c)),
                 "is_active": total("if(age <= 7, orders, 0)") > 0,
                 "baseline_orders": total("if(age <= 7, orders, 0)", same_weekday),
             }

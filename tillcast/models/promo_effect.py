@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import REPORT_YEAR, in_year, month_start
+from tillcast.functions.dates import month_start
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
 from tillcast.models.trading_days import trading_days
 from tillcast.sources.scratch import materialize
@@ -27,9 +27,9 @@ _Z_95 = NormalDist().inv_cdf(0.975)
 def promo_causal_effect(
     receipts: DataFrame,
     weather: DataFrame,
-    year: int = REPORT_YEAR,
     threshold_c: float = PROMO_THRESHOLD_C,
     bandwidth_c: float = 6.0,
+    closed_after_days: int | None = None,
 ) -> DataFrame:
     """Estimate the promotion's ``uplift`` in orders, with checks on the estimate.
 
@@ -37,7 +37,8 @@ def promo_causal_effect(
     threshold. "narrow" and "wide" halve and double that range and should agree with it. "placebo"
     looks for a jump where nothing happens and should find none. ``uplift`` is a fraction of usual
     orders; ``extra_orders`` applies it to the ``promo_days`` in range. Errors are clustered by
-    restaurant. Estimates are null if the data cannot tell a jump from a slope.
+    restaurant. Estimates are null if the data cannot tell a jump from a slope. Days of every year
+    are used; for ``closed_after_days`` see :func:`trading_days`.
     """
     designs = [
         ("main", threshold_c, bandwidth_c),
@@ -45,9 +46,7 @@ def promo_causal_effect(
         ("wide", threshold_c, bandwidth_c * 2),
         ("placebo", threshold_c - 1.5 * bandwidth_c, bandwidth_c),
     ]
-    days = trading_days(
-        receipts.where(in_year("date_time", year)), weather.where(in_year("wthr_date", year))
-    )
+    days = trading_days(receipts, weather, closed_after_days=closed_after_days)
     sample = materialize(_centred_sample(_with_usual_orders(materialize(days)), designs))
 
     fitted = " + ".join(f"coefficients[{i}] * {term}" for i, term in enumerate(_TERMS))

@@ -24,15 +24,17 @@ def next_day_promo_forecast(
     weather: DataFrame,
     first_day: date = FIRST_PREDICTED_DAY,
     threshold_c: float = PROMO_THRESHOLD_C,
+    decisive_margin_c: float = DECISIVE_MARGIN_C,
 ) -> DataFrame:
     """For each cell and day from ``first_day`` on, the chance of heat as seen the day before.
 
     One logistic regression for all cells, learnt from the days before ``first_day``, weighs
-    yesterday's temperature against the recent past, to which temperatures tend to return.
+    yesterday's temperature against the recent past, to which temperatures tend to return. A day
+    counts as at most ``decisive_margin_c`` from the threshold.
     """
     by_day = Window.partitionBy(*CELL).orderBy("day_no")
     excess = F.col("avg_tmpr_c") - threshold_c
-    margin = F.greatest(F.least(excess, F.lit(DECISIVE_MARGIN_C)), F.lit(-DECISIVE_MARGIN_C))
+    margin = F.greatest(F.least(excess, F.lit(decisive_margin_c)), F.lit(-decisive_margin_c))
     features = {
         name: F.avg("margin").over(by_day.rangeBetween(-days, -1))
         for name, days in FEATURE_DAYS.items()

@@ -1,5 +1,7 @@
 """Restaurants grouped by their mix of order sizes."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,10 @@ from tillcast.operators.report import count_sizes
 from tillcast.sources.scratch import materialize_counting
 
 SHARE_COLUMN = {size: f"{size.lower()}_share" for size in SIZES}
+MAX_STEPS = 100
+
+# Centres that move less than the first have settled; mixes nearer than the second are the same.
+_SETTLED, _SAME_MIX = 1e-3, 1e-12
 
 
 def restaurant_segments(
@@ -23,7 +29,8 @@ def restaurant_segments(
 ) -> DataFrame:
     """Cluster restaurants by their share of each size; segment 0 has the smallest orders.
 
-    K-means can settle on a poor split, so the best of several ``attempts`` is kept.
+    K-means can settle on a poor split, so the best of several ``attempts`` is kept. Every segment
+    is used if there are that many different mixes.
     """
     orders = sum(F.col(COUNT_COLUMN[size]) for size in SIZES)
     shares = [(F.col(COUNT_COLUMN[size]) / orders).alias(SHARE_COLUMN[size]) for size in SIZES]
@@ -35,16 +42,39 @@ def restaurant_segments(
 
     points = mixes.select(array_to_vector(F.array(*SHARE_COLUMN.values())).alias("features"))
     # The default solver fails when there are fewer different points than segments.
-    k_means = KMeans(k=segments, maxIter=100, solver="row")
+    k_means = KMeans(k=segments, maxIter=MAX_STEPS, solver="row")
     fits = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted(best.clusterCenters(), key=lambda centre: centre.dot(range(len(SIZES))))
-    return mixes.withColumn("segment", _nearest([centre.tolist() for centre in centres]))
+    centres = _completed(mixes, [centre.tolist() for centre in best.clusterCenters()], segments)
+    centres.sort(key=lambda centre: sum(size * share for size, share in enumerate(centre)))
+    return mixes.withColumn("segment", _nearest(centres))
+
+
+def _completed(mixes: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Continue k-means from ``centres``, adding the farthest point while there are too few."""
+    shares = list(SHARE_COLUMN.values())
+    for _ in range(MAX_STEPS):
+        off_centre = F.struct(F.array_min(_squared_distances(centres)), F.array(*shares))
+        members = mixes.groupBy(_nearest(centres).alias("segment")).agg(
+            F.array(*map(F.avg, shares)).alias("mean"), F.max(off_centre).alias("farthest")
+        )
+        used = sorted(members.collect())
+        moved = max(math.dist(group.mean, centres[group.segment]) for group in used)
+        squared_distance, farthest = max(group.farthest for group in used)
+        is_short = len(used) < segments and squared_distance > _SAME_MIX**2
+        if not is_short and moved < _SETTLED:
+            return [centres[group.segment] for group in used]
+        centres = [group.mean for group in used] + [farthest] * is_short
+    return centres
 
 
 def _nearest(centres: list[list[float]]) -> Column:
+    squared_distances = _squared_distances(centres)
+    return (F.array_position(squared_distances, F.array_min(squared_distances)) - 1).cast("int")
+
+
+def _squared_distances(centres: list[list[float]]) -> Column:
     def squared_distance(centre: list[float]) -> Column:
         return sum((F.col(name) - share) ** 2 for name, share in zip(SHARE_COLUMN.values(), centre))
 
-    squared_distances = F.array(*map(squared_distance, centres))
-    return (F.array_position(squared_distances, F.array_min(squared_distances)) - 1).cast("int")
+    return F.array(*map(squared_distance, centres))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
 from tillcast.functions.orders import ERRONEOUS, SIZE_FLOORS, items_count, order_size
+from tillcast.operators.hot_keys import lookup_join
 from tillcast.operators.preparation import (
     CELL_DAY,
     cell_temperatures,
@@ -32,11 +33,16 @@ EFFECT_PRIORS = {"franchise_id": 1.0, "hour": 20.0, "band": 200.0, "id": 20.0}
 
 
 def order_size_predictions(
-    receipts: DataFrame, weather: DataFrame, first_day: date = FIRST_PREDICTED_DAY
+    receipts: DataFrame,
+    weather: DataFrame,
+    first_day: date = FIRST_PREDICTED_DAY,
+    learnt_cost_range: tuple[float, float] = LEARNT_COST_RANGE,
 ) -> DataFrame:
     """Learn from the orders before ``first_day`` and predict each later one, beside its true size.
 
-    A value that is null or was never seen while learning simply adds no effect.
+    A value that is null or was never seen while learning simply adds no effect. While learning,
+    costs are held to ``learnt_cost_range``. Each distinct situation is scored once, and the single
+    receipts look theirs up.
     """
     orders = (
         with_cell(with_order_size(dated_receipts(receipts.where(all_present("date_time")))))
@@ -47,23 +53,30 @@ def order_size_predictions(
         *CELL_DAY, F.floor(F.col("avg_tmpr_c") / TEMPERATURE_BAND_C).alias("band")
     )
     is_past = F.col("date_time") < first_day.isoformat()
-    level, effects = _fit(orders.where(is_past), bands.where(F.col("date") < first_day))
+    past_bands = bands.where(F.col("date") < first_day)
+    level, effects = _fit(orders.where(is_past), past_bands, learnt_cost_range)
 
-    scored = orders.where(~is_past).join(
-        bands.where(F.col("date") >= first_day), list(CELL_DAY), "left"
+    # As a struct, a situation matches itself even where a part of it is null.
+    situation = F.struct("franchise_id", "id", "hour", *CELL_DAY).alias("situation")
+    later = orders.where(~is_past).select("receipt_id", "id", "date_time", "order_size", situation)
+    scored = (
+        later.select("situation")
+        .distinct()
+        .select("situation", "situation.*", F.lit(level).alias("fitted"))
+        .join(bands.where(F.col("date") >= first_day), list(CELL_DAY), "left")
     )
-    scored = scored.withColumn("fitted", F.lit(level))
     for factor, effect in effects.items():
         scored = _plus_effect(scored, factor, effect)
     items = F.coalesce(items_count(F.exp("fitted")), F.lit(max(SIZE_FLOORS.values())))
-    return scored.select(
-        "receipt_id", "id", "date_time", "order_size", order_size(items).alias("predicted_size")
-    )
+    predicted = materialize(scored.select("situation", order_size(items).alias("predicted_size")))
+    return lookup_join(later, predicted, ["situation"], "inner").drop("situation")
 
 
-def _fit(orders: DataFrame, bands: DataFrame) -> tuple[float, dict[str, DataFrame]]:
+def _fit(
+    orders: DataFrame, bands: DataFrame, cost_range: tuple[float, float]
+) -> tuple[float, dict[str, DataFrame]]:
     """The common level and a table per effect, each fitted to what the earlier ones left over."""
-    lowest, highest = LEARNT_COST_RANGE
+    lowest, highest = cost_range
     situations = materialize(
         orders.groupBy("franchise_id", "id", "hour", *CELL_DAY)
         .agg(

@@ -1,89 +1,81 @@
 """Scores for receipts that look like misuse of a till."""
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.orders import MAX_COST
+from tillcast.operators.hot_keys import lookup_join
 from tillcast.sources.scratch import materialize
 
 SIGNALS = ("cost", "refund", "discount", "hour")
 
-# No single signal scores more than this, so that one wild value does not drown out the others.
-MAX_BITS = 20.0
-
 # Discounts are compared by the highest of these steps that they exceed.
 DISCOUNT_STEPS = (0.0, 0.1, 0.2, 0.3, 0.5, 0.9)
 
-# The least spread assumed for log costs, so that a fixed menu does not make every other cost odd.
-MIN_LOG_COST_SPREAD = 0.25
-
 # A restaurant's log costs are counted in bins of this width, which is about 2% of a cost.
 LOG_COST_BIN = 0.02
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-
 
 def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
     """Score every receipt by how unusual it is for its own restaurant.
 
-    Each signal is a surprise in bits: 10 means that about one in a thousand of the restaurant's
-    receipts is like this one. The signals are an unusual cost, a refund or voided sale, a deep
-    discount and an odd hour. ``score`` is their sum and ``main_reason`` names the largest. What is
-    routine for a restaurant, such as trading at night, scores little there. Faults of format are
-    not misuse: a missing value scores nothing, and a discount given in percent is read as such.
+    Each signal is a surprise in bits, taken from observed frequencies: 10 means that about one in
+    a thousand of the restaurant's receipts goes as far as this one. The signals are a cost far from
+    the median, a refund or voided sale, a deep discount and an odd hour. ``score`` is their sum and
+    ``main_reason`` names the largest. What is routine for a restaurant, such as trading at night,
+    scores little there. Faults of format are not misuse: a missing value scores nothing, and a
+    discount given in percent is read as such.
     """
     fraction = "CASE WHEN discount <= 1 THEN discount WHEN discount <= 100 THEN discount / 100 END"
-    held_cost = f"least(total_cost, {MAX_COST}D)"
-    observed = receipts.selectExpr(
-        "receipt_id",
+    cost_bin = f"bigint(rint(ln(least(total_cost, {MAX_COST}D)) / {LOG_COST_BIN}D))"
+    traits = [
         "id",
-        "date_time",
-        "total_cost",
-        "discount",
         "hour(date_time) AS hour",
-        f"if(total_cost > 0 AND NOT isnan(total_cost), ln({held_cost}), NULL) AS log_cost",
+        f"if(total_cost > 0 AND NOT isnan(total_cost), {cost_bin}, NULL) AS cost_bin",
+        "total_cost <= 0 AS refund",
         " + ".join(f"int({fraction} > {step}D)" for step in DISCOUNT_STEPS) + " AS discount_step",
-    )
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}D, {MIN_LOG_COST_SPREAD}D)"
-    bits = {
-        "cost": f"pow((log_cost - quartiles[1]) / {spread}, 2) / {2 * math.log(2)}D",
-        "refund": "CASE WHEN total_cost <= 0 THEN log2(receipts / refunds) END",
-        "discount": "log2(at_least_step[0] / get(at_least_step, discount_step))",
-        "hour": "log2(array_max(by_hour) / get(by_hour, hour))",
-    }
-    scores = [f"least(coalesce({bits[s]}, 0D), {MAX_BITS}D) AS {s}_score" for s in SIGNALS]
+    ]
+    shown = ("receipt_id", "id", "date_time", "total_cost", "discount")
+    # As a struct, a kind of receipt matches itself even where a part of it is null.
+    observed = receipts.selectExpr(*shown, f"struct({', '.join(traits)}) AS kind")
+    scores = materialize(_scores(observed.groupBy("kind").count()))
     ranked = ", ".join(f"struct({name}_score AS bits, '{name}' AS name)" for name in SIGNALS)
     return (
-        observed.join(materialize(_habits(observed)), F.col("id").eqNullSafe(F.col("restaurant")))
-        .selectExpr("receipt_id", "id", "date_time", "total_cost", "discount", *scores)
+        lookup_join(observed, scores, ["kind"], "inner")
+        .drop("kind")
         .withColumn("score", sum(F.col(f"{name}_score") for name in SIGNALS))
         .withColumn("main_reason", F.expr(f"if(score > 0, greatest({ranked}).name, NULL)"))
     )
 
 
-def _habits(observed: DataFrame) -> DataFrame:
-    """What is usual at each ``restaurant``, read off three histograms of a bounded size."""
-    binned = observed.withColumns(
-        {"cost_bin": F.rint(F.col("log_cost") / LOG_COST_BIN), "refund": F.col("total_cost") <= 0}
-    )
-    histograms = binned.groupingSets(
-        [("id", "cost_bin", "refund"), ("id", "hour"), ("id", "discount_step")],
-        *("id", "cost_bin", "refund", "hour", "discount_step"),
-    ).agg(F.count("*").alias("n"), (F.grouping("cost_bin") == 0).alias("by_cost"))
-
-    def counted(condition: str) -> str:
-        return f"sum(if({condition}, n, 0))"
-
-    by_hour = ", ".join(counted(f"hour = {hour}") for hour in range(24))
-    steps = range(len(DISCOUNT_STEPS) + 1)
-    at_least_step = ", ".join(counted(f"discount_step >= {step}") for step in steps)
-    return histograms.groupBy(F.col("id").alias("restaurant")).agg(
-        F.expr(f"{counted('by_cost')} AS receipts"),
-        F.expr(f"percentile(cost_bin * {LOG_COST_BIN}D, array(0.25, 0.5, 0.75), n) AS quartiles"),
-        F.expr(f"{counted('refund')} AS refunds"),
-        F.expr(f"array({by_hour}) AS by_hour"),
-        F.expr(f"array({at_least_step}) AS at_least_step"),
+def _scores(kinds: DataFrame) -> DataFrame:
+    """The signals of each counted kind of receipt. The bins bound the kinds of a restaurant."""
+    restaurant = Window.partitionBy("id")
+
+    def receipts(window=restaurant, where: str = "true") -> Column:
+        return F.sum(F.expr(f"if({where}, count, 0)")).over(window)
+
+    def rarity(trait: str) -> Column:
+        """One in how many receipts that have the trait have it at least this high."""
+        has_it = f"{trait} IS NOT NULL"
+        as_high = receipts(restaurant.orderBy(F.desc(trait)))
+        return F.when(F.expr(has_it), receipts(where=has_it) / as_high)
+
+    priced = "cost_bin IS NOT NULL"
+    in_upper_half = 2 * receipts(restaurant.orderBy("cost_bin"), priced) >= receipts(where=priced)
+    median_bin = F.min(F.expr("if(in_upper_half, cost_bin, NULL)")).over(restaurant)
+    in_hour = F.when(F.isnotnull("hour"), receipts(Window.partitionBy("id", "hour")))
+    odds = {
+        "cost": rarity("off_median"),
+        "refund": F.when(F.col("refund"), receipts() / receipts(where="refund")),
+        "discount": rarity("discount_step"),
+        "hour": F.max("in_hour").over(restaurant) / F.col("in_hour"),
+    }
+    bits = (F.coalesce(F.log2(odds[name]), F.lit(0.0)).alias(f"{name}_score") for name in SIGNALS)
+    return (
+        kinds.select("kind", "kind.*", "count")
+        .withColumn("in_upper_half", in_upper_half)
+        .withColumn("off_median", F.abs(F.col("cost_bin") - median_bin))
+        .withColumn("in_hour", in_hour)
+        .select("kind", *bits)
     )

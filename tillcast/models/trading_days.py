@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
 from tillcast.functions.coordinates import is_plausible_position
+from tillcast.functions.dates import has_true_date
 from tillcast.operators.preparation import (
     CELL,
     CELL_DAY,
@@ -15,17 +16,22 @@ from tillcast.operators.preparation import (
     with_cell,
 )
 
-# A restaurant that sends nothing for longer than this was closed, not short of customers.
-MAX_SILENT_DAYS = 21
 
-
-def trading_days(receipts: DataFrame, weather: DataFrame, through: date | None = None) -> DataFrame:
+def trading_days(
+    receipts: DataFrame,
+    weather: DataFrame,
+    through: date | None = None,
+    closed_after_days: int | None = None,
+) -> DataFrame:
     """``id``, ``date``, ``orders`` and ``avg_tmpr_c`` for each day on which a restaurant was open.
 
-    Silent days count with 0 orders, in the place where the restaurant last traded. With
-    ``through``, each restaurant's days continue past its last receipt up to that date.
+    That is every day from its first receipt to its last, or on to ``through``. Silent days count
+    with 0 orders, in the place where the restaurant last traded. With ``closed_after_days``, a
+    longer silence is taken for a closure and left out. A receipt from a till whose clock was reset
+    belongs to no known day.
     """
-    placed = with_cell(dated_receipts(receipts.where(all_present("id", "date_time"))))
+    known = receipts.where(all_present("id") & has_true_date("date_time"))
+    placed = with_cell(dated_receipts(known))
     busy_days = (
         placed.groupBy("id", *CELL_DAY)
         .agg(F.count("*").alias("orders"), F.count_if(is_plausible_position()).alias("votes"))
@@ -34,7 +40,8 @@ def trading_days(receipts: DataFrame, weather: DataFrame, through: date | None =
     )
     to_next = F.datediff(F.lead("date").over(Window.partitionBy("id").orderBy("date")), "date")
     to_end = F.datediff(F.lit(through + timedelta(days=1)), "date") if through else F.lit(1)
-    days = F.when(to_next.isNull(), to_end).when(to_next <= MAX_SILENT_DAYS + 1, to_next)
+    stays_open = F.lit(True) if closed_after_days is None else to_next <= closed_after_days + 1
+    days = F.when(to_next.isNull(), to_end).when(stays_open, to_next)
     return (
         busy_days.withColumn("days", F.greatest(days, F.lit(1)))
         .selectExpr("*", "explode(sequence(0, days - 1)) AS later")
