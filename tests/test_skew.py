@@ -2,16 +2,32 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.rows import day, frame, noon, reading, receipt
+from tillcast.models.size_classifier import order_size_predictions
+from tillcast.models.suspicion import suspicious_receipt_scores
+from tillcast.operators.hot_keys import lookup_join, with_group_totals
 from tillcast.operators.ranks import MEDIAN, exact_quantiles
+from tillcast.operators.report import join_weather
 from tillcast.operators.salting import salted_join
+from tillcast.session import settings
+
+# Joins as on a large cluster, with adaptive execution's sizes scaled down to those of a test.
+LARGE_RUN = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
+}
 
 
 def keyed(spark, column: str, sizes: dict):
@@ -47,6 +63,44 @@ def test_a_salted_join_spreads_the_pairs_of_a_hot_key(spark):
     assert max(per_task) < sum(per_task) / 3
 
 
+def largest_share_of_a_task(rows) -> float:
+    per_task = Counter(rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"])
+    return max(per_task.values()) / per_task.total()
+
+
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_totals_and_lookups_equal_the_plain_ones_without_gathering_a_hot_key(spark, hot):
+    sizes = {hot: 3000, **{f"key {n}": 3 for n in range(1000)}}
+    rows = keyed(spark, "a", sizes).repartition(8, "a")
+    lookup = keyed(spark, "b", {"hot": 1, None: 1, **{f"key {n}": 1 for n in range(500)}})
+    with settings(spark, LARGE_RUN):
+        totals = with_group_totals(rows, ["key"], total=F.sum("a"))
+        by_window = F.sum("a").over(Window.partitionBy("key"))
+        assert_same_rows(totals, rows.withColumn("total", by_window))
+        assert largest_share_of_a_task(totals) < 0.25
+        for how in ("inner", "left"):
+            joined = lookup_join(rows, lookup, ["key"], how)
+            assert_same_rows(joined, rows.join(lookup, "key", how))
+            assert largest_share_of_a_task(joined) < 0.25
+
+
+@pytest.mark.parametrize(
+    "job",
+    [join_weather, order_size_predictions, lambda receipts, _: suspicious_receipt_scores(receipts)],
+    ids=["weather", "sizes", "suspicion"],
+)
+def test_a_restaurant_with_half_of_all_receipts_is_spread_over_tasks(spark, job):
+    sites = [n % 80 if n % 2 else 0 for n in range(8000)]
+    sold = [
+        receipt(id=f"{site}", lat=float(site), receipt_id=f"{hash((n,)):x}", date_time=noon(160))
+        for n, site in enumerate(sites)
+    ]
+    readings = [reading(lat=float(site), wthr_date=day(160)) for site in range(80)]
+    receipts = frame(spark, "receipts", sold).repartition(8, "receipt_id")
+    with settings(spark, LARGE_RUN):
+        assert largest_share_of_a_task(job(receipts, frame(spark, "weather", readings))) < 0.3
+
+
 def test_exact_quantiles_equal_those_of_sorted_groups(spark):
     rng = random.Random(1)
     values = [("hot", 20 + rng.random() * 1e-9) for _ in range(900)] + [("hot", 2e10), ("one", 0.0)]

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
 from tillcast.functions.coordinates import is_plausible_position
-from tillcast.functions.sphere import metres
+from tillcast.functions.sphere import chord_limit, metres, point
+from tillcast.operators.hot_keys import lookup_join, with_group_totals
 from tillcast.operators.nested_boxes import BOX_CAPACITY, NestedBoxes
-from tillcast.operators.proximity import chained_groups
+from tillcast.operators.proximity import (
+    CUBE,
+    chained_groups,
+    cube_side,
+    in_own_cube,
+    in_reachable_cubes,
+)
 from tillcast.sources.scratch import materialize
 
 _PLACE = ("id", "franchise_id", "lat", "lng")
@@ -39,13 +46,11 @@ def competitor_density(
 ) -> DataFrame:
     """Count the restaurants of other chains (``rivals``) and of the same chain around each place.
 
-    Most ids have one place, so their counts add up and, where places crowd, a box that is wholly
-    in range is counted at once. Ids with several places could be met twice and go id by id.
+    Where places crowd, a box that is wholly in range is counted at once. Only an id that has
+    another place close to the box, and so could be met twice, is counted on its own.
     """
     distinct = restaurants.where(all_present(*_PLACE) & is_plausible_position())
-    distinct = distinct.select(*_PLACE).distinct()
-    sole = distinct.groupBy("id").agg((F.count("*") == 1).alias("sole"))
-    places = materialize(distinct.join(sole, "id"))
+    places = materialize(_with_kin(materialize(distinct.select(*_PLACE).distinct()), radius_m))
 
     member = F.struct("other_franchise_id", "other_id")
     index = NestedBoxes.build(
@@ -72,18 +77,36 @@ def competitor_density(
     )
 
 
+def _with_kin(places: DataFrame, radius_m: int) -> DataFrame:
+    """Add ``kin``: the id's places nearby, among them all that one search could find with this."""
+    side = cube_side(2 * chord_limit(radius_m))
+    located = places.withColumn("here", point())
+    counts = materialize(in_own_cube(located, "here", side).groupBy("id", *CUBE).count())
+    around = lookup_join(in_reachable_cubes(located, "here", side), counts, ["id", *CUBE], "inner")
+    return around.groupBy(*_PLACE).agg(F.sum("count").alias("kin"))
+
+
 def _findings_in_crowds(index: NestedBoxes, places: DataFrame, visits: DataFrame) -> DataFrame:
-    # A settled box is opened only for ids with several places, and one place stands for the rest.
-    stand_ins = (
-        index.members.where("NOT other_sole")
-        .groupBy("box_id", "other_id", "other_franchise_id", "other_sole")
-        .agg(F.min("there").alias("there"), F.lit(True).alias("settled"))
+    # In a settled box one place stands for its id and chain. The id is enclosed if all its kin are
+    # in the box, so that a search which takes the box cannot meet it again.
+    stand_ins = materialize(
+        index.members.groupBy("box_id", "other_id", "other_franchise_id").agg(
+            F.min("there").alias("there"),
+            F.max("other_kin").alias("other_kin"),
+            F.count("*").alias("places"),
+        )
     )
-    everyone = index.members.withColumn("settled", F.lit(False))
-    members = stand_ins.union(everyone.select(*stand_ins.columns))
+    totals = {"in_box": F.sum("places"), "nearby": F.max("other_kin"), "chains": F.count("*")}
+    stand_ins = materialize(with_group_totals(stand_ins, ["box_id", "other_id"], **totals))
+    enclosed = stand_ins.where("in_box = nearby")
+
+    member = ("box_id", "other_id", "other_franchise_id", "other_kin", "there")
+    straddling = stand_ins.where("in_box != nearby").select(*member, F.lit(True).alias("settled"))
+    members = straddling.union(index.members.select(*member, F.lit(False)))
+    by_box = _neighbours_by_box(enclosed, visits.where("settled"))
     return (
         _neighbours_one_by_one(index.pairs(visits, members, on=["box_id", "settled"]))
-        .unionByName(_neighbours_by_box(index, visits.where("settled")), allowMissingColumns=True)
+        .unionByName(by_box, allowMissingColumns=True)
         .unionByName(_nearest_rivals(index, places), allowMissingColumns=True)
     )
 
@@ -95,7 +118,7 @@ def _is_rival_sql(prefix: str = "") -> str:
 def _neighbours_one_by_one(pairs: DataFrame) -> DataFrame:
     rival = _is_rival_sql()
     return (
-        pairs.groupBy(*_PLACE, F.expr("if(other_sole, NULL, other_id) AS repeating_id"))
+        pairs.groupBy(*_PLACE, F.expr("if(other_kin = 1, NULL, other_id) AS repeating_id"))
         .agg(
             F.expr(f"count_if({rival}) AS rivals"),
             F.expr("count_if(other_franchise_id = franchise_id) AS siblings"),
@@ -110,18 +133,20 @@ def _neighbours_one_by_one(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours_by_box(index: NestedBoxes, visits: DataFrame) -> DataFrame:
-    chain_sizes = (
-        index.members.where("other_sole")
-        .groupBy("box_id", F.col("other_franchise_id").alias("franchise_id"))
-        .agg(F.count("*").alias("siblings"))
+def _neighbours_by_box(enclosed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every enclosed id is a rival, except those of the place's chain alone and its own."""
+    enclosed = enclosed.withColumnsRenamed({"other_id": "id", "other_franchise_id": "franchise_id"})
+    per_box = enclosed.groupBy("box_id").agg(F.count_distinct("id").alias("ids"))
+    per_chain = enclosed.groupBy("box_id", "franchise_id").agg(
+        F.count("*").alias("siblings"), F.expr("count_if(chains = 1) AS loyal")
     )
-    box_sizes = chain_sizes.groupBy("box_id").agg(F.sum("siblings").alias("soles"))
+    mixed = enclosed.where("chains > 1").selectExpr("box_id", "id", "franchise_id", "1 AS itself")
     return (
-        visits.join(box_sizes, "box_id")
-        .join(chain_sizes, ["box_id", "franchise_id"], "left")
-        .fillna({"siblings": 0})
-        .selectExpr(*_PLACE, "soles - siblings AS rivals", "siblings")
+        visits.join(materialize(per_box), "box_id")
+        .join(materialize(per_chain), ["box_id", "franchise_id"], "left")
+        .join(mixed, ["box_id", "id", "franchise_id"], "left")
+        .fillna(0, ["siblings", "loyal", "itself"])
+        .selectExpr(*_PLACE, "ids - loyal - itself AS rivals", "siblings")
     )
 
 

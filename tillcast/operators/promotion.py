@@ -16,6 +16,7 @@ from tillcast.functions.temperatures import (
     promo_cold_drinks,
 )
 from tillcast.operators.components import as_nodes, with_component
+from tillcast.operators.hot_keys import with_group_totals
 from tillcast.operators.preparation import (
     CELL,
     CELL_DAY,
@@ -183,9 +184,9 @@ def _restaurants_per_region(labelled: DataFrame, restaurants: DataFrame, chars:
     that a region holding two of their areas counts them once.
     """
     listed = in_areas(restaurants.where(all_present("id") & is_on_globe()), chars)
-    places = listed.select("id", "geohash").distinct()
+    places = materialize(listed.select("id", "geohash").distinct())
     per_area = (
-        places.join(places.groupBy("id").agg(F.count("*").alias("areas")), "id")
+        with_group_totals(places, ["id"], areas=F.count("*"))
         .groupBy("geohash", F.expr("if(areas > 1, id, NULL) AS repeating_id"))
         .count()
     )

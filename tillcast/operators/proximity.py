@@ -20,6 +20,7 @@ from tillcast.functions.sphere import (
     point,
 )
 from tillcast.operators.components import as_nodes, with_component
+from tillcast.operators.hot_keys import lookup_join, with_group_totals
 from tillcast.operators.salting import salted_join
 from tillcast.sources.scratch import materialize
 
@@ -84,18 +85,16 @@ def chained_groups(places: DataFrame, radius_m: int, on: Sequence[str] = ()) ->
     in_patches = in_own_cube(located, "point", 0.999 * limit / math.sqrt(3))
     outline = bounding_box("point").alias("box"), _outermost("point").alias("outermost")
     patches = as_nodes(in_patches.groupBy(*on, *CUBE).agg(*outline), "patch")
-    members = materialize(
-        in_patches.join(patches, [*on, *CUBE]).select("id", "point", "patch").distinct()
-    )
-    homes = members.groupBy("id").agg(F.min("patch").alias("home"))
-    shared_ids = members.join(homes, "id").selectExpr("home AS a", "patch AS b")
+    placed = lookup_join(in_patches, patches.select(*on, *CUBE, "patch"), [*on, *CUBE], "inner")
+    members = materialize(placed.select("id", "point", "patch").distinct())
+    homed = materialize(with_group_totals(members.drop("point"), ["id"], home=F.min("patch")))
+    shared_ids = homed.selectExpr("home AS a", "patch AS b")
     links = _touching_patches(patches, members, limit, on).unionByName(shared_ids)
 
+    homes = homed.select("id", "home").distinct()
     grouped = materialize(with_component(homes, "home", links).select("id", "component"))
-    groups = grouped.groupBy("component").agg(
-        F.min("id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return grouped.join(groups, "component").select("id", "group_id", "group_size")
+    totals = {"group_id": F.min("id"), "group_size": F.count("*")}
+    return with_group_totals(grouped, ["component"], **totals).select("id", *totals)
 
 
 def _touching_patches(

@@ -58,7 +58,8 @@ def distance_weighted_temperature(
 ) -> DataFrame:
     """Estimate each trading day's temperature from all sites in range, by inverse square distance.
 
-    Restaurants that share a position share one estimate.
+    Restaurants that share a position share one estimate. Each position and each site carries its
+    days as an array, so a pair of them is found and measured once for the whole year.
     """
     position_day = ["lat", "lng", "date"]
     trading_days = (
@@ -73,10 +74,19 @@ def distance_weighted_temperature(
         .groupBy(F.col("lat").alias("other_lat"), F.col("lng").alias("other_lng"), "date")
         .agg(F.max("avg_tmpr_c").alias("avg_tmpr_c"))
     )
-    position_days = trading_days.select(*position_day).distinct()
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.dayofyear("date"), "avg_tmpr_c")))
+    sites = (
+        site_days.groupBy("other_lat", "other_lng")
+        .agg(by_day.alias("by_day"))
+        .withColumn("by_day", F.expr("transform(sequence(0, 366), day -> by_day[day])"))
+    )
+    positions = trading_days.groupBy("lat", "lng").agg(F.collect_set("date").alias("dates"))
     estimates = (
-        pairs_within(position_days, materialize(site_days), radius_m, on=["date"])
+        pairs_within(materialize(positions), materialize(sites), radius_m)
         .withColumn("weight", 1 / F.greatest("distance_m", F.lit(MIN_WEIGHTED_DISTANCE_M)) ** 2)
+        .withColumn("date", F.explode("dates"))
+        .withColumn("avg_tmpr_c", F.expr("by_day[dayofyear(date)]"))
+        .where("avg_tmpr_c IS NOT NULL")
         .groupBy(*position_day)
         .agg(
             F.count("*").alias("sites"),
