@@ -1,13 +1,19 @@
 """What the plans read and shuffle, and where intermediate results are kept."""
 
 import re
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from tests.comparing import data_files, final_plan
+from tillcast.functions.dates import on_days
+from tillcast.operators.areas import area_weather
 from tillcast.plans.report import order_size_report_from_tables
 from tillcast.plans.sales import weekday_hour_demand
 from tillcast.plans.sql_functions import sql_geohash
 from tillcast.session import settings
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import Relay, materialize
+from tillcast.sources.tables import read_table, read_tables
 
 
 def test_the_report_reads_only_the_year_and_columns_it_needs(spark, sample_dir):
@@ -21,6 +27,27 @@ def test_the_report_reads_only_the_year_and_columns_it_needs(spark, sample_dir):
     assert "total_cost" in read and "discount" not in read and "receipt_id" not in read
 
 
+def test_each_run_of_days_is_pushed_into_the_scan(spark, odd_dir):
+    days = [date(2022, 1, 1), date(2022, 1, 2), date(2022, 12, 31)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = final_plan(read_table(spark, odd_dir, "receipts").where(on_days("date_time", days)))
+    bounds = re.findall(r"(\w+)\(date_time,([\d-]+)", re.search("PushedFilters: .*", plan)[0])
+    assert bounds == [
+        ("GreaterThanOrEqual", "2022-01-01"),
+        ("LessThan", "2022-01-03"),
+        ("GreaterThanOrEqual", "2022-12-31"),
+        ("LessThan", "2023-01-01"),
+    ]
+
+
+def test_the_area_join_reads_each_input_once(spark, odd_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    inputs = read_tables(spark, odd_dir, "restaurants", "weather")
+    area_weather(*(rows.where(tally()) for rows in inputs)).count()
+    assert rows_read.value == sum(rows.count() for rows in inputs)
+
+
 def test_exact_quantiles_scan_their_input_once(spark, sample_dir):
     demand = weekday_hour_demand(spark, sample_dir)
     demand.collect()
@@ -39,6 +66,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, checkpoi
     assert data_files(checkpoint_dir) > before
 
 
+def test_a_loop_holds_only_its_latest_state(spark, checkpoint_dir):
+    before, rows = set(checkpoint_dir.iterdir()), spark.range(5)
+    with Relay() as relay:
+        for _ in range(3):
+            rows = relay.store(rows.selectExpr("id + 1 AS id"))
+            assert len(set(checkpoint_dir.iterdir()) - before) == 1
+        assert rows.agg(F.min("id")).first()[0] == 3
+    assert set(checkpoint_dir.iterdir()) == before
+
+
 def test_settings_are_put_back(spark):
     before = spark.conf.getAll
     with settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.cbo.enabled": "true"}):

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.functions.geohash import AREA_CHARS
-from tillcast.operators.areas import area_weather_by_city
+from tillcast.operators.areas import area_weather_by_city, with_folder_names
 from tillcast.schemas import AREA_WEATHER, CITY_COLUMNS, RESTAURANTS, WEATHER
 from tillcast.session import settings
 from tillcast.sources.csv_files import read_csv_by_header
 from tillcast.sources.partitioned import folder_pattern, read_folders
+from tillcast.sources.tables import literal_table
 
 
 def run_geohash_job(
@@ -39,18 +40,17 @@ def store_area_weather(
     pairs = area_weather_by_city(restaurants, weather, chars)
     # Lets the join by city and area run where the rows already lie by area.
     with settings(pairs.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
-        replace_cities(pairs, path)
+        _write_by_city(pairs, path)
 
 
 def replace_cities(rows: DataFrame, path: str) -> None:
     """Write Parquet by country and city, replacing only the cities that ``rows`` has."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*CITY_COLUMNS).parquet(path)
+    _write_by_city(with_folder_names(rows), path)
 
 
 def read_cities(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All that :func:`replace_cities` has stored. With the schema given, city "007" stays text."""
-    return read_folders(spark, path, "country=*", schema).select(*schema.names)
+    return _with_exact_names(_read_by_folder(spark, path, "country=*", schema), schema)
 
 
 def read_area_weather(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +60,25 @@ def read_area_weather(spark: SparkSession, path: str) -> DataFrame:
 
 def read_city(spark: SparkSession, path: str, country: str | None, city: str | None) -> DataFrame:
     """One city of the stored table. The files of other cities are neither listed nor opened."""
-    folders = f"{folder_pattern('country', [country])}/{folder_pattern('city', [city])}"
-    stored = read_folders(spark, path, folders, AREA_WEATHER).select(*AREA_WEATHER.names)
-    return stored.where(F.col("country").eqNullSafe(country) & F.col("city").eqNullSafe(city))
+    wanted = literal_table(spark, [{"country": country, "city": city}], RESTAURANTS)
+    names = with_folder_names(wanted).first()
+    folders = "/".join(folder_pattern(column, [names[column]]) for column in CITY_COLUMNS)
+    stored = _read_by_folder(spark, path, folders, AREA_WEATHER)
+    for column in CITY_COLUMNS:
+        stored = stored.where(F.col(column).eqNullSafe(names[column] or None))
+    return _with_exact_names(stored, AREA_WEATHER)
+
+
+def _read_by_folder(spark: SparkSession, path: str, folders: str, schema: StructType) -> DataFrame:
+    stored = StructType([*schema]).add("exact_country", "string").add("exact_city", "string")
+    return read_folders(spark, path, folders, stored)
+
+
+def _with_exact_names(stored: DataFrame, schema: StructType) -> DataFrame:
+    exact = {column: F.coalesce(f"exact_{column}", column) for column in CITY_COLUMNS}
+    return stored.withColumns(exact).select(*schema.names)
+
+
+def _write_by_city(rows: DataFrame, path: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*CITY_COLUMNS).parquet(path)

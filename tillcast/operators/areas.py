@@ -12,31 +12,52 @@ from tillcast.functions.sphere import chord, metres, point
 from tillcast.operators.preparation import drop_unlocated, empty_text_as_null, in_areas, sales
 from tillcast.operators.salting import salted_join
 from tillcast.schemas import AREA_WEATHER, CITY_COLUMNS, RESTAURANTS
+from tillcast.sources.scratch import materialize
+
+# File systems allow 255 bytes for a name, and Spark's escapes take three for one.
+_MAX_FOLDER_BYTES = 80
+_RESERVED_FOLDER = r"^sha256-|^__HIVE_DEFAULT_PARTITION__$|\._COPYING_$|\x00"
 
 
 def area_weather(restaurants: DataFrame, weather: DataFrame, chars: int = AREA_CHARS) -> DataFrame:
     """Give every located restaurant all readings of its area, or one row without weather."""
-    return _with_readings(empty_text_as_null(restaurants), weather, chars)
+    listings = empty_text_as_null(restaurants.select(*RESTAURANTS.names))
+    return _with_readings(listings, weather, chars).select(*AREA_WEATHER.names)
 
 
 def area_weather_by_city(
     restaurants: DataFrame, weather: DataFrame, chars: int = AREA_CHARS
 ) -> DataFrame:
-    """:func:`area_weather` in the order that a write partitioned by country and city needs.
+    """:func:`area_weather` :func:`with_folder_names`, in the order that a write by city needs."""
+    listings = with_folder_names(empty_text_as_null(restaurants.select(*RESTAURANTS.names)))
+    return _with_readings(listings, weather, chars, sorted_by=CITY_COLUMNS)
+
 
-    A missing country or city is empty text here, which such a write stores as null.
+def with_folder_names(rows: DataFrame) -> DataFrame:
+    """Make ``country`` and ``city`` fit to name partition folders.
+
+    A name that is too long for a file system, or that Spark gives a meaning of its own, is
+    replaced by its hash and kept in ``exact_country`` or ``exact_city``. A missing name becomes
+    empty text, which a partitioned write stores as null.
     """
-    listings = empty_text_as_null(restaurants).fillna("", list(CITY_COLUMNS))
-    return _with_readings(listings, weather, chars, sorted_by=CITY_COLUMNS)
+    for column in CITY_COLUMNS:
+        name = F.col(column)
+        unfit = (F.octet_length(name) > _MAX_FOLDER_BYTES) | name.rlike(_RESERVED_FOLDER)
+        folder = F.when(unfit, F.concat(F.lit("sha256-"), F.sha2(name, 256))).otherwise(name)
+        exact = F.when(unfit, name)
+        rows = rows.withColumns({column: F.coalesce(folder, F.lit("")), f"exact_{column}": exact})
+    return rows
 
 
 def _with_readings(
     listings: DataFrame, weather: DataFrame, chars: int, sorted_by: Sequence[str] = ()
 ) -> DataFrame:
-    placed = in_areas(listings.select(*RESTAURANTS.names), chars)
+    # The salted join reads both sides twice, so they are stored: parsed once, and without the
+    # readings of areas that have no restaurant.
+    placed = materialize(in_areas(listings, chars))
     readings = in_areas(weather, chars).select("geohash", "avg_tmpr_c", "wthr_date")
-    pairs = salted_join(placed, readings, ["geohash"], "left", sorted_by=sorted_by)
-    return pairs.select(*AREA_WEATHER.names)
+    wanted = materialize(readings.join(placed.select("geohash").distinct(), "geohash", "semi"))
+    return salted_join(placed, wanted, ["geohash"], "left", sorted_by=sorted_by)
 
 
 def area_weather_summary(stored: DataFrame) -> DataFrame:
@@ -79,20 +100,32 @@ def geohash_precision_tradeoff(
 ) -> DataFrame:
     """For each geohash length: who finds weather, how many pairs arise and how far apart they are.
 
-    Rows at the same position are folded into one with a weight, so a distance is measured once
-    per restaurant position and site rather than once per reading.
+    Rows at the same position are folded into one with a weight. Only the distances need pairs of a
+    position and a site. Each is measured once, in the widest area, and counts for every length at
+    which the two still share an area.
     """
 
     def positions(rows: DataFrame, name: str) -> DataFrame:
         counted = in_areas(rows.where(is_on_globe()).groupBy("lat", "lng").count(), max(lengths))
         weight = F.col("count").alias(f"{name}_rows")
-        return _at_each_length(counted.select("geohash", point().alias(name), weight), lengths)
+        return materialize(counted.select("geohash", point().alias(name), weight))
+
+    def with_areas(rows: DataFrame, name: str) -> DataFrame:
+        areas = {f"{name}_{chars}": F.left("geohash", F.lit(chars)) for chars in lengths}
+        return rows.withColumns({**areas, "geohash": areas[f"{name}_{min(lengths)}"]})
+
+    def distances_at(chars: int) -> str:
+        shared = f"FILTER (WHERE place_{chars} = site_{chars})"
+        return (
+            f"struct({chars} AS chars,"
+            f" sum(weight * distance_m) {shared} / sum(weight) {shared} AS mean_distance_m,"
+            f" max(distance_m) {shared} AS max_distance_m)"
+        )
 
     places, sites = positions(restaurants, "place"), positions(weather, "site")
-    area = ["chars", "geohash"]
     matches = (
-        places.unionByName(sites, allowMissingColumns=True)
-        .groupBy(*area)
+        _at_each_length(places.unionByName(sites, allowMissingColumns=True), lengths)
+        .groupBy("chars", "geohash")
         .agg(F.sum("place_rows").alias("place_rows"), F.sum("site_rows").alias("site_rows"))
         .groupBy("chars")
         .agg(
@@ -102,17 +135,10 @@ def geohash_precision_tradeoff(
         )
     )
     distances = (
-        salted_join(places, sites, area)
-        .select(
-            "chars",
-            metres(chord("place", "site")).alias("distance_m"),
-            F.expr("double(place_rows) * site_rows AS weight"),
-        )
-        .groupBy("chars")
-        .agg(
-            F.expr("sum(weight * distance_m) / sum(weight) AS mean_distance_m"),
-            F.max("distance_m").alias("max_distance_m"),
-        )
+        salted_join(with_areas(places, "place"), with_areas(sites, "site"), ["geohash"])
+        .withColumn("distance_m", metres(chord("place", "site")))
+        .withColumn("weight", F.expr("double(place_rows) * site_rows"))
+        .selectExpr(f"inline(array({', '.join(map(distances_at, lengths))}))")
     )
     every_length = restaurants.sparkSession.tvf.explode(F.lit(list(lengths))).toDF("chars")
     return every_length.join(matches, "chars", "left").fillna(0).join(distances, "chars", "left")
