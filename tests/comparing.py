@@ -51,6 +51,19 @@ def data_files(folder: Path, pattern: str = "**") -> set[Path]:
     return set(folder.glob(f"{pattern}/part-*"))
 
 
+@contextlib.contextmanager
+def unreadable(files: set[Path]):
+    """Corrupt files for the length of a block, so that a job fails if it reads any of them."""
+    assert files
+    contents = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_text("made unreadable for the test")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

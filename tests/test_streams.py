@@ -1,17 +1,20 @@
 """The streams, each stopped after every delivery and started again from its checkpoint."""
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, data_files, rows_of, unreadable
 from tests.rows import NAN, day, deliver, frame, noon, reading, receipt, report_row
+from tillcast.jobs.compaction import compact_promo_output, read_compacted
 from tillcast.operators.report import order_size_report
-from tillcast.schemas import REPORT_FEED
+from tillcast.schemas import RECEIPTS, REPORT_FEED, WEATHER
+from tillcast.session import settings
 from tillcast.sources.tables import TABLES
-from tillcast.sources.watched import watch_csv, watch_parquet
-from tillcast.streams import dedup, live_sales, promo, promo_state, weather_join
+from tillcast.sources.watched import watch_csv, watch_csv_by_header, watch_parquet
+from tillcast.streams import dedup, live_sales, promo, promo_report, promo_state, weather_join
+from tillcast.streams.history import History
 from tillcast.streams.running import Run
 
 
@@ -195,3 +198,134 @@ def test_pairs_form_whichever_side_comes_first(spark, site):
     pairs = [("a1", 20.0, False)] * 2 + [("b", 30.0, True)] + [("c", 20.0, False)] * 2
     assert pairs_after(later, [reading(), reading()]) == pairs
     assert pairs_after([], []) == pairs
+
+
+def test_every_line_but_the_first_gives_a_row_however_files_are_split(spark, site, tmp_path):
+    # The damaged files are made up for the test.
+    files = {
+        "blank first line": "\na\n",
+        "tab": "header\n\t\n  \nheader\n",
+        "wide": "header\nb" + ",x" * 600_000 + "\nc\n",
+        "long": "header\n" + "d\n" * 100_000,
+    }
+    (tmp_path / "inbox").mkdir()
+    for name, text in files.items():
+        (tmp_path / "inbox" / name).write_text(text)
+    packed = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.maxPartitionNum": 2}
+    with settings(spark, packed):
+        feed = watch_csv(spark, f"{tmp_path}/inbox", REPORT_FEED)
+        promo.start_promo_stream(feed, site.output, site.run).awaitTermination()
+    counts = promo.read_promo_output(spark, site.output).groupBy("id").count()
+    assert dict(rows_of(counts)) == {"\t": 1, "a": 1, "b": 1, "c": 1, "d": 100_000, "header": 1}
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "start"),
+    [
+        ("receipts", receipt(), live_sales.start_sliding_sales),
+        ("receipts", receipt(), dedup.start_receipt_dedup),
+        ("report_feed", report_row(), promo.start_promo_stream),
+    ],
+)
+def test_the_output_of_another_checkpoint_is_refused(site, tmp_path, table, row, start):
+    start(site.receive(table, row), site.output, site.run).awaitTermination()
+    written = data_files(tmp_path / "output")
+    with pytest.raises(ValueError, match="was not written with the checkpoint"):
+        start(site.receive(table, row), site.output, Run(f"{tmp_path}/other", available_now=True))
+    assert data_files(tmp_path / "output") == written
+
+
+def test_switches_read_only_the_weeks_beside_a_late_row(spark, site, tmp_path):
+    def merge(temperatures: dict[int, float]):
+        rows = [report_row(date=day(n), avg_tmpr_c=c) for n, c in temperatures.items()]
+        feed = site.receive("report_feed", *rows)
+        promo_state.start_promo_switches(feed, site.output, site.run).awaitTermination()
+
+    merge({0: 30.0, 40: 30.0, 120: 30.0, 160: 20.0})
+    with unreadable(data_files(tmp_path, "*/*=2022-06-*") | data_files(tmp_path, "*/*=2022-12-*")):
+        merge({80: 20.0})
+    assert rows_of(promo_state.read_promo_switches(spark, site.output).drop("id")) == [
+        (day(0), True, None),
+        (day(80), False, day(40)),
+        (day(120), True, day(80)),
+        (day(160), False, day(120)),
+    ]
+
+
+def test_a_table_keeps_its_buckets_and_rewrites_only_those_that_change(spark, site, tmp_path):
+    def merge(ids, offset: int, buckets: int):
+        feed = site.receive("report_feed", *(report_row(id=f"{n}", date=day(offset)) for n in ids))
+        query = promo_state.start_current_promo(feed, site.output, site.run, buckets=buckets)
+        query.awaitTermination()
+
+    merge(range(12), 0, buckets=1000)
+    own = spark.sql("SELECT pmod(hash('3'), 1000)").first()[0]
+    with unreadable(data_files(tmp_path, "*/bucket=*") - data_files(tmp_path, f"*/bucket={own}")):
+        merge([3], 1, buckets=7)
+    current = dict(rows_of(promo_state.read_current_promo(spark, site.output), "id", "date"))
+    assert current == {f"{n}": day(n == 3) for n in range(12)}
+    assert promo_state.read_current_promo(spark, site.output).count() == 12
+
+
+def test_deduplication_looks_only_at_the_shelves_of_its_rows(spark, site, tmp_path):
+    def pass_on(*rows):
+        receipts = site.receive("receipts", *rows)
+        dedup.start_receipt_dedup(receipts, site.output, site.run).awaitTermination()
+
+    reset = [receipt(receipt_id=f"{n}", date_time=datetime(2000, 1, 1)) for n in range(6)]
+    pass_on(receipt(), reset[0])
+    needed = {file.parent.parent for file in data_files(tmp_path / "output")}
+    pass_on(receipt(date_time=noon(30)), *reset[1:])
+    others = {file for file in data_files(tmp_path / "output") if file.parent.parent not in needed}
+    assert len(others) > 3
+    with unreadable(others):
+        pass_on(receipt(), reset[0], receipt(receipt_id="new"))
+    assert dedup.read_passed_receipts(spark, site.output).count() == 9
+
+
+def test_small_micro_batches_are_compacted_and_a_retry_sees_only_earlier_ones(spark, tmp_path):
+    history = History(str(tmp_path), "date_time", ("receipt_id",), max_batches=2)
+    for batch_id in (0, 1, 2, 2, 3, 3):
+        rows = frame(spark, "receipts", [receipt(receipt_id=f"{batch_id}")])
+        earlier = rows_of(history.before(rows, batch_id), "receipt_id")
+        assert earlier == [(f"{n}",) for n in range(batch_id)]
+        history.append(rows, batch_id)
+    assert history.read(spark, RECEIPTS).count() == 4
+    assert len(data_files(tmp_path, "shelf=*/*")) == 2
+
+
+def test_compaction_reads_only_new_files_and_the_months_they_touch(spark, site, tmp_path):
+    def flag_and_compact(*rows):
+        feed = site.receive("report_feed", *rows)
+        promo.start_promo_stream(feed, site.output, site.run).awaitTermination()
+        compact_promo_output(spark, site.output, site.side)
+
+    flag_and_compact(report_row(), report_row(date=day(40)))
+    with unreadable(data_files(tmp_path / "output") | data_files(tmp_path, "side/*=2022-08-01")):
+        flag_and_compact(report_row(), report_row(id="2"))
+    stored = rows_of(read_compacted(spark, site.side), "id", "date")
+    assert stored == [("1", day(0)), ("1", day(40)), ("2", day(0))]
+
+
+def test_the_promotion_report_counts_whichever_file_comes_first(spark, site, tmp_path):
+    def report_after(name: str, **texts: str):
+        inputs = []
+        for folder, schema in (("receipts", RECEIPTS), ("weather", WEATHER)):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            (tmp_path / folder / name).write_text(texts.get(folder, ""))
+            inputs.append(watch_csv_by_header(spark, f"{tmp_path}/{folder}", schema))
+        query = promo_report.start_promo_report(*inputs, site.output, site.side, site.run)
+        site.finish_and_crash(query)
+        report = promo_report.read_promo_report(spark, site.output)
+        return rows_of(report, "id", "avg_tmpr_c", "tiny_orders", "promo_cold_drinks")
+
+    # The damaged lines are made up for the test.
+    sales = "lat,lng,date_time,total_cost\n1,2,2022-07-01,5\n1,2\n"
+    assert report_after("1.csv", receipts=sales) == []
+    hot = "LNG,LAT,wthr_date,avg_tmpr_c\n" + "2,1,2022-07-01,30\n" * 2 + "2,1,2022-07-01,n/a\n"
+    assert report_after("2.csv", weather=hot) == [(None, 30.0, 2, True)]
+    mild = "avg_tmpr_c,lat,lng,wthr_date\n25,1,2,2022-07-01\n"
+    assert report_after("3.csv", receipts=sales, weather=mild) == [
+        (None, 25.0, 2, False),
+        (None, 30.0, 4, True),
+    ]

@@ -4,20 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
-from tillcast.schemas import MONTHLY_PROMO_FEED
+from tillcast.schemas import MONTHLY_PROMO_FEED, PROMO_FEED
 from tillcast.sources.partitioned import PartitionedTable
-from tillcast.streams.promo import read_promo_output
+from tillcast.sources.watched import watch_written_csv
+from tillcast.streams.running import Run, start_merging
 
 
 def compact_promo_output(spark: SparkSession, stream_output: str, path: str) -> None:
-    """Store each distinct row that the stream has committed. The stream may keep running."""
-    rows = read_promo_output(spark, stream_output).distinct()
-    _table(spark, path).replace_partitions(rows.withColumn("month_start", month_start("date")))
+    """Store each distinct row that the stream has committed. The stream may keep running.
+
+    The table remembers the files it has taken. A run reads those committed since, and merges them
+    into the months they touch.
+    """
+    start_merging(
+        watch_written_csv(spark, stream_output, PROMO_FEED),
+        path,
+        "month_start",
+        summarise=lambda rows: rows.withColumn("month_start", month_start("date")),
+        combine=lambda rows: rows.distinct(),
+        run=Run(f"{path}/_progress", available_now=True),
+    ).awaitTermination()
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
     """The compacted rows, each with the ``month_start`` it is filed under."""
-    return _table(spark, path).read(MONTHLY_PROMO_FEED)
+    return PartitionedTable(spark, path, "month_start").read(MONTHLY_PROMO_FEED)
 
 
 def monthly_promo_summary(compacted: DataFrame) -> DataFrame:
@@ -25,7 +36,3 @@ def monthly_promo_summary(compacted: DataFrame) -> DataFrame:
     return compacted.groupBy("month_start", "country").agg(
         F.count("*").alias("stored_rows"), F.count_if("promo_cold_drinks").alias("promo_rows")
     )
-
-
-def _table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "month_start")

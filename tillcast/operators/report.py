@@ -1,5 +1,6 @@
 """The order size report: how many orders of each size a restaurant took, by day and temperature."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -54,6 +55,10 @@ class MatchRules:
         """The readings that can be matched, with their cell and day."""
         return with_cell(drop_unlocated(weather_of_year(weather, self.year)), self.places)
 
+    def reading_days(self, weather: DataFrame) -> list[date]:
+        """The days on which those readings fall."""
+        return [row.date for row in self.readings(weather).select("date").distinct().collect()]
+
     def warm_readings(self, weather: DataFrame) -> DataFrame:
         """The readings that the report uses."""
         return self.readings(weather).where(is_above(self.above_c))
@@ -112,14 +117,23 @@ def order_size_counts(
     often a reading repeats.
     """
     restaurant_days = count_sizes(rules.receipts(receipts), *IDENTITY_COLUMNS, *CELL_DAY)
-    temperatures = (
-        rules.warm_readings(weather)
-        .groupBy(*CELL_DAY, "avg_tmpr_c")
-        .agg(F.count("*").alias("readings"))
-    )
-    return restaurant_days.join(temperatures, list(CELL_DAY)).select(
-        *IDENTITY_COLUMNS,
-        *cell_position(rules.places),
+    temperatures = count_warm_readings(weather, rules)
+    return count_pairs(restaurant_days, temperatures, IDENTITY_COLUMNS, rules.places)
+
+
+def count_warm_readings(weather: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """The number of ``readings`` per cell, day and temperature that the report uses."""
+    grouped = rules.warm_readings(weather).groupBy(*CELL_DAY, "avg_tmpr_c")
+    return grouped.agg(F.count("*").alias("readings"))
+
+
+def count_pairs(
+    orders: DataFrame, temperatures: DataFrame, keys: Sequence[str], places: int
+) -> DataFrame:
+    """Multiply the orders counted per ``keys``, cell and day by the readings counted there."""
+    return orders.join(temperatures, list(CELL_DAY)).select(
+        *keys,
+        *cell_position(places),
         "date",
         "avg_tmpr_c",
         *(F.expr(f"{name} * readings AS {name}") for name in COUNT_COLUMNS),

@@ -21,6 +21,21 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def recorded(spark: SparkSession, folder: str, name: str) -> str | None:
+    """What :func:`record` has noted in a folder, if anything."""
+    file_system, location = hadoop_location(spark, f"{folder}/_{name}-*")
+    notes = [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return notes[0].removeprefix(f"_{name}-") if notes else None
+
+
+def record(spark: SparkSession, folder: str, name: str, value: object) -> str:
+    """Note a short value for the life of a folder, unless one is noted already; return which."""
+    if (noted := recorded(spark, folder, name)) is not None:
+        return noted
+    touch(spark, f"{folder}/_{name}-{value}")
+    return str(value)
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies under it, however the two are spelt."""
 

@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillcast.session import settings
 from tillcast.sources.files import exists, touch
+from tillcast.sources.scratch import held
 from tillcast.sources.tables import literal_table
 
 PartitionValue = date | int | str | None
@@ -48,12 +50,14 @@ class PartitionedTable:
     """A Parquet folder with one writer, partitioned by a date or a bucket number.
 
     Either way the number of partitions does not grow with the number of rows, so a job may hold
-    the list of the partitions it touches.
+    the list of the partitions it touches. Files are in the order of ``sorted_by``, so that a filter
+    on those columns reads only part of a partition.
     """
 
     spark: SparkSession
     path: str
     partition: str
+    sorted_by: tuple[str, ...] = ()
 
     def has_rows(self) -> bool:
         """Whether any partition has been written."""
@@ -73,11 +77,30 @@ class PartitionedTable:
         """The partitions that ``rows`` belong to."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table. A second start is refused, as it would undo every change since."""
-        if self.has_rows():
+    def is_loaded(self) -> bool:
+        """Whether the table is in use, as opposed to new or cut off during its first load."""
+        return self._is_marked("load_done") or self.has_rows() and not self.is_half_loaded()
+
+    def is_half_loaded(self) -> bool:
+        """Whether a first load has begun and not ended."""
+        return self._is_marked("load_begun") and not self._is_marked("load_done")
+
+    @contextmanager
+    def first_load(self) -> Iterator[None]:
+        """Bracket the writes that start the table, so that they can be repeated if cut off.
+
+        A second start after a complete one is refused, as it would undo every change since.
+        """
+        if self.is_loaded():
             raise FileExistsError(f"{self.path} already holds a table")
-        self.replace_partitions(rows)
+        touch(self.spark, f"{self.path}/_load_begun")
+        yield
+        touch(self.spark, f"{self.path}/_load_done")
+
+    def create(self, rows: DataFrame) -> None:
+        """A :meth:`first_load` of ``rows``."""
+        with self.first_load():
+            self.replace_partitions(rows)
 
     def replace_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the partitions that ``rows`` belong to, or just their ``subfolders``.
@@ -85,29 +108,39 @@ class PartitionedTable:
         A partition gets few files, while a large one is still split over many tasks. ``rows`` must
         not derive from what they replace; :meth:`merge` is for that.
         """
-        writer = rows.hint("rebalance", self.partition).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        rows = rows.hint("rebalance", self.partition)
+        rows = rows.sortWithinPartitions(self.partition, *subfolders, *self.sorted_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         # Opening a file takes time however little it holds, so small partitions use all cores too.
         small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
         with settings(rows.sparkSession, small_tasks):
             writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
+    def recompute(self, partitions: Iterable[date], rows: DataFrame) -> None:
+        """Make ``rows`` the content of the named partitions, even of those they have no row for."""
+        with held(rows) as rows:
+            self.replace_partitions(rows)
+            emptied = set(partitions) - set(self.partitions_of(rows))
+            for folder in (f"{self.path}/{self.partition}={value}" for value in emptied):
+                if exists(self.spark, folder):
+                    rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(folder)
+
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         change_id: int | None = None,
     ) -> None:
-        """Fold ``changes`` into the partitions they belong to.
+        """Fold ``changes`` into the partitions they belong to, by a :meth:`rewrite`.
 
-        ``combine`` reduces the stored rows and the changes, taken together, to the new rows. These
-        go to a journal before any partition is replaced, so a merge that is cut off is finished by
-        the next one and nothing is lost. Repeating the latest ``change_id``, as a restarted stream
-        does, only finishes that merge, which keeps sums from counting a change twice.
+        ``combine`` reduces the stored rows and the changes, taken together, to the new rows.
+        Repeating the latest ``change_id``, as a restarted stream does, only finishes that merge,
+        which keeps sums from counting a change twice.
         """
+        if self.is_half_loaded():
+            raise RuntimeError(f"the first load of {self.path} was cut off; run it again")
         self.finish_pending_merge()
-        change = uuid.uuid4() if change_id is None else change_id
-        if exists(self.spark, f"{self._journal}/_change_{change}"):
+        if change_id is not None and exists(self.spark, f"{self._journal}/_change_{change_id}"):
             return
         try:
             versions = changes
@@ -115,23 +148,35 @@ class PartitionedTable:
                 with settings(changes.sparkSession, {_COALESCE_CACHED: "true"}):
                     touched = self.partitions_of(changes.persist())
                 versions = changes.unionByName(self.read_partitions(touched, changes.schema))
-            merged = combine(versions)
-            merged.write.mode("overwrite").parquet(self._journal)
+            self.rewrite(combine(versions), change_id)
         finally:
             changes.unpersist()
+
+    def rewrite(self, rows: DataFrame, change_id: int | None = None) -> None:
+        """Replace partitions with ``rows`` that derive from them.
+
+        The rows go to a journal before any partition is replaced, so a rewrite that is cut off
+        loses nothing and is finished by :meth:`finish_pending_merge`.
+        """
+        rows.write.mode("overwrite").parquet(self._journal)
+        change = uuid.uuid4() if change_id is None else change_id
         touch(self.spark, f"{self._journal}/_change_{change}")
-        self._publish(self.spark.read.schema(merged.schema).parquet(self._journal))
+        self._publish(self.spark.read.schema(rows.schema).parquet(self._journal))
+        touch(self.spark, f"{self._journal}/_published")
 
     def finish_pending_merge(self) -> None:
         """Publish the journal if it is complete and has not been published yet."""
         is_complete = exists(self.spark, f"{self._journal}/_change_*")
         if is_complete and not exists(self.spark, f"{self._journal}/_published"):
             self._publish(self.spark.read.parquet(self._journal))
+            touch(self.spark, f"{self._journal}/_published")
 
     @property
     def _journal(self) -> str:
         return f"{self.path}/_journal/rows"
 
+    def _is_marked(self, event: str) -> bool:
+        return exists(self.spark, f"{self.path}/_{event}")
+
     def _publish(self, journal: DataFrame) -> None:
         self.replace_partitions(journal)
-        touch(self.spark, f"{self._journal}/_published")

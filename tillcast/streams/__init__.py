@@ -1,4 +1,4 @@
-"""Jobs that watch for new files. Each resumes from its checkpoint, losing and repeating nothing.
+"""Stream jobs. Each resumes from its checkpoint, losing and repeating nothing.
 
 Tills send receipts days late and no job here may drop a row for that, so there are no watermarks.
 A state store could then never let go of a key. Jobs that keep a table current therefore use that

@@ -5,33 +5,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.schemas import RECEIPTS
-from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.scratch import held
+from tillcast.sources.watched import Arrivals
 from tillcast.streams.history import History
 from tillcast.streams.running import Run
 
 
-def start_receipt_dedup(receipts: DataFrame, output: str, run: Run) -> StreamingQuery:
+def start_receipt_dedup(receipts: Arrivals, output: str, run: Run) -> StreamingQuery:
     """Append receipts to a Parquet folder, leaving out exact repeats of any earlier one.
 
     Rows without a receipt id cannot be recognised and all pass. The output is its own memory: a
-    repeat has the time of its original, so only that week is searched for it. Repeats within a
+    repeat has the time of its original, so only that day is searched for it. Repeats within a
     micro-batch collapse before the shuffle, so a till stuck on one receipt floods no task.
     """
-    passed = History(output, dated_by="date_time")
+    passed = _history(output)
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        identified = batch.where("receipt_id IS NOT NULL")
-        ids = identified.select("receipt_id").distinct()
-        same_id = passed.before(identified, batch_id).join(ids, "receipt_id", "semi")
-        first_copies = _unseen(identified, same_id)
-        passed.append(first_copies.union(batch.where("receipt_id IS NULL")), batch_id)
+    def append_new(batch_id: int, batch: DataFrame) -> None:
+        with held(batch) as batch:
+            identified = batch.where("receipt_id IS NOT NULL")
+            ids = identified.select("receipt_id").distinct()
+            same_id = passed.before(identified, batch_id).join(ids, "receipt_id", "semi")
+            first_copies = _unseen(identified, same_id)
+            passed.append(first_copies.union(batch.where("receipt_id IS NULL")), batch_id)
 
-    return run.start(receipts.writeStream.foreachBatch(append_new))
+    return run.for_each_batch(append_new, [receipts], [output])
 
 
 def read_passed_receipts(spark: SparkSession, output: str) -> DataFrame:
     """The receipts passed on so far."""
-    return PartitionedTable(spark, output, "week").read(RECEIPTS).select(*RECEIPTS.names)
+    return _history(output).read(spark, RECEIPTS)
+
+
+def _history(output: str) -> History:
+    return History(output, dated_by="date_time", keyed_by=("receipt_id",))
 
 
 def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:

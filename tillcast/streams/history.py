@@ -1,49 +1,86 @@
-"""What a stream has seen so far, kept in Parquet by week and micro-batch."""
+"""What a stream has seen so far, kept in Parquet on shelves, with a folder per micro-batch."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.functions.dates import week_start
-from tillcast.sources.partitioned import PartitionedTable, read_folders
+from tillcast.functions.dates import has_true_date, on_days, week_start
+from tillcast.sources.partitioned import PartitionedTable
+
+# Rows without a true date belong to no week and are spread over so many shelves instead.
+UNDATED_SHELVES = 32
+# Opening a micro-batch's folder costs about as much as reading so many rows.
+ROWS_PER_OPENING = 20_000
 
 
 @dataclass(frozen=True)
 class History:
-    """An append-only table in which rows are filed under the week of their column ``dated_by``.
+    """An append-only table in which rows that can meet lie on the same shelf.
 
-    Rows that can meet share a date, so a micro-batch looks back only into the weeks it touches,
-    however late its rows are and however long the stream has run.
+    That is the week of their column ``dated_by``, or without a true date a hash of ``keyed_by``. A
+    micro-batch looks back only into the shelves and days it touches, however late its rows are.
+    A shelf with ``max_batches`` small micro-batches is compacted when it is next looked at.
     """
 
     path: str
     dated_by: str
+    keyed_by: tuple[str, ...]
+    max_batches: int = 16
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All rows so far."""
+        return self._table(spark).read(_stored_schema(schema)).select(*schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch. A retry replaces what the failed attempt left behind."""
-        filed = rows.withColumns({"week": week_start(self.dated_by), "batch_id": F.lit(batch_id)})
-        self._table(rows).replace_partitions(filed, "batch_id")
-
-    def appended(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The stored copy of a micro-batch, which is cheaper to read than the delivery."""
-        pattern = f"week=*/batch_id={batch_id}"
-        stored = read_folders(rows.sparkSession, self.path, pattern, _stored_schema(rows))
-        return stored.select(*rows.columns)
+        filed = rows.withColumns({"shelf": self._shelf(), "batch_id": F.lit(batch_id)})
+        self._table(rows.sparkSession).replace_partitions(filed, "batch_id")
 
     def before(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """What earlier micro-batches added to the weeks that ``rows`` fall in."""
-        table = self._table(rows)
+        """What earlier micro-batches added on the days of ``rows``. Call it before appending."""
+        table, schema = self._table(rows.sparkSession), _stored_schema(rows.schema)
+        table.finish_pending_merge()
         if not table.has_rows():
-            return rows.where(F.lit(False))
-        weeks = table.partitions_of(rows.withColumn("week", week_start(self.dated_by)))
-        stored = table.read_partitions(weeks, _stored_schema(rows))
-        return stored.where(F.col("batch_id") < batch_id).select(*rows.columns)
+            return rows.limit(0)
+        touched = rows.select(self._shelf(), F.to_date(self.dated_by)).distinct().collect()
+        shelves, days = {shelf for shelf, _ in touched}, {day for _, day in touched}
+
+        def earlier(on_shelves) -> DataFrame:
+            return table.read_partitions(on_shelves, schema).where(F.col("batch_id") < batch_id)
+
+        if batch_id >= self.max_batches and (cluttered := self._cluttered(earlier(shelves))):
+            table.rewrite(earlier(cluttered).withColumn("batch_id", F.lit(batch_id - 1)))
+        return earlier(shelves).where(on_days(self.dated_by, days)).select(*rows.columns)
+
+    def _shelf(self) -> Column:
+        bucket = F.pmod(F.xxhash64(*self.keyed_by), F.lit(UNDATED_SHELVES))
+        dated = F.when(has_true_date(self.dated_by), week_start(self.dated_by).cast("string"))
+        return dated.otherwise(F.format_string("undated-%d", bucket))
+
+    def _cluttered(self, stored: DataFrame) -> list[str]:
+        """The shelves whose many folders take longer to open than their rows take to read."""
+        sizes = stored.groupBy("shelf").agg(
+            F.count_distinct("batch_id").alias("batches"), F.count("*").alias("rows")
+        )
+        cluttered = f"batches >= {self.max_batches} AND batches * {ROWS_PER_OPENING} > rows"
+        return [size.shelf for size in sizes.where(cluttered).collect()]
+
+    def _table(self, spark: SparkSession) -> PartitionedTable:
+        return _Shelves(spark, self.path, "shelf", sorted_by=(self.dated_by,))
+
+
+class _Shelves(PartitionedTable):
+    """A rewrite replaces whole shelves, with all the folders of their micro-batches."""
 
-    def _table(self, rows: DataFrame) -> PartitionedTable:
-        return PartitionedTable(rows.sparkSession, self.path, "week")
+    def _publish(self, journal: DataFrame) -> None:
+        for shelf in self.partitions_of(journal):
+            rows = journal.where(F.col("shelf") == shelf).drop("shelf").hint("rebalance")
+            writer = rows.sortWithinPartitions("batch_id", *self.sorted_by).write.mode("overwrite")
+            writer = writer.option("partitionOverwriteMode", "static").partitionBy("batch_id")
+            writer.parquet(f"{self.path}/shelf={shelf}")
 
 
-def _stored_schema(rows: DataFrame) -> StructType:
-    return StructType([*rows.schema]).add("week", "date").add("batch_id", "long")
+def _stored_schema(schema: StructType) -> StructType:
+    return StructType([*schema]).add("shelf", "string").add("batch_id", "long")

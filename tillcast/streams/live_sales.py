@@ -17,6 +17,7 @@ from tillcast.operators.report import (
 )
 from tillcast.schemas import REPORT
 from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.watched import Arrivals
 from tillcast.streams.running import Run, start_merging
 
 QUIET_MINUTES = 180
@@ -26,7 +27,7 @@ _SESSIONS = "id string, session_start timestamp_ntz, session_end timestamp_ntz,
 
 
 def start_live_report(
-    receipts: DataFrame, weather: DataFrame, path: str, run: Run, rules: MatchRules = DEFAULT_RULES
+    receipts: Arrivals, weather: DataFrame, path: str, run: Run, rules: MatchRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep the order size report current against a fixed table of weather."""
 
@@ -37,7 +38,7 @@ def start_live_report(
     def add_up(reports: DataFrame) -> DataFrame:
         return with_most_popular(reports.groupBy(*REPORT_KEY, "week").agg(*summed_size_counts()))
 
-    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, add_up, run)
+    return start_merging(receipts, path, "week", summarise, add_up, run)
 
 
 def read_live_report(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +47,7 @@ def read_live_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_sliding_sales(
-    receipts: DataFrame, path: str, run: Run, *, window_minutes: int = 60, slide_minutes: int = 15
+    receipts: Arrivals, path: str, run: Run, *, window_minutes: int = 60, slide_minutes: int = 15
 ) -> StreamingQuery:
     """Keep each country's sales per sliding window current.
 
@@ -72,7 +73,7 @@ def start_sliding_sales(
             .withColumn("week", week_start("window_start"))
         )
 
-    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, add_up, run)
+    return start_merging(receipts, path, "week", summarise, add_up, run)
 
 
 def read_sliding_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +82,7 @@ def read_sliding_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_trading_sessions(
-    receipts: DataFrame, path: str, run: Run, *, quiet_minutes: int = QUIET_MINUTES
+    receipts: Arrivals, path: str, run: Run, *, quiet_minutes: int = QUIET_MINUTES
 ) -> StreamingQuery:
     """Keep each restaurant's trading sessions current; a late receipt extends or joins them.
 
@@ -106,7 +107,7 @@ def start_trading_sessions(
     def join_up(pieces: DataFrame) -> DataFrame:
         return _joined_sessions(pieces, ["id", "week"], quiet_minutes)
 
-    return start_merging(receipts, _weekly(receipts.sparkSession, path), summarise, join_up, run)
+    return start_merging(receipts, path, "week", summarise, join_up, run)
 
 
 def read_trading_sessions(

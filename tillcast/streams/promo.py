@@ -10,6 +10,7 @@ from tillcast.operators.quality import ACCEPTED, check_report_rows
 from tillcast.schemas import NUMBERED_PROMO_FEED, PROMO_FEED, REFUSED_FEED
 from tillcast.sources.csv_files import WRITE_OPTIONS, read_written_csv
 from tillcast.sources.partitioned import read_folders
+from tillcast.sources.watched import Arrivals
 from tillcast.streams.running import Run
 
 
@@ -28,7 +29,7 @@ def start_promo_stream(
     flagged = with_promo(feed, threshold_c)
     if run_no is not None:
         flagged = flagged.withColumn("run_no", F.lit(run_no))
-    return run.start(flagged.writeStream.format("csv").options(**WRITE_OPTIONS, path=output))
+    return run.append_files(flagged, output, "csv", **WRITE_OPTIONS)
 
 
 def read_promo_output(spark: SparkSession, output: str, *, numbered: bool = False) -> DataFrame:
@@ -38,7 +39,7 @@ def read_promo_output(spark: SparkSession, output: str, *, numbered: bool = Fals
 
 
 def start_feed_quarantine(
-    feed: DataFrame,
+    feed: Arrivals,
     output: str,
     quarantine: str,
     run: Run,
@@ -51,7 +52,7 @@ def start_feed_quarantine(
     on exactly one side, once.
     """
 
-    def route(batch: DataFrame, batch_id: int) -> None:
+    def route(batch_id: int, batch: DataFrame) -> None:
         checked = check_report_rows(batch).persist()
         is_sound = F.col("status") == ACCEPTED
         try:
@@ -63,7 +64,7 @@ def start_feed_quarantine(
         finally:
             checked.unpersist()
 
-    return run.start(feed.writeStream.foreachBatch(route))
+    return run.for_each_batch(route, [feed], [output, quarantine])
 
 
 def read_checked_feed(spark: SparkSession, output: str, quarantine: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each restaurant's promotion state, ordered by trading day rather than by arrival."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,10 @@ from tillcast.functions import all_present
 from tillcast.functions.dates import week_start
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
 from tillcast.operators.promotion import with_promo
+from tillcast.sources.files import record, recorded
 from tillcast.sources.partitioned import PartitionedTable
+from tillcast.sources.scratch import held
+from tillcast.sources.watched import Arrivals
 from tillcast.streams.running import Run, start_merging
 
 _CURRENT = (
@@ -20,19 +23,25 @@ _DAYS = (
     " changed_in bigint, week date"
 )
 _DAY_STATE = ("promo_cold_drinks", "previous_date", "is_switch")
+_WEEKS = "id string, weeks array<date>, bucket int"
+
+# Unless told otherwise, a table by id gets a bucket for so many restaurants of its first delivery.
+RESTAURANTS_PER_BUCKET = 1000
+MIN_BUCKETS = 16
 
 
 def start_current_promo(
-    feed: DataFrame,
+    feed: Arrivals,
     path: str,
     run: Run,
     *,
     threshold_c: float = PROMO_THRESHOLD_C,
-    buckets: int = 16,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep one row per restaurant: its latest day, that day's flag and its last promotion day.
 
-    The table is split into ``buckets`` by id; the number must stay the same for a table's life.
+    The table is split into ``buckets`` by id, and a micro-batch rewrites those of its restaurants.
+    Their number is settled when the table is made and kept with it.
     """
 
     def latest(states: DataFrame) -> DataFrame:
@@ -49,37 +58,49 @@ def start_current_promo(
         states = with_promo(batch.where(all_present("id", "date")), threshold_c).withColumns(
             {
                 "last_promo_date": F.when(F.col("promo_cold_drinks"), F.col("date")),
-                "bucket": F.pmod(F.hash("id"), F.lit(buckets)),
+                "bucket": _bucket(batch, path, buckets),
             }
         )
         return latest(states)
 
-    return start_merging(feed, _current_table(feed.sparkSession, path), summarise, latest, run)
+    return start_merging(feed, path, "bucket", summarise, latest, run)
 
 
 def read_current_promo(spark: SparkSession, path: str) -> DataFrame:
     """Each restaurant's state as of the latest micro-batch."""
-    return _current_table(spark, path).read(_CURRENT).drop("bucket")
+    return PartitionedTable(spark, path, "bucket").read(_CURRENT).drop("bucket")
 
 
 def start_promo_switches(
-    feed: DataFrame, path: str, run: Run, *, threshold_c: float = PROMO_THRESHOLD_C
+    feed: Arrivals,
+    path: str,
+    run: Run,
+    *,
+    threshold_c: float = PROMO_THRESHOLD_C,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep one row per restaurant day that says whether the promotion is switched on that day.
 
     A late row can create, move or cancel the switch of its own day and of the next known day.
-    Only the weeks in which a stored row really changes are rewritten.
+    An index, in ``buckets`` by id, lists the weeks that each restaurant has. So a micro-batch reads
+    only the weeks of its rows and the known ones next to them, and rewrites those that change.
     """
-    table = _days_table(feed.sparkSession, path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = with_promo(batch.where(all_present("id", "date")), threshold_c)
-        changes = _changed_days(arrived, table.read(_DAYS)).withColumns(
-            {"changed_in": F.lit(batch_id).cast("bigint"), "week": week_start("date")}
-        )
-        table.merge(changes, _newest_versions, change_id=batch_id)
+    def merge(batch_id: int, batch: DataFrame) -> None:
+        table = _days_table(batch.sparkSession, path)
+        table.finish_pending_merge()
+        flagged = with_promo(batch.where(all_present("id", "date")), threshold_c)
+        days = flagged.groupBy("id", "date", week_start("date").alias("week"))
+        with (
+            held(days.agg(F.max("promo_cold_drinks").alias("promo_cold_drinks"))) as arrived,
+            held(_weeks_around(arrived, f"{path}/_weeks", buckets)) as wanted,
+        ):
+            stored = table.read_partitions(table.partitions_of(wanted), _DAYS)
+            changes = _changed_days(arrived, stored.join(wanted, ["id", "week"], "semi"))
+            filing = {"changed_in": F.lit(batch_id).cast("bigint"), "week": week_start("date")}
+            table.merge(changes.withColumns(filing), _newest_versions, change_id=batch_id)
 
-    return run.start(feed.writeStream.foreachBatch(merge))
+    return run.for_each_batch(merge, [feed], [path])
 
 
 def read_promo_switches(spark: SparkSession, path: str) -> DataFrame:
@@ -88,26 +109,66 @@ def read_promo_switches(spark: SparkSession, path: str) -> DataFrame:
     return days.where("is_switch").select("id", "date", "promo_cold_drinks", "previous_date")
 
 
-def _changed_days(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The days of the arriving restaurants that are new or differ from their stored row."""
-    history = stored.join(arrived.select("id").distinct(), "id", "semi").select(
-        "id", "date", "promo_cold_drinks", F.struct(*_DAY_STATE).alias("stored")
+def _bucket(delivery: DataFrame, path: str, buckets: int | None) -> Column:
+    """The bucket of an id in the table at ``path``. The first delivery settles how many it has."""
+    spark = delivery.sparkSession
+    if recorded(spark, path, "buckets") is None:
+        restaurants = delivery.agg(F.approx_count_distinct("id")).first()[0]
+        sized = max(restaurants // RESTAURANTS_PER_BUCKET, MIN_BUCKETS)
+        record(spark, path, "buckets", buckets or sized)
+    return F.pmod(F.hash("id"), F.lit(int(recorded(spark, path, "buckets"))))
+
+
+def _weeks_around(arrived: DataFrame, index_path: str, buckets: int | None) -> DataFrame:
+    """Enter the arriving weeks in the index, and give each with the known ones beside it."""
+
+    def united(entries: DataFrame) -> DataFrame:
+        weeks = F.sort_array(F.array_distinct(F.flatten(F.collect_list("weeks"))))
+        return entries.groupBy("id", "bucket").agg(weeks.alias("weeks"))
+
+    index = PartitionedTable(arrived.sparkSession, index_path, "bucket")
+    index.finish_pending_merge()
+    bucket = _bucket(arrived, index_path, buckets).alias("bucket")
+    arriving = arrived.groupBy("id", bucket).agg(F.collect_set("week").alias("arriving"))
+    touched = index.partitions_of(arriving)
+
+    def with_known_weeks() -> DataFrame:
+        return arriving.join(index.read_partitions(touched, _WEEKS), ["id", "bucket"], "left")
+
+    unknown = with_known_weeks().where("weeks IS NULL OR size(array_except(arriving, weeks)) > 0")
+    index.merge(unknown.selectExpr("id", "arriving AS weeks", "bucket"), united)
+    beside = "transform(array(-2, -1, 0), n -> get(weeks, int(array_position(weeks, week)) + n))"
+    return (
+        with_known_weeks()
+        .withColumn("week", F.explode("arriving"))
+        .selectExpr("id", f"explode(array_compact({beside})) AS week")
+        .distinct()
     )
+
+
+def _changed_days(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the arriving days and the known ones after them, those that differ from their stored row.
+
+    ``stored`` must have the known day before and after each arriving one.
+    """
+    state = F.struct(*_DAY_STATE)
+    history = stored.select("id", "date", "promo_cold_drinks", state.alias("stored"))
     by_day = Window.partitionBy("id").orderBy("date")
     was_on = F.lag("promo_cold_drinks", default=False).over(by_day)
     return (
-        arrived.select("id", "date", "promo_cold_drinks")
+        arrived.selectExpr("id", "date", "promo_cold_drinks", "true AS arrived")
         .unionByName(history, allowMissingColumns=True)
         .groupBy("id", "date")
-        .agg(F.max("promo_cold_drinks").alias("promo_cold_drinks"), F.max("stored").alias("stored"))
+        .agg(*(F.max(name).alias(name) for name in ("promo_cold_drinks", "stored", "arrived")))
         .withColumns(
             {
                 "previous_date": F.lag("date").over(by_day),
                 "is_switch": F.col("promo_cold_drinks") != was_on,
+                "affected": F.col("arrived") | F.lag("arrived").over(by_day),
             }
         )
-        .where(~F.col("stored").eqNullSafe(F.struct(*_DAY_STATE)))
-        .drop("stored")
+        .where(F.col("affected") & ~F.col("stored").eqNullSafe(state))
+        .select("id", "date", *_DAY_STATE)
     )
 
 
@@ -116,9 +177,5 @@ def _newest_versions(days: DataFrame) -> DataFrame:
     return days.groupBy("id", "date", "week").agg(newest).select("id", "date", "newest.*", "week")
 
 
-def _current_table(spark: SparkSession, path: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, "bucket")
-
-
 def _days_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, "week")

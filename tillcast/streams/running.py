@@ -1,26 +1,66 @@
 """Starting streams, and the sinks that append or merge micro-batches to a table."""
 
-from collections.abc import Callable
+import functools
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.sources.files import exists, record, recorded
 from tillcast.sources.partitioned import PartitionedTable
-
-Transform = Callable[[DataFrame], DataFrame]
+from tillcast.sources.watched import Arrivals, ParsedPerBatch, Transform
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a stream keeps its progress, and whether it stops once it has caught up."""
+    """Where a stream keeps its progress, and whether it stops once it has caught up.
+
+    A stream starts from where it last stopped. Its checkpoint and its outputs belong together:
+    outputs know micro-batches by their number alone, so those of another checkpoint are refused.
+    """
 
     checkpoint: str
     available_now: bool = False
     interval: str = "0 seconds"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream, from where it last stopped if it has run before."""
+    def append_files(
+        self, stream: DataFrame, output: str, file_format: str, **options
+    ) -> StreamingQuery:
+        """Append a stream's rows to a folder of files."""
+        writer = stream.writeStream.format(file_format).options(**options, path=output)
+        return self._start(stream.sparkSession, writer, [output])
+
+    def for_each_batch(
+        self, handle: Callable[..., None], inputs: Sequence[Arrivals], outputs: Sequence[str]
+    ) -> StreamingQuery:
+        """Call ``handle`` with the number of each micro-batch and the new rows of each input."""
+        sources = [
+            source if isinstance(source, ParsedPerBatch) else ParsedPerBatch(source, lambda b: b)
+            for source in inputs
+        ]
+        named = {f"input_{number}": source for number, source in enumerate(sources)}
+        packed = [source.stream.select(F.struct("*").alias(name)) for name, source in named.items()]
+        stream = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), packed)
+
+        def unpack(batch: DataFrame, batch_id: int) -> None:
+            parts = (batch.where(F.isnotnull(name)).select(f"{name}.*") for name in named)
+            handle(batch_id, *(source.parse(part) for source, part in zip(sources, parts)))
+
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(unpack), outputs)
+
+    def _start(self, spark: SparkSession, writer, outputs: Sequence[str]) -> StreamingQuery:
+        own = record(spark, self.checkpoint, "owner", uuid.uuid4().hex)
+        is_new = not exists(spark, f"{self.checkpoint}/offsets/[0-9]*")
+        for output in outputs:
+            owner = recorded(spark, output, "owner")
+            if owner != own and (owner or is_new and exists(spark, f"{output}/[^_.]*")):
+                raise ValueError(f"{output} was not written with the checkpoint {self.checkpoint}")
+        for output in outputs:
+            record(spark, output, "owner", own)
+
         writer = writer.option("checkpointLocation", self.checkpoint)
         if self.available_now:
             return writer.trigger(availableNow=True).start()
@@ -29,18 +69,16 @@ class Run:
 
 def start_landing(stream: DataFrame, output: str, run: Run) -> StreamingQuery:
     """Append a stream's rows as they are to a Parquet folder, for batch jobs to read."""
-    return run.start(stream.writeStream.format("parquet").option("path", output))
+    return run.append_files(stream, output, "parquet")
 
 
 def start_merging(
-    stream: DataFrame, table: PartitionedTable, summarise: Transform, combine: Transform, run: Run
+    stream: Arrivals, path: str, partition: str, summarise: Transform, combine: Transform, run: Run
 ) -> StreamingQuery:
-    """Reduce each micro-batch with ``summarise`` and merge it into ``table`` exactly once.
-
-    The table and the checkpoint belong together: start over with both or with neither.
-    """
+    """Reduce each micro-batch with ``summarise`` and merge it into a table exactly once."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch_id: int, batch: DataFrame) -> None:
+        table = PartitionedTable(batch.sparkSession, path, partition)
         table.merge(summarise(batch), combine, change_id=batch_id)
 
-    return run.start(stream.writeStream.foreachBatch(merge))
+    return run.for_each_batch(merge, [stream], [path])

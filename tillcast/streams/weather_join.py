@@ -8,6 +8,8 @@ from tillcast.operators.preparation import CELL_DAY, cell_position
 from tillcast.operators.promotion import with_promo
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.sources.partitioned import read_folders
+from tillcast.sources.scratch import held
+from tillcast.sources.watched import Arrivals
 from tillcast.streams.history import History
 from tillcast.streams.running import Run
 
@@ -19,8 +21,8 @@ _PAIRS = (
 
 
 def start_receipt_weather_join(
-    receipts: DataFrame,
-    weather: DataFrame,
+    receipts: Arrivals,
+    weather: Arrivals,
     output: str,
     history_path: str,
     run: Run,
@@ -31,25 +33,24 @@ def start_receipt_weather_join(
     """Append each pair of a receipt and a warm reading to ``output`` as soon as both have come.
 
     Either side may have to wait for months, so both are kept in a Parquet table at
-    ``history_path``. A micro-batch joins its own rows to the weeks it touches. Being a batch join,
+    ``history_path``. A micro-batch joins its own rows to the days it touches. Being a batch join,
     that can broadcast a small side and split a crowded cell, which a state store join cannot.
     """
-    history = History(history_path, dated_by="date")
-    # Readings are told from receipts by having a temperature.
-    sales = rules.receipts(receipts).select(*CELL_DAY, *_RECEIPT)
-    readings = rules.warm_readings(weather).select(*CELL_DAY, "avg_tmpr_c")
-    arrivals = sales.unionByName(readings, allowMissingColumns=True)
-
-    def append_pairs(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        new = history.appended(batch, batch_id)
-        old = history.before(new, batch_id)
-        pairs = _pairs(new, old.union(new)).union(_pairs(old, new))
-        placed = pairs.select(*_RECEIPT, *cell_position(rules.places), "avg_tmpr_c")
-        flagged = with_promo(placed, threshold_c)
-        flagged.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
-    return run.start(arrivals.writeStream.foreachBatch(append_pairs))
+    history = History(history_path, dated_by="date", keyed_by=CELL_DAY)
+    sales = receipts.transform(lambda rows: rules.receipts(rows).select(*CELL_DAY, *_RECEIPT))
+    warm = weather.transform(lambda rows: rules.warm_readings(rows).select(*CELL_DAY, "avg_tmpr_c"))
+
+    def append_pairs(batch_id: int, new_sales: DataFrame, new_readings: DataFrame) -> None:
+        # Readings are told from receipts by having a temperature.
+        with held(new_sales.unionByName(new_readings, allowMissingColumns=True)) as new:
+            old = history.before(new, batch_id)
+            pairs = _pairs(new, old.union(new)).union(_pairs(old, new))
+            placed = pairs.select(*_RECEIPT, *cell_position(rules.places), "avg_tmpr_c")
+            flagged = with_promo(placed, threshold_c)
+            flagged.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            history.append(new, batch_id)
+
+    return run.for_each_batch(append_pairs, [sales, warm], [output, history_path])
 
 
 def read_receipt_weather_pairs(spark: SparkSession, output: str) -> DataFrame:
