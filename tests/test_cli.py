@@ -9,10 +9,12 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import data_files, rows_of
-from tests.rows import deliver, reading, receipt, report_row
+from tests.rows import deliver, reading, receipt, report_row, write_tables
 from tillcast import cli
 from tillcast.jobs.areas import read_area_weather
+from tillcast.jobs.books import Books
 from tillcast.jobs.compaction import read_compacted
+from tillcast.jobs.upserts import read_current_receipts
 from tillcast.schemas import RECEIPTS, REPORT
 
 RECEIPTS_CSV = """\
@@ -105,6 +107,36 @@ def test_the_live_mode(spark, tmp_path, name):
     assert spark.read.parquet(f"{tmp_path}/table").count() == (4 if name == "sliding-sales" else 1)
 
 
+@pytest.mark.parametrize("name", ["promo-report", "weather-join"])
+def test_the_live_mode_takes_csv_a_year_and_thresholds(spark, tmp_path, inputs, name):
+    options = ["--csv", "--year=2021", "--above-c=5", "--threshold-c=10", "--available-now"]
+    folders = [f"--input={tmp_path}/receipts", inputs[1], f"--output={tmp_path}/table"]
+    cli.run(spark, ["live", name, *folders, *options])
+    table = spark.read.parquet(f"{tmp_path}/table")
+    assert rows_of(table, "id", "avg_tmpr_c", "promo_cold_drinks") == [("007", 12.0, True)]
+
+
+def test_load_merge_and_refresh_are_separate_commands(spark, tmp_path, inputs):
+    books = Books(spark, f"{tmp_path}/books")
+    late = tmp_path / "late.csv"
+    late.write_text("arrival_no,receipt_id,lat,lng,date_time\n1,x,10,20,2021-07-01")
+    cli.run(spark, ["load", "--books", books.folder, "--csv", *inputs, "--year=2021"])
+    cli.run(spark, ["merge", "--books", books.folder, "--csv", f"--late-receipts={late}"])
+    assert rows_of(books.report(), "id") == [("007",)]
+    cli.run(spark, ["refresh", "--books", books.folder])
+    assert rows_of(books.report(), "id") == [(None,), ("007",)]
+
+
+def test_a_table_that_a_query_keeps_takes_further_deliveries(spark, tmp_path):
+    tables = write_tables(tmp_path, {"receipts": [receipt()], "late_receipts": []})
+    kept, result = f"{tmp_path}/kept", f"--output={tmp_path}/result"
+    cli.run(spark, ["query", "receipts_upsert", "--tables", tables, result, "--keep", kept])
+    deliver(tmp_path / "late", "late_receipts", [receipt(arrival_no=1, total_cost=5.0)])
+    cli.run(spark, ["upsert", "receipts", "--kept", kept, f"--delivery={tmp_path}/late"])
+    current = read_current_receipts(spark, f"{kept}/receipts")
+    assert rows_of(current, "total_cost", "origin") == [(5.0, "updated")]
+
+
 def test_the_query_mode(spark, odd_dir, tmp_path):
     output = f"{tmp_path}/result"
     cli.run(spark, ["query", "revenue_rollup", f"--tables={odd_dir}", f"--output={output}"])

@@ -1,23 +1,42 @@
 """Jobs that keep a table: what they rewrite, what they leave alone, and running them twice."""
 
+import itertools
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, data_files, rows_of
-from tests.rows import DAY, day, file_lines, frame, listing, noon, reading, receipt, revision
+from tests.comparing import assert_same_rows, data_files, rows_of, unreadable
+from tests.rows import DAY, NAN, day, file_lines, frame, listing, noon, reading, receipt, revision
 from tillcast.jobs import upserts
 from tillcast.jobs.areas import read_area_weather, read_city, store_area_weather
+from tillcast.jobs.books import Books
 from tillcast.jobs.intake import split_receipt_lines, store_located_rows
-from tillcast.jobs.report import read_stored_report, refresh_report, store_report
-from tillcast.operators.report import order_size_report
+from tillcast.jobs.report import (
+    read_stored_report,
+    refresh_report,
+    refresh_report_weather,
+    store_report,
+)
+from tillcast.operators.report import MatchRules, order_size_report
 from tillcast.sources.partitioned import PartitionedTable
 from tillcast.sources.tables import literal_table
 
 COUNTS = "n bigint, bucket int"
 
 
+def fail_after_write(monkeypatch, number: int) -> None:
+    """End the job right after so many replacements of partitions."""
+    replace_partitions, writes = PartitionedTable.replace_partitions, itertools.count(1)
+
+    def write_and_fail(*arguments) -> None:
+        replace_partitions(*arguments)
+        if next(writes) == number:
+            raise OSError("lost the cluster")
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", write_and_fail)
+
+
 def test_a_resent_city_is_replaced_and_the_others_keep_their_files(spark, tmp_path):
     weather = frame(spark, "weather", [reading(), reading(wthr_date=day(1))])
     first = [listing(id=city, city=city) for city in ("A", "B", "007", None)]
@@ -43,12 +62,14 @@ def test_reading_a_city_opens_no_file_of_another(spark, tmp_path):
 
 def test_each_city_is_found_whatever_its_name(spark, tmp_path):
     cities = [("XA", name) for name in ("a b", "a-b", "a/b", "a, {b}*", "50%25", "港", "007", None)]
-    cities += [(None, "a b")]
+    cities += [(None, "a b"), ("/" * 90, "x" * 300), ("XA", "x" * 300), ("XA", "x" * 301)]
+    cities += [("XA", name) for name in ("a._COPYING_", "__HIVE_DEFAULT_PARTITION__", "a\x00")]
     listings = [listing(id=f"{n}", country=c[0], city=c[1]) for n, c in enumerate(cities)]
     weather = frame(spark, "weather", [reading()])
     store_area_weather(frame(spark, "restaurants", listings), weather, str(tmp_path))
     for number, city in enumerate(cities):
         assert rows_of(read_city(spark, str(tmp_path), *city), "id") == [(f"{number}",)]
+    assert set(rows_of(read_area_weather(spark, str(tmp_path)), "country", "city")) == set(cities)
     assert rows_of(read_city(spark, str(tmp_path), "XA", "elsewhere")) == []
 
 
@@ -150,3 +171,79 @@ def test_located_rows_are_stored_unchanged(spark, tmp_path):
     weather = frame(spark, "weather", [*kept, reading(lng=None)])
     store_located_rows({"weather": weather}, str(tmp_path))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/weather"), frame(spark, "weather", kept))
+
+
+def test_a_first_load_that_was_cut_off_can_be_finished(spark, tmp_path, monkeypatch):
+    receipts = frame(spark, "receipts", [receipt(), receipt(receipt_id=None)])
+    late = frame(spark, "late_receipts", [receipt(arrival_no=1, receipt_id="new")])
+    paths = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        fail_after_write(patched, number=1)
+        upserts.load_receipts(receipts, *paths)
+    upserts.load_receipts(receipts, *paths)
+    upserts.merge_late_receipts(late, *paths)
+    assert upserts.read_current_receipts(spark, paths[0]).count() == 2
+    assert spark.read.parquet(paths[1]).count() == 1
+    with pytest.raises(FileExistsError):
+        upserts.load_receipts(receipts, *paths)
+
+
+def test_revised_weather_replaces_rows_and_empties_days(spark, tmp_path):
+    receipts = frame(spark, "receipts", [receipt(date_time=noon(offset)) for offset in range(4)])
+    readings = [reading(), *(reading(wthr_date=day(offset), avg_tmpr_c=9.0) for offset in range(3))]
+    weather = frame(spark, "weather", readings)
+    revisions = [
+        revision(1, avg_tmpr_c=30.0, issued_at=noon(6)),
+        revision(2, avg_tmpr_c=31.0),
+        revision(3, wthr_date=day(1)),
+        revision(4, wthr_date=day(1), withdrawn=True, avg_tmpr_c=None),
+        revision(5, wthr_date=day(3)),
+    ]
+    revisions = frame(spark, "weather_revisions", revisions)
+    store_report(receipts, weather, str(tmp_path))
+    with unreadable(data_files(tmp_path, f"date={day(2)}")):
+        for _ in range(2):
+            refresh_report_weather(receipts, weather, revisions, str(tmp_path))
+    stored = rows_of(read_stored_report(spark, str(tmp_path)), "date", "avg_tmpr_c")
+    assert stored == [(day(0), 30.0), (day(2), 9.0), (day(3), 20.0)]
+
+
+def test_books_take_deliveries_in_any_order_and_refresh_only_touched_days(spark, tmp_path):
+    books = Books(spark, str(tmp_path))
+    loaded = [receipt(), receipt(date_time=noon(10)), receipt(receipt_id=None, date_time=noon(90))]
+    readings = [reading(wthr_date=day(offset), avg_tmpr_c=-1.0) for offset in (0, 10, 20, 30, 90)]
+    readings += [reading(lat=NAN, wthr_date=day(20))]
+    tables = frame(spark, "receipts", loaded), frame(spark, "weather", readings)
+    books.load(*tables, MatchRules(above_c=-5.0))
+
+    newer = [receipt(arrival_no=9, lat=0.0, date_time=noon(20))]
+    older = [receipt(arrival_no=2, date_time=noon(30)), receipt(arrival_no=1, receipt_id=None)]
+    untouched = data_files(tmp_path, "report/*=2022-09-*") | data_files(tmp_path, "weather/*-09-*")
+    with unreadable(untouched):
+        for delivery in (older, newer, older):
+            books.merge_receipts(frame(spark, "late_receipts", delivery))
+            books.refresh()
+        for number in (2, 1):
+            revised = revision(number, lat=NAN, wthr_date=day(20), avg_tmpr_c=-float(number))
+            books.merge_weather(frame(spark, "weather_revisions", [revised]))
+        books.refresh()
+    report = rows_of(books.report(), "date", "avg_tmpr_c", "small_orders")
+    assert report == [(day(20), -2.0, 1), (day(90), -1.0, 1)]
+    assert rows_of(books.quarantined(), "arrival_no") == [(1,)]
+
+
+def test_each_run_on_the_books_can_be_repeated_after_a_crash(spark, tmp_path, monkeypatch):
+    books = Books(spark, str(tmp_path))
+    receipts = frame(spark, "receipts", [receipt()])
+    weather = frame(spark, "weather", [reading(), reading(wthr_date=day(10))])
+    late = frame(spark, "late_receipts", [receipt(arrival_no=1, date_time=noon(10))])
+    for step, write in (
+        (lambda: books.load(receipts, weather), 3),
+        (lambda: books.merge_receipts(late), 1),
+        (books.refresh, 1),
+    ):
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="lost the cluster"):
+            fail_after_write(patched, write)
+            step()
+        step()
+    assert rows_of(books.report(), "date", "small_orders") == [(day(10), 1)]

@@ -1,22 +1,27 @@
 """The command line: ``python -m tillcast [MODE] [options]``. Without a mode it runs ``batch``."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast.functions.geohash import AREA_CHARS
 from tillcast.functions.sql import register_sql_functions
 from tillcast.functions.temperatures import PROMO_THRESHOLD_C
+from tillcast.jobs import upserts
 from tillcast.jobs.areas import run_geohash_job
+from tillcast.jobs.books import Books
 from tillcast.jobs.compaction import compact_promo_output
 from tillcast.jobs.report import run_batch_report
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.plans.catalog import all_queries
-from tillcast.schemas import RECEIPTS, REPORT_FEED, WEATHER
-from tillcast.sources.watched import watch_csv, watch_parquet
-from tillcast.streams import dedup, live_sales, promo, promo_state, weather_join
+from tillcast.schemas import LATE_RECEIPTS, RECEIPTS, REPORT_FEED, WEATHER, WEATHER_REVISIONS
+from tillcast.sources.csv_files import read_csv_by_header
+from tillcast.sources.watched import watch_csv, watch_csv_by_header, watch_parquet
+from tillcast.streams import dedup, live_sales, promo, promo_report, promo_state, weather_join
 from tillcast.streams.running import Run
 
 # The folders used when none are given, relative to the working directory.
@@ -29,6 +34,7 @@ STREAM_OUTPUT_DIR = "results/promotions"
 # The streams of the live mode, each with the rows that it watches for and what it keeps current.
 LIVE_STREAMS = {
     "report": (RECEIPTS, "The order size report, against the stored readings in --weather."),
+    "promo-report": (RECEIPTS, "Order counts and the flag, as readings arrive in --weather."),
     "sliding-sales": (RECEIPTS, "Sales per country in one-hour windows, every 15 minutes."),
     "sessions": (RECEIPTS, "Each restaurant's trading sessions."),
     "dedup": (RECEIPTS, "The receipts without exact repeats."),
@@ -38,6 +44,11 @@ LIVE_STREAMS = {
     "checked-promo": (REPORT_FEED, "Sound report rows, flagged; the rest in OUTPUT_quarantine."),
 }
 
+UPSERTS = {
+    "receipts": "Late receipts, into the table of the query receipts_upsert.",
+    "weather": "Weather revisions, into the table of the query weather_revision_upsert.",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own. Any failure ends the process with an error."""
@@ -68,9 +79,8 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count orders by size per restaurant, day and temperature, and write them as CSV."""
-    rules = MatchRules(args.year, args.places, args.above_c)
     run_batch_report(
-        spark, args.receipts, args.weather, args.output, rules, multiline=args.multiline
+        spark, args.receipts, args.weather, args.output, _rules(args), multiline=args.multiline
     )
 
 
@@ -83,15 +93,24 @@ def _promo_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current from a watched Parquet folder of receipts or of report rows."""
-    if args.name in ("report", "weather-join") and not args.weather:
+    """Keep a table current from a watched folder of receipts or of report rows."""
+    if args.name in ("report", "promo-report", "weather-join") and not args.weather:
         raise ValueError(f"{args.name} needs --weather")
     schema, _ = LIVE_STREAMS[args.name]
-    rows, output, run = watch_parquet(spark, args.input, schema), args.output, _stream_run(args)
+    watch = watch_parquet
+    if args.csv:
+        watch = watch_csv if schema == REPORT_FEED else watch_csv_by_header
+    rows, output, run = watch(spark, args.input, schema), args.output, _stream_run(args)
+    rules, hot = _rules(args), {"threshold_c": args.threshold_c}
     match args.name:
         case "report":
-            weather = spark.read.schema(WEATHER).parquet(args.weather)
-            query = live_sales.start_live_report(rows, weather, output, run)
+            weather = _read(spark, args, args.weather, WEATHER)
+            query = live_sales.start_live_report(rows, weather, output, run, rules)
+        case "promo-report":
+            weather, tallies = watch(spark, args.weather, WEATHER), _beside(output, "tallies")
+            query = promo_report.start_promo_report(
+                rows, weather, output, tallies, run, rules, **hot
+            )
         case "sliding-sales":
             query = live_sales.start_sliding_sales(rows, output, run)
         case "sessions":
@@ -99,17 +118,64 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
         case "dedup":
             query = dedup.start_receipt_dedup(rows, output, run)
         case "weather-join":
-            weather, history = watch_parquet(spark, args.weather, WEATHER), _beside(output, "seen")
-            query = weather_join.start_receipt_weather_join(rows, weather, output, history, run)
+            weather, history = watch(spark, args.weather, WEATHER), _beside(output, "seen")
+            query = weather_join.start_receipt_weather_join(
+                rows, weather, output, history, run, rules, **hot
+            )
         case "current-promo":
-            query = promo_state.start_current_promo(rows, output, run)
+            query = promo_state.start_current_promo(rows, output, run, buckets=args.buckets, **hot)
         case "promo-switches":
-            query = promo_state.start_promo_switches(rows, output, run)
+            query = promo_state.start_promo_switches(rows, output, run, buckets=args.buckets, **hot)
         case "checked-promo":
-            query = promo.start_feed_quarantine(rows, output, _beside(output, "quarantine"), run)
+            quarantine = _beside(output, "quarantine")
+            query = promo.start_feed_quarantine(rows, output, quarantine, run, **hot)
     query.awaitTermination()
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start lasting tables of receipts, weather and the report."""
+    receipts = _read(spark, args, args.receipts, RECEIPTS)
+    Books(spark, args.books).load(receipts, _read(spark, args, args.weather, WEATHER), _rules(args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge late receipts, weather revisions or both into the tables that load has started."""
+    if not (args.late_receipts or args.revisions):
+        raise ValueError("merge needs --late-receipts or --revisions")
+    books = Books(spark, args.books)
+    if args.late_receipts:
+        books.merge_receipts(_read(spark, args, args.late_receipts, LATE_RECEIPTS))
+    if args.revisions:
+        books.merge_weather(_read(spark, args, args.revisions, WEATHER_REVISIONS))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recompute the days of the lasting report that merges have touched."""
+    Books(spark, args.books).refresh()
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a further delivery into the table that one of the upsert queries has kept."""
+    if args.name == "receipts":
+        late = _read(spark, args, args.delivery, LATE_RECEIPTS)
+        upserts.merge_late_receipts(late, f"{args.kept}/receipts", f"{args.kept}/quarantine")
+    else:
+        revisions = _read(spark, args, args.delivery, WEATHER_REVISIONS)
+        upserts.merge_weather_revisions(revisions, args.kept)
+
+
+def _read(
+    spark: SparkSession, args: argparse.Namespace, path: str, schema: StructType
+) -> DataFrame:
+    if args.csv:
+        return read_csv_by_header(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _rules(args: argparse.Namespace) -> MatchRules:
+    return MatchRules(args.year, args.places, args.above_c)
+
+
 def _stream_run(args: argparse.Namespace) -> Run:
     return Run(args.checkpoint or _beside(args.output, "checkpoint"), args.available_now)
 
@@ -132,7 +198,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables and write its result as Parquet."""
-    all_queries()[args.name](spark, args.tables).write.parquet(args.output)
+    query, kept = all_queries()[args.name], {"output": args.keep} if args.keep else {}
+    if kept and "output" not in inspect.signature(query).parameters:
+        raise ValueError(f"{args.name} stores no tables to keep")
+    query(spark, args.tables, **kept).write.parquet(args.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,31 +222,49 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--receipts", default=RECEIPTS_DIR, help="CSV folder of receipts")
     batch.add_argument("--weather", default=WEATHER_DIR, help="CSV folder of readings")
     batch.add_argument("--output", default=BATCH_OUTPUT_DIR, help="folder to replace")
-    batch.add_argument("--year", type=int, default=DEFAULT_RULES.year, help="year to report")
-    batch.add_argument(
-        "--places", type=int, default=DEFAULT_RULES.places, help="decimals that positions match in"
-    )
-    batch.add_argument(
-        "--above-c", type=float, default=DEFAULT_RULES.above_c, help="keep days warmer than this"
-    )
 
     promo_stream = add_mode("streaming", _promo_stream)
     promo_stream.add_argument("--input", default=STREAM_INPUT_DIR, help="CSV folder to watch")
     promo_stream.add_argument("--output", default=STREAM_OUTPUT_DIR, help="folder to append to")
-    promo_stream.add_argument(
-        "--threshold-c", type=float, default=PROMO_THRESHOLD_C, help="flag days warmer than this"
-    )
     promo_stream.add_argument("--run-no", type=int, help="number to add to every row written")
 
     live = add_mode("live", _live)
     _add_name(live, {name: purpose for name, (_, purpose) in LIVE_STREAMS.items()})
-    live.add_argument("--input", required=True, help="Parquet folder to watch")
-    live.add_argument("--weather", help="Parquet folder of readings")
+    live.add_argument("--input", required=True, help="folder to watch")
+    live.add_argument("--weather", help="folder of readings")
     live.add_argument("--output", required=True, help="Parquet table to keep current")
+    live.add_argument("--buckets", type=int, help="parts of a new table that is kept by restaurant")
 
     for stream in (promo_stream, live):
         stream.add_argument("--checkpoint", help="folder for progress, or else OUTPUT_checkpoint")
         stream.add_argument("--available-now", action="store_true", help="stop once caught up")
+        stream.add_argument(
+            "--threshold-c", type=float, default=PROMO_THRESHOLD_C, help="flag days above this"
+        )
+
+    load, merge = add_mode("load", _load), add_mode("merge", _merge)
+    load.add_argument("--receipts", required=True, help="folder of receipts")
+    load.add_argument("--weather", required=True, help="folder of readings")
+    merge.add_argument("--late-receipts", help="folder of late and corrected receipts")
+    merge.add_argument("--revisions", help="folder of weather revisions")
+    for step in (load, merge, add_mode("refresh", _refresh)):
+        step.add_argument("--books", required=True, help="folder of the lasting tables")
+
+    upsert = add_mode("upsert", _upsert)
+    _add_name(upsert, UPSERTS)
+    upsert.add_argument("--delivery", required=True, help="folder of the rows to merge")
+    upsert.add_argument("--kept", required=True, help="the folder that the query was told to keep")
+
+    for either_format in (live, load, merge, upsert):
+        either_format.add_argument("--csv", action="store_true", help="inputs are CSV, not Parquet")
+    for matching in (batch, live, load):
+        matching.add_argument("--year", type=int, default=DEFAULT_RULES.year, help="year to report")
+        matching.add_argument(
+            "--places", type=int, default=DEFAULT_RULES.places, help="decimals of matched positions"
+        )
+        matching.add_argument(
+            "--above-c", type=float, default=DEFAULT_RULES.above_c, help="keep days above this"
+        )
 
     geohash = add_mode("geohash", _geohash)
     geohash.add_argument("--restaurants", required=True, help="CSV folder of listings")
@@ -198,6 +285,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_name(query, {name: function.__doc__ for name, function in all_queries().items()})
     query.add_argument("--tables", required=True, help="folder that holds TABLE.parquet")
     query.add_argument("--output", required=True, help="new folder for the result")
+    query.add_argument("--keep", help="folder for the tables that the query stores on its way")
     return parser
 
 

@@ -1,8 +1,12 @@
 """Writing the order size report: as a CSV folder, or as a table that is refreshed day by day."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.functions.dates import on_days
+from tillcast.operators.corrections import revised_weather
 from tillcast.operators.report import DEFAULT_RULES, MatchRules, order_size_report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
 from tillcast.sources.csv_files import read_csv_by_header, write_csv
@@ -47,12 +51,33 @@ def refresh_report(
     ``receipts`` are all those already in the stored report. The days are computed afresh rather
     than added to, so a refresh that is repeated or was cut off counts nothing twice.
     """
-    days = rules.days(late_receipts)
     together = receipts.select(*RECEIPTS.names).union(late_receipts.select(*RECEIPTS.names))
+    recompute_days(together, weather, rules.days(late_receipts), path, rules)
+
+
+def refresh_report_weather(
+    receipts: DataFrame,
+    weather: DataFrame,
+    revisions: DataFrame,
+    path: str,
+    rules: MatchRules = DEFAULT_RULES,
+) -> None:
+    """Rewrite the days that revisions of ``weather`` fall on, and no others.
+
+    Rows under a replaced or withdrawn temperature go, even if that leaves their day empty.
+    """
+    days = rules.reading_days(revisions)
+    recompute_days(receipts, revised_weather(weather, revisions), days, path, rules)
+
+
+def recompute_days(
+    receipts: DataFrame, weather: DataFrame, days: Collection[date], path: str, rules: MatchRules
+) -> None:
+    """Make ``days`` of the stored report what a full run would give, reading only those days."""
     report = order_size_report(
-        together.where(on_days("date_time", days)), weather.where(on_days("wthr_date", days)), rules
+        receipts.where(on_days("date_time", days)), weather.where(on_days("wthr_date", days)), rules
     )
-    _table(receipts.sparkSession, path).replace_partitions(report)
+    _table(receipts.sparkSession, path).recompute(days, report)
 
 
 def read_stored_report(spark: SparkSession, path: str) -> DataFrame:

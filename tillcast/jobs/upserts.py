@@ -12,15 +12,23 @@ from tillcast.operators.corrections import (
     latest_revisions,
 )
 from tillcast.schemas import CURRENT_RECEIPTS, LATE_RECEIPTS, RECEIPTS, SITE_TEMPERATURES
+from tillcast.sources.files import exists
 from tillcast.sources.partitioned import PartitionedTable
 
 
 def load_receipts(receipts: DataFrame, path: str, quarantine_path: str) -> None:
-    """Start the table of current receipts. Rows without a receipt id go to the quarantine."""
+    """Start the table of current receipts. Rows without a receipt id go to the quarantine.
+
+    A load that was cut off is finished by running it again.
+    """
+    table = _receipts_table(receipts.sparkSession, path)
+    if exists(table.spark, quarantine_path) and not table.is_half_loaded():
+        raise FileExistsError(f"{quarantine_path} is in use")
     current = first_load_receipts(receipts).withColumn("first_week", week_start("date_time"))
-    _receipts_table(receipts.sparkSession, path).create(current)
     unnumbered = receipts.withColumn("arrival_no", F.lit(None).cast("bigint"))
-    _unidentified(unnumbered).write.parquet(quarantine_path)
+    with table.first_load():
+        table.replace_partitions(current)
+        _unidentified(unnumbered).write.mode("overwrite").parquet(quarantine_path)
 
 
 def merge_late_receipts(late_receipts: DataFrame, path: str, quarantine_path: str) -> None:

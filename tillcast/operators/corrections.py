@@ -21,12 +21,12 @@ from tillcast.operators.preparation import (
     receipts_per_cell_day,
     with_cell,
 )
-from tillcast.schemas import RECEIPTS
+from tillcast.schemas import RECEIPTS, WEATHER
 
 SITE_DAY = ("lat", "lng", "wthr_date")
 
 
-def _highest(rows: DataFrame, keys: tuple[str, ...], *order: str) -> DataFrame:
+def highest_per_key(rows: DataFrame, keys: tuple[str, ...], *order: str) -> DataFrame:
     """The row of each key that is highest in ``order``, null being lowest.
 
     Spark keeps one row per key in each task before the shuffle, so a hot key does not pile up.
@@ -35,19 +35,27 @@ def _highest(rows: DataFrame, keys: tuple[str, ...], *order: str) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows whose key is not in ``others``. Null keys match nothing and so skip the shuffle."""
+    keyed = all_present(*keys)
+    unmatched = rows.where(keyed).join(others.select(*keys), list(keys), "anti")
+    return rows.where(~keyed).unionByName(unmatched)
+
+
 def first_load_receipts(receipts: DataFrame) -> DataFrame:
     """One row per receipt id: the latest, then the dearest. It has no ``arrival_no`` yet."""
     decisive = ("date_time", "total_cost", "discount", "id")
     rest = [name for name in RECEIPTS.names if name not in (*decisive, "receipt_id")]
     known = receipts.where(all_present("receipt_id")).select(*RECEIPTS.names)
-    return _highest(known, ("receipt_id",), *decisive, *rest).selectExpr(
+    return highest_per_key(known, ("receipt_id",), *decisive, *rest).selectExpr(
         "*", "bigint(NULL) AS arrival_no", "'original' AS origin"
     )
 
 
 def latest_arrivals(versions: DataFrame) -> DataFrame:
     """The version of each receipt that arrived last."""
-    return _highest(versions.where(all_present("receipt_id")), ("receipt_id",), "arrival_no")
+    identified = versions.where(all_present("receipt_id"))
+    return highest_per_key(identified, ("receipt_id",), "arrival_no")
 
 
 def first_load_site_days(weather: DataFrame) -> DataFrame:
@@ -74,7 +82,14 @@ def latest_revisions(versions: DataFrame) -> DataFrame:
     keyed = versions.where(is_on_globe() & all_present("wthr_date")).select(
         *SITE_DAY, "avg_tmpr_c", "revision_id", "issued_at", "withdrawn"
     )
-    return _highest(keyed, SITE_DAY, "issued_at", "revision_id")
+    return highest_per_key(keyed, SITE_DAY, "issued_at", "revision_id")
+
+
+def revised_weather(weather: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The readings once the latest revision of each site and day has replaced or withdrawn them."""
+    latest = highest_per_key(revisions, SITE_DAY, "issued_at", "revision_id")
+    in_force = latest.where("NOT withdrawn").select(*WEATHER.names)
+    return without_keys(weather, revisions, SITE_DAY).unionByName(in_force)
 
 
 def promo_restatements(

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.jobs.report import read_stored_report, refresh_report, store_report
+from tillcast.jobs.report import (
+    read_stored_report,
+    refresh_report,
+    refresh_report_weather,
+    store_report,
+)
 from tillcast.operators import audits, report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
 from tillcast.sources.csv_files import read_written_csv, write_csv
@@ -58,6 +63,18 @@ def report_incremental_refresh(
     return read_stored_report(spark, output)
 
 
+def report_weather_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the report, then bring in the weather revisions by rewriting only their days."""
+    output = output or scratch_folder(spark, "report")
+    receipts, weather = read_tables(spark, data_dir, "receipts", "weather")
+    store_report(receipts, weather, output)
+    revisions = read_table(spark, data_dir, "weather_revisions")
+    refresh_report_weather(receipts, weather, revisions, output)
+    return read_stored_report(spark, output)
+
+
 def report_drop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per restaurant, the receipts that reach the report and the step that loses the others."""
     return audits.report_drop_funnel(*read_tables(spark, data_dir, "receipts", "weather"))

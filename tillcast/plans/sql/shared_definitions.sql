@@ -61,6 +61,19 @@ reading_facts AS (
            abs(lat) <= 90 AND abs(lng) <= 180 AS on_globe
     FROM weather
 ),
+winning_revisions AS (
+    FROM (SELECT * REPLACE (lat::TEXT::DOUBLE AS lat, lng::TEXT::DOUBLE AS lng,
+              avg_tmpr_c::TEXT::DOUBLE AS avg_tmpr_c) FROM weather_revisions)
+    QUALIFY row_number() OVER (
+        PARTITION BY lat, lng, wthr_date ORDER BY issued_at DESC, revision_id DESC) = 1
+),
+revised_reading_facts AS (
+    SELECT avg_tmpr_c, wthr_date AS date,
+           if(isnan(lat), 0, floor(lat * 100 + 0.5) / 100) AS cell_lat,
+           if(isnan(lng), 0, floor(lng * 100 + 0.5) / 100) AS cell_lng
+    FROM (FROM weather ANTI JOIN winning_revisions USING (lat, lng, wthr_date)
+          UNION ALL BY NAME FROM winning_revisions WHERE NOT withdrawn)
+),
 usable_readings AS (
     SELECT * FROM reading_facts
     WHERE on_globe AND date IS NOT NULL AND avg_tmpr_c BETWEEN -90 AND 60
