@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import demand, revenue, sketches
+from tillcast.operators import demand, growth, revenue, sketches
 from tillcast.sources.scratch import scratch_folder
 from tillcast.sources.tables import read_table, read_tables
 
@@ -22,6 +22,16 @@ def franchise_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.franchise_monthly_share(read_table(spark, data_dir, "receipts"))
 
 
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chain's change in monthly revenue, by restaurants gained and lost, traffic and spend."""
+    return growth.like_for_like_sales(read_table(spark, data_dir, "receipts"))
+
+
+def new_restaurant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders change around a restaurant that opens, against the rest of its country."""
+    return growth.new_restaurant_impact(read_table(spark, data_dir, "receipts"))
+
+
 def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per restaurant with 7-day, 28-day and year-to-date totals."""
     return revenue.rolling_sales(read_table(spark, data_dir, "receipts"))
