@@ -91,6 +91,19 @@ def test_an_id_with_a_third_of_all_places_counts_once(spark, tmp_path):
     assert_matches_sql(density, plain_sql(directory.competitor_density), data_dir)
 
 
+def test_ids_with_a_second_place_next_door_or_far_away_count_once(spark, tmp_path):
+    rng = random.Random(5)
+    restaurants = [
+        listing(id=str(n), franchise_id=rng.choice("112"), lat=at["lat"] + shift, lng=at["lng"])
+        for n, at in enumerate(scattered(rng, 200, 0.008))
+        for shift in (0, rng.choice([1e-6, 0.004, 0.017, -5]))
+    ]
+    data_dir = write_tables(tmp_path, {**odd_tables(seed=5), "restaurants": restaurants})
+    listings = read_table(spark, data_dir, "restaurants")
+    density = neighbourhoods.competitor_density(listings, box_capacity=12)
+    assert_matches_sql(density, plain_sql(directory.competitor_density), data_dir)
+
+
 def test_pruning_boxes_gives_the_brute_force_nearest_sites(spark, crowded_dir):
     tables = read_tables(spark, crowded_dir, "restaurants", "weather")
     nearest = weather_sites.nearest_weather_sites(*tables, box_capacity=12)

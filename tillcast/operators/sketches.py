@@ -9,6 +9,7 @@ from tillcast.functions import all_present
 from tillcast.functions.dates import REPORT_YEAR, in_year, month_start
 from tillcast.functions.orders import has_valid_cost
 from tillcast.operators.preparation import CELL, cell_position, drop_unlocated, with_cell
+from tillcast.session import task_count
 
 # 2**14 registers have a standard error of 0.8%, so an error of 5% is six deviations away.
 SKETCH_LOG_REGISTERS = 14
@@ -62,7 +63,9 @@ def busiest_cells(receipts: DataFrame, min_share: float = 0.002) -> DataFrame:
     more candidates than counters, however large the input.
     """
     cells = with_cell(drop_unlocated(receipts)).select(F.struct(*CELL).alias("cell"))
-    candidates = cells.freqItems(["cell"], min_share / 2).selectExpr(
+    # The tasks' counters are merged in one place, so their number follows the cluster's size.
+    in_few_tasks = cells.coalesce(task_count(cells.sparkSession))
+    candidates = in_few_tasks.freqItems(["cell"], min_share / 2).selectExpr(
         "explode(cell_freqItems) AS candidate"
     )
     counts = (

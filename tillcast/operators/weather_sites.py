@@ -17,7 +17,7 @@ from tillcast.operators.preparation import (
     usable_readings,
 )
 from tillcast.operators.proximity import pairs_within
-from tillcast.sources.scratch import materialize, materialize_counting
+from tillcast.sources.scratch import Relay, materialize
 from tillcast.sources.tables import literal_table
 
 # A site closer than this weighs no more, so that one next door does not drown out all others.
@@ -118,17 +118,29 @@ def weather_site_plan(
         .agg(F.sum("receipt_rows").alias("receipt_rows"))
         .select(*cell_position(), "receipt_rows")
     )
+    with Relay() as bid_store, Relay() as vote_store:
+        picks = _picks(unserved, sites, radius_m, bid_store, vote_store)
+    plan = [
+        {"pick_no": number, "lat": bid.lat, "lng": bid.lng, "newly_served": -bid.minus_gain}
+        for number, bid in enumerate(picks, start=1)
+    ]
+    schema = "pick_no int, lat double, lng double, newly_served bigint"
+    return literal_table(receipts.sparkSession, plan, schema)
+
+
+def _picks(
+    unserved: DataFrame, sites: int, radius_m: int, bid_store: Relay, vote_store: Relay
+) -> list[Row]:
+    """The winning bids, best first. The stores hold only the latest pass."""
     candidates = unserved.select("lat", "lng")
     picks: list[Row] = []
     in_contention = F.lit(True)
     for _ in range(sites):
-        bids, bid_count = materialize_counting(
-            _bids(candidates, unserved, radius_m).where(in_contention)
-        )
-        if not bid_count:
+        bids = bid_store.store(_bids(candidates, unserved, radius_m).where(in_contention))
+        if bids.isEmpty():
             break
         bidders = bids.selectExpr("bid", "bid.lat AS other_lat", "bid.lng AS other_lng")
-        votes = materialize(
+        votes = vote_store.store(
             pairs_within(unserved, bidders, radius_m)
             .groupBy(*unserved.columns)
             .agg(F.min("bid").alias("bid"))
@@ -141,13 +153,7 @@ def weather_site_plan(
         is_open = ~F.col("bid").isin(*map(_as_literal, picks))
         unserved = votes.where(is_open).drop("bid")
         candidates = bids.where(is_open & in_contention).select("bid.lat", "bid.lng")
-
-    plan = [
-        {"pick_no": number, "lat": bid.lat, "lng": bid.lng, "newly_served": -bid.minus_gain}
-        for number, bid in enumerate(picks, start=1)
-    ]
-    schema = "pick_no int, lat double, lng double, newly_served bigint"
-    return literal_table(receipts.sparkSession, plan, schema)
+    return picks
 
 
 def _bids(candidates: DataFrame, unserved: DataFrame, radius_m: int) -> DataFrame:
