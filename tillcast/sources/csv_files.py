@@ -60,22 +60,33 @@ def read_csv_by_header(
     # The scan lists its files now, so the headers, listed later, cover all of them.
     lines = spark.read.text(path).selectExpr(_FILE_NAME, "value")
     headers = _headers(spark, path, schema)
-    layout = [f"{name}_at" for name in schema.names]
-    first, last, width = headers.agg(
-        F.min(F.struct(*layout)), F.max(F.struct(*layout)), F.max("width")
-    ).first()
-
     if multiline:
-        columns = text_schema(width or 1)
+        columns = text_schema(headers.agg(F.max("width")).first()[0] or 1)
         records = spark.read.options(**MULTILINE_OPTIONS, header=True).schema(columns).csv(path)
         records = records.select(F.expr(_FILE_NAME), F.array(*columns.names).alias("fields"))
-        records = records.join(headers, "file_name")
+        records = _with_header(records, headers)
     else:
-        data_lines = lines.join(headers, "file_name").where("trim(value) != '' AND value != header")
+        data_lines = _with_header(lines, headers).where("trim(value) != '' AND value != header")
         records = data_lines.withColumn("fields", fields_of("value"))
-    # Where all files agree, fixed positions let Spark skip the fields that are not used.
-    positions = first if first and first == last else layout
-    return typed_fields(records, dict(zip(schema.names, positions)), schema)
+    return typed_fields(records, {name: f"{name}_at" for name in schema.names}, schema)
+
+
+def _with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each row its file's header and layout.
+
+    The commonest header becomes a constant, which lets Spark skip the fields that are not used.
+    Only the files that differ from it, if any, are joined.
+    """
+    layouts = headers.drop("file_name")
+    commonest = layouts.groupBy(layouts.columns).count().orderBy(F.desc("count")).take(2)
+    if not commonest:
+        return rows.join(headers, "file_name")
+    usual = {name: F.lit(commonest[0][name]) for name in layouts.columns}
+    if len(commonest) == 1:
+        return rows.withColumns(usual)
+    others = materialize(headers.where(F.col("header") != usual["header"]))
+    own = {name: F.coalesce(name, value) for name, value in usual.items()}
+    return rows.join(others, "file_name", "left").withColumns(own)
 
 
 def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
