@@ -56,7 +56,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     probes = chance.choice(stored, 4000) ^ flips
     expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
     assert 0 < len(expected[0]) < 8000
-    assert np.array_equal(HammingIndex(stored, radius).within_radius(probes), expected)
+    assert HammingIndex(stored, radius).within_radius(probes) == set(zip(*expected))
 
 
 def test_quotations_are_found_whatever_their_case_and_punctuation(spark):

@@ -142,7 +142,7 @@ class PassageIndex:
             for size, fingerprints in window_simhashes(stretch, self._by_size):
                 passages, index = self._by_size[size]
                 length = size + self.rules.shingle_words - 1
-                for start, member in zip(*index.within_radius(fingerprints[:_WINDOWS_AT_ONCE])):
+                for start, member in index.within_radius(fingerprints[:_WINDOWS_AT_ONCE]):
                     if words.within_one_text(offset + start, length):
                         yield offset + start, length, passages[member]
 

@@ -1,6 +1,5 @@
 """SimHash fingerprints of sliding windows, and a multi-index search among fingerprints."""
 
-import functools
 from collections.abc import Collection, Iterator
 
 import numpy as np
@@ -50,39 +49,52 @@ class HammingIndex:
     """Finds every stored fingerprint within a radius (Norouzi, Punjani and Fleet, 2012).
 
     Fingerprints within ``radius`` bits differ by at most ``radius // 4`` in one of their four
-    16-bit blocks. Each is filed under all block values that near its own, so a search takes four
-    table lookups and misses nothing.
+    16-bit blocks. Each is filed under all block values that near its own, so four buckets hold
+    every answer. A small table per block tells how near the nearest stored block is; where those
+    four distances add up to more than the radius, the buckets need not be opened.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
+        self._nearest = [_distances_to_nearest(values) for values in _blocks(fingerprints).T]
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
-        slots = (_slots(fingerprints)[:, None] ^ flips).ravel()
-        self._members = (np.argsort(slots) // (BLOCKS * len(flips))).astype(np.int32)
-        counts = np.bincount(slots, minlength=BLOCKS * BLOCK_VALUES)
-        self._occupied = counts > 0
-        self._offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-
-    def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each near pair once, as positions in ``probes`` and in the stored fingerprints."""
-        slots = _slots(probes)
-        hits = np.flatnonzero(self._occupied.take(slots, mode="wrap"))
-        slots = slots[hits]
-        ends = self._offsets[slots + 1]
-        counts = ends - self._offsets[slots]
-        probe = np.repeat(hits // BLOCKS, counts)
-        member = self._members[np.arange(len(probe)) + np.repeat(ends - np.cumsum(counts), counts)]
+        buckets = (_buckets(fingerprints)[:, None] ^ flips).ravel()
+        self._members = (np.argsort(buckets) // (BLOCKS * len(flips))).astype(np.int32)
+        sizes = np.bincount(buckets + 1, minlength=BLOCKS * BLOCK_VALUES + 1)
+        self._offsets = np.cumsum(sizes, dtype=np.int32)
+
+    def within_radius(self, probes: np.ndarray) -> set[tuple[int, int]]:
+        """The near pairs, as positions in ``probes`` and in the stored fingerprints."""
+        blocks = zip(self._nearest, _blocks(probes).T)
+        least_distance = sum(nearest.take(values, mode="wrap") for nearest, values in blocks)
+        hopeful = np.flatnonzero(least_distance <= self._radius)
+        if not len(hopeful):
+            return set()
+        buckets = _buckets(probes[hopeful])
+        ends = self._offsets[buckets + 1]
+        sizes = ends - self._offsets[buckets]
+        probe = hopeful.repeat(BLOCKS).repeat(sizes)
+        member = self._members[np.arange(len(probe)) + (ends - sizes.cumsum()).repeat(sizes)]
         near = np.bitwise_count(probes[probe] ^ self._fingerprints[member]) <= self._radius
-        stored = len(self._fingerprints)
-        return np.divmod(np.unique(probe[near] * stored + member[near]), stored)
+        return set(zip(probe[near].tolist(), member[near].tolist()))
 
 
-def _slots(fingerprints: np.ndarray) -> np.ndarray:
-    """The four blocks of each fingerprint, as places in four tables laid end to end."""
-    blocks = fingerprints.view(np.uint16)
-    return blocks + _table_starts(len(fingerprints).bit_length())[: len(blocks)]
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, BLOCKS)
 
 
-@functools.cache
-def _table_starts(size_class: int) -> np.ndarray:
-    return np.tile(np.arange(BLOCKS) * BLOCK_VALUES, 2**size_class)
+def _buckets(fingerprints: np.ndarray) -> np.ndarray:
+    """The four blocks of each fingerprint, as places in four tables laid end to end."""
+    return (_blocks(fingerprints) + np.arange(BLOCKS) * BLOCK_VALUES).ravel()
+
+
+def _distances_to_nearest(values: np.ndarray) -> np.ndarray:
+    """For every 16-bit value, the fewest bits in which it differs from one of ``values``."""
+    distances = np.full(BLOCK_VALUES, 16, np.uint8)
+    distances[values] = 0
+    for _ in range(16):
+        # Allow for the highest bit, and rotate the numbering so that the next one is highest.
+        clear, is_set = distances.reshape(2, -1)
+        either = np.minimum(clear, is_set + 1), np.minimum(is_set, clear + 1)
+        distances = np.column_stack(either).ravel()
+    return distances
