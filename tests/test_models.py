@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tillcast.models.segments import SHARE_COLUMN, restaurant_segments
 from tillcast.models.size_classifier import order_size_predictions
 from tillcast.models.suspicion import suspicious_receipt_scores
 from tillcast.models.trading_days import trading_days
+from tillcast.models.trial_controls import promo_trial_controls
 from tillcast.operators.preparation import with_order_size
 from tillcast.sources.tables import read_table, read_tables
 
@@ -188,3 +190,27 @@ def test_four_different_mixes_give_four_segments_however_alike_or_rare(spark):
     ]
     sizes = restaurant_segments(frame(spark, "receipts", rows)).groupBy("segment").count()
     assert rows_of(sizes) == [(0, 300), (1, 1), (2, 1), (3, 1)]
+
+
+def test_trial_controls_are_almost_as_alike_as_the_best_of_all(receipts):
+    sold = receipts.where("year(date_time) = 2022 AND id IS NOT NULL").toPandas()
+    counts = pd.crosstab(sold.id, 24 * sold.date_time.dt.weekday + sold.date_time.dt.hour)
+    profiles = counts.div(np.linalg.norm(counts, axis=1), axis=0)
+    cosines = profiles @ profiles.T
+    found = promo_trial_controls(receipts, styles_searched=2).collect()
+    assert len({(row.id, row.control_id) for row in found}) == len(found) == 5 * len(counts)
+    shortfalls = []
+    for id, rank, control_id, similarity in found:
+        others = cosines[id].drop(id)
+        assert similarity == pytest.approx(others[control_id], abs=1e-9)
+        shortfalls.append(others.nlargest(rank).min() - similarity)
+    assert np.mean(shortfalls) <= 0.01 and np.quantile(shortfalls, 0.95) <= 0.03
+
+
+@pytest.mark.parametrize(("hours", "each"), [([0], 0), ([0, 0, 5], 2), ([0] * 30 + [1, 2], 5)])
+def test_trial_controls_are_all_others_if_there_are_fewer_than_five(spark, hours, each):
+    sold = [receipt(id=f"{n}", date_time=noon(hours=hour)) for n, hour in enumerate(hours)]
+    found = promo_trial_controls(frame(spark, "receipts", sold), styles_searched=1).collect()
+    assert len(found) == each * len(hours)
+    for id, _, control_id, similarity in found:
+        assert similarity == (hours[int(id)] == hours[int(control_id)])

@@ -10,6 +10,7 @@ from tillcast.models import (
     size_classifier,
     suspicion,
     temperature_response,
+    trial_controls,
 )
 from tillcast.sources.tables import read_table, read_tables
 
@@ -47,6 +48,11 @@ def promo_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo_effect.promo_causal_effect(*read_tables(spark, data_dir, "receipts", "weather"))
 
 
+def promo_trial_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant, five with a like weekly pattern, as controls for a promotion trial."""
+    return trial_controls.promo_trial_controls(read_table(spark, data_dir, "receipts"))
+
+
 def suspicious_receipt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt scored for a cost, refund, discount or hour unusual for its restaurant."""
     return suspicion.suspicious_receipt_scores(read_table(spark, data_dir, "receipts"))
