@@ -27,6 +27,7 @@ def text_function(
 ) -> Column:
     """One value per text. ``compute`` gets a segment of whole texts in UTF-8, null as empty."""
     ship_library()
+    _ask_for_small_batches()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -44,6 +45,7 @@ def map_batches(
 ) -> DataFrame:
     """Any number of rows per batch. ``compute`` yields lists of columns in the schema's order."""
     ship_library()
+    _ask_for_small_batches()
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +74,13 @@ def ship_library() -> None:
     _ship_once(SparkSession.active().sparkContext.applicationId)
 
 
+def _ask_for_small_batches() -> None:
+    """Spark's default of 64 MB costs each worker several times that. A user's setting stands."""
+    conf, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, SEGMENT_BYTES)
+
+
 @functools.cache
 def _ship_once(application_id: str) -> None:
     package = Path(__file__).parents[1]
