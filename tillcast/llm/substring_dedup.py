@@ -26,6 +26,9 @@ from tillcast.llm.workers import map_batches, segments, utf8
 from tillcast.operators.hot_keys import with_group_totals
 from tillcast.sources.scratch import held, materialize
 
+_PLACE = ("position", "n_before", "n_after")
+_ANCHOR = ("anchor_low", "anchor_high")
+
 
 def drop_repeated_passages(
     docs: DataFrame, min_words: int = 13, anchor_words: int = 6
@@ -48,11 +51,12 @@ def drop_repeated_passages(
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     shared = _shared_anchors(texts, min_words, anchor_words)
     with held(_seeds(texts, shared, anchor_words)) as seeds:
-        extended = materialize(_extended(seeds, anchor_words))
-    matches = extended.where(f"is_later AND match_end - match_start >= {min_words}").selectExpr(
-        "doc", "match_start AS start", "match_end AS end"
+        extended = materialize(_extended(seeds))
+    long_enough = f"left + {anchor_words} + right >= {min_words}"
+    matches = extended.where(f"is_later AND {long_enough}").selectExpr(
+        "doc", "position - left AS start", f"position + {anchor_words} + right AS end"
     )
-    with held(_unmatched_windows(extended, min_words)) as windows:
+    with held(_unmatched_windows(extended, min_words, anchor_words)) as windows:
         windows = with_group_totals(windows, ["words"], first_id=F.min("doc.doc_id"))
         further_matches = windows.where("doc.doc_id > first_id").select("doc", "start", "end")
         repeats = materialize(_maximal_repeats(matches.union(further_matches)))
@@ -72,7 +76,7 @@ def _shared_anchors(texts: DataFrame, min_words: int, anchor_words: int) -> Data
             with_group_totals(anchors, ["anchor"], **holders)
             .where("first_id < last_id")
             .groupBy("doc_id")
-            .agg(F.collect_set(F.struct("position", "n_before", "n_after")).alias("places"))
+            .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
         )
 
 
@@ -101,18 +105,21 @@ def _winnow(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> Iterato
 
 
 def _seeds(texts: DataFrame, shared: DataFrame, anchor_words: int) -> DataFrame:
-    """Each shared anchor in words, with those ``before`` and ``after`` it, nearest first."""
+    """Each shared anchor with the words ``before`` and ``after`` it, nearest first.
+
+    Its own words are not compared again, so it gets a hash of 128 bits, in two halves.
+    """
 
     def spelt_out(words: Column, place: Column) -> Column:
         start = place["position"] + 1
-        parts = {
-            "anchor": F.slice(words, start, anchor_words),
-            "before": F.reverse(F.slice(words, start - place["n_before"], place["n_before"])),
-            "after": F.slice(words, start + anchor_words, place["n_after"]),
-        }
+        anchor = F.slice(words, start, anchor_words)
+        before = F.reverse(F.slice(words, start - place["n_before"], place["n_before"]))
+        after = F.slice(words, start + anchor_words, place["n_after"])
         return F.struct(
-            *(place[name].alias(name) for name in ("position", "n_before", "n_after")),
-            *(F.array_join(part, " ").alias(name) for name, part in parts.items()),
+            *(place[name].alias(name) for name in _PLACE),
+            *(F.xxhash64(F.lit(half), anchor).alias(half) for half in _ANCHOR),
+            F.array_join(before, " ").alias("before"),
+            F.array_join(after, " ").alias("after"),
         )
 
     def seeds(words: Column) -> Column:
@@ -125,25 +132,21 @@ def _seeds(texts: DataFrame, shared: DataFrame, anchor_words: int) -> DataFrame:
     return joined.select("doc", F.inline(let(words_of(whole_text()), seeds)))
 
 
-def _extended(seeds: DataFrame, anchor_words: int) -> DataFrame:
-    """How far each seed agrees with the first occurrence of its anchor.
+def _extended(seeds: DataFrame) -> DataFrame:
+    """How many words to the ``left`` and ``right`` agree with the anchor's first occurrence.
 
-    Where that is not all the way, ``context`` keeps the seed's words from ``start`` on.
+    Where that is not all of them, ``unmatched`` keeps the seed's words.
     """
     occurrence = F.struct(F.col("doc.doc_id"), "before", "after")
-    before = F.reverse(F.split("before", " "))
     stops_short = F.expr("left < n_before OR right < n_after")
-    context = F.when(stops_short, F.concat_ws(" ", before, "anchor", "after"))
+    seed = F.struct("n_before", "n_after", *_ANCHOR, "before", "after")
     return (
-        with_group_totals(seeds, ["anchor"], first=F.min(occurrence))
+        with_group_totals(seeds, _ANCHOR, first=F.min(occurrence))
         .withColumns({"left": _agreeing_words("before"), "right": _agreeing_words("after")})
         .select(
-            "doc",
+            *("doc", "position", "left", "right"),
             F.expr("doc.doc_id > first.doc_id AS is_later"),
-            F.expr("position - left AS match_start"),
-            F.expr(f"position + {anchor_words} + right AS match_end"),
-            F.expr("position - n_before AS start"),
-            context.alias("context"),
+            F.when(stops_short, seed).alias("unmatched"),
         )
     )
 
@@ -156,18 +159,21 @@ def _agreeing_words(side: str) -> Column:
     return F.when(own == other, F.col(f"n_{side}")).otherwise(until_difference)
 
 
-def _unmatched_windows(extended: DataFrame, min_words: int) -> DataFrame:
+def _unmatched_windows(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The windows that reach beyond their seed's match, each with a digest of its words."""
-    offsets = F.sequence(F.lit(0), F.size("words") - min_words)
-    window = F.array_join(F.slice("words", F.col("offset") + 1, min_words), " ")
+    flanks = min_words - anchor_words
+    sides = "substring_index(before, ' ', back)", f"substring_index(after, ' ', {flanks} - back)"
     return (
-        extended.where("context IS NOT NULL")
-        .withColumn("words", words_of(F.col("context")))
-        .withColumn("offset", F.explode(offsets))
-        .withColumn("start", F.expr("start + offset"))
-        .withColumn("end", F.col("start") + min_words)
-        .where("start < match_start OR end > match_end")
-        .select("doc", "start", "end", digest(window).alias("words"))
+        extended.where("unmatched IS NOT NULL")
+        .select("*", "unmatched.*")
+        .withColumn("back", F.expr(f"explode(sequence({flanks} - n_after, n_before))"))
+        .where(f"back > left OR {flanks} - back > right")
+        .select(
+            "doc",
+            F.expr("position - back AS start"),
+            F.expr(f"position - back + {min_words} AS end"),
+            digest(F.concat_ws("\n", *_ANCHOR, *map(F.expr, sides))).alias("words"),
+        )
     )
 
 
