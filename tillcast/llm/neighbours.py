@@ -17,10 +17,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.centroids import CentroidGraph, balanced_centroids, in_chunks, squared_distances
+from tillcast.llm.centroids import CentroidGraph, balanced_centroids, in_chunks
 from tillcast.llm.workers import map_batches, ship_library
 from tillcast.sources.scratch import held, materialize
 
@@ -37,8 +37,8 @@ class IndexRules:
     - ``max_lists``: the bound on the centroids, which are broadcast. Below it there are as many
       as the square root of the number of vectors, if that leaves each ``min_list_rows``.
     - ``sample_per_list``: the centroids are fitted on so many vectors for each.
-    - ``max_replicas``, ``boundary_ratio``: a vector is posted to up to so many lists, those whose
-      centroid is within that ratio of its nearest one's distance.
+    - ``boundary_share``, ``max_replicas``: about this share of the vectors, those whose second
+      centroid is hardly farther than their first, are posted to more lists than one, up to so many.
     - ``calibration_queries``, ``target_recall``: the search ratio is the smallest with which so
       many sampled vectors reach that share of their true neighbours.
     """
@@ -46,8 +46,8 @@ class IndexRules:
     max_lists: int = 2048
     min_list_rows: int = 32
     sample_per_list: int = 48
+    boundary_share: float = 0.3
     max_replicas: int = 4
-    boundary_ratio: float = 1.1
     calibration_queries: int = 200
     target_recall: float = 0.98
 
@@ -105,13 +105,15 @@ def build_index(vectors: DataFrame, k: int, rules: IndexRules = IndexRules()) ->
         return None
     lists = max(min(math.isqrt(count), count // rules.min_list_rows, rules.max_lists), 1)
     sample = _sample(vectors, count, lists * rules.sample_per_list, seed=1).toArrow()
-    graph = CentroidGraph(balanced_centroids(_matrix(sample["embedding"]), lists))
+    points = _matrix(sample["embedding"])
+    graph = CentroidGraph(balanced_centroids(points, lists))
+    boundary_ratio = _boundary_ratio(graph, points, rules.boundary_share)
     shared_graph = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def post(batch: pa.RecordBatch) -> Iterator[tuple]:
         width = max(_BEAM_WIDTH, rules.max_replicas)
         found, distances = shared_graph.value.nearest(_matrix(batch["embedding"]), width)
-        near = distances[:, : rules.max_replicas] <= rules.boundary_ratio * distances[:, :1]
+        near = distances[:, : rules.max_replicas] <= boundary_ratio * distances[:, :1]
         rows, replicas = near.nonzero()
         yield found[rows, replicas], *batch.take(rows).columns, replicas == 0
 
@@ -161,6 +163,13 @@ def _sample(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
     return vectors.where(luck < (2 * size + 100) / count).orderBy(luck).limit(size)
 
 
+def _boundary_ratio(graph: CentroidGraph, sample: np.ndarray, share: float) -> float:
+    """The second centroid's distance over the first's, which ``share`` of a sample keeps."""
+    _, distances = graph.nearest(sample, _BEAM_WIDTH)
+    distances = distances[distances[:, 0] > 0, :2]
+    return float(np.quantile(distances[:, -1] / distances[:, 0], share)) if len(distances) else 1.0
+
+
 def _base_distance(distances: np.ndarray, own_rows: np.ndarray, k: int) -> np.ndarray:
     """What the ratio applies to: how far out the lists first hold ``k`` vectors besides the query.
 
@@ -201,23 +210,20 @@ def _nearest_in_lists(postings: DataFrame, probes: DataFrame, k: int) -> DataFra
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         return _nearest_in_block(queries, vectors, k)
 
-    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
-        blocks = F.ceil(F.count("*") / ROWS_PER_BLOCK).alias(f"{name}s")
-        return rows.groupBy("list_id").agg(blocks)
+    def blocks_in_list(rows: DataFrame) -> Column:
+        sizes = rows.groupBy("list_id").count().collect()  # one row per list
+        blocks = ", ".join(f"{list_id}, {math.ceil(n / ROWS_PER_BLOCK)}" for list_id, n in sizes)
+        return F.expr(f"try_element_at(CAST(map({blocks}) AS map<int, bigint>), list_id)")
 
     def tiled(rows: DataFrame, own: str, other: str):
         return (
-            rows.join(F.broadcast(blocks), "list_id")  # one row per list
-            .withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("query_blocks", "vector_blocks")
-            .groupBy("list_id", "query_block", "vector_block")
+            rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
+            .groupBy("list_id", *blocks)
         )
 
     ship_library()
-    blocks = materialize(
-        blocks_of(probes, "query_block").join(blocks_of(postings, "vector_block"), "list_id")
-    )
+    blocks = {"query_block": blocks_in_list(probes), "vector_block": blocks_in_list(postings)}
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         tiled(probes, "query_block", "vector_block")
