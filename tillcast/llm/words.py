@@ -55,13 +55,11 @@ class Words:
         return mixed(runs)
 
     def _word_hashes(self) -> np.ndarray:
+        """Per word, the sum of a hash of each eight bytes and their distance from its end."""
         eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
-        position, unread = self._starts, self._ends - self._starts
-        hashes = unread.astype(np.uint64) * _GOLDEN
-        words = np.arange(len(hashes))
-        while len(words):
-            piece = eight_bytes_at[position] & _LOW_BYTES[np.minimum(unread, 8)]
-            hashes[words] = mixed(hashes[words] ^ piece)
-            longer = np.flatnonzero(unread > 8)
-            words, position, unread = words[longer], position[longer] + 8, unread[longer] - 8
-        return hashes
+        pieces = (self._ends - self._starts + 7) >> 3
+        first_piece = np.cumsum(pieces) - pieces
+        positions = (self._starts - 8 * first_piece).repeat(pieces) + 8 * np.arange(pieces.sum())
+        unread = self._ends.repeat(pieces) - positions
+        values = eight_bytes_at[positions] & _LOW_BYTES.take(unread, mode="clip")
+        return np.add.reduceat(mixed(values + unread.view(np.uint64) * _GOLDEN), first_piece)

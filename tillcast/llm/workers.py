@@ -22,9 +22,7 @@ from tillcast.sources.scratch import scratch_folder
 SEGMENT_BYTES = 2**21
 
 
-def text_function(
-    compute: Callable[[list[bytes]], Sequence | pa.Array], result_type: str
-) -> Column:
+def text_function(compute: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
     """One value per text. ``compute`` gets a segment of whole texts in UTF-8, null as empty."""
     ship_library()
     _ask_for_small_batches()
