@@ -15,7 +15,12 @@ from tests.llm.corpus import (
     table,
 )
 from tillcast.llm import queries
-from tillcast.llm.quality import drop_low_quality, fit_quality_model, text_statistics
+from tillcast.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    statistics_for_fitting,
+    text_statistics,
+)
 
 
 def labels(spark, rows):
@@ -61,6 +66,15 @@ def test_scores_are_those_of_the_textbook_formula(spark, model):
     assert scores == pytest.approx(np.exp(logs[1] - np.logaddexp(*logs)), rel=1e-6, abs=0)
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_measuring_only_labelled_documents_gives_the_same_model(spark, model, max_broadcast_ids):
+    known = labels(spark, LABELS)
+    examples = statistics_for_fitting(documents(spark, ROWS), known, max_broadcast_ids)
+    assert examples.count() == len(LABELS if max_broadcast_ids else ROWS)
+    fitted = fit_quality_model(examples, known, 0.1, 0.2)
+    assert np.allclose(fitted.good.whitening, model.good.whitening)
+
+
 def test_unlabelled_junk_goes_and_clean_text_stays(spark, model):
     kept = drop_low_quality(documents(spark, ROWS[180:]), model)
     assert sorted(counted(kept)) == [row for row in ROWS[180:] if row[0] % 3]

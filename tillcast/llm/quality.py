@@ -48,6 +48,18 @@ def text_statistics() -> Column:
     return text_function(lambda texts: [_statistics(text) for text in texts], "array<double>")
 
 
+def statistics_for_fitting(
+    docs: DataFrame, labels: DataFrame, max_broadcast_ids: int = 1_000_000
+) -> DataFrame:
+    """``doc_id`` and ``statistics`` of at least the labelled documents. No text is shuffled.
+
+    With up to ``max_broadcast_ids`` labels only their documents are measured, and otherwise all.
+    """
+    if labels.count() <= max_broadcast_ids:
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "semi")
+    return docs.select("doc_id", text_statistics().alias("statistics"))
+
+
 def is_held_out(folds: int = 5) -> Column:
     """Whether ``doc_id`` falls in the fold kept for evaluation. A null id does not."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
