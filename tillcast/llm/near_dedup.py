@@ -13,7 +13,7 @@ from tillcast.llm.spanning import merge_within_shares
 from tillcast.llm.workers import text_function
 from tillcast.operators.components import with_component
 from tillcast.operators.hot_keys import lookup_join, with_group_totals
-from tillcast.sources.scratch import materialize
+from tillcast.sources.scratch import materialize, materialize_counting
 
 # The seed of Spark's xxhash64, so that SQL gives the same hash for a shingle.
 SEED = 42
@@ -51,15 +51,20 @@ def drop_near_duplicates(
 
     That holds even where ids or whole rows repeat, or no row of a group has an id.
     """
-    doc = spare_name(docs, "doc")
-    kept = materialize(
+    kept, repeated = materialize_counting(
         _groups(docs, shingle_words, max_distance)
         .where("doc.doc_id <=> component_id")
+        .groupBy("component", "doc")
+        .count()
         .groupBy("component")
-        .agg(F.min("doc").alias(doc))
+        .agg(F.min("doc").alias("doc"), F.max("count").alias("rows")),
+        "rows > 1",
     )
-    distinct = docs.withColumn(doc, document_key()).dropDuplicates([doc])
-    return distinct.join(kept, doc, "semi").drop(doc)
+    doc = spare_name(docs, "doc")
+    keys = kept.select(F.col("doc").alias(doc)).hint("shuffle_hash")
+    staying = docs.withColumn(doc, document_key()).join(keys, doc, "semi")
+    # Telling identical rows apart takes a sort of the texts, so it is done only if there are any.
+    return (staying.dropDuplicates([doc]) if repeated else staying).drop(doc)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
