@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     table,
 )
 from tillcast.llm import queries
-from tillcast.llm.bpe import Codec, Vocabulary, with_decoded, with_token_ids
+from tillcast.llm.bpe import Codec, Vocabulary, with_decoded, with_round_trip, with_token_ids
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cs", "Cn"])
@@ -72,6 +72,12 @@ def test_odd_rows_round_trip(spark, vocabulary):
     assert counted(result, "doc_id", "decoded") == Counter((i, (t or "").encode()) for i, t in rows)
 
 
+def test_one_pass_gives_what_two_give(spark, vocabulary):
+    docs = documents(spark, enumerate([*ODD_TEXTS, prose(1, 500)]))
+    in_two = with_decoded(with_token_ids(docs, vocabulary), vocabulary)
+    assert counted(with_round_trip(docs, vocabulary)) == counted(in_two)
+
+
 def test_ids_that_cannot_be_decoded_give_null(spark):
     rows = [(1, None), (2, [104, None]), (3, [104, 999]), (4, [-1]), (5, []), (6, [104, 105])]
     result = with_decoded(table(spark, rows, "n int, token_ids array<int>"), Vocabulary(BYTES))

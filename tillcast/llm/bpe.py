@@ -3,6 +3,9 @@
 A task splits its texts into pieces and encodes each distinct piece once. Pieces of similar length
 form the rows of a padded matrix. In each step every row merges its leftmost pair of lowest rank and
 closes the gap, and rows that have nothing left to merge leave the matrix.
+
+What counts as a letter or a number follows the Unicode version of the ``regex`` package, which may
+know characters that are newer than tiktoken's.
 """
 
 import base64
@@ -20,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.llm.documents import with_fields
 from tillcast.llm.workers import segments, ship_library, text_function
 
 # The split pattern published with GPT-2, which goes with its rank files.
@@ -76,6 +80,18 @@ def with_decoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`with_token_ids` and :func:`with_decoded` in one, which takes half as many workers."""
+    codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+
+    def there_and_back(texts: list[bytes]) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["token_ids", "decoded"])
+
+    both = text_function(there_and_back, "struct<token_ids: array<int>, decoded: binary>")
+    return with_fields(docs, both)
+
+
 @dataclass
 class Codec:
     """Encodes and decodes in a task. Each worker builds the tables when it first needs them."""
