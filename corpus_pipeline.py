@@ -1,16 +1,15 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before has kept. All but the last return the columns that they were given. Any value
-may be null, any row may repeat, and no rows give no rows; the operators in ``tillcast.llm`` state
-what each such case gives.
+that the stage before has kept. All but the last return the columns that they were given, whatever
+their names. Texts of any length are taken whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import quality
-from tillcast.llm.bpe import with_decoded, with_token_ids
+from tillcast.llm.bpe import with_round_trip
 from tillcast.llm.decontamination import drop_contaminated
 from tillcast.llm.documents import whole_text
 from tillcast.llm.line_dedup import without_repeated_lines
@@ -21,31 +20,45 @@ from tillcast.sources.scratch import Relay, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, once fitted on the labels that are not held out."""
+    """Drop what the quality classifier rejects, once fitted on the labels that are not held out.
+
+    A null text is scored as the empty one, and equal texts fare alike. Without labels all stay.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~quality.is_held_out())
-    measured = docs.select("doc_id", quality.text_statistics().alias("statistics"))
+    measured = quality.statistics_for_fitting(docs, labels)
     return quality.drop_low_quality(docs, quality.fit_quality_model(measured, labels))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the long lines that many documents share, and count the characters anew."""
+    """Take out the long lines that many documents share, and count the characters anew.
+
+    Every row stays. A null text comes back empty, and a repeated row counts as one document.
+    """
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of near SimHash fingerprints.
+
+    Null and empty texts are copies of each other, and of a repeated row one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the benchmark."""
+    """Drop the documents that quote an item of the benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to exactly its text."""
-    vocabulary = standard_vocabulary()
-    return with_decoded(with_token_ids(docs, vocabulary), vocabulary).select(
+    """Each document's token ids, and whether they decode to exactly its text.
+
+    Null and empty texts have no tokens. Repeated rows are each returned.
+    """
+    return with_round_trip(docs, standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
