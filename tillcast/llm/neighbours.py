@@ -105,9 +105,10 @@ def build_index(vectors: DataFrame, k: int, rules: IndexRules = IndexRules()) ->
         return None
     lists = max(min(math.isqrt(count), count // rules.min_list_rows, rules.max_lists), 1)
     sample = _sample(vectors, count, lists * rules.sample_per_list, seed=1).toArrow()
-    points = _matrix(sample["embedding"])
-    graph = CentroidGraph(balanced_centroids(points, lists))
-    boundary_ratio = _boundary_ratio(graph, points, rules.boundary_share)
+    graph = CentroidGraph(balanced_centroids(_matrix(sample["embedding"]), lists))
+    # Centroids lie too near the vectors they were fitted on, so the ratios come from others.
+    queries = materialize(_sample(vectors, count, rules.calibration_queries, seed=2))
+    boundary_ratio = _boundary_ratio(graph, queries, rules.boundary_share)
     shared_graph = vectors.sparkSession.sparkContext.broadcast(graph)
 
     def post(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -123,8 +124,7 @@ def build_index(vectors: DataFrame, k: int, rules: IndexRules = IndexRules()) ->
     for list_id, rows in homes.groupBy("list_id").count().collect():
         own_rows[list_id] = rows
     index = VectorIndex(postings.drop("is_own"), shared_graph, own_rows, k, ratio=1.0)
-    with held(_sample(vectors, count, rules.calibration_queries, seed=2)) as queries:
-        return replace(index, ratio=_ratio_for_recall(index, vectors, queries, rules.target_recall))
+    return replace(index, ratio=_ratio_for_recall(index, vectors, queries, rules.target_recall))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -163,9 +163,9 @@ def _sample(vectors: DataFrame, count: int, size: int, seed: int) -> DataFrame:
     return vectors.where(luck < (2 * size + 100) / count).orderBy(luck).limit(size)
 
 
-def _boundary_ratio(graph: CentroidGraph, sample: np.ndarray, share: float) -> float:
+def _boundary_ratio(graph: CentroidGraph, sample: DataFrame, share: float) -> float:
     """The second centroid's distance over the first's, which ``share`` of a sample keeps."""
-    _, distances = graph.nearest(sample, _BEAM_WIDTH)
+    _, distances = graph.nearest(_matrix(sample.toArrow()["embedding"]), _BEAM_WIDTH)
     distances = distances[distances[:, 0] > 0, :2]
     return float(np.quantile(distances[:, -1] / distances[:, 0], share)) if len(distances) else 1.0
 
