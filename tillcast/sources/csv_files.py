@@ -1,13 +1,14 @@
 """CSV folders: comma-separated, quoted with ``"``, inner quotes doubled."""
 
 import itertools
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.functions.fields import fields_of, typed_columns_sql
-from tillcast.sources.csv_lines import header_layout
+from tillcast.sources.csv_lines import with_layout
 from tillcast.sources.scratch import materialize
 
 # For files whose quoted text may hold line breaks. Spark's parser sets memory aside for maxColumns
@@ -59,56 +60,73 @@ def read_csv_by_header(
     """
     # The scan lists its files now, so the headers, listed later, cover all of them.
     lines = spark.read.text(path).selectExpr(_FILE_NAME, "value")
-    headers = _headers(spark, path, schema)
+    headers = _Headers.read(spark, path, schema)
     if multiline:
-        columns = text_schema(headers.agg(F.max("width")).first()[0] or 1)
+        columns = text_schema(headers.width)
         records = spark.read.options(**MULTILINE_OPTIONS, header=True).schema(columns).csv(path)
-        records = records.select(F.expr(_FILE_NAME), F.array(*columns.names).alias("fields"))
-        records = _with_header(records, headers)
+        fields = f"array({', '.join(columns.names)}) AS fields"
+        records = headers.add_to(records.selectExpr(_FILE_NAME, fields))
     else:
-        data_lines = _with_header(lines, headers).where("trim(value) != '' AND value != header")
+        data_lines = headers.add_to(lines).where("trim(value) != '' AND value != header")
         records = data_lines.withColumn("fields", fields_of("value"))
     return typed_fields(records, {name: f"{name}_at" for name in schema.names}, schema)
 
 
-def _with_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each row its file's header and layout.
-
-    The commonest header becomes a constant, which lets Spark skip the fields that are not used.
-    Only the files that differ from it, if any, are joined.
-    """
-    layouts = headers.drop("file_name")
-    commonest = layouts.groupBy(layouts.columns).count().orderBy(F.desc("count")).take(2)
-    if not commonest:
-        return rows.join(headers, "file_name")
-    usual = {name: F.lit(commonest[0][name]) for name in layouts.columns}
-    if len(commonest) == 1:
-        return rows.withColumns(usual)
-    others = materialize(headers.where(F.col("header") != usual["header"]))
-    own = {name: F.coalesce(name, value) for name, value in usual.items()}
-    return rows.join(others, "file_name", "left").withColumns(own)
-
-
-def _headers(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table of each file's ``header`` and its layout. Tasks read no further than that."""
+@dataclass(frozen=True)
+class _Headers:
+    """The ``header`` and layout ``by_file``, the one ``shared`` by all if any, and the widest."""
+
+    by_file: DataFrame
+    shared: Row | None
+    width: int
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, schema: StructType) -> "_Headers":
+        """Read no further than each header, and account for every listed file."""
+
+        def header_of_file(lines):
+            for first in itertools.islice(lines, 1):
+                in_order = itertools.chain([first], lines)
+                yield next((line for line in in_order if line.header.strip(" ")), first)
+
+        listed = _one_task_per_file(spark).read.text(path).selectExpr(_FILE_NAME, "value AS header")
+        found = spark.createDataFrame(listed.rdd.mapPartitions(header_of_file), listed.schema)
+        by_file = with_layout(found, "header", schema)
+
+        layout = f"struct({', '.join(by_file.columns[1:])})"
+        totals = by_file.selectExpr("count(*)", "max(width)", f"min({layout})", f"max({layout})")
+        files, width, first, last = totals.first()
+        if files < len(listed.inputFiles()):
+            filled = spark.read.format("binaryFile").load(path).where("length > 0")
+            for file in filled.selectExpr(_FILE_NAME).join(found, "file_name", "anti").take(1):
+                raise ValueError(f"no header could be read from {file.file_name}")
+        return cls(by_file, first if first == last else None, width or 1)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Give each row its file's header and layout.
+
+        The commonest header becomes a constant, which lets Spark skip the fields that are not
+        used. Only the files that differ from it, if any, are joined.
+        """
+        layouts = self.by_file.drop("file_name")
+        by_use = layouts.groupBy(layouts.columns).count().orderBy(F.desc("count"))
+        commonest = self.shared or by_use.first()
+        if commonest is None:
+            return rows.join(self.by_file, "file_name")
+        usual = {name: F.lit(commonest[name]) for name in layouts.columns}
+        if self.shared:
+            return rows.withColumns(usual)
+        others = materialize(self.by_file.where(F.col("header") != usual["header"]))
+        own = {name: F.coalesce(name, value) for name, value in usual.items()}
+        return rows.join(others, "file_name", "left").withColumns(own)
+
+
+def _one_task_per_file(spark: SparkSession) -> SparkSession:
     side = spark.newSession()
     file_systems = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
     for key, value in (file_systems | _ONE_TASK_PER_FILE).items():
         side.conf.set(key, value)
-
-    def header_of_file(lines):
-        for first in itertools.islice(lines, 1):
-            filled = (line for line in itertools.chain([first], lines) if line.header.strip(" "))
-            yield next(filled, first)
-
-    listed = side.read.text(path).selectExpr(_FILE_NAME, "value AS header")
-    found = spark.createDataFrame(listed.rdd.mapPartitions(header_of_file), listed.schema)
-    headers = materialize(found.select("*", *header_layout("header", schema)))
-    if headers.count() < len(listed.inputFiles()):
-        filled = spark.read.format("binaryFile").load(path).where("length > 0")
-        for file in filled.selectExpr(_FILE_NAME).join(headers, "file_name", "anti").take(1):
-            raise ValueError(f"no header could be read from {file.file_name}")
-    return headers
+    return side
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

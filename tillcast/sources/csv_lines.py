@@ -4,7 +4,7 @@ Line 1 of each file is its header. Lines are parsed where they lie: a file is ne
 one task, so its size does not matter.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,11 +13,11 @@ from tillcast.sources.scratch import materialize
 from tillcast.sources.tables import over_all_cores
 
 
-def header_layout(header: str, schema: StructType) -> list[Column]:
-    """A header's ``width``, and for each column of ``schema`` its position ``NAME_at``, or -1."""
-    names = header_names(header)
-    positions = {name: (F.array_position(names, name) - 1).cast("int") for name in schema.names}
-    return [F.size(names).alias("width"), *(at.alias(f"{n}_at") for n, at in positions.items())]
+def with_layout(headers: DataFrame, text: str, schema: StructType) -> DataFrame:
+    """Add a header's ``width``, and for each column of ``schema`` its place ``NAME_at``, or -1."""
+    places = (f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in schema.names)
+    named = headers.withColumn("names", header_names(text))
+    return named.selectExpr(*headers.columns, "size(names) AS width", *places)
 
 
 def parse_lines(lines: DataFrame, schema: StructType, is_header: str = "line_no = 1") -> DataFrame:
@@ -26,9 +26,9 @@ def parse_lines(lines: DataFrame, schema: StructType, is_header: str = "line_no
     Adds the columns of ``schema``, the struct ``raw`` with the text they were read from, and
     ``field_surplus``, the number of fields the line has beyond its header's.
     """
-    layouts = lines.where(is_header).select("file_name", *header_layout("line_text", schema))
+    first_lines = lines.where(is_header).select("file_name", "line_text")
     # Stored, so that the join knows how few the headers are and need not shuffle the lines.
-    headers = materialize(layouts)
+    headers = materialize(with_layout(first_lines, "line_text", schema).drop("line_text"))
     data_lines = over_all_cores(lines).where(f"NOT ({is_header}) AND trim(line_text) != ''")
     raw = ", ".join(f"nullif(get(fields, {name}_at), '') AS {name}" for name in schema.names)
     return (
