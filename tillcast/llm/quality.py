@@ -9,7 +9,6 @@ import math
 import unicodedata
 import zlib
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.workers import map_batches, ship_library, text_function
+from tillcast.llm.workers import ship_library, text_function
 
 STATISTICS = (
     "words",
@@ -149,20 +148,13 @@ def drop_low_quality(
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
     """Per class, the sum of the outer products of (1, statistics): count, sums and products."""
-    width = len(STATISTICS) + 1
-
-    def batch_moments(batch: pa.RecordBatch) -> Iterator[tuple]:
-        points = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        points = np.column_stack([np.ones(len(points)), points])
-        classes = [points[batch["quality"].to_numpy() == label] for label in (0, 1)]
-        values = np.ravel([members.T @ members for members in classes])
-        yield np.arange(len(values)), values
-
-    parts = map_batches(examples.drop("doc_id"), batch_moments, "cell int, value double")
-    moments = np.zeros(2 * width * width)
-    for cell, value in parts.groupBy("cell").sum("value").collect():
-        moments[cell] = value
-    return moments.reshape(2, width, width)
+    terms = ["1D", *(f"statistics[{position}]" for position in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(terms))
+    sums = ", ".join(f"sum({terms[row]} * {terms[column]})" for row, column in zip(rows, columns))
+    moments = np.zeros((2, len(terms), len(terms)))
+    for label, values in examples.groupBy("quality").agg(F.expr(f"array({sums})")).collect():
+        moments[int(label), rows, columns] = moments[int(label), columns, rows] = values
+    return moments
 
 
 def _statistics(encoded: bytes) -> list[float]:
