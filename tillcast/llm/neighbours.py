@@ -26,6 +26,8 @@ from tillcast.sources.scratch import held, materialize
 
 _POSTING = "list_id int, vec_id long, embedding array<double>"
 _BEAM_WIDTH = 16
+# A query reads at least so many lists; right next to a centroid the ratio would leave it just one.
+MIN_LISTS = 8
 # A task compares about so many queries with so many vectors at a time, however full a list is.
 ROWS_PER_BLOCK = 4096
 
@@ -73,6 +75,7 @@ class VectorIndex:
                 while len(rows):
                     lists, distances = graph.value.nearest(vectors[rows], width)
                     chosen = distances <= ratio * _base_distance(distances, own_rows[lists], k)
+                    chosen[:, :MIN_LISTS] = True
                     # Where even the farthest centroid found is chosen, a wider beam may find more.
                     unsure = chosen[:, -1] & (width < len(own_rows))
                     chosen[unsure] = False
