@@ -82,6 +82,20 @@ def test_an_edited_quotation_is_verified_by_its_exact_similarity(spark):
     assert leaks_of(spark, texts, [(1, " ".join(words))]) == [((1, 0, 60, 55 / 57),), ()]
 
 
+@pytest.mark.parametrize(("length", "least"), [(49, 0.8), (59, 0.8), (20, 0.5)])
+def test_a_quotation_is_found_whichever_word_is_changed(spark, length, least):
+    items = [(i, prose(i, length)) for i in range(4)]
+    texts, expected = [], []
+    for item_id, item in items:
+        words, shingles = item.split(), length - 4
+        for place in range(length):
+            # The misquotations are made up for the test.
+            texts.append(" ".join([*words[:place], "changed", *words[place + 1 :]]))
+            lost = min(place + 1, length - place, 5)
+            expected.append(((item_id, 0, length, (shingles - lost) / (shingles + lost)),))
+    assert leaks_of(spark, texts, items, LeakRules(min_similarity=least)) == expected
+
+
 def test_a_prompt_that_items_share_is_no_leak(spark):
     prompt = prose(1, 56)
     items = [(i, f"{prompt} {prose(100 + i, 3)}") for i in range(30)]

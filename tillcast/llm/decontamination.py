@@ -1,7 +1,7 @@
 """Finding the documents that quote an evaluation benchmark.
 
-At every word of a document, a window of each item's size gets a SimHash fingerprint. A multi-index
-search finds all items whose own fingerprint lies within a radius, and the exact weighted
+At every word of a document starts a window of each item's size. An index of the items' shingles
+rules out the windows that share too little with them to be similar enough, and the exact weighted
 similarity of the two sets of shingles decides. The corpus is scanned, never shuffled.
 """
 
@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.window_search import HammingIndex, simhash, window_simhashes
+from tillcast.llm.shingle_search import ShingleIndex, Shingles
 from tillcast.llm.words import ASCII_FOLD, Words
 from tillcast.llm.workers import text_function
 from tillcast.operators.hot_keys import lookup_join
@@ -25,8 +25,6 @@ from tillcast.sources.scratch import materialize
 
 LEAKS = "array<struct<item_id: long, start: int, end: int, similarity: double>>"
 
-# So many windows' counters fit a processor's cache.
-_WINDOWS_AT_ONCE = 2**14
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 
 
@@ -35,10 +33,9 @@ class LeakRules:
     """What counts as a quotation. Case, punctuation and spacing never matter.
 
     - ``shingle_words``: words per shingle. A shorter item has no shingle and matches nothing.
-    - ``radius``: every window within so many bits of an item's fingerprint is verified. A verbatim
-      quotation is at distance 0; an edited one may lie further out than the radius.
     - ``min_similarity``: the least weighted Jaccard similarity of a window and an item. A shingle
       of the item weighs one over the number of items that have it, so a shared prompt is light.
+      Every window that reaches it is found, whether verbatim or edited.
     - ``max_window_words``: a longer item is covered by half-overlapping passages of this size, each
       sought like an item. That bounds the work per word for any benchmark.
     - ``min_line_words``: a line of so many words is sought on its own too, since a quotation may
@@ -47,7 +44,6 @@ class LeakRules:
     """
 
     shingle_words: int = 5
-    radius: int = 11
     min_similarity: float = 0.8
     max_window_words: int = 64
     min_line_words: int = 13
@@ -102,7 +98,8 @@ def normalised(text: bytes) -> bytes:
 
 def similarity(window: list[bytes], passage: Passage, shingle_words: int) -> float:
     """The weight of the shingles in both over the weight of those in either, repeats included."""
-    seen, sought = (_shingles(words, shingle_words) for words in (window, passage.text.split()))
+    seen = Counter(_shingles(window, shingle_words))
+    sought = Counter(_shingles(passage.text.split(), shingle_words))
 
     def weight(shingles: Counter) -> float:
         return sum(count / passage.holders.get(shingle, 1) for shingle, count in shingles.items())
@@ -134,29 +131,18 @@ class PassageIndex:
         ]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, Passage]]:
-        """Start and length of each window with a fingerprint near that of a passage of its size."""
+        """Start and length of each window whose shingle hashes resemble those of a passage."""
         hashes = words.run_hashes(self.rules.shingle_words)
-        overlap = max(self._by_size) - 1
-        for offset in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            stretch = hashes[offset : offset + _WINDOWS_AT_ONCE + overlap]
-            for size, fingerprints in window_simhashes(stretch, self._by_size):
-                passages, index = self._by_size[size]
-                length = size + self.rules.shingle_words - 1
-                for start, member in index.within_radius(fingerprints[:_WINDOWS_AT_ONCE]):
-                    if words.within_one_text(offset + start, length):
-                        yield offset + start, length, passages[member]
+        for start, member in self._index.similar_windows(hashes):
+            passage = self.passages[member]
+            length = len(passage.text.split())
+            if words.within_one_text(start, length):
+                yield start, length, passage
 
     @functools.cached_property
-    def _by_size(self) -> dict[int, tuple[list[Passage], HammingIndex]]:
-        passages, fingerprints = defaultdict(list), defaultdict(list)
-        for passage in self.passages:
-            hashes = Words([passage.text]).run_hashes(self.rules.shingle_words)
-            passages[len(hashes)].append(passage)
-            fingerprints[len(hashes)].append(simhash(hashes))
-        return {
-            size: (passages[size], HammingIndex(np.array(fingerprints[size]), self.rules.radius))
-            for size in passages
-        }
+    def _index(self) -> ShingleIndex:
+        sequences = [_hashed(passage, self.rules.shingle_words) for passage in self.passages]
+        return ShingleIndex(sequences, self.rules.min_similarity)
 
 
 def _passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[Passage]:
@@ -173,9 +159,7 @@ def _passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[Passage]:
     holders = shingles.groupBy("shingle").agg(F.count_distinct("item_id").alias("items"))
     common = F.collect_set(F.when(F.col("items") > 1, F.struct("shingle", "items")))
     weighted = lookup_join(shingles, holders, ["shingle"]).groupBy("item_id", "passage").agg(common)
-    # Passages of one size share a block, so that each scan has few window sizes to try.
-    ordered = weighted.orderBy(F.size(words), "passage")
-    for item_id, text, counts in ordered.toLocalIterator():
+    for item_id, text, counts in weighted.toLocalIterator():
         yield Passage(item_id, text.encode(), {bytes(shingle): items for shingle, items in counts})
 
 
@@ -192,8 +176,14 @@ def _cut(item: bytes, rules: LeakRules) -> list[str]:
     return sorted(passages)
 
 
-def _shingles(words: list[bytes], shingle_words: int) -> Counter:
-    return Counter(map(b" ".join, zip(*(words[offset:] for offset in range(shingle_words)))))
+def _shingles(words: list[bytes], shingle_words: int) -> Iterator[bytes]:
+    return map(b" ".join, zip(*(words[offset:] for offset in range(shingle_words))))
+
+
+def _hashed(passage: Passage, shingle_words: int) -> Shingles:
+    shingles = _shingles(passage.text.split(), shingle_words)
+    holders = np.array([passage.holders.get(shingle, 1) for shingle in shingles])
+    return Shingles(Words([passage.text]).run_hashes(shingle_words), 1 / holders)
 
 
 def _best_per_item(leaks: Column) -> Column:
