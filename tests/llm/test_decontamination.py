@@ -111,6 +111,19 @@ def test_parts_of_long_items_and_their_long_lines_count(spark):
     assert [[leak[0] for leak in leaks] for leaks in found] == [[1], [], [2]]
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
+    items = [(length, prose(length, length)) for length in (65, 127, 128, 300)]
+    texts, expected = [], []
+    for item_id, item in items:
+        words = item.split()
+        for start in range(len(words) - 63):
+            excerpt = words[start : start + 64]
+            # The misquotations are made up for the test.
+            texts += [" ".join(excerpt), " ".join([*excerpt[:30], "changed", *excerpt[31:]])]
+            expected += [((item_id, 0, 64, 1.0),), ((item_id, 0, 64, 55 / 65),)]
+    assert leaks_of(spark, texts, items) == expected
+
+
 def test_a_benchmark_in_several_scans_gives_the_same_leaks(spark):
     items = [(i, f"{prose(i, 15 + i)}\n{prose(50 + i, 14)}") for i in range(6)]
     texts = [" x ".join(text for _, text in items), items[3][1]]

@@ -36,8 +36,8 @@ class LeakRules:
     - ``min_similarity``: the least weighted Jaccard similarity of a window and an item. A shingle
       of the item weighs one over the number of items that have it, so a shared prompt is light.
       Every window that reaches it is found, whether verbatim or edited.
-    - ``max_window_words``: a longer item is covered by half-overlapping passages of this size, each
-      sought like an item. That bounds the work per word for any benchmark.
+    - ``max_window_words``: of a longer item, every excerpt of this size is sought like an item,
+      wherever it starts.
     - ``min_line_words``: a line of so many words is sought on its own too, since a quotation may
       have lost its other lines, for instance to line deduplication.
     - ``passages_per_scan``: the bound on what is broadcast. A larger benchmark takes more scans.
@@ -131,18 +131,21 @@ class PassageIndex:
         ]
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, Passage]]:
-        """Start and length of each window whose shingle hashes resemble those of a passage."""
+        """Start and length of each window that resembles a passage, with the nearest excerpt."""
         hashes = words.run_hashes(self.rules.shingle_words)
-        for start, member in self._index.similar_windows(hashes):
-            passage = self.passages[member]
-            length = len(passage.text.split())
-            if words.within_one_text(start, length):
-                yield start, length, passage
+        for start, member, offset in self._index.similar_windows(hashes):
+            item_id, text, holders = self.passages[member]
+            excerpt = text.split()[offset : offset + self.rules.max_window_words]
+            if words.within_one_text(start, len(excerpt)):
+                common = holders.keys() & _shingles(excerpt, self.rules.shingle_words)
+                own_holders = {shingle: holders[shingle] for shingle in common}
+                yield start, len(excerpt), Passage(item_id, b" ".join(excerpt), own_holders)
 
     @functools.cached_property
     def _index(self) -> ShingleIndex:
         sequences = [_hashed(passage, self.rules.shingle_words) for passage in self.passages]
-        return ShingleIndex(sequences, self.rules.min_similarity)
+        max_size = self.rules.max_window_words - self.rules.shingle_words + 1
+        return ShingleIndex(sequences, self.rules.min_similarity, max_size)
 
 
 def _passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[Passage]:
@@ -164,15 +167,15 @@ def _passages(benchmark: DataFrame, rules: LeakRules) -> Iterator[Passage]:
 
 
 def _cut(item: bytes, rules: LeakRules) -> list[str]:
-    """An item and its long lines as normalised passages that fit a window."""
+    """An item and its long lines as normalised passages, overlapping so as to split no excerpt."""
     lines = [normalised(line).split() for line in item.split(b"\n")]
     whole = list(itertools.chain.from_iterable(lines))
     passages = set()
     for words in [whole, *(line for line in lines if len(line) >= rules.min_line_words)]:
         size = min(len(words), rules.max_window_words)
         if size >= rules.shingle_words:
-            starts = [*range(0, len(words) - size, (size + 1) // 2), len(words) - size]
-            passages.update(b" ".join(words[start : start + size]).decode() for start in starts)
+            for start in range(0, len(words) - size + 1, size):
+                passages.add(b" ".join(words[start : start + 2 * size - 1]).decode())
     return sorted(passages)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # So many windows are compared in one step, which bounds the working arrays.
 _WINDOWS_AT_ONCE = 128
@@ -22,39 +23,42 @@ class Shingles(NamedTuple):
 class ShingleIndex:
     """Finds every window whose weighted Jaccard similarity to a sequence reaches a threshold.
 
-    Two filters spare nearly all comparisons, and no such window can fail either. It must hold one
-    of the sequence's anchors: its heaviest shingles, so many that the others together weigh too
+    A sequence longer than ``max_size`` stands for each of its excerpts of that size, and a shorter
+    one is its own only excerpt.
+
+    Two filters spare nearly all comparisons, and no similar window can fail either. It must hold
+    one of the excerpt's anchors: its heaviest shingles, so many that the others together weigh too
     little. And since a foreign shingle weighs 1, at least the threshold's share of the window's
     shingles must be known to the index.
     """
 
-    def __init__(self, sequences: list[Shingles], threshold: float):
+    def __init__(self, sequences: list[Shingles], threshold: float, max_size: int):
         self._sequences, self._threshold = sequences, threshold - _ROUNDING
+        self._sizes = [min(len(sequence.hashes), max_size) for sequence in sequences]
         hashes = np.concatenate([sequence.hashes for sequence in sequences])
         bits = (8 * len(hashes)).bit_length()
         self._known, self._shift = np.zeros(2**bits, bool), 64 - bits
         self._known[hashes >> self._shift] = True
-        own_anchors = [_anchors(sequence, self._threshold) for sequence in sequences]
+        own_anchors = [_anchors(*sized, self._threshold) for sized in zip(sequences, self._sizes)]
         anchors = np.concatenate(own_anchors)
         order = np.argsort(anchors)
         self._anchors = anchors[order]
         self._members = np.arange(len(sequences)).repeat(list(map(len, own_anchors)))[order]
 
-    def similar_windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The similar pairs, as a start in ``hashes`` and a position in the stored sequences."""
+    def similar_windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Each similar window's start, the sequence's number and the start of its best excerpt."""
         known = self._known[(hashes >> self._shift).view(np.int64)]
         known_before = np.concatenate([[0], np.cumsum(known)])
         for member, hits in self._anchor_hits(hashes, np.flatnonzero(known)):
-            sequence = self._sequences[member]
-            size = len(sequence.hashes)
+            sequence, size = self._sequences[member], self._sizes[member]
             starts = _starts_covering(hits, size, len(hashes))
             n_known = known_before[starts + size] - known_before[starts]
             starts = starts[n_known >= self._threshold * size]
             for done in range(0, len(starts), _WINDOWS_AT_ONCE):
                 batch = starts[done : done + _WINDOWS_AT_ONCE]
                 scores = _similarities(hashes[batch[:, None] + np.arange(size)], sequence)
-                for start in batch[scores >= self._threshold].tolist():
-                    yield start, member
+                for row in np.flatnonzero(scores.max(axis=1) >= self._threshold):
+                    yield int(batch[row]), member, int(scores[row].argmax())
 
     def _anchor_hits(
         self, hashes: np.ndarray, positions: np.ndarray
@@ -73,10 +77,13 @@ class ShingleIndex:
             yield member, np.sort(np.concatenate(hits))
 
 
-def _anchors(sequence: Shingles, threshold: float) -> np.ndarray:
-    lightest_first = np.argsort(sequence.weights, kind="stable")
-    totals = np.cumsum(sequence.weights[lightest_first])
-    return np.unique(sequence.hashes[lightest_first[totals >= threshold * totals[-1]]])
+def _anchors(sequence: Shingles, size: int, threshold: float) -> np.ndarray:
+    """The anchors of all the sequence's excerpts."""
+    hashes, weights = (sliding_window_view(values, size) for values in sequence)
+    lightest_first = np.argsort(weights, kind="stable")
+    totals = np.take_along_axis(weights, lightest_first, axis=1).cumsum(axis=1)
+    is_anchor = totals >= threshold * totals[:, -1:]
+    return np.unique(np.take_along_axis(hashes, lightest_first, axis=1)[is_anchor])
 
 
 def _starts_covering(hits: np.ndarray, size: int, total: int) -> np.ndarray:
@@ -87,10 +94,11 @@ def _starts_covering(hits: np.ndarray, size: int, total: int) -> np.ndarray:
 
 
 def _similarities(windows: np.ndarray, sequence: Shingles) -> np.ndarray:
-    """The weighted Jaccard similarity of each row of hashes and the sequence."""
+    """The weighted Jaccard similarity of each window (row) and each excerpt (column)."""
     distinct, first = np.unique(sequence.hashes, return_index=True)
-    seen, sought = _counts(windows, distinct), _counts(sequence.hashes[None], distinct)
-    weights = np.append(sequence.weights[first], 1)
+    excerpts = sliding_window_view(sequence.hashes, windows.shape[1])
+    seen, sought = _counts(windows, distinct)[:, None], _counts(excerpts, distinct)
+    weights = np.where(sought > 0, np.append(sequence.weights[first], 1), 1)
     both, either = (pick(seen, sought) * weights for pick in (np.minimum, np.maximum))
     return both.sum(axis=-1) / either.sum(axis=-1)
 
