@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.orders import MAX_COST
 from tillcast.operators.hot_keys import lookup_join
+from tillcast.session import small_tasks
 from tillcast.sources.scratch import materialize
 
 SIGNALS = ("cost", "refund", "discount", "hour")
@@ -15,6 +16,9 @@ DISCOUNT_STEPS = (0.0, 0.1, 0.2, 0.3, 0.5, 0.9)
 # A restaurant's log costs are counted in bins of this width, which is about 2% of a cost.
 LOG_COST_BIN = 0.02
 
+# As a struct, a restaurant matches itself even where its id is null.
+_RESTAURANT = "struct(id) AS restaurant"
+
 
 def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
     """Score every receipt by how unusual it is for its own restaurant.
@@ -28,54 +32,58 @@ def suspicious_receipt_scores(receipts: DataFrame) -> DataFrame:
     """
     fraction = "CASE WHEN discount <= 1 THEN discount WHEN discount <= 100 THEN discount / 100 END"
     cost_bin = f"bigint(rint(ln(least(total_cost, {MAX_COST}D)) / {LOG_COST_BIN}D))"
-    traits = [
-        "id",
-        "hour(date_time) AS hour",
-        f"if(total_cost > 0 AND NOT isnan(total_cost), {cost_bin}, NULL) AS cost_bin",
-        "total_cost <= 0 AS refund",
-        " + ".join(f"int({fraction} > {step}D)" for step in DISCOUNT_STEPS) + " AS discount_step",
-    ]
+    levels = {
+        "cost": f"if(total_cost > 0 AND NOT isnan(total_cost), {cost_bin}, NULL)",
+        "refund": "total_cost <= 0",
+        "discount": " + ".join(f"int({fraction} > {step}D)" for step in DISCOUNT_STEPS),
+        "hour": "hour(date_time)",
+    }
+    traits = (f"struct('{name}' AS signal, int({levels[name]}) AS level)" for name in SIGNALS)
+    observed = receipts.selectExpr("id", f"inline(array({', '.join(traits)}))")
+    with small_tasks(receipts.sparkSession, receipts.count()):
+        scores = materialize(_scores(observed.groupBy("id", "signal", "level").count()))
+
     shown = ("receipt_id", "id", "date_time", "total_cost", "discount")
-    # As a struct, a kind of receipt matches itself even where a part of it is null.
-    observed = receipts.selectExpr(*shown, f"struct({', '.join(traits)}) AS kind")
-    scores = materialize(_scores(observed.groupBy("kind").count()))
+    keyed = receipts.selectExpr(*shown, _RESTAURANT)
+    bits = (f"coalesce({name}_bits[int({levels[name]})], 0D) AS {name}_score" for name in SIGNALS)
     ranked = ", ".join(f"struct({name}_score AS bits, '{name}' AS name)" for name in SIGNALS)
+    # A task holds the scores of its restaurants, and the receipts stream past them unsorted.
     return (
-        lookup_join(observed, scores, ["kind"], "inner")
-        .drop("kind")
+        lookup_join(keyed, scores.hint("shuffle_hash"), ["restaurant"], "inner")
+        .selectExpr(*shown, *bits)
         .withColumn("score", sum(F.col(f"{name}_score") for name in SIGNALS))
         .withColumn("main_reason", F.expr(f"if(score > 0, greatest({ranked}).name, NULL)"))
     )
 
 
-def _scores(kinds: DataFrame) -> DataFrame:
-    """The signals of each counted kind of receipt. The bins bound the kinds of a restaurant."""
-    restaurant = Window.partitionBy("id")
+def _scores(counts: DataFrame) -> DataFrame:
+    """One row per restaurant, with a map from level to bits for each signal.
 
-    def receipts(window=restaurant, where: str = "true") -> Column:
-        return F.sum(F.expr(f"if({where}, count, 0)")).over(window)
+    A signal depends on its own counts alone, so its levels are never combined with those of the
+    others. The bins bound the levels of a restaurant, however many receipts it has.
+    """
+    signal = Window.partitionBy("id", "signal")
 
-    def rarity(trait: str) -> Column:
-        """One in how many receipts that have the trait have it at least this high."""
-        has_it = f"{trait} IS NOT NULL"
-        as_high = receipts(restaurant.orderBy(F.desc(trait)))
-        return F.when(F.expr(has_it), receipts(where=has_it) / as_high)
+    def receipts(window=signal) -> Column:
+        return F.sum("known").over(window)
 
-    priced = "cost_bin IS NOT NULL"
-    in_upper_half = 2 * receipts(restaurant.orderBy("cost_bin"), priced) >= receipts(where=priced)
-    median_bin = F.min(F.expr("if(in_upper_half, cost_bin, NULL)")).over(restaurant)
-    in_hour = F.when(F.isnotnull("hour"), receipts(Window.partitionBy("id", "hour")))
-    odds = {
-        "cost": rarity("off_median"),
-        "refund": F.when(F.col("refund"), receipts() / receipts(where="refund")),
-        "discount": rarity("discount_step"),
-        "hour": F.max("in_hour").over(restaurant) / F.col("in_hour"),
-    }
-    bits = (F.coalesce(F.log2(odds[name]), F.lit(0.0)).alias(f"{name}_score") for name in SIGNALS)
+    in_upper_half = 2 * receipts(signal.orderBy("level")) >= receipts()
+    median = F.min(F.expr("if(in_upper_half, level, NULL)")).over(signal)
+    usual = F.when(F.col("signal") == "cost", median).otherwise(0)
+    odds = (
+        F.when(F.col("signal") == "hour", F.max("known").over(signal) / F.col("count"))
+        .when(F.col("signal") != "refund", receipts() / receipts(signal.orderBy(F.desc("excess"))))
+        .when(F.col("level") == 1, F.sum("count").over(signal) / F.col("count"))
+    )
+    entries = "collect_list(struct(level, bits)) FILTER (WHERE signal = '{}' AND level IS NOT NULL)"
+    maps = (F.expr(f"map_from_entries({entries.format(name)}) AS {name}_bits") for name in SIGNALS)
     return (
-        kinds.select("kind", "kind.*", "count")
+        counts.repartition("id")
+        .withColumn("known", F.expr("if(level IS NULL, 0, count)"))
         .withColumn("in_upper_half", in_upper_half)
-        .withColumn("off_median", F.abs(F.col("cost_bin") - median_bin))
-        .withColumn("in_hour", in_hour)
-        .select("kind", *bits)
+        .withColumn("excess", F.abs(F.col("level") - usual))
+        .withColumn("bits", F.when(F.isnotnull("level"), F.log2(odds)))
+        .groupBy("id")
+        .agg(*maps)
+        .selectExpr(_RESTAURANT, *(f"{name}_bits" for name in SIGNALS))
     )

@@ -1,10 +1,14 @@
 """Working within the caller's session without leaving changes behind."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 1_000_000
+# Rows take about ten times as much room in a sort or a hash table as they do in Parquet.
+SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str | int]) -> Iterator[None]:
@@ -26,3 +30,17 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is far greater than the size of its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def small_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """:func:`settings` for grouping or sorting so many narrow rows: more rows make more tasks.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows are a small part of their memory.
+    """
+    tasks = max(task_count(spark), rows // ROWS_PER_TASK)
+    shuffles = {
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    }
+    return settings(spark, SMALL_SCANS | shuffles)
