@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import all_present
 from tillcast.functions.dates import REPORT_YEAR, in_year
-from tillcast.operators.salting import salted_join
 from tillcast.sources.scratch import materialize, materialize_counting
 from tillcast.sources.tables import literal_table
 
 HOURS_PER_WEEK = 168
+DECIMALS = 9
+# About so many restaurants meet so many controls in one product of matrices, which takes 32 MB.
+PROFILES_PER_SLICE = 2048
 _CONTROLS = "id string, control_rank int, control_id string, similarity double"
 
 
@@ -48,12 +51,11 @@ def promo_trial_controls(
     )
     routes = _routes(np.array(model.clusterCenters()), eligible, styles_searched, controls + 1)
     searching = styled.join(F.broadcast(routes), "style")  # a few rows per style
-    cosine = "aggregate(zip_with(profile, control_profile, (a, b) -> a * b), 0D, (a, b) -> a + b)"
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "control_id")
     return (
-        salted_join(searching, eligible, ["searched"])
+        materialize(_shortlists(searching, eligible, controls + 1))
         .where("id != control_id")
-        .selectExpr("id", "control_id", f"round({cosine}, 9) AS similarity")
+        .selectExpr("id", "control_id", f"round(cosine, {DECIMALS}) AS similarity")
         .withColumn("control_rank", F.row_number().over(best_first))
         .where(F.col("control_rank") <= controls)
         .select("id", "control_rank", "control_id", "similarity")
@@ -87,3 +89,53 @@ def _routes(centres: np.ndarray, eligible: DataFrame, styles: int, restaurants:
         searched = used[order[: max(styles, enough)]].tolist()
         routes += [{"style": style, "searched": other} for other in searched]
     return literal_table(eligible.sparkSession, routes, "style int, searched int")
+
+
+def _shortlists(searching: DataFrame, eligible: DataFrame, length: int) -> DataFrame:
+    """The pairs that can be among a restaurant's ``length`` best, with their ``cosine``.
+
+    Both sides of a searched style are cut into slices, and every slice meets every slice of the
+    other side. All pairs are compared, but only the best of each meeting, and those that rounding
+    could tie with them, become rows.
+    """
+    tie = 2 * 10.0**-DECIMALS
+
+    def best_pairs(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        rows = columns = np.empty(0, int)
+        cosines = np.empty(0)
+        if len(seekers) and len(candidates):
+            own, other = (
+                side["profile"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
+                for side in (seekers, candidates)
+            )
+            products, last = own @ other.T, -min(length, len(other))
+            bar = np.partition(products, last, axis=1)[:, [last]]
+            rows, columns = np.nonzero(products >= bar - tie)
+            # Summed again hour by hour, so that no last digit depends on the machine or the slices.
+            cosines = sum(a[rows] * b[columns] for a, b in zip(own.T.copy(), other.T.copy()))
+        pairs = {"id": seekers["id"].take(rows), "control_id": candidates["id"].take(columns)}
+        return pa.table({**pairs, "cosine": cosines})
+
+    def slices(rows: DataFrame, side: str) -> DataFrame:
+        needed = F.ceil(F.count("*") / PROFILES_PER_SLICE)
+        return rows.groupBy("searched").agg(needed.alias(f"{side}_slices"))
+
+    grid = materialize(slices(searching, "seeker").join(slices(eligible, "control"), "searched"))
+
+    def meetings(rows: DataFrame, side: str, other: str):
+        dealt = rows.join(F.broadcast(grid), "searched").selectExpr(  # one row per style
+            "searched",
+            "id",
+            "profile",
+            f"pmod(xxhash64(id), {side}_slices) AS {side}_slice",
+            f"explode(sequence(0L, {other}_slices - 1)) AS {other}_slice",
+        )
+        return dealt.groupBy("searched", "seeker_slice", "control_slice")
+
+    candidates = eligible.selectExpr("searched", "control_id AS id", "control_profile AS profile")
+    id_type = searching.schema["id"].dataType.simpleString()
+    return (
+        meetings(searching, "seeker", "control")
+        .cogroup(meetings(candidates, "control", "seeker"))
+        .applyInArrow(best_pairs, f"id {id_type}, control_id {id_type}, cosine double")
+    )
