@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillcast.functions import all_present
 from tillcast.functions.dates import in_year, week_start, weeks_of
 from tillcast.jobs.report import read_stored_report, recompute_days, store_report
-from tillcast.operators.corrections import SITE_DAY, highest_per_key, without_keys
+from tillcast.operators.corrections import SITE_DAY, highest_per_key, with_keys, without_keys
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
 from tillcast.schemas import LATE_RECEIPTS, WEATHER_REVISIONS
 from tillcast.sources.files import record, recorded
@@ -125,7 +125,10 @@ class Books:
             # Noted first, so that no change can reach the table without its day being refreshed.
             days = changes.select(F.to_date(ledger.moment).alias("date")).distinct()
             days.write.mode("append").parquet(self._stale_days)
-            table.merge(changes, lambda old: without_keys(old, changes, keys).unionByName(changes))
+            added = changes.hint("rebalance", "week")
+            table.merge(
+                changes, lambda old: without_keys(old, changes, keys, "week").unionByName(added)
+            )
 
     def _changes(self, ledger: _Ledger, latest: DataFrame) -> DataFrame:
         """The delivered rows that beat the stored ones, and a withdrawal on each day they leave."""
@@ -136,7 +139,7 @@ class Books:
             stored = table.read(ledger.schema)
         version = F.struct(*ledger.version)
         known = (
-            stored.join(latest.select(keys), keys, "semi")
+            with_keys(stored, latest, ledger.keys)
             .groupBy(keys)
             .agg(
                 F.max(version).alias("stored_version"),
@@ -165,7 +168,7 @@ class Books:
 
     def _table(self, ledger: _Ledger) -> PartitionedTable:
         path = f"{self.folder}/{ledger.name}"
-        return PartitionedTable(self.spark, path, "week", sorted_by=(ledger.moment,))
+        return PartitionedTable(self.spark, path, "week", (ledger.moment,), writes_in_place=True)
 
     @property
     def _report(self) -> PartitionedTable:

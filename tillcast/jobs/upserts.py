@@ -10,6 +10,7 @@ from tillcast.operators.corrections import (
     first_load_site_days,
     latest_arrivals,
     latest_revisions,
+    with_keys,
 )
 from tillcast.schemas import CURRENT_RECEIPTS, LATE_RECEIPTS, RECEIPTS, SITE_TEMPERATURES
 from tillcast.sources.files import exists
@@ -46,11 +47,8 @@ def merge_late_receipts(late_receipts: DataFrame, path: str, quarantine_path: st
     table = _receipts_table(spark, path)
     table.finish_pending_merge()
     arrivals = latest_arrivals(late_receipts.select(*RECEIPTS.names, "arrival_no"))
-    known = (
-        table.read(CURRENT_RECEIPTS)
-        .select("receipt_id", "origin", "first_week")
-        .join(late_receipts.select("receipt_id").distinct(), "receipt_id", "semi")
-    )
+    stored = table.read(CURRENT_RECEIPTS).select("receipt_id", "origin", "first_week")
+    known = with_keys(stored, late_receipts, ("receipt_id",))
     changes = arrivals.join(known, "receipt_id", "left").withColumns(
         {
             "origin": F.expr("if(origin IN ('original', 'updated'), 'updated', 'inserted')"),

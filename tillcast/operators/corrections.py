@@ -21,6 +21,7 @@ from tillcast.operators.preparation import (
     receipts_per_cell_day,
     with_cell,
 )
+from tillcast.operators.sieve import sift
 from tillcast.schemas import RECEIPTS, WEATHER
 
 SITE_DAY = ("lat", "lng", "wthr_date")
@@ -35,11 +36,23 @@ def highest_per_key(rows: DataFrame, keys: tuple[str, ...], *order: str) -> Data
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The rows whose key is not in ``others``. Null keys match nothing and so skip the shuffle."""
-    keyed = all_present(*keys)
-    unmatched = rows.where(keyed).join(others.select(*keys), list(keys), "anti")
-    return rows.where(~keyed).unionByName(unmatched)
+def with_keys(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows whose key is in ``others``. Most rows whose key is not skip the shuffle."""
+    possible, _ = sift(rows, others, keys)
+    return possible.join(others.select(*keys).distinct(), list(keys))
+
+
+def without_keys(
+    rows: DataFrame, others: DataFrame, keys: tuple[str, ...], regroup_by: str | None = None
+) -> DataFrame:
+    """The rows whose key is not in ``others``. Most of them stay in their tasks, null keys always.
+
+    The few that the shuffle has scattered are brought together again by the column ``regroup_by``.
+    """
+    possible, rest = sift(rows, others, keys)
+    known = others.select(*keys).distinct().withColumn("_known", F.lit(True))
+    unmatched = possible.join(known, list(keys), "left").where("_known IS NULL").drop("_known")
+    return rest.unionByName(unmatched.hint("rebalance", regroup_by) if regroup_by else unmatched)
 
 
 def first_load_receipts(receipts: DataFrame) -> DataFrame:

@@ -8,15 +8,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.session import settings
+from tillcast.session import SMALL_SCANS, settings
 from tillcast.sources.files import exists, touch
 from tillcast.sources.scratch import held
 from tillcast.sources.tables import literal_table
 
 PartitionValue = date | int | str | None
 
+# Written without a shuffle, a partition may get a few files, and one more for every so many rows.
+FEW_FILES = 8
+ROWS_PER_EXTRA_FILE = 10_000
+
 # The folder name that Spark gives to the partition of null values and empty text.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -52,12 +57,16 @@ class PartitionedTable:
     Either way the number of partitions does not grow with the number of rows, so a job may hold
     the list of the partitions it touches. Files are in the order of ``sorted_by``, so that a filter
     on those columns reads only part of a partition.
+
+    A table that ``writes_in_place`` first counts how the rows lie over the tasks, and shuffles only
+    the partitions that would get many small files. Its rows must be cheap to read again.
     """
 
     spark: SparkSession
     path: str
     partition: str
     sorted_by: tuple[str, ...] = ()
+    writes_in_place: bool = False
 
     def has_rows(self) -> bool:
         """Whether any partition has been written."""
@@ -108,12 +117,12 @@ class PartitionedTable:
         A partition gets few files, while a large one is still split over many tasks. ``rows`` must
         not derive from what they replace; :meth:`merge` is for that.
         """
-        rows = rows.hint("rebalance", self.partition)
-        rows = rows.sortWithinPartitions(self.partition, *subfolders, *self.sorted_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         # Opening a file takes time however little it holds, so small partitions use all cores too.
-        small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-        with settings(rows.sparkSession, small_tasks):
+        sizes = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+        with settings(rows.sparkSession, sizes | SMALL_SCANS if self.writes_in_place else sizes):
+            rows = self._gathered(rows)
+            rows = rows.sortWithinPartitions(self.partition, *subfolders, *self.sorted_by)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(self.partition, *subfolders).parquet(self.path)
 
     def recompute(self, partitions: Iterable[date], rows: DataFrame) -> None:
@@ -175,6 +184,21 @@ class PartitionedTable:
     def _journal(self) -> str:
         return f"{self.path}/_journal/rows"
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, with those of a partition in few tasks."""
+        if not self.writes_in_place:
+            return rows.hint("rebalance", self.partition)
+        pieces = rows.select(self.partition, F.spark_partition_id().alias("_task"))
+        fits = F.count("*") <= FEW_FILES + F.sum("count") / ROWS_PER_EXTRA_FILE
+        judged = pieces.groupBy(pieces.columns).count().groupBy(self.partition).agg(fits).collect()
+        staying = [value for value, fit in judged if fit and value is not None]
+        if not staying:
+            return rows.hint("rebalance", self.partition)
+        if len(staying) == len(judged):
+            return rows
+        stays = F.coalesce(F.col(self.partition).isin(staying), F.lit(False))
+        return rows.where(stays).union(rows.where(~stays).hint("rebalance", self.partition))
+
     def _is_marked(self, event: str) -> bool:
         return exists(self.spark, f"{self.path}/_{event}")
 
