@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillcast.functions.dates import week_start
+from tillcast.operators.sieve import sift
 from tillcast.schemas import RECEIPTS
 from tillcast.sources.scratch import held
 from tillcast.sources.watched import Arrivals
@@ -15,18 +17,21 @@ def start_receipt_dedup(receipts: Arrivals, output: str, run: Run) -> StreamingQ
     """Append receipts to a Parquet folder, leaving out exact repeats of any earlier one.
 
     Rows without a receipt id cannot be recognised and all pass. The output is its own memory: a
-    repeat has the time of its original, so only that day is searched for it. Repeats within a
-    micro-batch collapse before the shuffle, so a till stuck on one receipt floods no task.
+    repeat has the time of its original, so only that day is searched for it. Hashes of the ids
+    show which rows can be repeats, and only those are shuffled and compared in full. Repeats within
+    a micro-batch collapse before the shuffle, so a till stuck on one receipt floods no task.
     """
     passed = _history(output)
 
     def append_new(batch_id: int, batch: DataFrame) -> None:
         with held(batch) as batch:
             identified = batch.where("receipt_id IS NOT NULL")
-            ids = identified.select("receipt_id").distinct()
-            same_id = passed.before(identified, batch_id).join(ids, "receipt_id", "semi")
-            first_copies = _unseen(identified, same_id)
-            passed.append(first_copies.union(batch.where("receipt_id IS NULL")), batch_id)
+            earlier = passed.before(identified, batch_id)
+            with held(_recurring_ids(identified, earlier)) as recurring:
+                doubtful, new = _sifted(batch, recurring)
+                same_id, _ = _sifted(earlier, recurring)
+                with held(_by_week(_unseen(doubtful, same_id))) as first_copies:
+                    passed.append(new.unionByName(first_copies), batch_id)
 
     return run.for_each_batch(append_new, [receipts], [output])
 
@@ -40,6 +45,28 @@ def _history(output: str) -> History:
     return History(output, dated_by="date_time", keyed_by=("receipt_id",))
 
 
+def _with_id_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_id_hash", F.when(F.isnotnull("receipt_id"), F.xxhash64("receipt_id")))
+
+
+def _recurring_ids(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The hashes of the receipt ids that ``rows`` have twice, or share with ``earlier`` ones."""
+    arriving, stored = (_with_id_hash(side).select("_id_hash") for side in (rows, earlier))
+    twice = arriving.groupBy("_id_hash").count().where("count > 1").drop("count")
+    return twice.union(stored.join(arriving.distinct(), "_id_hash", "semi"))
+
+
+def _sifted(rows: DataFrame, recurring: DataFrame) -> list[DataFrame]:
+    """The rows that may have a recurring id, and all others."""
+    return [part.drop("_id_hash") for part in sift(_with_id_hash(rows), recurring, ["_id_hash"])]
+
+
+def _by_week(rows: DataFrame) -> DataFrame:
+    """Bring each week's rows together, so that they add few files to its shelf."""
+    dated = rows.withColumn("_week", week_start("date_time"))
+    return dated.hint("rebalance", "_week").drop("_week")
+
+
 def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """``rows.subtract(seen)`` as one aggregation, where Spark would join first and then fold."""
     both = rows.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))

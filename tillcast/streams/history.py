@@ -34,7 +34,7 @@ class History:
         return self._table(spark).read(_stored_schema(schema)).select(*schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch. A retry replaces what the failed attempt left behind."""
+        """Add a stored micro-batch. A retry replaces what the failed attempt left behind."""
         filed = rows.withColumns({"shelf": self._shelf(), "batch_id": F.lit(batch_id)})
         self._table(rows.sparkSession).replace_partitions(filed, "batch_id")
 
@@ -68,7 +68,7 @@ class History:
         return [size.shelf for size in sizes.where(cluttered).collect()]
 
     def _table(self, spark: SparkSession) -> PartitionedTable:
-        return _Shelves(spark, self.path, "shelf", sorted_by=(self.dated_by,))
+        return _Shelves(spark, self.path, "shelf", (self.dated_by,), writes_in_place=True)
 
 
 class _Shelves(PartitionedTable):
