@@ -34,11 +34,11 @@ def store_area_weather(
     """Replace the cities that ``restaurants`` has located rows for; other cities stay as they are.
 
     The pairs are written by the tasks that form them and in the order they form, so the output,
-    which is far larger than the inputs, is neither shuffled nor sorted. A city lies in a few areas
-    and gets a few files.
+    which is far larger than the inputs, is neither shuffled nor sorted. A city gets one file however
+    many areas it lies in, unless it is too large for one task.
     """
     pairs = area_weather_by_city(restaurants, weather, chars)
-    # Lets the join by city and area run where the rows already lie by area.
+    # Lets the join by city and area run where the rows already lie by city.
     with settings(pairs.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
         _write_by_city(pairs, path)
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,8 @@ def salted_join(
 
     ``sorted_by`` names columns of ``left``, never null, that the pairs will be sorted by within
     each task, as a partitioned write does. The join then sorts its inputs so that the pairs come
-    out in that order, and Spark leaves out the sort of the much larger output.
+    out in that order, and Spark leaves out the sort of the much larger output. Pairs that are equal
+    in those columns form in as few tasks as the balance allows, so the write opens few files.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', got {how!r}")
@@ -46,14 +47,16 @@ def salted_join(
 
     slice_key = [*keys, "_salt"]
     lefts = _in_slices(left, "left", keys, heavy)
-    # Sorting reads the left side twice, and both reads must see each row in the same slice.
-    lefts = (materialize(lefts) if sorted_by else lefts).repartition(tasks, *slice_key)
     rights = _in_slices(right.where(all_present(*keys)), "right", keys, heavy).drop("_cut")
-    rights = rights.repartition(tasks, *slice_key).withColumn("_hit", F.lit(True))
+    rights = rights.withColumn("_hit", F.lit(True))
     if sorted_by:
-        runs = lefts.select(*sorted_by, *slice_key).distinct()
-        rights = runs.join(rights, slice_key).hint("merge")
-    pairs = lefts.join(rights, [*sorted_by, *slice_key], how)
+        lefts, rights = _in_parts(lefts, rights, sorted_by, slice_key, min_pairs_per_slice)
+        part = [*sorted_by, "_part"]
+        rights = rights.repartition(tasks, *part).hint("merge")
+        pairs = lefts.repartition(tasks, *part).join(rights, [*part, *slice_key], how)
+    else:
+        rights = rights.repartition(tasks, *slice_key)
+        pairs = lefts.repartition(tasks, *slice_key).join(rights, slice_key, how)
     if how == "left":
         # A copied left row has matches, even if one slice of the right side happens to be empty.
         pairs = pairs.where("_hit OR NOT _cut <=> 'right'")
@@ -112,3 +115,27 @@ def _in_slices(rows: DataFrame, side: str, keys: list[str], heavy: DataFrame) ->
         .selectExpr("*", f"explode_outer({salts}) AS _salt")
         .drop("_own", "_slices")
     )
+
+
+def _in_parts(
+    lefts: DataFrame, rights: DataFrame, group: Sequence[str], slice_key: list[str], min_pairs: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides the ``group`` of their pairs and a ``_part`` of it, about a slice in size.
+
+    A row of the right side is copied to each group that has a match for it.
+    """
+    # The left side is read twice, and both reads must see each row in the same slice.
+    lefts, run, overall = materialize(lefts), [*group, *slice_key], Observation()
+    matches = rights.groupBy(slice_key).agg(F.count("*").alias("_rights"))
+    sizes = materialize(
+        lefts.groupBy(run)
+        .agg(F.count("*").alias("_lefts"))
+        .join(matches, slice_key, "left")
+        .select(*run, F.expr("double(_lefts) * coalesce(_rights, 1) AS _work"))
+        .withColumn("_reached", F.sum("_work").over(Window.partitionBy(*group).orderBy(slice_key)))
+        .observe(overall, F.coalesce(F.sum("_work"), F.lit(0.0)).alias("work"))
+    )
+    shares = task_count(lefts.sparkSession) * SLICES_PER_TASK
+    part_work = max(overall.get["work"] / shares, min_pairs, 1)
+    runs = sizes.select(*run, F.floor(F.expr("_reached - _work") / part_work).alias("_part"))
+    return lefts.join(runs, run, "left"), runs.join(rights.hint("merge"), slice_key)
