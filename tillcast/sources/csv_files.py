@@ -15,8 +15,10 @@ from tillcast.sources.scratch import materialize
 # fields and fails on a wider record. All other files are read by line, without such a limit.
 MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 500_000}
 
-# Left to itself, Spark's writer trims text and cuts times to milliseconds.
+# Left to itself, Spark's writer trims text and cuts times to milliseconds. Text may hold line
+# breaks, so a reader cannot split a file over tasks; more rows therefore make more files.
 WRITE_OPTIONS = {
+    "maxRecordsPerFile": 200_000,
     "escape": '"',
     "lineSep": "\n",
     "emptyValue": "",
