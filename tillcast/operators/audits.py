@@ -19,6 +19,8 @@ from tillcast.operators.preparation import (
     with_cell,
 )
 from tillcast.operators.report import DEFAULT_RULES, MatchRules
+from tillcast.session import small_tasks
+from tillcast.sources.scratch import materialize
 
 FATES = ("no_date", "other_year", "no_location", "no_weather", "not_warm", "reported")
 
@@ -110,5 +112,8 @@ def grid_precision_match_rates(
             F.expr("sum(receipts * readings) AS pairs"),
         )
     )
+    # A row can open a group on every grid, so the tasks are sized for that many.
+    with small_tasks(receipts.sparkSession, both.count() * len(places)):
+        rates = materialize(rates)
     every_grid = receipts.sparkSession.tvf.explode(F.lit(list(places))).toDF("places")
     return every_grid.join(rates, "places", "left").fillna(0)
