@@ -9,6 +9,7 @@ from tillcast.functions.dates import on_days
 from tillcast.operators.corrections import revised_weather
 from tillcast.operators.report import DEFAULT_RULES, MatchRules, order_size_report
 from tillcast.schemas import RECEIPTS, REPORT, WEATHER
+from tillcast.session import SMALL_SCANS, settings
 from tillcast.sources.csv_files import read_csv_by_header, write_csv
 from tillcast.sources.files import is_within
 from tillcast.sources.partitioned import PartitionedTable
@@ -27,9 +28,10 @@ def run_batch_report(
     for source in (receipts_dir, weather_dir):
         if is_within(spark, source, output):
             raise ValueError(f"replacing {output} would destroy the input {source}")
-    receipts = read_csv_by_header(spark, receipts_dir, RECEIPTS, multiline=multiline)
-    weather = read_csv_by_header(spark, weather_dir, WEATHER, multiline=multiline)
-    write_csv(order_size_report(receipts, weather, rules), output)
+    with settings(spark, SMALL_SCANS):
+        receipts = read_csv_by_header(spark, receipts_dir, RECEIPTS, multiline=multiline)
+        weather = read_csv_by_header(spark, weather_dir, WEATHER, multiline=multiline)
+        write_csv(order_size_report(receipts, weather, rules), output)
 
 
 def store_report(

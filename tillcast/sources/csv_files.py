@@ -1,14 +1,14 @@
 """CSV folders: comma-separated, quoted with ``"``, inner quotes doubled."""
 
-import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillcast.functions.fields import fields_of, typed_columns_sql
+from tillcast.functions.fields import fields_of, split_fields, typed_columns_sql
 from tillcast.sources.csv_lines import with_layout
+from tillcast.sources.csv_records import files_to_split, read_records
 from tillcast.sources.scratch import materialize
 
 # For files whose quoted text may hold line breaks. Spark's parser sets memory aside for maxColumns
@@ -16,7 +16,7 @@ from tillcast.sources.scratch import materialize
 MULTILINE_OPTIONS = {"multiLine": True, "escape": '"', "mode": "PERMISSIVE", "maxColumns": 500_000}
 
 # Left to itself, Spark's writer trims text and cuts times to milliseconds. Text may hold line
-# breaks, so a reader cannot split a file over tasks; more rows therefore make more files.
+# breaks, so Spark's reader cannot split a file over tasks; more rows therefore make more files.
 WRITE_OPTIONS = {
     "maxRecordsPerFile": 200_000,
     "escape": '"',
@@ -28,9 +28,12 @@ WRITE_OPTIONS = {
 }
 
 _FILE_NAME = "_metadata.file_path AS file_name"
+# No two files share a task, and a large one has a further task for each further block.
 _ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "32m",
+    # Keeps blocks within the open cost, and so apart, even where a platform fixes both sizes.
+    "spark.sql.files.minPartitionNum": 2**31 - 1,
     "spark.sql.files.maxPartitionNum": 2**31 - 1,
 }
 
@@ -57,8 +60,8 @@ def read_csv_by_header(
     surplus fields are ignored; absent, empty and unreadable values are null. A file that has bytes
     but yields no first line is an error.
 
-    Set ``multiline`` if quoted text may hold line breaks. Spark then cannot split a large file
-    over several tasks.
+    Set ``multiline`` if quoted text may hold line breaks. A large file is still read by many
+    tasks, at the cost of a compressed copy of its lines in the shared folder.
     """
     # The scan lists its files now, so the headers, listed later, cover all of them.
     lines = spark.read.text(path).selectExpr(_FILE_NAME, "value")
@@ -67,13 +70,27 @@ def read_csv_by_header(
         columns = text_schema(headers.width)
         records = spark.read.options(**MULTILINE_OPTIONS, header=True).schema(columns).csv(path)
         fields = f"array({', '.join(columns.names)}) AS fields"
-        records = headers.add_to(records.selectExpr(_FILE_NAME, fields))
+        records = records.selectExpr(_FILE_NAME, fields)
+        if large := files_to_split(spark, path):
+            split = read_records(spark, path, large).select("file_name", _record_fields(columns))
+            records = records.where(~F.col("file_name").isin(list(large))).union(split)
+        records = headers.add_to(records)
     else:
         data_lines = headers.add_to(lines).where("trim(value) != '' AND value != header")
         records = data_lines.withColumn("fields", fields_of("value"))
     return typed_fields(records, {name: f"{name}_at" for name in schema.names}, schema)
 
 
+def _record_fields(columns: StructType) -> Column:
+    """The ``fields`` of the record in ``value``, by the parser that reads the smaller files."""
+    record = F.col("value")
+    parsed = F.array(F.from_csv(record, columns.toDDL(), MULTILINE_OPTIONS))
+    fields = F.transform(parsed, lambda row: F.array(*(row[name] for name in columns.names)))
+    # from_csv takes U+FFFF for the end of a record.
+    exact = F.when(record.contains("\uffff"), F.array(split_fields(record))).otherwise(fields)
+    return F.explode_outer(exact).alias("fields")
+
+
 @dataclass(frozen=True)
 class _Headers:
     """The ``header`` and layout ``by_file``, the one ``shared`` by all if any, and the widest."""
@@ -84,15 +101,11 @@ class _Headers:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, schema: StructType) -> "_Headers":
-        """Read no further than each header, and account for every listed file."""
-
-        def header_of_file(lines):
-            for first in itertools.islice(lines, 1):
-                in_order = itertools.chain([first], lines)
-                yield next((line for line in in_order if line.header.strip(" ")), first)
-
-        listed = _one_task_per_file(spark).read.text(path).selectExpr(_FILE_NAME, "value AS header")
-        found = spark.createDataFrame(listed.rdd.mapPartitions(header_of_file), listed.schema)
+        """Find each header, and account for every listed file."""
+        listed = _one_task_per_block(spark).read.text(path)
+        first_lines = _header_lines(listed)
+        # As an RDD the scan keeps its tasks in the caller's session, and is not run again.
+        found = spark.createDataFrame(first_lines.rdd, first_lines.schema)
         by_file = with_layout(found, "header", schema)
 
         layout = f"struct({', '.join(by_file.columns[1:])})"
@@ -123,7 +136,21 @@ class _Headers:
         return rows.join(others, "file_name", "left").withColumns(own)
 
 
-def _one_task_per_file(spark: SparkSession) -> SparkSession:
+def _header_lines(listed: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank, or else its first. A task must read one block.
+
+    Spark feeds a Python task all its input even when it stops early, so lines are dropped here.
+    """
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    blank = F.expr("trim(header) = ''")
+    lines = listed.selectExpr(_FILE_NAME, "_metadata.file_block_start AS block", "value AS header")
+    first_or_filled = lines.withColumn("row", row_in_task).where((F.col("row") == 0) | ~blank)
+    candidates = first_or_filled.withColumn("row", row_in_task).where("row < 2")
+    header = F.min_by("header", F.struct(blank, "block", "row"))
+    return candidates.groupBy("file_name").agg(header.alias("header"))
+
+
+def _one_task_per_block(spark: SparkSession) -> SparkSession:
     side = spark.newSession()
     file_systems = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
     for key, value in (file_systems | _ONE_TASK_PER_FILE).items():

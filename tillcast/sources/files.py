@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file: ``count`` bytes, or all if it is shorter."""
+    file_system, location = hadoop_location(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, location = hadoop_location(spark, path)
